@@ -83,12 +83,14 @@ def audit_feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = cleansing.blank_nulls(cleansing.read_feed(spark, data_dir))
     lines = feed.select("line_no", *ORDER_LINE, "customer_id", parsing.is_quantity("quantity").alias("readable"))
     firsts = first_per_key(lines, [*ORDER_LINE, "readable"], copies="copies")
-    firsts = cleansing.with_products(firsts, cleansing.read_products(spark, data_dir).select("product_id"), "left", lines)
-    firsts = cleansing.with_customers(firsts, cleansing.read_customers(spark, data_dir).select("customer_id"), lines)
+    products = cleansing.read_products(spark, data_dir).selectExpr("product_id", "true AS known_product")
+    customers = cleansing.read_customers(spark, data_dir).selectExpr("customer_id", "true AS known_customer")
+    firsts = lookup(firsts, products, "product_id", "left", keys_like=lines)
+    firsts = lookup(firsts, customers, "customer_id", "left", keys_like=lines)
     outcome_of_first = """
         CASE WHEN NOT readable THEN 'bad_quantity'
              WHEN known_product IS NULL THEN 'unknown_product'
-             WHEN NOT known_customer THEN 'loaded_unknown_customer'
+             WHEN known_customer IS NULL THEN 'loaded_unknown_customer'
              ELSE 'loaded' END"""
     outcome_of_rest = "IF(readable, 'repeat', 'bad_quantity')"
     outcomes = firsts.selectExpr(

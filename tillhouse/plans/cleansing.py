@@ -74,7 +74,8 @@ def with_products(
 def with_customers(lines: DataFrame, customers: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """Give every line its customer's attributes: nulls and marital status 0 if the master lacks the customer."""
     members = customers.drop("line_no").withColumn("known_customer", F.lit(True))
-    return lookup(lines, members, "customer_id", "left", keys_like).fillna({"known_customer": False, "marital_status": 0})
+    found = lookup(lines, members, "customer_id", "left", keys_like)
+    return found.fillna({"known_customer": False, "marital_status": 0})
 
 
 def priced(lines: DataFrame, revenue_type: str = TOTAL) -> DataFrame:

@@ -94,9 +94,17 @@ def stored_sales(star: Star, *columns: str) -> DataFrame:
 
 
 def load_csv(
-    spark: SparkSession, feed: str, products: str, customers: str, warehouse: str | None = None, line_breaks: bool = True
-) -> Warehouse:
-    """Backfill a warehouse in one batch from the three CSV sources; running it again adds nothing."""
+    spark: SparkSession,
+    feed: str,
+    products: str,
+    customers: str,
+    warehouse: str | None = None,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Backfill a warehouse in one batch from the three CSV sources; running it again adds nothing.
+
+    Returns every stored fact, read back through the stored dimensions.
+    """
     lines, product_master, customer_master = side_by_side(
         spark,
         partial(read_csv, spark, feed, FEED_HEADERS, line_breaks),
@@ -110,7 +118,8 @@ def load_csv(
         )
         loader.recover()
         loader.load(parsed)
-    return target
+    buyer_and_product = (*ORDER_LINE, "customer_id", "product_category", "occupation")
+    return stored_sales(Star.of(target), *buyer_and_product, "sale_date", "quantity", "revenue")
 
 
 def load_and_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
