@@ -23,11 +23,13 @@ CELLS_PER_DEVIATION = 10
 _TRAITS = ("double(recency_days)", "log1p(order_count)", "log1p(greatest(total_revenue, 0))")
 
 
-def with_points(activity: DataFrame) -> DataFrame:
-    """Add each customer's ``point``: the three traits at mean 0 and variance 1, or 0 where one is constant."""
+def with_points(activity: DataFrame) -> DataFrame | None:
+    """Add each customer's ``point``: the three traits at mean 0 and variance 1. ``None`` if no two customers differ."""
     moments = activity.selectExpr(
-        *(f"struct(avg({trait}), stddev_pop({trait}), min({trait}) < max({trait}))" for trait in _TRAITS)
+        *(f"struct(avg({trait}), stddev_pop({trait}), min({trait}) < max({trait}) AS varies)" for trait in _TRAITS)
     ).first()
+    if not any(each.varies for each in moments):
+        return None
     coordinates = (
         (F.expr(trait) - mean) / deviation if varies else F.lit(0.0)
         for trait, (mean, deviation, varies) in zip(_TRAITS, moments, strict=True)
@@ -58,9 +60,9 @@ def learn_customer_segments(spark: SparkSession, data_dir: str, segments: int =
     Segments are numbered from 0 by rising revenue, so a number keeps its rough meaning from run to run.
     """
     activity = customer_activity(Star.open(spark, data_dir))
-    if activity.isEmpty():
-        return activity.withColumn("segment", F.lit(0))
     points = with_points(activity)
+    if points is None:
+        return activity.withColumn("segment", F.lit(0))
     model = fit_segments(points, segments)
     centres = [tuple(reversed(centre)) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ HOT_KEY_SAMPLE = 0.01
 MIN_HOT_ROWS = 20_000
 """A key with fewer rows troubles no task, whatever its share."""
 
+SALTS_PER_PARTITION = 64
+"""Salts land in partitions at random, so it takes many small ones to fill the partitions evenly."""
+
 MAX_BROADCAST_HASHES = 8_000_000
 """At eight bytes each, 64 MB: a fair price for not shuffling a table's whole history."""
 
@@ -34,22 +38,31 @@ def fits_broadcast(rows: DataFrame) -> bool:
 class Salt:
     """Spreads the hot keys of a shuffle join over all partitions and leaves the other keys alone.
 
-    A key is hot if it would fill more than half of an average partition. There can be at most
-    two such keys per partition, which bounds what is collected from the sample.
+    A key is hot if it would fill more than half of an average partition. There can be at most two such
+    keys per partition, which bounds what is collected from the sample. Each gets salts in proportion to
+    its rows, so the copies of members are bounded too.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         partitions = shuffle_partitions(rows.sparkSession)
-        sample = rows.select(F.xxhash64(*on).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
+        key_hash = F.xxhash64(*on)
+        sample = rows.select(key_hash.alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
         counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
-        hot_above = max(counts.pop(None, 0) / (2 * partitions), MIN_HOT_ROWS * HOT_KEY_SAMPLE)
-        hot = [key_hash for key_hash, count in counts.items() if count > hot_above]
-        self._salts = F.when(F.xxhash64(*on).isin(hot), partitions).otherwise(1) if hot else None
-        self.join_keys = [*on, "_salt"] if hot else list(on)
+        per_partition = counts.pop(None, 0) / partitions
+        hot_above = max(per_partition / 2, MIN_HOT_ROWS * HOT_KEY_SAMPLE)
+        salts = {key: ceil(SALTS_PER_PARTITION * n / per_partition) for key, n in counts.items() if n > hot_above}
+        self.join_keys, self._salts = list(on), None
+        if salts:
+            salts_of = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
+            self.join_keys.append("_salt")
+            self._salts = F.when(key_hash.isin(list(salts)), salts_of[key_hash]).otherwise(1)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Salt the many side. A row's input partition survives a task retry, which a random number would not."""
-        return rows if self._salts is None else rows.withColumn("_salt", F.spark_partition_id() % self._salts)
+        """Salt the many side by input partition and first other column, which a task retry doesn't change."""
+        if self._salts is None:
+            return rows
+        others = [name for name in rows.columns if name not in self.join_keys]
+        return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *others[:1]), self._salts))
 
     def copy(self, members: DataFrame) -> DataFrame:
         """Repeat each hot key's member once per salt."""

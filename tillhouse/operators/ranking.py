@@ -19,11 +19,14 @@ def first_per_key(rows: DataFrame, key: Sequence[str], copies: str | None = None
 
     This is an aggregation, so each task reduces its own copies of a key to one before the shuffle.
     """
-    others = [name for name in rows.columns if name not in (*key, "line_no")]
-    picks = ["min(line_no) AS line_no", *(f"min_by({name}, line_no) AS {name}" for name in others)]
-    if copies:
-        picks.append(f"count(*) AS {copies}")
-    return rows.groupBy(*key).agg(*map(F.expr, picks))
+    others = {name: kind for name, kind in rows.dtypes if name not in (*key, "line_no")}
+    counted = [F.count("*").alias(copies)] if copies else []
+    if "string" not in others.values():
+        picks = (F.expr(f"min_by({name}, line_no) AS {name}") for name in others)
+        return rows.groupBy(*key).agg(F.expr("min(line_no) AS line_no"), *picks, *counted)
+    # Text rules out a hash aggregation, and a sorting one is faster with one buffer than with one per column.
+    first = F.expr(f"min_by(struct(line_no, {', '.join(others)}), line_no) AS first")
+    return rows.groupBy(*key).agg(first, *counted).select(*key, "first.*", *([copies] if copies else []))
 
 
 def top_ranked(rows: DataFrame, group: Sequence[str], value: str, top: int, rank: str | None = None) -> DataFrame:

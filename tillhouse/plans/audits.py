@@ -14,6 +14,7 @@ from tillhouse.operators.ranking import first_per_key
 from tillhouse.plans import cleansing
 from tillhouse.plans.star import Star
 from tillhouse.schemas import ORDER_LINE, TOTAL
+from tillhouse.sources.csv_files import FEED_HEADERS, PRODUCT_HEADERS, read_csv
 from tillhouse.storage.scratch import checkpoint, materialize
 
 log = logging.getLogger(__name__)
@@ -75,6 +76,13 @@ def audit_warehouse_totals(spark: SparkSession, data_dir: str, warehouse: str |
     return audit_totals(cleansing.read_feed(spark, data_dir), cleansing.read_products(spark, data_dir), facts).metrics
 
 
+def audit_csv(spark: SparkSession, feed: str, products: str, warehouse: str, line_breaks: bool = True) -> DataFrame:
+    """Compare what the feed and the product master, as CSV files, should yield with all facts of a warehouse."""
+    prices = cleansing.clean_products(read_csv(spark, products, PRODUCT_HEADERS))
+    lines = read_csv(spark, feed, FEED_HEADERS, line_breaks)
+    return audit_totals(lines, prices, Star.open(spark, warehouse).facts).metrics
+
+
 def audit_feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every feed line: rejected, dropped as a repeat, or loaded with or without a known customer.
 
@@ -114,7 +122,8 @@ def audit_line_differences(spark: SparkSession, data_dir: str, warehouse: str |
     star = Star.open(spark, warehouse or data_dir)
     facts = star.joined(*ORDER_LINE, "quantity", "revenue")
     sides = known.selectExpr("order_id", "1 AS side").union(facts.selectExpr("order_id", "2"))
-    shared = materialize(sides.groupBy("order_id").agg(F.expr("bit_or(side) AS sides")).where("sides = 3").drop("sides"))
+    in_both = sides.groupBy("order_id").agg(F.expr("bit_or(side) AS sides")).where("sides = 3")
+    shared = materialize(in_both.select("order_id"))
 
     expected = first_per_key(lookup(known, shared, "order_id", "left_semi", lines), ORDER_LINE).select(
         *ORDER_LINE,

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +45,12 @@ REPORTS = {
 
 
 def deliver_reports(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = (), output: str | None = None
+    spark: SparkSession, data_dir: str, names: Sequence[str] = (), output: str | None = None, **parameters: object
 ) -> dict[str, DataFrame]:
     """Write the named reports, or all, to ``<output>/<name>`` and return each as stored.
 
-    The reports run side by side. An unknown name, or an error in any report, fails the run.
+    Each report gets those ``parameters`` that it takes. The reports run side by side. An unknown name,
+    or an error in any report, fails the run.
     """
     if unknown := [name for name in names if name not in REPORTS]:
         raise ValueError(f"unknown reports: {', '.join(unknown)}; choose from {', '.join(REPORTS)}")
@@ -55,7 +58,9 @@ def deliver_reports(
     folder = output_folder(spark, output, "reports")
 
     def deliver(name: str) -> DataFrame:
-        rows = REPORTS[name](spark, data_dir)
+        report = REPORTS[name]
+        taken = {key: value for key, value in parameters.items() if key in inspect.signature(report).parameters}
+        rows = report(spark, data_dir, **taken)
         table = SnapshotTable(folder / name, dict(rows.dtypes))
         table.replace(rows)
         log.info("delivered %s to %s", name, table.commit_folder(table.commits()[-1]))
@@ -65,11 +70,20 @@ def deliver_reports(
 
 
 def run_report_library(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = (), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = (),
+    output: str | None = None,
+    year: int | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Deliver any or all of the twenty reports, and return every delivered row as JSON under its report's name."""
+    """Deliver any or all of the twenty reports, and return every delivered row as JSON under its report's name.
+
+    ``year`` and ``as_of``, if given, replace the defaults of the reports that have such a parameter.
+    """
+    parameters = {key: value for key, value in (("year", year), ("as_of", as_of)) if value is not None}
     as_json = "to_json(struct(*), map('ignoreNullFields', 'false')) AS report_row"
-    delivered = deliver_reports(spark, data_dir, names, output)
+    delivered = deliver_reports(spark, data_dir, names, output, **parameters)
     return reduce(
         DataFrame.union, (rows.selectExpr(f"'{name}' AS report_name", as_json) for name, rows in delivered.items())
     )

@@ -60,9 +60,9 @@ _DIALECT = {
 _ORIGIN = "struct(_metadata.file_modification_time, _metadata.file_path, _metadata.file_block_start) AS origin"
 
 
-def write_csv(rows: DataFrame, location: str) -> None:
+def write_csv(rows: DataFrame, location: str, mode: str = "append") -> None:
     """Add the rows to a folder as CSV files from which the readers below get the same text back."""
-    rows.write.mode("append").options(header=True, quoteAll=True, **_DIALECT).csv(location)
+    rows.write.mode(mode).options(header=True, quoteAll=True, **_DIALECT).csv(location)
 
 
 def read_csv(spark: SparkSession, location: str, headers: Headers, line_breaks: bool = True) -> DataFrame:
@@ -76,11 +76,8 @@ def read_csv(spark: SparkSession, location: str, headers: Headers, line_breaks:
     if not header:
         raise ValueError(f"{location} holds no CSV header")
     names = _usable_names(header)
-    rows = (
-        spark.read.schema(_text_schema(names))
-        .options(header=True, enforceSchema=names != header, multiLine=line_breaks, recursiveFileLookup=True, **_DIALECT)
-        .csv(location)
-    )
+    reader = spark.read.schema(_text_schema(names)).options(recursiveFileLookup=True, **_DIALECT)
+    rows = reader.csv(location, header=True, enforceSchema=names != header, multiLine=line_breaks)
     if names != header:
         _require_common_header(spark, location, header)
     return with_line_numbers(rows.selectExpr(*_picks(header, names, headers, location)))

@@ -1,8 +1,8 @@
 """Stream a stored feed in ``line_no`` order.
 
 Which copy of a repeated line wins depends on arrival order, and a table's files promise none. So the
-table is cut into consecutive slices, in one pass and without a shuffle, and the slices are moved one
-at a time into the folder that the stream reads.
+table is cut into consecutive slices in one pass, without a sort, and the slices are moved one at a
+time into the folder that the stream reads.
 """
 
 from __future__ import annotations
@@ -19,12 +19,20 @@ from tillhouse.storage.tables import AppendTable
 
 LINES_PER_CORE = 2_000_000
 
+MAX_DEFAULT_BATCHES = 16
+"""Every batch of a load reads the masters and the stored order ids, so a huge backlog gets larger batches, not more."""
+
+_MIN_LINES_PER_FILE = 25_000
+_ACCURACY_PER_SLICE = 200
+
 
 class FeedReplay:
     """Delivers a feed's lines into ``folder``; a later replay continues after the last delivered line.
 
+    A feed that no longer holds that line has been replaced by a new one, which is delivered in full.
+
     Args:
-        batch_lines: the most lines per slice, give or take 0.2%; by default it grows with the cluster.
+        batch_lines: the most lines per slice; by default it grows with the cluster and the backlog.
         min_batches: a backlog is cut into at least this many slices, so results appear before its end.
     """
 
@@ -33,7 +41,8 @@ class FeedReplay:
             raise ValueError("batch_lines must be at least 1")
         self._feed = feed
         self._inbox = AppendTable(folder, FEED)
-        self._batch_lines = batch_lines or LINES_PER_CORE * folder.spark.sparkContext.defaultParallelism
+        self._cores = folder.spark.sparkContext.defaultParallelism
+        self._batch_lines = batch_lines
         self._min_batches = min_batches
         folder.create()
 
@@ -45,13 +54,18 @@ class FeedReplay:
     def deliveries(self) -> Generator[None]:
         """Deliver one more slice at each step."""
         backlog = self._backlog()
-        upper_bounds = self._upper_bounds(backlog)
-        if not upper_bounds:
+        lines = backlog.count()
+        if lines == 0:
             return
+        upper_bounds = _upper_bounds(backlog, self._slice_count(lines))
+        sliced = backlog.withColumn("slice_no", F.expr(_slice_no(upper_bounds, 0, len(upper_bounds) - 1)))
+        if len(upper_bounds) > MAX_DEFAULT_BATCHES:
+            # Otherwise every task could leave a small file in every slice.
+            sliced = sliced.hint("rebalance", "slice_no")
+        file_lines = max(ceil(lines / len(upper_bounds) / self._cores), _MIN_LINES_PER_FILE)
         staged = OwnFolder(self._inbox.folder / "_staging", "slices")
         try:
-            sliced = backlog.withColumn("slice_no", F.expr(_slice_no(upper_bounds, 0, len(upper_bounds) - 1)))
-            sliced.write.mode("append").partitionBy("slice_no").parquet(str(staged))
+            sliced.write.option("maxRecordsPerFile", file_lines).parquet(str(staged), "append", "slice_no")
             for slice_no in staged.numbered("slice_no="):
                 staged.move_to(self._inbox.commit_folder(self._inbox.next_commit()), part=f"slice_no={slice_no}")
                 yield
@@ -62,18 +76,25 @@ class FeedReplay:
         delivered = self._inbox.commits()
         if not delivered:
             return self._feed
-        last_line = self._inbox.read(first=delivered[-1]).agg(F.max("line_no")).first()[0]
-        return self._feed.where(F.col("line_no") > last_line)
-
-    def _upper_bounds(self, backlog: DataFrame) -> list[int]:
-        """Each slice's highest ``line_no``: quantiles, because line numbers may have any gaps."""
-        lines = backlog.count()
-        if lines == 0:
-            return []
-        slices = max(self._min_batches, ceil(lines / self._batch_lines))
-        shares = ", ".join(f"{(each + 1) / slices}D" for each in range(slices))
-        bounds = backlog.selectExpr(f"approx_percentile(line_no, array({shares}), {1000 * slices})").first()[0]
-        return sorted(set(bounds))
+        last = self._inbox.read(first=delivered[-1]).orderBy(F.desc("line_no")).first()
+        if self._feed.where(F.col("line_no") == last.line_no).select(*FEED).first() != last:
+            return self._feed
+        return self._feed.where(F.col("line_no") > last.line_no)
+
+    def _slice_count(self, lines: int) -> int:
+        if self._batch_lines is None:
+            needed = min(ceil(lines / (LINES_PER_CORE * self._cores)), MAX_DEFAULT_BATCHES)
+        else:
+            # A slice's two bounds are approximate, so aim a little below the limit.
+            needed = ceil(lines / max(int(self._batch_lines * (1 - 4 / _ACCURACY_PER_SLICE)), 1))
+        return max(needed, self._min_batches)
+
+
+def _upper_bounds(lines: DataFrame, slices: int) -> list[int]:
+    """Each slice's highest ``line_no``: quantiles, because line numbers may have any gaps."""
+    shares = ", ".join(f"{(each + 1) / slices}D" for each in range(slices))
+    quantiles = f"approx_percentile(line_no, array({shares}), {_ACCURACY_PER_SLICE * slices})"
+    return sorted(set(lines.selectExpr(quantiles).first()[0]))
 
 
 def _slice_no(upper_bounds: Sequence[int], low: int, high: int) -> str:

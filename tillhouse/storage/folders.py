@@ -7,6 +7,7 @@ removed. A location that came from a caller is never deleted.
 from __future__ import annotations
 
 import os
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,12 +18,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str | os.PathLike | Folder):
         self.spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
+        self._location = self._path.toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._location
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self}/{name}")
@@ -43,7 +45,8 @@ class Folder:
             return []
         entries = self._fs.listStatus(self._path)
         names = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        matches = (re.fullmatch(f"{re.escape(prefix)}([0-9]+)", name) for name in names)
+        return sorted(int(match[1]) for match in matches if match)
 
 
 class OwnFolder(Folder):
@@ -59,7 +62,7 @@ class OwnFolder(Folder):
         if target.exists() or not self._fs.rename(source._path, target._path):
             raise OSError(f"cannot move {source} to {target}; is another job writing there?")
         if part is None:
-            self._path = target._path
+            self._path, self._location = target._path, target._location
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

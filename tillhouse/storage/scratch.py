@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from types import TracebackType
 from uuid import uuid4
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.folders import Folder, OwnFolder
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -28,6 +31,12 @@ def output_folder(spark: SparkSession, location: str | Folder | None, label: str
     """The caller's location, or without one a new shared folder that lasts as long as the application."""
     if location is not None:
         return Folder(spark, location)
+    folder = _temporary_folder(spark, label)
+    log.info("no location was given, so the output goes to %s and is removed when the application ends", folder)
+    return folder
+
+
+def _temporary_folder(spark: SparkSession, label: str) -> Folder:
     folder = OwnFolder(shared_folder(spark), label)
     folder.remove_at_exit()
     return folder
@@ -46,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike after a checkpoint, Spark then knows their real size when it plans a join, and reads
     only the columns it needs.
     """
-    return _write_and_read(rows, output_folder(rows.sparkSession, None, "rows"))
+    return _write_and_read(rows, _temporary_folder(rows.sparkSession, "rows"))
 
 
 def _write_and_read(rows: DataFrame, parent: Folder) -> DataFrame:

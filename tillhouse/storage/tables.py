@@ -1,9 +1,9 @@
 """Parquet tables whose writes are atomic and safe to repeat.
 
-A table is a folder of ``commit_no=<n>`` partitions. Each is written under a hidden name and then
-renamed, so readers see all of it or nothing. A streaming job numbers its commits by micro-batch;
-writing a number that exists does nothing, which makes a replayed batch harmless. Like Structured
-Streaming's checkpoints, this needs atomic renames and one writer per table.
+A table is a folder of numbered commits, each plain Parquet. A commit is written under a hidden name
+and then renamed, so readers see all of it or nothing. A streaming job numbers its commits by
+micro-batch; writing a number that exists does nothing, which makes a replayed batch harmless. Like
+Structured Streaming's checkpoints, this needs atomic renames and one writer per table.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ COMMIT = "commit_no"
 
 
 class _CommittedTable:
+    _PREFIX = f"{COMMIT}="
+
     def __init__(self, folder: Folder, schema: Schema, partition_by: Sequence[str] = ()):
         self.folder = folder
         self.schema = schema
@@ -29,25 +31,26 @@ class _CommittedTable:
         self._written: dict[int, OwnFolder] = {}
 
     def commits(self) -> list[int]:
-        return self.folder.numbered(f"{COMMIT}=")
+        return self.folder.numbered(self._PREFIX)
 
     def next_commit(self) -> int:
         return max(self.commits(), default=0) + 1
 
     def commit_folder(self, number: int) -> Folder:
-        return self.folder / f"{COMMIT}={number}"
+        return self.folder / f"{self._PREFIX}{number}"
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))
 
     def _scan(self, numbers: Sequence[int], schema: Schema) -> DataFrame:
-        spark, root, stored = self.folder.spark, str(self.folder), {**schema, COMMIT: "bigint"}
-        if not numbers:
+        spark, paths = self.folder.spark, [f"{self.folder}/{self._PREFIX}{number}" for number in numbers]
+        if not paths:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
             return spark.sql(f"SELECT {nulls} LIMIT 0")
-        reader = spark.read.schema(ddl(stored)).option("basePath", root)
-        rows = reader.parquet(*(f"{root}/{COMMIT}={number}" for number in numbers))
-        return rows.selectExpr(*(f"`{name}`" for name in schema))
+        reader = spark.read.schema(ddl(schema))
+        if len(paths) > 1 or COMMIT in schema:
+            reader = reader.option("basePath", str(self.folder))
+        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema))
 
     def _commit(self, rows: DataFrame, number: int, even_if_empty: bool = True) -> OwnFolder | None:
         """Store the rows under ``number`` unless it is taken; returns the new folder, if any."""
@@ -89,7 +92,12 @@ class AppendTable(_CommittedTable):
 
 
 class SnapshotTable(_CommittedTable):
-    """A table that is replaced as a whole: its rows are those of the latest commit."""
+    """A table that is replaced as a whole: its rows are those of the highest ``version-<n>`` folder.
+
+    Versions aren't named like partitions, so a tool that is pointed at their parent can't add them up.
+    """
+
+    _PREFIX = "version-"
 
     GRACE_COMMITS = 4
     """How many replaced versions are left in place for readers who are still busy with them."""

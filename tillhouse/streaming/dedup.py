@@ -50,6 +50,7 @@ def first_arrivals_within(lines: DataFrame, key: Sequence[str], horizon: int) ->
     into periods of ``horizon`` lines. A line is dropped if its key occurred earlier in its own period or
     in the one before: always within ``horizon`` lines, never beyond twice that, wherever batches end.
     Lines may arrive up to ``horizon`` out of order; the watermark may discard those that are later still.
+    It moves in steps of a thousand lines, so a smaller horizon saves no more memory than that.
     """
     start = _CLOCK_START - _CLOCK_START % horizon
     period, two_periods = f"{horizon} microseconds", f"{2 * horizon} microseconds"

@@ -92,35 +92,47 @@ class FeedScreening(StreamJob):
 
 
 def land_csv_folder(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Land the order lines of the CSV files in a folder, a limited number of files at a time.
 
     Run again with the same ``output``, it takes only the files that have arrived since.
     """
     job = FeedLanding(spark, output)
-    job.drain(stream_feed_csv(spark, folder, files_per_batch))
+    job.run(stream_feed_csv(spark, folder, files_per_batch), follow)
     return job.result()
 
 
 def stream_product_join(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Give each arriving order line its product's category, price, supplier and store; unknown products give no row."""
     job = ProductJoin(cleansing.read_products(spark, data_dir), output)
-    job.drain(stream_table(spark, data_dir, "transaction_feed", files_per_batch))
+    job.run(stream_table(spark, data_dir, "transaction_feed", files_per_batch), follow)
     return job.result()
 
 
 def stream_customer_lookup(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Give each arriving order line its customer's demographics, keeping the lines of unknown customers.
 
     ``Unknown`` marks a gap in the master's row, and null the lack of a row.
     """
     job = CustomerLookup(cleansing.read_customers(spark, data_dir), output)
-    job.drain(stream_table(spark, data_dir, "transaction_feed", files_per_batch))
+    job.run(stream_table(spark, data_dir, "transaction_feed", files_per_batch), follow)
     return job.result()
 
 

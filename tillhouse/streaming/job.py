@@ -23,8 +23,11 @@ DISK_BACKED_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-"""For state that grows with the stream: it lives off the heap, and a batch uploads only its changes."""
+"""For large state: it lives off the heap, a batch uploads only its changes, a write needs no read, and
+expired rows are cleared along with the next batch instead of in one of their own."""
 
 
 class StreamJob(ABC):
@@ -53,19 +56,17 @@ class StreamJob(ABC):
         """Follow the stream until the returned query is stopped, looking for news at the given interval."""
         return self._start(stream, processingTime=f"{round(refresh_seconds * 1000)} milliseconds")
 
-    def drain(self, stream: DataFrame, refresh_seconds: float | None = None) -> None:
-        """Work through all that has arrived, without pauses or at the given interval, then stop. Errors are raised."""
-        if refresh_seconds is None:
-            with _stopping(self._start(stream, availableNow=True)) as query:
-                query.awaitTermination()
-        else:
-            with _stopping(self.start(stream, refresh_seconds)) as query:
-                query.processAllAvailable()
+    def run(self, stream: DataFrame, follow: bool = False, refresh_seconds: float = REFRESH_SECONDS) -> None:
+        """Work through all that has arrived and stop, or ``follow`` the stream until stopped. Errors are raised."""
+        query = self.start(stream, refresh_seconds) if follow else self._start(stream, availableNow=True)
+        with _stopping(query):
+            query.awaitTermination()
 
     def replay(self, feed: DataFrame, batch_lines: int | None = None, min_batches: int = 2) -> None:
         """Stream a stored feed in ``line_no`` order, one slice per batch, then stop. Errors are raised."""
         source = FeedReplay(feed, self.folder / "inbox", batch_lines, min_batches)
-        with _stopping(self.start(source.stream(), _REPLAY_POLL_SECONDS)) as query, closing(source.deliveries()) as slices:
+        query = self.start(source.stream(), _REPLAY_POLL_SECONDS)
+        with _stopping(query), closing(source.deliveries()) as slices:
             query.processAllAvailable()
             for _ in slices:
                 query.processAllAvailable()
@@ -102,9 +103,9 @@ class TableJob(StreamJob):
 
 
 @contextmanager
-def _stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+def _stopping(query: StreamingQuery) -> Iterator[None]:
     try:
-        yield query
+        yield
     finally:
         query.stop()
 

@@ -80,9 +80,14 @@ class LivePairs(TableJob):
 
 
 def stream_product_pairs(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None, min_orders: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    follow: bool = False,
+    min_orders: int = 3,
 ) -> DataFrame:
     """Keep the pairs of products that at least ``min_orders`` orders hold current while facts arrive."""
     job = LivePairs(Star.open(spark, data_dir), output, min_orders)
-    job.drain(stream_facts(spark, data_dir, files_per_batch))
+    job.run(stream_facts(spark, data_dir, files_per_batch), follow)
     return job.result()

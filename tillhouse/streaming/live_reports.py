@@ -136,20 +136,29 @@ def stream_daily_revenue(
 
 
 def stream_store_quarterly_sales(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Maintain the quarterly store view as a stored table while facts arrive."""
     job = StoreQuarterlySales(Star.open(spark, data_dir), output)
-    job.drain(stream_facts(spark, data_dir, files_per_batch))
+    job.run(stream_facts(spark, data_dir, files_per_batch), follow)
     return job.result()
 
 
 def stream_top_products(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None, top: int = TOP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    follow: bool = False,
+    top: int = TOP,
 ) -> DataFrame:
     """Keep each month's best-selling products current while facts arrive; ties share a rank and all stay."""
     job = MonthlyTopProducts(Star.open(spark, data_dir), output, top)
-    job.drain(stream_facts(spark, data_dir, files_per_batch))
+    job.run(stream_facts(spark, data_dir, files_per_batch), follow)
     return job.result()
 
 
@@ -158,9 +167,10 @@ def stream_revenue_spikes(
     data_dir: str,
     output: str | None = None,
     files_per_batch: int | None = None,
+    follow: bool = False,
     factor: float = SPIKE_FACTOR,
 ) -> DataFrame:
     """Alert on the days when a product earns more than twice its earlier average; late facts can withdraw an alert."""
     job = RevenueSpikeAlerts(Star.open(spark, data_dir), output, factor)
-    job.drain(stream_facts(spark, data_dir, files_per_batch))
+    job.run(stream_facts(spark, data_dir, files_per_batch), follow)
     return job.result()

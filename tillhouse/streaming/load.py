@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from typing import TypeVar
+from uuid import NAMESPACE_URL, uuid5
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.cleansing import read_feed
 from tillhouse.plans.star import Star
 from tillhouse.schemas import CUSTOMER, FACT_TABLE, ORDER_LINE, PRODUCT, STAR_TABLES
-from tillhouse.sources.csv_files import with_line_numbers
+from tillhouse.sources.csv_files import stream_feed_csv, with_line_numbers
 from tillhouse.sources.tables import read_table
+from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import Scratch
 from tillhouse.streaming.feed import LINE_NUMBERS_PER_BATCH
 from tillhouse.streaming.job import StreamJob
@@ -17,6 +21,8 @@ from tillhouse.streaming.monitor import KpiBoard
 from tillhouse.warehouse.loader import Loader, stored_sales
 from tillhouse.warehouse.store import Warehouse
 
+Job = TypeVar("Job", bound="StreamingLoad")
+
 
 class StreamingLoad(StreamJob):
     """Loads each micro-batch of feed lines as one commit.
@@ -57,6 +63,17 @@ class MonitoredLoad(StreamingLoad):
         self.board.catch_up(self.loader.warehouse.facts)
 
 
+def _progress_name(spark: SparkSession, source: str) -> str:
+    """Each source gets its own checkpoint, since line numbers and file names mean nothing across sources."""
+    return uuid5(NAMESPACE_URL, str(Folder(spark, source))).hex
+
+
+def _replay(job_type: type[Job], warehouse: Warehouse, data_dir: str, batch_lines: int | None) -> Job:
+    job = job_type(Loader.from_tables(warehouse, data_dir), _progress_name(warehouse.spark, data_dir))
+    job.replay(read_feed(warehouse.spark, data_dir), batch_lines)
+    return job
+
+
 def stream_load_new_warehouse(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, batch_lines: int | None = None
 ) -> DataFrame:
@@ -66,7 +83,7 @@ def stream_load_new_warehouse(
     customer is no obstacle. Returns every stored fact, read back through the stored dimensions.
     """
     target = Warehouse.setup(spark, warehouse)
-    StreamingLoad(Loader.from_tables(target, data_dir)).replay(read_feed(spark, data_dir), batch_lines)
+    _replay(StreamingLoad, target, data_dir, batch_lines)
     ids = (*ORDER_LINE, "customer_id", "supplier_id", "store_id")
     return stored_sales(Star.of(target), *ids, "sale_date", "quantity", "revenue")
 
@@ -81,7 +98,7 @@ def stream_load_existing_warehouse(
     """
     target = Warehouse.setup(spark, warehouse)
     target.import_history({table: read_table(spark, data_dir, table) for table in STAR_TABLES})
-    StreamingLoad(Loader.from_tables(target, data_dir)).replay(read_feed(spark, data_dir), batch_lines)
+    _replay(StreamingLoad, target, data_dir, batch_lines)
 
     appended = Star.of(target).with_facts(target.loaded(FACT_TABLE))
     columns = (*ORDER_LINE, "customer_id", "sale_date", "quantity", "revenue")
@@ -92,10 +109,29 @@ def stream_load_existing_warehouse(
     return sales.select(*columns, "old_customer_key", "old_product_key")
 
 
+def stream_load_csv(
+    spark: SparkSession,
+    feed: str,
+    products: str,
+    customers: str,
+    warehouse: str,
+    files_per_batch: int | None = None,
+    follow: bool = False,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Stream the CSV files at ``feed`` into a warehouse, with the headline figures following each batch.
+
+    Run again, it takes only the files that have arrived since; with ``follow`` it keeps waiting for them.
+    Returns the figures last published.
+    """
+    loader = Loader.from_csv(Warehouse.setup(spark, warehouse), products, customers)
+    job = MonitoredLoad(loader, progress=_progress_name(spark, feed))
+    job.run(stream_feed_csv(spark, feed, files_per_batch, line_breaks), follow)
+    return job.board.current()
+
+
 def load_with_live_kpis(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, batch_lines: int | None = None
 ) -> DataFrame:
     """Run the streaming load with the headline figures following each batch, and return the last ones published."""
-    job = MonitoredLoad(Loader.from_tables(Warehouse.setup(spark, warehouse), data_dir))
-    job.replay(read_feed(spark, data_dir), batch_lines)
-    return job.board.current()
+    return _replay(MonitoredLoad, Warehouse.setup(spark, warehouse), data_dir, batch_lines).board.current()

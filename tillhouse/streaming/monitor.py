@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tillhouse.storage.folders import Folder
 from tillhouse.storage.tables import AppendTable, SnapshotTable
 from tillhouse.streaming.job import REFRESH_SECONDS, TableJob
 
+log = logging.getLogger(__name__)
+
 KPIS = {"transactions": "bigint", "total_revenue": TOTAL, "unique_customers": "bigint"}
 
 
@@ -32,8 +36,10 @@ class KpiBoard:
         buyers = facts.select("customer_key").distinct()
         self._customers.append(absent_from(buyers, self._customers.read()), number)
         newcomers = self._customers.read(number, number)
-        parts = self.figures.read().union(facts.selectExpr("1", "revenue", "0")).union(newcomers.selectExpr("0", "0", "1"))
-        self.figures.replace(_summed(parts), number)
+        increments = facts.selectExpr("1", "revenue", "0").union(newcomers.selectExpr("0", "0", "1"))
+        self.figures.replace(_summed(self.figures.read().union(increments)), number)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%d transactions, revenue %s, %d unique customers", *self.figures.read().first())
 
     def catch_up(self, facts: AppendTable) -> None:
         """Count the commits of a fact table that came after the last publication."""
@@ -103,11 +109,12 @@ def live_monitor_kpis(
     data_dir: str,
     output: str | None = None,
     files_per_batch: int | None = None,
+    follow: bool = False,
     refresh_seconds: float = REFRESH_SECONDS,
 ) -> DataFrame:
     """Keep transactions, revenue and unique customers current while facts arrive, and return the final figures."""
     job = LiveKpis(spark, output)
-    job.drain(stream_facts(spark, data_dir, files_per_batch), refresh_seconds)
+    job.run(stream_facts(spark, data_dir, files_per_batch), follow, refresh_seconds)
     return job.result()
 
 
@@ -116,18 +123,23 @@ def live_monitor_recent_sales(
     data_dir: str,
     output: str | None = None,
     files_per_batch: int | None = None,
+    follow: bool = False,
     count: int = RECENT_SALES,
 ) -> DataFrame:
     """Keep the most recently loaded facts current for the incoming-sales chart, and return the final list."""
     job = RecentSales(spark, output, count)
-    job.drain(stream_facts(spark, data_dir, files_per_batch))
+    job.run(stream_facts(spark, data_dir, files_per_batch), follow)
     return job.result()
 
 
 def stream_approx_customers(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Count unique customers per store, and overall under a null store, to within 5% in fixed memory."""
     job = CustomersPerStore(spark, output)
-    job.drain(stream_facts(spark, data_dir, files_per_batch))
+    job.run(stream_facts(spark, data_dir, files_per_batch), follow)
     return job.result()

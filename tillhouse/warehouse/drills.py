@@ -16,10 +16,12 @@ from tillhouse.plans.cleansing import read_feed
 from tillhouse.plans.star import Star
 from tillhouse.schemas import STAR_TABLES
 from tillhouse.sources.tables import read_table
+from tillhouse.storage.scratch import output_folder
 from tillhouse.streaming.load import StreamingLoad
+from tillhouse.warehouse.admin import create_warehouse, reset_warehouse
 from tillhouse.warehouse.dimensions import DimensionMerge
 from tillhouse.warehouse.loader import Loader
-from tillhouse.warehouse.store import STORE_QUARTERLY_VIEW, Warehouse
+from tillhouse.warehouse.store import Warehouse
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -30,24 +32,15 @@ def warehouse_setup(spark: SparkSession, data_dir: str, warehouse: str | None =
     """
     if warehouse is not None and Warehouse.exists(spark, warehouse):
         raise ValueError(f"this drill ends with a reset, so it refuses the existing warehouse at {warehouse}")
-    database = f"tillhouse_drill_{uuid4().hex}"
-
-    def inventory(stage: str, target: Warehouse) -> list[str]:
-        target.register(database)
-        objects = {name: spark.table(f"{database}.{name}") for name in (*STAR_TABLES, STORE_QUARTERLY_VIEW)}
-        labels = (rows.selectExpr(f"'{name}' AS name") for name, rows in objects.items())
-        counts = dict(reduce(DataFrame.union, labels).groupBy("name").count().collect())
-        return [f"('{stage}', '{name}', {len(rows.columns)}, {counts.get(name, 0)}L)" for name, rows in objects.items()]
-
-    target = Warehouse.setup(spark, warehouse)
+    location, database = str(output_folder(spark, warehouse, "warehouse")), f"tillhouse_drill_{uuid4().hex}"
     try:
-        findings = inventory("created", target)
-        target.import_history({table: read_table(spark, data_dir, table) for table in STAR_TABLES})
-        findings += inventory("kept", Warehouse.setup(spark, target.location))
-        findings += inventory("reset", target.reset())
+        stages = {"created": create_warehouse(spark, location, database)}
+        Warehouse(spark, location).import_history({table: read_table(spark, data_dir, table) for table in STAR_TABLES})
+        stages["kept"] = create_warehouse(spark, location, database)
+        stages["reset"] = reset_warehouse(spark, location, database)
     finally:
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-    return spark.sql(f"VALUES {', '.join(findings)}").toDF("stage", "object_name", "column_count", "row_count")
+    return reduce(DataFrame.union, (found.selectExpr(f"'{stage}' AS stage", "*") for stage, found in stages.items()))
 
 
 class PlannedCrash(RuntimeError):
@@ -66,7 +59,9 @@ class _CrashingLoader(Loader):
         super().commit_facts(sales, merge)
 
 
-def stream_load_restart(spark: SparkSession, data_dir: str, warehouse: str | None = None, batches: int = 3) -> DataFrame:
+def stream_load_restart(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, batches: int = 3
+) -> DataFrame:
     """Crash the streaming load inside a batch, resume it, then repeat it from the start without its checkpoint.
 
     Returns the stored facts' figures per product, in which every sale must count exactly once.
@@ -80,7 +75,7 @@ def stream_load_restart(spark: SparkSession, data_dir: str, warehouse: str | Non
             raise
 
     loader = Loader.from_tables(Warehouse(spark, doomed.warehouse.location), data_dir)
-    StreamingLoad(loader).replay(feed, min_batches=batches - 2)
+    StreamingLoad(loader).replay(feed, min_batches=1)
     StreamingLoad(loader, progress=f"repeat-{uuid4().hex}").replay(feed, min_batches=1)
     return spark.sql(
         """

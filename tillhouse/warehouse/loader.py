@@ -34,7 +34,7 @@ class Loader:
 
     def __init__(self, warehouse: Warehouse, product_master: DataFrame, customer_master: DataFrame):
         self.warehouse = warehouse
-        self.quarantine = Quarantine(warehouse.folder / "quarantine")
+        self.quarantine = Quarantine.of(warehouse)
         self.products, self.customers = side_by_side(
             warehouse.spark,
             lambda: materialize(cleansing.clean_products(product_master)),
@@ -47,6 +47,13 @@ class Loader:
         masters = (read_table(warehouse.spark, data_dir, table) for table in ("product_master", "customer_master"))
         return cls(warehouse, *masters)
 
+    @classmethod
+    def from_csv(cls, warehouse: Warehouse, products: str, customers: str) -> Loader:
+        """A loader with the masters in two CSV files, or folders of them."""
+        read = partial(read_csv, warehouse.spark)
+        masters = partial(read, products, PRODUCT_HEADERS), partial(read, customers, CUSTOMER_HEADERS)
+        return cls(warehouse, *side_by_side(warehouse.spark, *masters))
+
     def recover(self) -> None:
         """Load the quarantined lines whose product the master now lists.
 
@@ -63,7 +70,9 @@ class Loader:
     def _load_sales(self, feed: DataFrame) -> None:
         spark = self.warehouse.spark
         with Scratch(spark) as scratch:
-            sales, highest = side_by_side(spark, lambda: scratch.keep(self._new_sales(feed)), self.warehouse.highest_keys)
+            sales, highest = side_by_side(
+                spark, lambda: scratch.keep(self._new_sales(feed)), self.warehouse.highest_keys
+            )
             keys = KeyIssuer.for_lines(sales, highest, scratch.keep)
             if keys is None:
                 return
@@ -94,30 +103,21 @@ def stored_sales(star: Star, *columns: str) -> DataFrame:
 
 
 def load_csv(
-    spark: SparkSession,
-    feed: str,
-    products: str,
-    customers: str,
-    warehouse: str | None = None,
-    line_breaks: bool = True,
+    spark: SparkSession, feed: str, products: str, customers: str, warehouse: str, line_breaks: bool = True
 ) -> DataFrame:
     """Backfill a warehouse in one batch from the three CSV sources; running it again adds nothing.
 
     Returns every stored fact, read back through the stored dimensions.
     """
-    lines, product_master, customer_master = side_by_side(
-        spark,
-        partial(read_csv, spark, feed, FEED_HEADERS, line_breaks),
-        partial(read_csv, spark, products, PRODUCT_HEADERS),
-        partial(read_csv, spark, customers, CUSTOMER_HEADERS),
-    )
     target = Warehouse.setup(spark, warehouse)
     with Scratch(spark) as scratch:
-        parsed, loader = side_by_side(
-            spark, partial(scratch.keep, lines), partial(Loader, target, product_master, customer_master)
+        lines, loader = side_by_side(
+            spark,
+            lambda: scratch.keep(read_csv(spark, feed, FEED_HEADERS, line_breaks)),
+            partial(Loader.from_csv, target, products, customers),
         )
         loader.recover()
-        loader.load(parsed)
+        loader.load(lines)
     buyer_and_product = (*ORDER_LINE, "customer_id", "product_category", "occupation")
     return stored_sales(Star.of(target), *buyer_and_product, "sale_date", "quantity", "revenue")
 

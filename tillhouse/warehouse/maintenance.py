@@ -97,7 +97,7 @@ def refresh_store_totals_from_feed(spark: SparkSession, data_dir: str, output: s
 def export_sales_detail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the star as one flat table in folders by year and month, and return it as read back.
 
-    Each export is a complete ``commit_no=<n>`` folder under ``output`` and replaces the one before, so
+    Each export is a complete ``version-<n>`` folder under ``output`` and replaces the one before, so
     a tool that is still reading the old one isn't disturbed. Rebalancing merges small months into few
     files and splits large ones over many tasks.
     """

@@ -15,6 +15,7 @@ from tillhouse.schemas import FACT, FEED, ORDER_LINE
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import Scratch, output_folder
 from tillhouse.storage.tables import AppendTable
+from tillhouse.warehouse.store import Warehouse
 
 BAD_QUANTITY = "bad_quantity"
 UNKNOWN_PRODUCT = "unknown_product"
@@ -45,6 +46,10 @@ class Quarantine:
         self.rejected = AppendTable(folder / "rejected", REJECTED)
         self.recovered = AppendTable(folder / "recovered", RECOVERED)
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> Quarantine:
+        return cls(warehouse.folder / "quarantine")
+
     def add(self, feed: DataFrame, products: DataFrame) -> None:
         """Set aside the feed's unloadable lines, unless they were set aside before."""
         lines = feed.withColumns({"sent_product_id": F.col("product_id"), "product_id": parsing.or_blank("product_id")})

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,8 +86,10 @@ class Warehouse:
         Run it again to show new commits or a reset. Tables of these names that belong to
         something else are refused, not taken over.
         """
-        sql, database = self.spark.sql, _quoted(database)
-        sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(self.location / 'catalog')}")
+        sql, database = self.spark.sql, quoted(database)
+        # Dropping a database removes its folder, so it gets a new, empty one; the tables are external.
+        home = self.location / f"catalog-{uuid4().hex}"
+        sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(home)}")
         names = {table: f"{database}.{table}" for table in STAR_TABLES}
         for table, name in names.items():
             folder = _literal(self.tables[table].folder)
@@ -96,8 +99,8 @@ class Warehouse:
                     raise ValueError(f"{name} exists and isn't part of the warehouse at {self.location}")
                 sql(f"ALTER TABLE {name} SET LOCATION {folder}")
             else:
-                columns = ddl(STAR_TABLES[table])
-                sql(f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup true) LOCATION {folder}")
+                layout = f"({ddl(STAR_TABLES[table])}) USING parquet OPTIONS (recursiveFileLookup true)"
+                sql(f"CREATE TABLE {name} {layout} LOCATION {folder}")
         sql(f"CREATE OR REPLACE VIEW {database}.{STORE_QUARTERLY_VIEW} AS {STORE_QUARTERLY_SELECT.format(**names)}")
 
     def _holds(self, location: str) -> bool:
@@ -148,7 +151,7 @@ class Warehouse:
         return dict(self._highest_keys)
 
 
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
