@@ -1,4 +1,4 @@
-"""A small retail chain in which everything that can be odd is. All names and broken values are made up for the tests."""
+"""A small retail chain in which everything that can be odd is. All names and broken values are made up."""
 
 from __future__ import annotations
 
@@ -72,7 +72,8 @@ def _feed(random: Random) -> list[tuple]:
         order = random.choice([None, "", "NA", "o" * 51, *(f"order{number}" for number in range(40))])
         product = random.choice([*PRODUCT_IDS, *CATALOGUE[:10], None, "", "NA", "late1", "late2", "never listed"])
         customer = random.choice([*CUSTOMER_IDS, None, "", "NA", "stranger"])
-        rows.append((order, customer, product, random.choice(GOOD_QUANTITIES * 6 + BAD_QUANTITIES), random.choice(DATES)))
+        quantity = random.choice(GOOD_QUANTITIES * 6 + BAD_QUANTITIES)
+        rows.append((order, customer, product, quantity, random.choice(DATES)))
     rows += [("mended", "C1", "bag", "4", "2018-03-05"), ("a", "only in a repeat", "b_c", "9", "2021-01-01")]
     return _numbered(rows, random)
 
@@ -113,13 +114,14 @@ def _star(random: Random) -> dict[str, list[tuple]]:
 
 def tables() -> dict[str, list[tuple]]:
     random = Random(7)
-    customers = [*CUSTOMER_IDS, *MISSING, *CUSTOMER_IDS[:5]]
+    customers = [
+        (each, *_demographics(random, MISSING), random.choice(MARITAL + MISSING[:3]))
+        for each in [*CUSTOMER_IDS, *MISSING, *CUSTOMER_IDS[:5]]
+    ]
     return {
         "transaction_feed": _feed(random),
         "product_master": _product_list([*PRODUCT_IDS[:8], *MISSING, *CATALOGUE[:40], *PRODUCT_IDS], random),
         "product_additions": _product_list(["late1", "bag", "late1", "late2", None], random),
-        "customer_master": _numbered(
-            [(each, *_demographics(random, MISSING), random.choice(MARITAL + MISSING[:3])) for each in customers], random
-        ),
+        "customer_master": _numbered(customers, random),
         **_star(random),
     }

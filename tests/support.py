@@ -33,8 +33,8 @@ def line(number, order="o1", product="p1", quantity="1", customer="c1", day="201
     return number, order, customer, product, quantity, day
 
 
-def listed_product(number, product, price="2.50", category="Toys", supplier=("1", "Acme"), store=("1", "North")) -> tuple:
-    return number, product, category, price, *supplier, *store
+def listed_product(number, product, price="2.50", supplier=("1", "Acme"), store=("1", "North")) -> tuple:
+    return number, product, "Toys", price, *supplier, *store
 
 
 def listed_customer(number, customer) -> tuple:

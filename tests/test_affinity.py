@@ -50,9 +50,10 @@ def test_top_pairs_match_their_sql(spark, any_data):
         [[1], [2], [3, 3]],
         [[1, 2], [3, 4]],
         [list(range(1, 300)), [298, 299]],
-        [[key] for key in range(1, 60) for _ in range(4)] + [[100, 101, 102, 103]] * 3 + [[1, 2, 3, 4]] * 2,
+        [[key] for key in range(1, 257) for _ in range(4)] + [[290, 291, 292, 293]] * 3 + [[1, 2, 3, 4]] * 2,
+        [[key] for key in range(10, 266) for _ in range(4)] + [[1, 2]] * 2 + [[10, 11, 12, 13]] * 2,
     ],
-    ids=["no pair", "fewer than five", "one huge order", "winners are no best sellers"],
+    ids=["no pair", "fewer than five", "one huge order", "winners are no best sellers", "a slow seller ties"],
 )
 def test_top_pairs_when_few_pairs_repeat(spark, tmp_path, orders):
     lines = [(f"o{number}", key) for number, keys in enumerate(orders) for key in keys]
@@ -67,7 +68,7 @@ def test_top_pairs_when_few_pairs_repeat(spark, tmp_path, orders):
 @pytest.mark.parametrize("min_count, limit", [(1, 4), (2, 1), (3, 4), (5, 6), (3, 100)])
 def test_the_basket_limit_never_changes_a_pair_count(spark, min_count, limit):
     lines = random_lines(min_count)
-    found = pairs.frequent_pairs(spark.createDataFrame(lines, "basket int, item int"), min_count, limit)
+    found = pairs.Baskets(spark.createDataFrame(lines, "basket int, item int"), limit).frequent_pairs(min_count)
     expected = [(*pair, count) for pair, count in count_sets(lines, range(2, 3)).items() if count >= min_count]
     assert in_order(found) == sorted(expected)
 
@@ -83,11 +84,11 @@ def test_sets_of_every_size_are_found_in_bulk_baskets_too(spark):
 def test_a_giant_basket_is_counted_without_forming_its_pairs(spark):
     giant = spark.range(200_000).selectExpr("0 AS basket", "int(id) AS item")
     usual = spark.createDataFrame([(1, 5), (1, 6), (1, -1), (2, 5), (2, 6), (2, 7)], "basket int, item int")
-    assert in_order(pairs.frequent_pairs(giant.union(usual), 2)) == [(5, 6, 3), (5, 7, 2), (6, 7, 2)]
+    assert in_order(pairs.Baskets(giant.union(usual)).frequent_pairs(2)) == [(5, 6, 3), (5, 7, 2), (6, 7, 2)]
 
 
 def test_a_long_chain_is_one_component(spark):
     nodes = spark.range(402).toDF("node")
     links = spark.range(399).select(F.col("id").alias("node"), (F.col("id") + 1).alias("other"))
-    expected = [(node, 0, 400) for node in range(400)] + [(400, 400, 1), (401, 401, 1)]
-    assert in_order(connected_components(nodes, links)) == expected
+    components = connected_components(nodes, links).groupBy("component").agg(F.sort_array(F.collect_list("node")))
+    assert sorted(members for _, members in components.collect()) == [list(range(400)), [400], [401]]

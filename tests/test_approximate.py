@@ -56,7 +56,10 @@ def test_unique_customers_are_within_five_percent_at_every_level(spark, data):
 
 
 def test_live_unique_customers_are_within_five_percent(spark, data):
-    exact = "SELECT store_key, count(*) n, count(DISTINCT customer_key) FROM fact_sales GROUP BY ROLLUP (1) HAVING n > 0"
+    exact = """
+        SELECT store_key, count(*), count(DISTINCT customer_key) FROM fact_sales
+        GROUP BY ROLLUP (store_key) HAVING count(*) > 0
+    """
     assert_customers_are_close(stream_approx_customers(spark, data, files_per_batch=1).collect(), answer(data, exact))
 
 

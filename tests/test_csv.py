@@ -9,6 +9,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from random import Random
+from threading import Timer
 
 import pytest
 
@@ -17,8 +18,8 @@ from tillhouse.functions.parsing import MISSING_MARKS
 from tillhouse.plans.audits import audit_csv
 from tillhouse.schemas import FEED, ddl
 from tillhouse.sources import product_files
-from tillhouse.sources.csv_files import FEED_HEADERS, PRODUCT_HEADERS, read_csv, write_csv
-from tillhouse.streaming.feed import land_csv_folder
+from tillhouse.sources.csv_files import FEED_HEADERS, PRODUCT_HEADERS, read_csv, stream_feed_csv, write_csv
+from tillhouse.streaming.feed import FeedLanding, land_csv_folder
 from tillhouse.streaming.load import stream_load_csv
 from tillhouse.warehouse.loader import load_csv
 
@@ -46,7 +47,7 @@ def sources(tmp_path) -> list[str]:
     return [
         put(tmp_path / "feed/monday.csv", FEED_HEADER + lines),
         put(tmp_path / "products.csv", f"price$,{','.join(REQUIRED)}\r\n$2.675,p1,NA,1,A,2,B\r\n9,p1,Tea,1,A,2,B\r\n"),
-        put(tmp_path / "customers.csv", f"﻿{customer_header}\nc1,F,20-29,Baker,A,2,1\n"),
+        put(tmp_path / "customers.csv", f"\ufeff{customer_header}\nc1,F,20-29,Baker,A,2,1\n"),
     ]
 
 
@@ -119,6 +120,15 @@ def test_delivered_files_can_be_streamed_into_a_warehouse(spark, sources, tmp_pa
     assert in_order(stream_load_csv(spark, str(tmp_path / "feed"), *masters, star)) == [(3, Decimal("18.73"), 2)]
 
 
+def test_following_an_empty_folder_waits_for_the_layout_of_its_first_file(spark, tmp_path):
+    inbox, delivery = tmp_path / "inbox", Path(put(tmp_path / "first.csv", FEED_HEADER + "0,o1,c1,p1,1,today\n"))
+    inbox.mkdir()
+    Timer(1.5, delivery.rename, [inbox / delivery.name]).start()
+    job = FeedLanding(spark)
+    job.run(stream_feed_csv(spark, str(inbox), wait=True))
+    assert in_order(job.result()) == [(1, "o1", "c1", "p1", "1", "today")]
+
+
 def test_lines_are_numbered_by_file_age_and_place_even_when_a_file_is_split(spark, tmp_path):
     for name, first in (("b.csv", 1), ("a.csv", 5001)):
         path = put(tmp_path / name, FEED_HEADER + "".join(f"0,{n},c,p,1,\n" for n in range(first, first + 5000)))
@@ -128,9 +138,9 @@ def test_lines_are_numbered_by_file_age_and_place_even_when_a_file_is_split(spar
     assert in_order(lines.select("line_no", "order_id")) == [(n, str(n)) for n in range(1, 10_001)]
 
 
-@pytest.mark.parametrize("first, second, chosen", [("Price", "price", "2"), ("price$", "Price$", "1"), ("x", "Price$", "2")])
-def test_the_preferred_price_column_is_taken(spark, tmp_path, first, second, chosen):
-    path = put(tmp_path / "products.csv", f"{first},{second},{','.join(REQUIRED)}\n1,2,p1,Tea,1,A,2,B\n")
+@pytest.mark.parametrize("names, chosen", [("Price,price", "2"), ("price$,Price$", "1"), ("cost,Price$", "2")])
+def test_the_preferred_price_column_is_taken(spark, tmp_path, names, chosen):
+    path = put(tmp_path / "products.csv", f"{names},{','.join(REQUIRED)}\n1,2,p1,Tea,1,A,2,B\n")
     assert read_csv(spark, path, PRODUCT_HEADERS).first().price == chosen
 
 

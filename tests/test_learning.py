@@ -1,4 +1,4 @@
-"""The learned models, judged on facts that they were not trained on."""
+"""The learned models, measured on facts that they were not trained on."""
 
 from __future__ import annotations
 
@@ -113,7 +113,7 @@ def test_offers_beat_the_best_seller_list(spark, medium):
     before, after = purchases(medium, "< '2017-10-01'"), purchases(medium, ">= '2017-10-01'")
     buyers = Counter(product for bought in before.values() for product in bought)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    plain = {customer: [each for each in best_sellers if each not in bought][:10] for customer, bought in before.items()}
+    plain = {buyer: [each for each in best_sellers if each not in bought][:10] for buyer, bought in before.items()}
 
     def hits(offers: dict[str, list[str]]) -> int:
         return sum(len(after[customer].intersection(products)) for customer, products in offers.items())
@@ -140,7 +140,8 @@ def test_offers_equal_those_from_scoring_every_product(spark, monkeypatch, secti
         ]
         expected += [(customer, rank, score) for rank, score in enumerate(sorted(scores, reverse=True)[:5], 1)]
     frame = spark.createDataFrame(rows, "customer_id string, product_id string, product_category string")
-    assert_same_rows(recommendations.recommend(frame, 5, section).drop("product_id"), expected)
+    offers = recommendations.recommend(frame.drop("product_category"), frame, 5, section)
+    assert_same_rows(offers.drop("product_id"), expected)
 
 
 def test_the_forecast_beats_the_recent_average(spark, medium):

@@ -10,6 +10,7 @@ import pytest
 from tests.support import answer, assert_matches_sql, day_member, fact, in_order, product_member, write_tables
 from tillhouse.plans import adhoc, library, reports
 from tillhouse.plans import reports_sql as sql
+from tillhouse.sources.relational import read_relational_star
 
 REPORTS = [
     (reports.top_products_by_day_type, sql.TOP_PRODUCTS_BY_DAY_TYPE, "month_name day_type total_revenue"),
@@ -25,7 +26,11 @@ REPORTS = [
     (reports.category_monthly_growth, sql.CATEGORY_MONTHLY_GROWTH, ""),
     (reports.weekend_revenue_by_age, sql.WEEKEND_REVENUE_BY_AGE, "age_band day_type"),
     (reports.store_quarterly_growth, sql.STORE_QUARTERLY_GROWTH, "store_name quarter_no"),
-    (reports.store_supplier_product_revenue, sql.STORE_SUPPLIER_PRODUCT_REVENUE, "store_name supplier_name total_revenue"),
+    (
+        reports.store_supplier_product_revenue,
+        sql.STORE_SUPPLIER_PRODUCT_REVENUE,
+        "store_name supplier_name total_revenue",
+    ),
     (reports.category_revenue_by_season, sql.CATEGORY_REVENUE_BY_SEASON, "product_category season"),
     (reports.store_supplier_volatility, sql.STORE_SUPPLIER_VOLATILITY, "store_name supplier_name year_no month_no"),
     (reports.yearly_revenue_rollup, sql.YEARLY_REVENUE_ROLLUP, ""),
@@ -80,7 +85,7 @@ def test_a_day_at_exactly_twice_the_average_is_no_spike(spark, tmp_path):
     days = [(1, "0.40"), (1, "0.10"), (1, "0.10"), (2, "0.41"), (2, "0.10"), (2, "0.10"), (3, "99.00")]
     data = write_tables(
         tmp_path,
-        fact_sales=[fact(day, product=product, day=day, revenue=revenue) for day, (product, revenue) in enumerate(days)],
+        fact_sales=[fact(day, product=key, day=day, revenue=revenue) for day, (key, revenue) in enumerate(days)],
         dim_product=[product_member(key) for key in (1, 2, 3)],
     )
     spikes = reports.product_revenue_spikes(spark, data).drop("average_daily_revenue")
@@ -133,5 +138,5 @@ def test_free_form_sql_may_use_the_relational_names(spark, awkward):
     """
     assert_matches_sql(adhoc.run_sql(spark, awkward, statement), awkward, sql.MONTHLY_REVENUE)
     assert_matches_sql(spark.sql("SELECT * FROM STORE_QUARTERLY_SALES"), awkward, sql.STORE_QUARTERLY_SALES)
-    for table, (relational_name, _) in adhoc.RELATIONAL_NAMES.items():
-        assert in_order(spark.table(relational_name)) == in_order(answer(awkward, f"SELECT * FROM {table}"))
+    for table, rows in read_relational_star(spark.table).items():
+        assert_matches_sql(rows, awkward, f"SELECT * FROM {table}")

@@ -100,6 +100,8 @@ def test_the_horizon_bounds_the_state(spark, tmp_path):
         query.stop()
     assert set(range(20_000)) - {row.line_no for row in job.result().collect()} == {5, 52}
     assert 0 < state_rows[-1] == state_rows[-2] < 20_000
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_late_fact_withdraws_an_alert_and_a_return_unseats_a_leader(spark, tmp_path):

@@ -15,6 +15,9 @@ DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy", "d/M/yyyy", "d-
 # The day on which a sale with an unreadable date is booked.
 FALLBACK_DATE = date(2017, 1, 1)
 
+_ISO = "yyyy-MM-dd"
+"""A cast reads this format much faster than the general parser does."""
+
 _FIELD_SHAPES = {
     "yyyy": "(?!0000)[0-9]{4}",
     "MMM": "[A-Za-z]{3}",
@@ -36,8 +39,12 @@ def parse_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
     A failed parse costs a JVM exception, so a format is only tried on text of its shape.
     """
     text = f"trim({column})"
-    attempts = [f"""IF({text} RLIKE r'\\A{_shape(each)}\\z', try_to_date({text}, r"{each}"), NULL)""" for each in formats]
-    return F.expr(f"coalesce({', '.join(attempts)})")
+
+    def attempt(date_format: str) -> str:
+        parsed = f"try_cast({text} AS date)" if date_format == _ISO else f'try_to_date({text}, r"{date_format}")'
+        return rf"IF({text} RLIKE r'\A{_shape(date_format)}\z', {parsed}, NULL)"
+
+    return F.expr(f"coalesce({', '.join(map(attempt, formats))})")
 
 
 def sale_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:

@@ -36,13 +36,13 @@ class ChainDemand:
 
     def __init__(self, days: DataFrame, start: date):
         self._start = start
-        history = days.agg(
-            F.min("full_date").alias("first_day"),
-            F.max("units").alias("most_units"),
-            F.collect_set(F.date_format("full_date", "MM-dd")).alias("open_on"),
-            F.expr(f"array(count(*), {', '.join(f'count_if(month(full_date) = {n})' for n in range(1, 13))})"),
+        per_month = (F.expr(f"count_if(month(full_date) = {number})") for number in range(1, 13))
+        self._first_day, self._open_on, self._trading_days, most_units = days.agg(
+            F.min("full_date"),
+            F.collect_set(F.date_format("full_date", "MM-dd")),
+            F.array(F.count("*"), *per_month),
+            F.max("units"),
         ).first()
-        self._first_day, most_units, self._open_on, self._trading_days = history
         self._model = None
         if (most_units or 0) > 0:
             examples = days.where("units > 0").select(self._features().alias("features"), F.log("units").alias("label"))
@@ -68,21 +68,20 @@ class ChainDemand:
     def is_closed(self) -> Column:
         """Whether ``full_date`` is a day of the year that history covers and on which nothing ever sold."""
         covered = F.add_months("full_date", -12) >= F.lit(self._first_day)
-        return covered & ~F.array_contains(
-            F.split(F.lit(",".join(self._open_on)), ","), F.date_format("full_date", "MM-dd")
-        )
+        return covered & ~F.date_format("full_date", "MM-dd").isin(self._open_on)
 
 
 def _category_profiles(daily: DataFrame, chain: ChainDemand, start: date) -> DataFrame:
     """Each category's ``baseline_quantity`` and its median ``shares`` by month; a day without facts counts as 0."""
     recent = (F.col("month_no") == _ALL_MONTHS) & (F.col("full_date") >= start - timedelta(BASELINE_DAYS))
+    recent_units = F.when(recent, F.col("units"))
     quiet_days = F.array_repeat(F.lit(0.0), chain.trading_days(F.col("month_no")) - F.size("shares"))
     median = "(shares[int((size(shares) - 1) DIV 2)] + shares[int(size(shares) DIV 2)]) / 2"
     return (
         chain.with_expected_units(daily)
         .withColumn("month_no", F.expr(f"explode(array({_ALL_MONTHS}, month(full_date)))"))
         .groupBy("product_category", "month_no")
-        .agg(F.expr("collect_list(units / expected_units) AS shares"), F.sum(F.when(recent, F.col("units"))).alias("recent"))
+        .agg(F.expr("collect_list(units / expected_units) AS shares"), F.sum(recent_units).alias("recent"))
         .withColumn("shares", F.sort_array(F.concat("shares", quiet_days)))
         .groupBy("product_category")
         .agg(

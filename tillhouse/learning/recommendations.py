@@ -16,10 +16,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, measured
 from tillhouse.operators.ranking import leading_rows, number_rows
 from tillhouse.plans.star import Star
-from tillhouse.storage.scratch import checkpoint, materialize
+from tillhouse.schemas import PRODUCT
+from tillhouse.storage.scratch import materialize
 
 OFFERS_FROM = date(2017, 10, 1)
 OFFERS = 10
@@ -31,15 +32,14 @@ SECTION = 1024
 """Shelves are searched in sections of this many products, which bounds the purchases held in any one row."""
 
 
-def stock_shelves(purchases: DataFrame) -> DataFrame:
-    """Each product twice, on its category's shelf and the general one, with its ``place`` there from 0.
+def stock_shelves(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each sold product twice, on its category's shelf and the general one, with its ``place`` there from 0.
 
     ``popularity`` is the product's share of its shelf's purchases and ``shelf_share`` the shelf's share of
     all. The general shelf has the number 0.
     """
-    products = purchases.groupBy("product_id").agg(
-        F.expr("min(product_category) AS category"), F.expr("count(*) AS buyers")
-    )
+    categories = catalogue.groupBy("product_id").agg(F.expr("min(product_category) AS category"))
+    products = purchases.groupBy("product_id").agg(F.expr("count(*) AS buyers")).join(categories, "product_id")
     names = "array(struct(false AS special, string(NULL) AS category), struct(true AS special, category))"
     shelved = products.selectExpr("product_id", "buyers", f"explode({names}) AS name")
     numbered = number_rows(shelved, ["name", F.desc("buyers"), "product_id"], "position", after=-1)
@@ -55,7 +55,7 @@ def stock_shelves(purchases: DataFrame) -> DataFrame:
 
 
 def fit_prior_weight(tastes: DataFrame) -> int:
-    """The weight of the chain's mix under which each purchase's category is best predicted from the customer's others."""
+    """The weight of the chain's mix that best predicts each purchase's category from the customer's other ones."""
     likelihoods = tastes.selectExpr(
         *(
             f"coalesce(sum(IF(shelf = 0, -bought, bought) * ln(bought - 1 + {weight} * shelf_share)), 0)"
@@ -67,29 +67,41 @@ def fit_prior_weight(tastes: DataFrame) -> int:
     return next(weight for weight, likelihood in zip(PRIOR_WEIGHTS, likelihoods, strict=True) if likelihood >= best)
 
 
-def first_unbought(tastes: DataFrame, sections: DataFrame, count: int, section: int) -> DataFrame:
-    """The ``tastes``, once for each ``place`` that may be among the customer's first ``count`` unbought on the shelf."""
-    reach = F.expr(f"explode(sequence(0, (bought + {count - 1}) DIV {section}))")
-    searched = tastes.withColumn("section", reach).join(sections, ["customer_id", "shelf", "section"], "left")
-    first, taken = f"section * {section}", "coalesce(places, array())"
-    leading = f"sequence({first}, {first} + least(size({taken}) + {count}, {section}) - 1)"
-    return searched.selectExpr(*tastes.columns, f"explode(slice(array_except({leading}, {taken}), 1, {count})) AS place")
+def first_unbought(tastes: DataFrame, placed: DataFrame, count: int, section: int) -> DataFrame:
+    """The ``tastes``, once for each ``place`` that may be among the first ``count`` on the shelf that weren't bought.
+
+    Those lie within the first ``bought + count`` places, which for nearly everyone is the first section.
+    """
+    searched = tastes.withColumn("section", F.expr(f"explode(sequence(0, (bought + {count - 1}) DIV {section}))"))
+    taken = placed.selectExpr("customer_id", "shelf", f"place DIV {section} AS section", "place")
+    sections = (
+        searched.unionByName(taken, allowMissingColumns=True)
+        .repartition("customer_id", "section")
+        .groupBy("customer_id", "section", "shelf")
+        .agg(*map(F.expr, ["max(bought) AS bought", "max(shelf_share) AS shelf_share", "collect_list(place) AS taken"]))
+        .where("bought IS NOT NULL")
+    )
+    first = f"section * {section}"
+    leading = f"sequence({first}, {first} + least(size(taken) + {count}, {section}) - 1)"
+    return sections.selectExpr(*tastes.columns, f"explode(slice(array_except({leading}, taken), 1, {count})) AS place")
+
 
+def recommend(purchases: DataFrame, catalogue: DataFrame, count: int, section: int = SECTION) -> DataFrame:
+    """Each customer's ``count`` best new products.
 
-def recommend(purchases: DataFrame, count: int, section: int = SECTION) -> DataFrame:
-    """Each customer's ``count`` best new products, given one row per customer and product that they have bought."""
-    shelves = materialize(stock_shelves(purchases))
+    Args:
+        purchases: each ``customer_id`` with each ``product_id`` that they have bought, once.
+        catalogue: each ``product_id`` with its ``product_category``.
+    """
+    shelves = materialize(stock_shelves(purchases, catalogue))
     placed = lookup(purchases, shelves.drop("popularity"), "product_id")
-    sections = checkpoint(
-        placed.groupBy("customer_id", "shelf", "shelf_share", F.expr(f"place DIV {section} AS section")).agg(
-            F.expr("collect_list(place) AS places")
-        )
-    )
-    tastes = sections.groupBy("customer_id", "shelf", "shelf_share").agg(F.expr("sum(size(places)) AS bought"))
+    tastes = materialize(placed.groupBy("customer_id", "shelf", "shelf_share").agg(F.expr("count(*) AS bought")))
     prior = fit_prior_weight(tastes)
 
-    candidates = first_unbought(tastes, sections.drop("shelf_share"), count, section)
-    scored = lookup(candidates, shelves.drop("shelf_share"), ["shelf", "place"]).selectExpr(
+    reach = tastes.selectExpr(f"coalesce(max(bought), 0) + {count:d}").first()[0]
+    front = measured(shelves.where(f"place < {reach}").drop("shelf_share"))
+    candidates = first_unbought(tastes, lookup(purchases, front, "product_id"), count, section)
+    scored = lookup(candidates, front, ["shelf", "place"]).selectExpr(
         "customer_id", "product_id", f"(IF(shelf = 0, 0, bought) + {prior} * shelf_share) * popularity AS score"
     )
     # A product can come from both of its shelves; the general one then understates its score.
@@ -108,6 +120,5 @@ def learn_product_recommendations(
 
     Scores compare the offers to one customer, not those to different customers.
     """
-    facts = Star.open(spark, data_dir).before(start).joined("customer_id", "product_id", "product_category")
-    purchases = facts.groupBy("customer_id", "product_id").agg(F.expr("min(product_category) AS product_category"))
-    return recommend(materialize(purchases), count)
+    star = Star.open(spark, data_dir).before(start)
+    return recommend(materialize(star.joined("customer_id", "product_id").distinct()), star.members(PRODUCT), count)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,34 +18,30 @@ def _both_ways(links: DataFrame, *carried: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``(node, component, size)`` for each of ``nodes``; a component is named after its smallest node.
+    """Give each row of ``nodes`` the ``component`` of its ``node``, which is named after one of its nodes.
 
     The graph is contracted until no link is left: each node merges into whichever of itself and its
     neighbours has the lowest hash (Bögeholz, Brand and Todor, ICDE 2020). A fresh hash at each step
     shrinks any graph by a constant factor on average, so even a long chain takes only logarithmically
-    many steps, each on fewer rows than the last.
+    many steps, each on fewer rows than the last. The merges are then composed from the smallest back.
     """
-    labels = nodes.selectExpr("node", "node AS label")
+    steps = [nodes.withColumn("merged", F.col("node"))]
     links = checkpoint(links.select("node", "other").where("node <> other"))
-    for step in count():
-        if links.isEmpty():
-            break
-        lowest = f"min(least(struct(xxhash64({step}, node), node AS id), struct(xxhash64({step}, other), other AS id)))"
-        merges = materialize(_both_ways(links).groupBy("node").agg(F.expr(f"{lowest}.id AS merged")))
-        labels = _renamed(labels, merges, "label")
-        if (step + 1) % CHECKPOINT_EVERY == 0:
-            labels = checkpoint(labels)
+    while not links.isEmpty():
+        ends = (f"struct(xxhash64({len(steps)}, {end}), {end} AS id)" for end in ("node", "other"))
+        lowest = F.expr(f"min(least({', '.join(ends)})).id AS merged")
+        merges = materialize(_both_ways(links).groupBy("node").agg(lowest))
+        steps.append(merges)
         merged = _renamed(_renamed(links, merges, "node"), merges, "other", keys_like=links).where("node <> other")
         links = checkpoint(merged.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct())
-    labels = checkpoint(labels)
-    components = labels.groupBy("label").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return lookup(labels, materialize(components), "label").drop("label")
+    composed = reduce(lambda later, earlier: _renamed(earlier, later, "merged"), reversed(steps))
+    return composed.withColumnRenamed("merged", "component")
 
 
 def _renamed(rows: DataFrame, merges: DataFrame, column: str, keys_like: DataFrame | None = None) -> DataFrame:
     """Replace each node in ``column`` by the one that it merged into."""
-    found = lookup(rows, merges.toDF(column, "merged"), column, "left", keys_like)
-    return found.withColumn(column, F.coalesce("merged", column)).drop("merged")
+    found = lookup(rows, merges.selectExpr(f"node AS {column}", "merged AS target"), column, "left", keys_like)
+    return found.withColumn(column, F.coalesce("target", column)).drop("target")
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:

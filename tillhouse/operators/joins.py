@@ -8,6 +8,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.storage.scratch import Keep, materialize
+
 HOT_KEY_SAMPLE = 0.01
 """The share of rows that is inspected to find hot keys. It steers the layout of a join, never its result."""
 
@@ -35,6 +37,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= _broadcast_limit(rows.sparkSession)
 
 
+def measured(rows: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """Rows whose estimated size is either small or true; Spark's own estimate ignores what filters remove."""
+    return rows if fits_broadcast(rows) else keep(rows)
+
+
 class Salt:
     """Spreads the hot keys of a shuffle join over all partitions and leaves the other keys alone.
 
@@ -80,8 +87,8 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to ``members``, which has one row (or a few) per key.
 
-    Small ``members`` are broadcast. Otherwise both sides are shuffled, with the rows of each hot
-    key salted over all partitions and only that key's member copied to them.
+    Small ``members`` are broadcast. If both sides are large they are shuffled, with the rows of each
+    hot key salted over all partitions and only that key's member copied to them.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -90,7 +97,10 @@ def lookup(
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), on, how)
-    salt = Salt(rows if keys_like is None else keys_like, on)
+    keys = rows if keys_like is None else keys_like
+    if fits_broadcast(keys):
+        return rows.join(members, on, how)
+    salt = Salt(keys, on)
     return salt.spread(rows).join(salt.copy(members), salt.join_keys, how).drop("_salt")
 
 
@@ -114,12 +124,21 @@ def narrow_to(history: DataFrame, keys: DataFrame) -> DataFrame:
     return history.join(hashes, key_hash == F.col("_hash"), "left_semi")
 
 
-def absent_from(rows: DataFrame, history: DataFrame, near: DataFrame | None = None) -> DataFrame:
-    """The ``rows``, one per key, whose key isn't in ``history``; the key is all of ``history``'s columns.
-
-    Args:
-        near: values of some key columns that cover all ``rows`` and are cheaper to get.
-    """
+def absent_from(rows: DataFrame, history: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """The ``rows``, one per key, whose key isn't in a much larger ``history``; the key is all of its columns."""
     if not fits_broadcast(history):
-        history = narrow_to(history, rows.select(*history.columns) if near is None else near).distinct()
+        rows = keep(rows)
+        history = narrow_to(history, rows.select(*history.columns)).distinct()
     return rows.join(history, history.columns, "left_anti")
+
+
+def unmatched(rows: DataFrame, members: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """The few among many ``rows`` whose key ``members`` lack; the key is all of the columns of ``members``.
+
+    If those are too many to broadcast, the missing keys are found first, from the rows' distinct keys.
+    """
+    key = members.columns
+    if fits_broadcast(members):
+        return lookup(rows, members, key, "left_anti")
+    missing = keep(rows.select(*key).distinct().join(members, key, "left_anti"))
+    return lookup(measured(narrow_to(rows, missing), keep), missing, key, "left_semi")

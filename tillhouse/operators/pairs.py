@@ -15,15 +15,14 @@ The limit decides how a pair is counted, never whether.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, shuffle_partitions
+from tillhouse.operators.joins import lookup, measured, shuffle_partitions
 from tillhouse.operators.ranking import leading_rows
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Keep, materialize
 
 BASKET_LIMIT = 256
 
@@ -33,13 +32,11 @@ MAX_HELD_BACK = 64
 PAIR = ["item1", "item2"]
 """A pair's columns; ``item1`` is the smaller."""
 
-Keep = Callable[[DataFrame], DataFrame]
-
 
 class Baskets:
     """Lines sorted into small baskets, one row each, and the distinct ``bulk_lines`` of all others, if any.
 
-    ``keep`` stores what is read more than once.
+    A line with a null item only adds its basket to the ``count``. ``keep`` stores what is read more than once.
     """
 
     def __init__(self, lines: DataFrame, limit: int = BASKET_LIMIT, keep: Keep = materialize):
@@ -48,12 +45,21 @@ class Baskets:
             leading_rows(lines, ["basket"], ["item"], limit + 1)
             .groupBy("basket")
             .agg(F.expr("sort_array(collect_set(item)) AS items"), F.expr(f"count(*) > {limit} AS is_bulk"))
-            .where("is_bulk OR size(items) > 1")
         )
-        bulk = gathered.where("is_bulk").select("basket")
+        self.count, bulk_count = gathered.selectExpr("count(*)", "count_if(is_bulk)").first()
         self._keep = keep
         self._small = gathered.where("NOT is_bulk")
-        self.bulk_lines = keep(lookup(lines, keep(bulk), "basket").distinct()) if bulk.count() else None
+        self.bulk_lines = None
+        if bulk_count:
+            bulk = measured(gathered.where("is_bulk").select("basket"), keep)
+            self.bulk_lines = keep(lookup(lines.where("item IS NOT NULL"), bulk, "basket").distinct())
+
+    def item_counts(self) -> DataFrame:
+        """``(item, count)``: how many baskets hold each item."""
+        items = self._small.selectExpr("explode(items) AS item")
+        if self.bulk_lines is not None:
+            items = items.union(self.bulk_lines.select("item"))
+        return items.groupBy("item").count()
 
     def small_occurrences(self) -> DataFrame:
         """``(basket, item1, item2)`` for the pairs in small baskets."""
@@ -66,6 +72,10 @@ class Baskets:
             return small
         return small.unionByName(bulk_occurrences(self.bulk_lines, count_pairs(small), min_count, self._keep))
 
+    def frequent_pairs(self, min_count: int) -> DataFrame:
+        """``(item1, item2, together)`` for every pair that at least ``min_count`` baskets hold."""
+        return count_pairs(self.occurrences(min_count)).where(f"together >= {min_count:d}")
+
 
 def count_pairs(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy(*PAIR).agg(F.expr("count(*) AS together"))
@@ -75,16 +85,15 @@ def add_counts(counts: DataFrame, more: DataFrame) -> DataFrame:
     return counts.unionByName(more).groupBy(*PAIR).agg(F.expr("sum(together) AS together"))
 
 
-def frequent_pairs(lines: DataFrame, min_count: int, limit: int = BASKET_LIMIT) -> DataFrame:
-    """``(item1, item2, together)`` for every pair that at least ``min_count`` baskets hold."""
-    return count_pairs(Baskets(lines, limit).occurrences(min_count)).where(f"together >= {min_count:d}")
+def pairs_of_few_items(lines: DataFrame) -> DataFrame:
+    """``(item1, item2, together)`` for lines with at most ``BASKET_LIMIT`` different items, so that none is in bulk."""
+    return count_pairs(_pairs_within(_gather_small(lines)))
 
 
 def smallest_pairs(lines: DataFrame, count: int) -> DataFrame:
     """The first ``count`` pairs in item order that share any basket; they are among its smallest items."""
     leading = leading_rows(lines.distinct(), ["basket"], ["item"], count + 1)
-    baskets = leading.groupBy("basket").agg(F.expr("sort_array(collect_list(item)) AS items"))
-    return _pairs_within(baskets).select(*PAIR).distinct().orderBy(*PAIR).limit(count)
+    return _pairs_within(_gather_small(leading)).select(*PAIR).distinct().orderBy(*PAIR).limit(count)
 
 
 def frequent_sets(lines: DataFrame, min_count: int, limit: int = BASKET_LIMIT) -> DataFrame:
@@ -92,12 +101,17 @@ def frequent_sets(lines: DataFrame, min_count: int, limit: int = BASKET_LIMIT) -
 
     Sets grow by one item at a time. A frequent set is the union of two frequent sets that differ only
     in their last item. So with such sets as the items, and with a basket's sets of one prefix as a
-    basket, each size is the pair problem again and gets the same care for large baskets.
+    basket, each size is the pair problem again and gets the same care for large baskets. Baskets only
+    shrink from one size to the next.
     """
-    found, size = [], 2
+    found, size, any_bulk = [], 2, True
     origin, merged = F.col("basket"), F.array(*PAIR)
     while True:
-        occurrences = Baskets(lines, limit).occurrences(min_count)
+        if any_bulk:
+            baskets = Baskets(lines, limit)
+            occurrences, any_bulk = baskets.occurrences(min_count), baskets.bulk_lines is not None
+        else:
+            occurrences = _pairs_within(materialize(_gather_small(lines)))
         frequent = materialize(count_pairs(occurrences).where(f"together >= {min_count:d}"))
         found.append(frequent.select(merged.alias("items"), "together"))
         size += 1
@@ -138,6 +152,11 @@ def bulk_occurrences(
     return seen.unionByName(missed)
 
 
+def _gather_small(lines: DataFrame) -> DataFrame:
+    """Only for baskets that are known to have few different items."""
+    return lines.groupBy("basket").agg(F.expr("sort_array(collect_set(item)) AS items")).where("size(items) > 1")
+
+
 def _pairs_within(baskets: DataFrame) -> DataFrame:
     firsts = baskets.selectExpr("basket", "items", "posexplode(items) AS (place, item1)")
     return firsts.selectExpr("basket", "item1", "explode(slice(items, place + 2, size(items))) AS item2")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.storage.scratch import checkpoint
+from tillhouse.storage.scratch import Keep, checkpoint
 
 _ROW_BITS = 33
 """``monotonically_increasing_id`` keeps the row's index in these low bits and its partition above them."""
@@ -46,11 +46,7 @@ def leading_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
 
 
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    name: str,
-    after: int = 0,
-    keep: Callable[[DataFrame], DataFrame] = checkpoint,
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, keep: Keep = checkpoint
 ) -> DataFrame:
     """Number all rows ``after + 1``, ``after + 2``, ... in the given order.
 

@@ -7,22 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.reports import store_quarterly_sales_view
 from tillhouse.plans.star import Star
 from tillhouse.schemas import DIMENSIONS, FACT, FACT_TABLE
-
-# The names that SQL written for a relational warehouse uses for each table and its columns, in column order.
-RELATIONAL_NAMES = {
-    "fact_sales": (
-        "FactSales",
-        "Sales_ID CustomerKey ProductKey SupplierKey StoreKey DateKey Order_ID Quantity Revenue",
-    ),
-    "dim_customer": (
-        "DimCustomer",
-        "CustomerKey Customer_ID Gender Age Occupation City_Category Stay_In_Current_City_Years Marital_Status",
-    ),
-    "dim_product": ("DimProduct", "ProductKey Product_ID Product_Category Price SupplierKey StoreKey"),
-    "dim_supplier": ("DimSupplier", "SupplierKey SupplierID SupplierName"),
-    "dim_store": ("DimStore", "StoreKey StoreID StoreName City_Category"),
-    "dim_date": ("DimDate", "DateKey FullDate Day Month MonthName Quarter Year Week Weekday Season"),
-}
+from tillhouse.sources.relational import register_relational_view
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
@@ -30,9 +15,8 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
     star = Star.open(spark, data_dir)
     tables = {FACT_TABLE: star.facts.select(*FACT), **{each.table: star.members(each) for each in DIMENSIONS}}
     for table, rows in tables.items():
-        relational_name, columns = RELATIONAL_NAMES[table]
         rows.createOrReplaceTempView(table)
-        rows.toDF(*columns.split()).createOrReplaceTempView(relational_name)
+        register_relational_view(table, rows)
     store_quarterly_sales_view(spark, data_dir)
 
 

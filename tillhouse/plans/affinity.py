@@ -10,67 +10,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators import pairs
 from tillhouse.operators.graph import connected_components, page_rank
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.pairs import PAIR, frequent_pairs, frequent_sets, smallest_pairs
+from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.pairs import BASKET_LIMIT, PAIR, Baskets
 from tillhouse.plans.star import Star
 from tillhouse.schemas import PRODUCT
 from tillhouse.storage.scratch import checkpoint, materialize
 
-PROBED_BEST_SELLERS = 32
 
+class Assortment:
+    """The products that have facts, each as a numeric ``item``, which is much cheaper to pair than its id.
 
-def order_lines(star: Star, products: DataFrame | None = None) -> DataFrame:
-    """The facts as ``(basket, item)`` lines; with ``products``, only those whose ``item`` it lists."""
-    if products is not None:
-        wanted = products.selectExpr("item AS product_id")
-        star = star.restricted_to(PRODUCT, star.members(PRODUCT).join(wanted, "product_id", "left_semi"))
-    return star.joined("order_id", "product_id").toDF("basket", "item")
-
-
-def _line_counts(star: Star) -> DataFrame:
-    """Each product's number of facts: a cheap upper bound on the orders of any set that it belongs to."""
-    return star.totals("product_id").selectExpr("product_id AS item", "fact_count AS lines")
-
-
-def _lines_of_frequent_products(star: Star, min_orders: int) -> DataFrame:
-    return order_lines(star, _line_counts(star).where(f"lines >= {min_orders:d}"))
-
-
-def _order_counts(star: Star) -> DataFrame:
-    return materialize(order_lines(star).groupBy("item").agg(F.expr("count(DISTINCT basket) AS orders")))
-
+    A product's number of ``lines`` bounds the orders of any set that it belongs to, so rare products
+    are ruled out before any pair is formed.
+    """
 
-def _pairs_with_order_counts(star: Star, order_counts: DataFrame, min_orders: int) -> DataFrame:
-    """Frequent pairs with ``item1_orders`` and ``item2_orders``, the orders of each product alone."""
-    lines = order_lines(star, order_counts.where(f"orders >= {min_orders:d}"))
-    pairs = counted = checkpoint(frequent_pairs(lines, min_orders))
+    def __init__(self, star: Star):
+        self._facts = star.facts.selectExpr("order_id AS basket", PRODUCT.key)
+        ids = star.members(PRODUCT).select(PRODUCT.key, "product_id")
+        sold = self._facts.groupBy(PRODUCT.key).count().join(ids, PRODUCT.key)
+        items = sold.groupBy("product_id").agg(F.min(PRODUCT.key).alias("item"), F.expr("sum(count) AS lines"))
+        self._members = materialize(ids.join(items, "product_id"))
+        self.products = self._members.where(f"{PRODUCT.key} = item").select("item", "product_id", "lines")
+
+    def lines(self, min_lines: int, every_order: bool = False) -> DataFrame:
+        """``(basket, item)`` for the products with that many lines; with ``every_order``, null items for the rest."""
+        items = self._members.selectExpr(PRODUCT.key, f"IF(lines >= {min_lines:d}, item, NULL) AS item")
+        return lookup(self._facts, items if every_order else items.dropna(), PRODUCT.key).select("basket", "item")
+
+    def lines_of_best_sellers(self, min_lines: int) -> DataFrame:
+        """Like :meth:`lines` with ids as items, for a bar so high that the products may be few enough to broadcast."""
+        few = self._members.where(f"lines >= {min_lines:d}").selectExpr(PRODUCT.key, "product_id AS item")
+        return lookup(self._facts, measured(few), PRODUCT.key).select("basket", "item")
+
+    def with_ids(self, rows: DataFrame) -> DataFrame:
+        """Add the ``product_id`` of each row's ``item``."""
+        return lookup(rows, self.products.drop("lines"), "item")
+
+
+def _frequent_pairs_with_products(assortment: Assortment, baskets: Baskets, min_orders: int) -> DataFrame:
+    """Each pair's ``together`` and, for ``item1`` and ``item2``, the product's ``_id`` and its own ``_orders``."""
+    products = materialize(baskets.item_counts().join(assortment.products.drop("lines"), "item"))
+    found = counted = materialize(baskets.frequent_pairs(min_orders))
     for item in PAIR:
-        pairs = lookup(pairs, order_counts.toDF(item, f"{item}_orders"), item, keys_like=counted)
-    return pairs
+        found = lookup(found, products.toDF(item, f"{item}_orders", f"{item}_id"), item, keys_like=counted)
+    return found
 
 
 def top_product_pairs(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The pairs of products most often bought in one order; ties go to the smaller ids.
 
-    The pairs among a few best sellers are counted first. The winners are at least as frequent as the
-    ``top``-th of those, which rules out every product with fewer facts before pairs are formed again.
+    The pairs among the best sellers are counted first. The winners are at least as frequent as the
+    ``top``-th of those. That settles it unless another product has as many lines, and even then it rules
+    out all products with fewer.
     """
-    star = Star.open(spark, data_dir)
-    line_counts = checkpoint(_line_counts(star))
-
-    def leaders(pairs: DataFrame) -> DataFrame:
-        return pairs.orderBy(F.desc("together"), *PAIR).limit(top)
-
-    best_sellers = line_counts.orderBy(F.desc("lines"), "item").limit(PROBED_BEST_SELLERS + top)
-    probed = leaders(frequent_pairs(order_lines(star, best_sellers), 2)).collect()
-    has_floor = 0 < top == len(probed)
-    floor = probed[-1].together if has_floor else 2
-    pairs = frequent_pairs(order_lines(star, line_counts.where(f"lines >= {floor}")), floor)
-    if not has_floor:
-        once = smallest_pairs(order_lines(star), top).withColumn("together", F.lit(1))
-        pairs = pairs.unionByName(once).groupBy(*PAIR).agg(F.expr("max(together) AS together"))
-    return leaders(pairs).toDF("product1_id", "product2_id", "orders_together")
+    assortment = Assortment(Star.open(spark, data_dir))
+
+    def leaders(counts: DataFrame) -> DataFrame:
+        best = counts.orderBy(F.desc("together"), *PAIR).limit(top)
+        return best.toDF("product1_id", "product2_id", "orders_together")
+
+    best_of_the_rest = assortment.products.orderBy(F.desc("lines")).offset(BASKET_LIMIT).first()
+    bar = 1 if best_of_the_rest is None else best_of_the_rest.lines + 1
+    probed = checkpoint(leaders(pairs.pairs_of_few_items(assortment.lines_of_best_sellers(bar))))
+    counts = sorted(row.orders_together for row in probed.collect())
+    floor = counts[0] if 0 < top == len(counts) else 1
+    if floor >= bar:
+        return probed
+    lines = assortment.lines_of_best_sellers(floor)
+    found = Baskets(lines).frequent_pairs(max(floor, 2))
+    if floor == 1:
+        once = pairs.smallest_pairs(lines, top).withColumn("together", F.lit(1))
+        found = found.unionByName(once).groupBy(*PAIR).agg(F.expr("max(together) AS together"))
+    return leaders(found)
 
 
 def product_pair_rules(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
@@ -79,27 +92,33 @@ def product_pair_rules(spark: SparkSession, data_dir: str, min_orders: int = 5)
     ``support`` is the pair's share of all orders, ``confidence`` its share of the first product's
     orders, and ``lift`` how many times more often than by chance the other product comes along.
     """
-    star = Star.open(spark, data_dir)
-    all_orders = order_lines(star).selectExpr("count(DISTINCT basket)").scalar()
-    rules = _pairs_with_order_counts(star, _order_counts(star), min_orders).selectExpr(
-        "stack(2, item1, item2, item1_orders, item2_orders, item2, item1, item2_orders, item1_orders)"
-        " AS (product_id, other_product_id, own_orders, other_orders)",
+    assortment = Assortment(Star.open(spark, data_dir))
+    baskets = Baskets(assortment.lines(min_orders, every_order=True))
+    first, second = "item1_id, item1_orders", "item2_id, item2_orders"
+    rules = _frequent_pairs_with_products(assortment, baskets, min_orders).selectExpr(
+        f"stack(2, {first}, {second}, {second}, {first}) AS (product_id, own_orders, other_product_id, other_orders)",
         "together",
     )
-    return rules.withColumn("all_orders", all_orders).selectExpr(
+    return rules.selectExpr(
         "product_id",
         "other_product_id",
         "together AS orders_together",
-        "together / all_orders AS support",
+        f"together / {baskets.count}L AS support",
         "together / own_orders AS confidence",
-        "(together / own_orders) / (other_orders / all_orders) AS lift",
+        f"(together / own_orders) / (other_orders / {baskets.count}L) AS lift",
     )
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_orders: int = 10) -> DataFrame:
     """Every set of two or more products, of whatever size, that at least ``min_orders`` orders hold in full."""
-    sets = frequent_sets(_lines_of_frequent_products(Star.open(spark, data_dir), min_orders), min_orders)
-    return sets.selectExpr("items AS product_ids", "size(items) AS set_size", "together AS order_count")
+    assortment = Assortment(Star.open(spark, data_dir))
+    sets = pairs.frequent_sets(assortment.lines(min_orders), min_orders)
+    return (
+        assortment.with_ids(sets.withColumn("item", F.explode("items")))
+        .groupBy("items", "together")
+        .agg(F.expr("sort_array(collect_list(product_id)) AS product_ids"))
+        .selectExpr("product_ids", "size(product_ids) AS set_size", "together AS order_count")
+    )
 
 
 def product_affinity_groups(spark: SparkSession, data_dir: str, min_orders: int = 3, min_percent: int = 5) -> DataFrame:
@@ -108,15 +127,16 @@ def product_affinity_groups(spark: SparkSession, data_dir: str, min_orders: int
     Two products are linked if the orders with both number at least ``min_orders`` and at least
     ``min_percent`` of each one's own. A group is named after its smallest id; an unlinked product is its own group.
     """
-    star = Star.open(spark, data_dir)
-    order_counts = _order_counts(star)
+    assortment = Assortment(Star.open(spark, data_dir))
     links = (
-        _pairs_with_order_counts(star, order_counts, min_orders)
+        _frequent_pairs_with_products(assortment, Baskets(assortment.lines(min_orders)), min_orders)
         .where(f"100 * together >= {min_percent:d} * greatest(item1_orders, item2_orders)")
         .selectExpr("item1 AS node", "item2 AS other")
     )
-    groups = connected_components(order_counts.selectExpr("item AS node"), links)
-    return groups.toDF("product_id", "group_id", "group_size")
+    nodes = assortment.products.selectExpr("item AS node", "product_id")
+    members = materialize(connected_components(nodes, links))
+    groups = members.groupBy("component").agg(F.expr("min(product_id) AS group_id"), F.expr("count(*) AS group_size"))
+    return lookup(members, groups, "component").select("product_id", "group_id", "group_size")
 
 
 def product_affinity_rank(
@@ -127,5 +147,7 @@ def product_affinity_rank(
     This is PageRank over the pairs that at least ``min_orders`` orders hold, weighted by that number.
     The scores add up to 1.
     """
-    pairs = frequent_pairs(_lines_of_frequent_products(Star.open(spark, data_dir), min_orders), min_orders)
-    return page_rank(pairs.toDF("node", "other", "weight"), iterations, damping).toDF("product_id", "link_count", "score")
+    assortment = Assortment(Star.open(spark, data_dir))
+    links = Baskets(assortment.lines(min_orders)).frequent_pairs(min_orders).toDF("node", "other", "weight")
+    ranked = page_rank(links, iterations, damping).toDF("item", "link_count", "score")
+    return ranked.join(assortment.products, "item").select("product_id", "link_count", "score")

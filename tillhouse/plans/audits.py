@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillhouse.operators.ranking import first_per_key
 from tillhouse.plans import cleansing
 from tillhouse.plans.star import Star
 from tillhouse.schemas import ORDER_LINE, TOTAL
+from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import FEED_HEADERS, PRODUCT_HEADERS, read_csv
 from tillhouse.storage.scratch import checkpoint, materialize
 
@@ -109,36 +111,31 @@ def audit_feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.union(none).groupBy("outcome").agg(*counts)
 
 
+def _orders_on_both_sides(first: DataFrame, second: DataFrame) -> DataFrame:
+    sides = first.selectExpr("order_id", "1 AS side").union(second.selectExpr("order_id", "2"))
+    in_both = sides.groupBy("order_id").agg(F.expr("bit_or(side) AS sides")).where("sides = 3")
+    return materialize(in_both.select("order_id"))
+
+
 def audit_line_differences(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Explain a failed audit: compare line by line the orders that both the feed and the warehouse hold.
+    """Explain a failed audit: compare line by line the orders that have both sales in the feed and facts.
 
     A line is ``missing`` from the facts, ``unexpected`` there, ``repeated`` there, or ``different`` in
-    quantity or revenue. The shared orders are found first, from their ids alone, and only their lines
-    are deduplicated and compared.
+    quantity or revenue. The order ids that both tables mention are found first, and only their lines
+    are deduplicated, joined and compared.
     """
-    lines = cleansing.good_lines(cleansing.read_feed(spark, data_dir))
-    prices = cleansing.read_products(spark, data_dir).select("product_id", "exact_price")
-    known = cleansing.with_products(lines, prices).select("line_no", *ORDER_LINE, "quantity", "exact_price")
-    star = Star.open(spark, warehouse or data_dir)
-    facts = star.joined(*ORDER_LINE, "quantity", "revenue")
-    sides = known.selectExpr("order_id", "1 AS side").union(facts.selectExpr("order_id", "2"))
-    in_both = sides.groupBy("order_id").agg(F.expr("bit_or(side) AS sides")).where("sides = 3")
-    shared = materialize(in_both.select("order_id"))
-
-    expected = first_per_key(lookup(known, shared, "order_id", "left_semi", lines), ORDER_LINE).select(
-        *ORDER_LINE,
-        F.expr("CAST(quantity AS bigint) AS expected_quantity"),
-        money.revenue("quantity", "exact_price", TOTAL).alias("expected_revenue"),
+    feed, star = cleansing.blank_nulls(cleansing.read_feed(spark, data_dir)), Star.open(spark, warehouse or data_dir)
+    mentioned = _orders_on_both_sides(feed, star.facts)
+    tables = feed, star.facts.select("order_id", "product_key", "quantity", "revenue")
+    lines, facts = side_by_side(
+        spark, *(partial(materialize, lookup(rows, mentioned, "order_id", "left_semi")) for rows in tables)
     )
-    actual = (
-        lookup(facts, shared, "order_id", "left_semi", star.facts)
-        .groupBy(*ORDER_LINE)
-        .agg(
-            F.expr("count(*) AS facts"),
-            F.expr("sum(quantity) AS actual_quantity"),
-            money.total("revenue").alias("actual_revenue"),
-        )
+    expected = cleansing.sales(lines, cleansing.read_products(spark, data_dir)).selectExpr(
+        *ORDER_LINE, "bigint(quantity) AS expected_quantity", "revenue AS expected_revenue"
     )
+    actual = star.with_facts(facts).totals(*ORDER_LINE).toDF(*ORDER_LINE, "actual_revenue", "actual_quantity", "facts")
+    compared = materialize(expected.join(actual, ORDER_LINE, "full"))
+    shared = _orders_on_both_sides(compared.where("expected_quantity IS NOT NULL"), compared.where("facts > 0"))
     problem = """
         CASE WHEN facts IS NULL THEN 'missing'
              WHEN expected_quantity IS NULL THEN 'unexpected'
@@ -146,8 +143,8 @@ def audit_line_differences(spark: SparkSession, data_dir: str, warehouse: str |
              WHEN actual_quantity <> expected_quantity OR actual_revenue <> expected_revenue THEN 'different'
         END AS problem"""
     figures = ("expected_quantity", "actual_quantity", "expected_revenue", "actual_revenue")
-    compared = expected.join(actual, ORDER_LINE, "full").selectExpr(*ORDER_LINE, problem, *figures)
-    return compared.where("problem IS NOT NULL")
+    findings = compared.selectExpr(*ORDER_LINE, problem, *figures).where("problem IS NOT NULL")
+    return lookup(findings, shared, "order_id", "left_semi")
 
 
 def feed_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blank_nulls(feed: DataFrame) -> DataFrame:
     """The feed with null text read as empty; its CSV files can't tell the two apart."""
-    return feed.withColumns({name: parsing.or_blank(name) for name in FEED if name != "line_no"})
+    return feed.withColumns({name: parsing.or_blank(name) for name in feed.columns if FEED.get(name) == "string"})
 
 
 def good_lines(feed: DataFrame) -> DataFrame:
@@ -84,10 +84,15 @@ def priced(lines: DataFrame, revenue_type: str = TOTAL) -> DataFrame:
     return lines.withColumns({"sale_date": dates.sale_date("order_date"), "revenue": revenue})
 
 
-def sales(feed: DataFrame, products: DataFrame, revenue_type: str = TOTAL) -> DataFrame:
-    """The feed's sales: of each order line the first copy with a readable quantity, if its product is known."""
-    lines = good_lines(feed)
-    return priced(with_products(first_per_key(lines, ORDER_LINE), products, keys_like=lines), revenue_type)
+def sales(feed: DataFrame, products: DataFrame, revenue_type: str = TOTAL, known: DataFrame | None = None) -> DataFrame:
+    """The feed's sales: of each order line the first copy with a readable quantity, if its product is listed.
+
+    The order lines in ``known`` are left out, while the lines are still partitioned by order and product.
+    """
+    firsts = first_per_key(good_lines(feed), ORDER_LINE)
+    if known is not None:
+        firsts = firsts.join(known.distinct(), ORDER_LINE, "left_anti")
+    return priced(with_products(firsts, products, keys_like=blank_nulls(feed)), revenue_type)
 
 
 def sold_products(lines: DataFrame, products: DataFrame) -> DataFrame:

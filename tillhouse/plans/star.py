@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, money
-from tillhouse.operators.joins import fits_broadcast, lookup
-from tillhouse.schemas import CUSTOMER, DATE, DIMENSIONS, FACT, FACT_TABLE, Dimension
+from tillhouse.operators.joins import fits_broadcast, lookup, measured, narrow_to
+from tillhouse.schemas import CUSTOMER, DATE, DIMENSIONS, FACT, FACT_TABLE, ORDER_LINE, PRODUCT, Dimension
 from tillhouse.sources.tables import read_table, stream_parquet, stream_table
+from tillhouse.storage.scratch import Keep
 from tillhouse.warehouse.store import SALE_YEAR, Warehouse
 
 _DERIVED: dict[str, Callable[[], Column]] = {
@@ -85,6 +86,11 @@ class Star:
         facts = self.facts.where(folders) if SALE_YEAR in self.facts.columns else self.facts
         return self.with_facts(facts).restricted_to(DATE, self.members(DATE).where(days))
 
+    def lines_of_orders(self, orders: DataFrame, keep: Keep) -> DataFrame:
+        """The ``order_id`` and ``product_id`` of at least these orders' facts; the others never reach a join."""
+        facts = narrow_to(self.facts.select("order_id", PRODUCT.key), orders)
+        return self.with_facts(measured(facts, keep)).joined(*ORDER_LINE)
+
     def joined(self, *columns: str) -> DataFrame:
         """One row per fact with the named fact columns and dimension attributes."""
         rows = self.facts

@@ -6,7 +6,8 @@ must have the same header; one that doesn't fails the job instead of filling the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import time
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillhouse.operators.ranking import number_rows
 from tillhouse.schemas import FEED
 from tillhouse.sources.tables import file_stream, stream_path
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Keep, materialize
 
 Headers = Mapping[str, Sequence[str]]
 
@@ -57,6 +58,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_POLL_SECONDS = 1
+
 _ORIGIN = "struct(_metadata.file_modification_time, _metadata.file_path, _metadata.file_block_start) AS origin"
 
 
@@ -84,22 +87,22 @@ def read_csv(spark: SparkSession, location: str, headers: Headers, line_breaks:
 
 
 def stream_feed_csv(
-    spark: SparkSession, location: str, files_per_batch: int | None = None, line_breaks: bool = True
+    spark: SparkSession, location: str, files_per_batch: int | None = None, line_breaks: bool = True, wait: bool = False
 ) -> DataFrame:
     """The order lines of CSV files as they arrive in a folder, oldest file first.
 
-    The layout is that of the files already there, or the feed's own if there are none yet. If it has
-    no ``line_no``, pass each batch through :func:`with_line_numbers`.
+    The layout is that of the files already there. If there are none, ``wait`` for the first, or else expect
+    the feed's own. Where the layout has no ``line_no``, pass each batch through :func:`with_line_numbers`.
     """
-    header = _first_record(spark, location) or list(FEED)
+    while not (header := _first_record(spark, location)) and wait:
+        time.sleep(_POLL_SECONDS)
+    header = header or list(FEED)
     reader = file_stream(spark, files_per_batch).schema(_text_schema(header))
     rows = reader.options(header=True, enforceSchema=False, multiLine=line_breaks, **_DIALECT)
     return rows.csv(stream_path(spark, location)).selectExpr(*_picks(header, header, FEED_HEADERS, location))
 
 
-def with_line_numbers(
-    rows: DataFrame, after: int = 0, keep: Callable[[DataFrame], DataFrame] = materialize
-) -> DataFrame:
+def with_line_numbers(rows: DataFrame, after: int = 0, keep: Keep = materialize) -> DataFrame:
     """Number the rows of files that have no ``line_no``: by file age, file name and place in the file."""
     if "line_no" in rows.columns:
         return rows

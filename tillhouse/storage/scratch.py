@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
+from collections.abc import Callable
 from types import TracebackType
 from uuid import uuid4
 
@@ -13,6 +14,9 @@ from tillhouse.storage.folders import Folder, OwnFolder
 
 log = logging.getLogger(__name__)
 
+Keep = Callable[[DataFrame], DataFrame]
+"""A way to store rows that are read more than once: :func:`checkpoint`, :func:`materialize` or :meth:`Scratch.keep`."""
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""

@@ -17,6 +17,7 @@ from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.ranking import top_ranked
 from tillhouse.schemas import Schema, ddl
 from tillhouse.storage.folders import Folder, OwnFolder
+from tillhouse.storage.scratch import Keep
 
 COMMIT = "commit_no"
 
@@ -137,9 +138,10 @@ class KeyedTable(_CommittedTable):
         previous_full = (number // self._FULL_EVERY - 1) * self._FULL_EVERY
         self._commit_and_retire(changes, number, retire_below=previous_full)
 
-    def add(self, increments: DataFrame, number: int) -> None:
-        """Add one row of increments per key to the stored figures. ``increments`` is read more than once."""
+    def add(self, increments: DataFrame, number: int, keep: Keep | None = None) -> None:
+        """Add one row of increments per key to the stored figures; pass ``keep`` unless they are stored already."""
         if self.commits():
+            increments = increments if keep is None else keep(increments)
             sums = [F.expr(f"sum(`{name}`) AS `{name}`") for name in self.schema if name not in self.key]
             stored = self.read(among=increments.select(*self.key))
             increments = stored.unionByName(self._typed(increments)).groupBy(*self.key).agg(*sums)

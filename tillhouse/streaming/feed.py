@@ -58,6 +58,8 @@ class FeedLanding(TableJob):
 class ProductJoin(TableJob):
     """Writes each line whose product the cleaned master has, with its category, price, supplier and store."""
 
+    reads = ("line_no", "order_id", "product_id")
+
     def __init__(self, products: DataFrame, folder: str | Folder | None = None):
         super().__init__(products.sparkSession, folder)
         self.table = AppendTable(self.folder / "joined_lines", LINES_WITH_PRODUCT)
@@ -70,6 +72,8 @@ class ProductJoin(TableJob):
 class CustomerLookup(TableJob):
     """Writes every line with its customer's demographics from the cleaned master, or nulls if it lacks them."""
 
+    reads = ("line_no", "customer_id")
+
     def __init__(self, customers: DataFrame, folder: str | Folder | None = None):
         super().__init__(customers.sparkSession, folder)
         self.table = AppendTable(self.folder / "enriched_lines", LINES_WITH_CUSTOMER)
@@ -97,13 +101,14 @@ def land_csv_folder(
     output: str | None = None,
     files_per_batch: int | None = None,
     follow: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Land the order lines of the CSV files in a folder, a limited number of files at a time.
 
     Run again with the same ``output``, it takes only the files that have arrived since.
     """
     job = FeedLanding(spark, output)
-    job.run(stream_feed_csv(spark, folder, files_per_batch), follow)
+    job.run(stream_feed_csv(spark, folder, files_per_batch, line_breaks, wait=follow), follow)
     return job.result()
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,9 @@ expired rows are cleared along with the next batch instead of in one of their ow
 class StreamJob(ABC):
     """A streaming query. A new job on the same ``folder`` resumes where the last one stopped."""
 
+    reads: Sequence[str] = ("*",)
+    """The columns that a batch needs; Spark can't prune the others once it has handed the batch over."""
+
     output_mode = "append"
     settings: Mapping[str, str] = {}
     """Defaults for this job's query; what the session has set stays."""
@@ -42,8 +45,8 @@ class StreamJob(ABC):
         self.folder = output_folder(spark, folder, type(self).__name__)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that keeps its state in Spark's state store."""
-        return stream
+        """The part of the work that runs in the streaming query itself, and can use Spark's state store."""
+        return stream.select(*self.reads)
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, number: int) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.pairs import BASKET_LIMIT, PAIR, Baskets, add_counts, bulk_occurrences, count_pairs
-from tillhouse.plans.affinity import order_lines
 from tillhouse.plans.star import Star, stream_facts
+from tillhouse.schemas import ORDER_LINE
 from tillhouse.session import side_by_side
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import Scratch
@@ -30,6 +30,8 @@ class LivePairs(TableJob):
     :mod:`tillhouse.operators.pairs` whenever a batch touches their products.
     """
 
+    reads = ("order_id", "product_key")
+
     def __init__(
         self, star: Star, folder: str | Folder | None = None, min_orders: int = 3, basket_limit: int = BASKET_LIMIT
     ):
@@ -42,7 +44,7 @@ class LivePairs(TableJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with Scratch(self.spark) as scratch:
-            arrived = scratch.keep(order_lines(self._star.with_facts(batch)).distinct())
+            arrived = scratch.keep(self._star.with_facts(batch).joined(*ORDER_LINE).toDF(*_LINE).distinct())
             earlier = scratch.keep(narrow_to(self._lines.read(last=number - 1), arrived.select("basket")))
             fresh = arrived.join(earlier, list(_LINE), "left_anti")
             touched = earlier.union(fresh)
@@ -63,7 +65,7 @@ class LivePairs(TableJob):
             changes = add_counts(changes, taken_back).where("together <> 0")
             if before.bulk_lines is not None:
                 bulk_lines = bulk_lines.join(before.bulk_lines, list(_LINE), "left_anti")
-        self._counts.add(scratch.keep(changes), number)
+        self._counts.add(changes, number, scratch.keep)
         if bulk_lines is not None:
             self._bulk_lines.append(bulk_lines, number)
 

@@ -46,7 +46,7 @@ class DailyRevenue(TableJob):
                 F.expr("sum(quantity) AS total_quantity"),
                 money.total("revenue").alias("total_revenue"),
             )
-            self.table.add(scratch.keep(increments), number)
+            self.table.add(increments, number, scratch.keep)
 
 
 class StoreQuarterlySales(TableJob):
@@ -78,6 +78,8 @@ class MonthlyTopProducts(TableJob):
     only the months that it touched.
     """
 
+    reads = ("product_key", "date_key", "quantity", "revenue")
+
     def __init__(self, star: Star, folder: str | Folder | None = None, top: int = TOP):
         super().__init__(star.facts.sparkSession, folder)
         month = ["year_no", "month_no"]
@@ -102,6 +104,8 @@ class RevenueSpikeAlerts(TableJob):
     that it touched. A product has one stored row per day, however much it sells.
     """
 
+    reads = ("product_key", "date_key", "quantity", "revenue")
+
     def __init__(self, star: Star, folder: str | Folder | None = None, factor: float = SPIKE_FACTOR):
         super().__init__(star.facts.sparkSession, folder)
         day = {"product_id": "string", "full_date": "date", "daily_revenue": TOTAL}

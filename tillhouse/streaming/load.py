@@ -126,7 +126,7 @@ def stream_load_csv(
     """
     loader = Loader.from_csv(Warehouse.setup(spark, warehouse), products, customers)
     job = MonitoredLoad(loader, progress=_progress_name(spark, feed))
-    job.run(stream_feed_csv(spark, feed, files_per_batch, line_breaks), follow)
+    job.run(stream_feed_csv(spark, feed, files_per_batch, line_breaks, wait=follow), follow)
     return job.board.current()
 
 

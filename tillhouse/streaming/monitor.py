@@ -13,6 +13,7 @@ from tillhouse.plans.reports import RECENT_SALES, newest_sales
 from tillhouse.plans.star import stream_facts
 from tillhouse.schemas import FACT, TOTAL
 from tillhouse.storage.folders import Folder
+from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.tables import AppendTable, SnapshotTable
 from tillhouse.streaming.job import REFRESH_SECONDS, TableJob
 
@@ -34,7 +35,8 @@ class KpiBoard:
     def add(self, facts: DataFrame, number: int) -> None:
         """Count one batch; doing so again under the same number changes nothing."""
         buyers = facts.select("customer_key").distinct()
-        self._customers.append(absent_from(buyers, self._customers.read()), number)
+        with Scratch(facts.sparkSession) as scratch:
+            self._customers.append(absent_from(buyers, self._customers.read(), scratch.keep), number)
         newcomers = self._customers.read(number, number)
         increments = facts.selectExpr("1", "revenue", "0").union(newcomers.selectExpr("0", "0", "1"))
         self.figures.replace(_summed(self.figures.read().union(increments)), number)
@@ -59,6 +61,8 @@ def _summed(parts: DataFrame) -> DataFrame:
 class LiveKpis(TableJob):
     """Publishes transactions, revenue and exact unique customers after each batch of facts."""
 
+    reads = ("customer_key", "revenue")
+
     def __init__(self, spark: SparkSession, folder: str | Folder | None = None):
         super().__init__(spark, folder)
         self._board = KpiBoard(self.folder)
@@ -74,13 +78,15 @@ class LiveKpis(TableJob):
 class RecentSales(TableJob):
     """Publishes the facts with the highest ``sales_id`` after each batch; the last list is all the state it needs."""
 
+    reads = ("sales_id", "revenue")
+
     def __init__(self, spark: SparkSession, folder: str | Folder | None = None, count: int = RECENT_SALES):
         super().__init__(spark, folder)
-        self.table = SnapshotTable(self.folder / "recent_sales", {name: FACT[name] for name in ("sales_id", "revenue")})
+        self.table = SnapshotTable(self.folder / "recent_sales", {name: FACT[name] for name in self.reads})
         self._count = count
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        contenders = self.table.read().union(batch.select(*self.table.schema))
+        contenders = self.table.read().union(batch)
         self.table.replace(newest_sales(contenders, self._count), number)
 
     def result(self) -> DataFrame:

@@ -24,7 +24,7 @@ from tillhouse.schemas import CUSTOMER, DATE, PRODUCT, STORE, SUPPLIER, Dimensio
 from tillhouse.session import side_by_side
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.scratch import Scratch
-from tillhouse.warehouse.keys import KeyIssuer, first_sightings, key_map
+from tillhouse.warehouse.keys import KeyIssuer, first_sightings
 from tillhouse.warehouse.store import Warehouse
 
 
@@ -36,7 +36,7 @@ class DimensionMerge:
     keys: KeyIssuer
 
     def add_customers(self, sales: DataFrame, customers: DataFrame) -> None:
-        buyers = self._absent(CUSTOMER, sales.select("customer_id", "line_no"))
+        buyers = self.keys.keep(self._absent(CUSTOMER, sales.select("customer_id", "line_no")))
         self._append(CUSTOMER, cleansing.with_customers(buyers, customers))
 
     def add_dates(self, sales: DataFrame) -> None:
@@ -59,14 +59,11 @@ class DimensionMerge:
     def with_keys(self, rows: DataFrame, dimensions: Sequence[Dimension], keys_like: DataFrame) -> DataFrame:
         """Add the stored surrogate keys for the rows' natural keys."""
         for each in dimensions:
-            loaded = self.warehouse.loaded(each.table).selectExpr(each.natural_key, each.key)
-            if self.warehouse.has_imported(each.table):
-                loaded = loaded.union(key_map(each, self.warehouse.imported(each.table)))
-            rows = lookup(rows, loaded, each.natural_key, keys_like=keys_like)
+            rows = lookup(rows, self.warehouse.keys(each), each.natural_key, keys_like=keys_like)
         return rows
 
     def _absent(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
-        return first_sightings(rows, dimension, self.warehouse.members(dimension))
+        return first_sightings(rows, dimension, self.warehouse.members(dimension), self.keys.keep)
 
     def _append(self, dimension: Dimension, members: DataFrame) -> None:
         self.warehouse.tables[dimension.table].append(self.keys.assign(members, dimension.key))
@@ -139,4 +136,5 @@ def merge_dim_product(spark: SparkSession, data_dir: str, warehouse: str | None
     sold = _sold_products(spark, data_dir)
     merged = _merge(spark, data_dir, warehouse, [PRODUCT, SUPPLIER, STORE], sold, DimensionMerge.add_products)
     products = with_source_ids(_flagged(merged, PRODUCT), merged.members(SUPPLIER), merged.members(STORE))
-    return products.select("product_id", "product_key", "product_category", "price", "supplier_id", "store_id", "is_new")
+    described = ("product_id", "product_key", "product_category", "price")
+    return products.select(*described, "supplier_id", "store_id", "is_new")

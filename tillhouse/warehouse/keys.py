@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,8 @@ from tillhouse.plans import cleansing
 from tillhouse.plans.star import Star
 from tillhouse.schemas import CUSTOMER, PRODUCT, Dimension
 from tillhouse.session import side_by_side
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Keep, materialize
+from tillhouse.warehouse.store import key_map
 
 MAX_LINE_SPREAD = 1000
 """How many line numbers per line a batch may span before mirroring its gaps would waste too many keys."""
@@ -32,12 +33,10 @@ class KeyIssuer:
 
     highest: Mapping[str, int]
     first_line: int | None = None
-    keep: Callable[[DataFrame], DataFrame] = materialize
+    keep: Keep = materialize
 
     @classmethod
-    def for_lines(
-        cls, lines: DataFrame, highest: Mapping[str, int], keep: Callable[[DataFrame], DataFrame] = materialize
-    ) -> KeyIssuer | None:
+    def for_lines(cls, lines: DataFrame, highest: Mapping[str, int], keep: Keep = materialize) -> KeyIssuer | None:
         """The cheapest issuer for rows drawn from these lines, or ``None`` if there are no lines."""
         count, first, last = lines.selectExpr("count(*)", "min(line_no)", "max(line_no)").first()
         if count == 0:
@@ -50,15 +49,10 @@ class KeyIssuer:
         return rows.withColumn(key, F.expr(f"line_no - ({self.first_line}L) + ({self.highest[key] + 1}L)"))
 
 
-def first_sightings(rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
+def first_sightings(rows: DataFrame, dimension: Dimension, members: DataFrame, keep: Keep = materialize) -> DataFrame:
     """For each natural key in ``rows`` that ``members`` lack, its earliest row."""
     natural_key = dimension.natural_key
-    return absent_from(first_per_key(rows, [natural_key]), members.select(natural_key))
-
-
-def key_map(dimension: Dimension, members: DataFrame) -> DataFrame:
-    """One key per natural key, so that a dimension which lists a member twice can't double a sale."""
-    return members.groupBy(dimension.natural_key).agg(F.expr(f"min({dimension.key}) AS {dimension.key}"))
+    return absent_from(first_per_key(rows, [natural_key]), members.select(natural_key), keep)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -12,15 +12,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import absent_from
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.plans import cleansing
 from tillhouse.plans.audits import audit_totals
 from tillhouse.plans.star import Star
-from tillhouse.schemas import DIMENSIONS, FACT, ORDER_LINE
+from tillhouse.schemas import DIMENSIONS, FACT, ORDER_LINE, PRODUCT
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import CUSTOMER_HEADERS, FEED_HEADERS, PRODUCT_HEADERS, read_csv
 from tillhouse.sources.tables import read_table
-from tillhouse.storage.scratch import Scratch, materialize
+from tillhouse.storage.scratch import Keep, Scratch, materialize
 from tillhouse.warehouse.dimensions import DimensionMerge
 from tillhouse.warehouse.keys import KeyIssuer
 from tillhouse.warehouse.quarantine import Quarantine
@@ -71,7 +71,7 @@ class Loader:
         spark = self.warehouse.spark
         with Scratch(spark) as scratch:
             sales, highest = side_by_side(
-                spark, lambda: scratch.keep(self._new_sales(feed)), self.warehouse.highest_keys
+                spark, partial(self._new_sales, feed, scratch.keep), self.warehouse.highest_keys
             )
             keys = KeyIssuer.for_lines(sales, highest, scratch.keep)
             if keys is None:
@@ -85,16 +85,25 @@ class Loader:
             )
             self.commit_facts(sales, merge)
 
-    def _new_sales(self, feed: DataFrame) -> DataFrame:
+    def _new_sales(self, feed: DataFrame, keep: Keep) -> DataFrame:
         """The fact table is the memory of what was loaded; it outlasts checkpoints and covers imported history."""
-        sales = cleansing.sales(feed, self.products, FACT["revenue"])
-        stored = Star.of(self.warehouse).joined(*ORDER_LINE)
-        return absent_from(sales, stored, near=cleansing.blank_nulls(feed).select("order_id")).selectExpr(*_SALE)
+        stored = Star.of(self.warehouse).lines_of_orders(cleansing.blank_nulls(feed).select("order_id"), keep)
+        products, columns, product_keys = self.products, _SALE, self.warehouse.keys(PRODUCT)
+        if not fits_broadcast(product_keys):
+            # One shuffle by product then brings a line its price and, unless the product is new, its key.
+            products, columns = products.join(product_keys, "product_id", "left"), (*_SALE, PRODUCT.key)
+        return keep(cleansing.sales(feed, products, FACT["revenue"], known=stored).selectExpr(*columns))
 
     def commit_facts(self, sales: DataFrame, merge: DimensionMerge) -> None:
         """The last write of a batch, and the one that makes its sales visible."""
         dated = sales.withColumns({"full_date": F.col("sale_date"), SALE_YEAR: F.year("sale_date")})
-        self.warehouse.facts.append(merge.with_keys(merge.keys.assign(dated, "sales_id"), DIMENSIONS, keys_like=dated))
+        facts = merge.keys.assign(dated, "sales_id")
+        if PRODUCT.key in facts.columns:
+            of_new_products = facts.where(F.isnull(PRODUCT.key)).drop(PRODUCT.key)
+            of_new_products = merge.with_keys(of_new_products, [PRODUCT], keys_like=of_new_products)
+            facts = facts.where(F.isnotnull(PRODUCT.key)).unionByName(of_new_products)
+        lacking = [each for each in DIMENSIONS if each.key not in facts.columns]
+        self.warehouse.facts.append(merge.with_keys(facts, lacking, keys_like=dated))
 
 
 def stored_sales(star: Star, *columns: str) -> DataFrame:

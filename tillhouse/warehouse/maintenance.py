@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, money
-from tillhouse.operators.joins import absent_from, lookup
+from tillhouse.operators.joins import lookup, narrow_to
 from tillhouse.plans import cleansing
 from tillhouse.plans.star import Star
 from tillhouse.schemas import FACT, ORDER_LINE, STAR_TABLES, TOTAL
@@ -74,16 +74,18 @@ class StoreTotals:
         if not self.totals.commits():
             self.totals.upsert(history.totals(*STORE_QUARTER), 0)
         orders = cleansing.blank_nulls(feed).select("order_id")
-        counted = history.joined(*ORDER_LINE).union(self._ledger.read().select(*ORDER_LINE))
-        new_sales = absent_from(cleansing.sales(feed, products), counted, near=orders)
-        self._ledger.append(new_sales.withColumns(dates.calendar_attributes("sale_date")))
+        with Scratch(feed.sparkSession) as scratch:
+            merged = narrow_to(self._ledger.read().select(*ORDER_LINE), orders)
+            counted = history.lines_of_orders(orders, scratch.keep).unionByName(merged)
+            new_sales = cleansing.sales(feed, products, known=counted)
+            self._ledger.append(new_sales.withColumns(dates.calendar_attributes("sale_date")))
 
         applied = self.totals.commits()[-1]
         sums = money.total("revenue").alias("total_revenue"), F.expr("sum(quantity) AS total_quantity")
         for number in (each for each in self._ledger.commits() if each > applied):
             with Scratch(feed.sparkSession) as scratch:
                 increments = self._ledger.read(number, number).groupBy(*STORE_QUARTER).agg(*sums)
-                self.totals.add(scratch.keep(increments), number)
+                self.totals.add(increments, number, scratch.keep)
 
 
 def refresh_store_totals_from_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -98,11 +100,12 @@ def export_sales_detail(spark: SparkSession, data_dir: str, output: str | None =
     """Export the star as one flat table in folders by year and month, and return it as read back.
 
     Each export is a complete ``version-<n>`` folder under ``output`` and replaces the one before, so
-    a tool that is still reading the old one isn't disturbed. Rebalancing merges small months into few
-    files and splits large ones over many tasks.
+    a tool that is still reading the old one isn't disturbed. Rebalancing by week merges small months
+    into few files and splits large ones over many tasks.
     """
     month = ["year_no", "month_no"]
     export = SnapshotTable(output_folder(spark, output, "export"), SALES_DETAIL, partition_by=month)
-    export.replace(Star.open(spark, data_dir).joined(*SALES_DETAIL).hint("rebalance", *month))
+    details = Star.open(spark, data_dir).joined(*SALES_DETAIL).withColumn("week", F.expr("day(full_date) DIV 8"))
+    export.replace(details.hint("rebalance", *month, "week"))
     log.info("the current export is %s", export.commit_folder(export.commits()[-1]))
     return export.read()

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import parsing
-from tillhouse.operators.joins import absent_from
+from tillhouse.operators.joins import absent_from, unmatched
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.plans import cleansing
-from tillhouse.schemas import FACT, FEED, ORDER_LINE
+from tillhouse.schemas import FACT, FEED
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import Scratch, output_folder
 from tillhouse.storage.tables import AppendTable
@@ -52,15 +52,19 @@ class Quarantine:
 
     def add(self, feed: DataFrame, products: DataFrame) -> None:
         """Set aside the feed's unloadable lines, unless they were set aside before."""
-        lines = feed.withColumns({"sent_product_id": F.col("product_id"), "product_id": parsing.or_blank("product_id")})
-        reason = F.when(~parsing.is_quantity("quantity"), BAD_QUANTITY).when(F.isnull("known_product"), UNKNOWN_PRODUCT)
-        cases = (
-            cleansing.with_products(lines, products.select("product_id"), "left")
-            .withColumns({"reason": reason, "product_id": F.col("sent_product_id")})
-            .where("reason IS NOT NULL")
-            .selectExpr(*REJECTED, _CASE)
-        )
-        self.rejected.append(absent_from(first_per_key(cases, ["case_id"]), self.rejected.read().selectExpr(_CASE)))
+        readable = parsing.is_quantity("quantity")
+        # No cleaned master lists the empty id, so one pass finds both kinds of line.
+        wanted = F.when(readable, parsing.or_blank("product_id")).otherwise("")
+        lines = feed.withColumns({"sent_product_id": F.col("product_id"), "product_id": wanted})
+        reason = F.when(readable, UNKNOWN_PRODUCT).otherwise(BAD_QUANTITY)
+        with Scratch(feed.sparkSession) as scratch:
+            cases = (
+                unmatched(lines, products.select("product_id"), scratch.keep)
+                .withColumns({"reason": reason, "product_id": F.col("sent_product_id")})
+                .selectExpr(*REJECTED, _CASE)
+            )
+            firsts = first_per_key(cases, ["case_id"])
+            self.rejected.append(absent_from(firsts, self.rejected.read().selectExpr(_CASE), scratch.keep))
 
     def waiting(self) -> DataFrame:
         """The rejected lines that have not been recovered."""

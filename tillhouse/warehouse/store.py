@@ -17,6 +17,7 @@ from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import DATE, DIMENSIONS, FACT, FACT_TABLE, STAR_TABLES, Dimension, ddl
@@ -38,6 +39,7 @@ STORE_QUARTERLY_SELECT = """
 
 _GENERATION = "generation-"
 _IMPORT_COMMIT = 0
+_KEY_OWNERS = {"sales_id": FACT_TABLE, **{each.key: each.table for each in DIMENSIONS}}
 
 
 class Warehouse:
@@ -55,8 +57,8 @@ class Warehouse:
         self.facts = AppendTable(self.folder / FACT_TABLE, {**FACT, SALE_YEAR: "int"}, partition_by=[SALE_YEAR])
         self.tables = {each.table: AppendTable(self.folder / each.table, each.schema) for each in DIMENSIONS}
         self.tables[FACT_TABLE] = self.facts
-        self._highest_keys = dict.fromkeys(["sales_id", *(each.key for each in DIMENSIONS)], 0)
-        self._first_unread = dict.fromkeys(self.tables, 0)
+        self._highest_keys = dict.fromkeys(_KEY_OWNERS, 0)
+        self._places_read: set[tuple[str, str, int]] = set()
 
     @staticmethod
     def exists(spark: SparkSession, location: str | Folder) -> bool:
@@ -131,26 +133,43 @@ class Warehouse:
     def members(self, dimension: Dimension) -> DataFrame:
         return self.tables[dimension.table].read()
 
+    def keys(self, dimension: Dimension) -> DataFrame:
+        """Each member's natural key and surrogate key."""
+        loaded = self.loaded(dimension.table).selectExpr(dimension.natural_key, dimension.key)
+        if not self.has_imported(dimension.table):
+            return loaded
+        return loaded.union(key_map(dimension, self.imported(dimension.table)))
+
     def highest_keys(self) -> dict[str, int]:
         """The highest value in use, at least 0, of ``sales_id`` and each surrogate key.
 
-        Foreign keys count too, so that a new member never adopts a fact whose own member is missing.
-        Commits don't change, so each is read only the first time.
+        Keys rise from load to load, so only a table's last commit is read. Before its first load, imported
+        foreign keys count too, so that a new member never adopts a fact whose own member is missing.
         """
-        unread = []
-        for name, table in self.tables.items():
-            first, last = self._first_unread[name], max(table.commits(), default=-1)
-            if first <= last:
-                keys = [key for key in self._highest_keys if key in table.schema]
-                unread.append((name, last, table.read(first, last).selectExpr(*keys)))
-        if unread:
-            keys = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (rows for _, _, rows in unread))
-            highest = keys.selectExpr(*(f"max({key}) AS {key}" for key in keys.columns)).first().asDict()
-            self._highest_keys |= {key: max(self._highest_keys[key], value or 0) for key, value in highest.items()}
-            self._first_unread |= {name: last + 1 for name, last, _ in unread}
+        commits = {name: table.commits() for name, table in self.tables.items()}
+        imported = [name for name, numbers in commits.items() if _IMPORT_COMMIT in numbers]
+        places = set()
+        for key, owner in _KEY_OWNERS.items():
+            if commits[owner] and commits[owner][-1] != _IMPORT_COMMIT:
+                places.add((key, owner, commits[owner][-1]))
+            else:
+                places.update((key, name, _IMPORT_COMMIT) for name in imported if key in STAR_TABLES[name])
+        values = [
+            self.tables[name].read(number, number).selectExpr(f"'{key}' AS key", f"{key} AS value")
+            for key, name, number in sorted(places - self._places_read)
+        ]
+        if values:
+            for key, value in reduce(DataFrame.union, values).groupBy("key").max("value").collect():
+                self._highest_keys[key] = max(self._highest_keys[key], value)
+        self._places_read = places
         return dict(self._highest_keys)
 
 
+def key_map(dimension: Dimension, members: DataFrame) -> DataFrame:
+    """One key per natural key, so that a dimension which lists a member twice can't double a sale."""
+    return members.groupBy(dimension.natural_key).agg(F.expr(f"min({dimension.key}) AS {dimension.key}"))
+
+
 def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
