@@ -190,9 +190,11 @@ def product_revenue_spikes(spark: SparkSession, data_dir: str, factor: float = S
         star.revenue("product_id", "date_key")
         .withColumns({"all_revenue": F.sum("total_revenue").over(product), "days": F.count("*").over(product)})
         .where(money.exceeds_mean("total_revenue", factor, "all_revenue", "days"))
+        # The final sort reads its input twice; behind this small shuffle, the window is computed only once.
+        .hint("rebalance")
     )
     return (
-        spikes.join(star.members(DATE).select("date_key", "full_date"), "date_key", "left")
+        spikes.join(star.members(DATE).select(DATE.key, "full_date"), DATE.key, "left")
         .selectExpr(
             "product_id",
             "date_key",

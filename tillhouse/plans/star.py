@@ -102,12 +102,13 @@ class Star:
         """``total_revenue``, ``total_quantity`` and ``fact_count`` for each combination of ``by``.
 
         If the last dimension is too large to broadcast, the facts are summed per key before they
-        meet it. That shrinks the shuffle and leaves a hot key no more rows than any other.
+        meet it. That shrinks the shuffle and leaves a hot key no more rows than any other. Totals per
+        order would gain neither, so they get a salted join.
         """
         rows = self.facts.selectExpr("*", "revenue AS total_revenue", "quantity AS total_quantity", "1L AS fact_count")
         joins = self._attributes(by)
         for dimension, members in joins:
-            if dimension is joins[-1][0] and not fits_broadcast(members):
+            if dimension is joins[-1][0] and "order_id" not in by and not fits_broadcast(members):
                 others = [name for name in by if name not in members.columns]
                 rows = _summed(rows, [dimension.key, *others]).join(members, dimension.key)
             else:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import FEED, ddl
 from tillhouse.storage.folders import Folder, OwnFolder
+from tillhouse.storage.scratch import SHORT_LIVED
 from tillhouse.storage.tables import AppendTable
 
 LINES_PER_CORE = 2_000_000
@@ -65,7 +66,7 @@ class FeedReplay:
         file_lines = max(ceil(lines / len(upper_bounds) / self._cores), _MIN_LINES_PER_FILE)
         staged = OwnFolder(self._inbox.folder / "_staging", "slices")
         try:
-            sliced.write.option("maxRecordsPerFile", file_lines).parquet(str(staged), "append", "slice_no")
+            sliced.write.options(maxRecordsPerFile=file_lines, **SHORT_LIVED).parquet(str(staged), "append", "slice_no")
             for slice_no in staged.numbered("slice_no="):
                 staged.move_to(self._inbox.commit_folder(self._inbox.next_commit()), part=f"slice_no={slice_no}")
                 yield

@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 Keep = Callable[[DataFrame], DataFrame]
 """A way to store rows that are read more than once: :func:`checkpoint`, :func:`materialize` or :meth:`Scratch.keep`."""
 
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+"""Writer options for files that are read once or twice: building dictionaries of ids costs more than it saves."""
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -62,9 +65,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, _temporary_folder(rows.sparkSession, "rows"))
 
 
-def _write_and_read(rows: DataFrame, parent: Folder) -> DataFrame:
+def _write_and_read(rows: DataFrame, parent: Folder, **options: str) -> DataFrame:
     location = f"{parent}/{uuid4().hex}"
-    rows.write.parquet(location)
+    rows.write.options(**options).parquet(location)
     return parent.spark.read.schema(rows.schema).parquet(location)
 
 
@@ -82,4 +85,4 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`, but valid only inside the ``with`` block."""
-        return _write_and_read(rows, self._folder)
+        return _write_and_read(rows, self._folder, **SHORT_LIVED)

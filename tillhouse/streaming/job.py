@@ -59,11 +59,20 @@ class StreamJob(ABC):
         """Follow the stream until the returned query is stopped, looking for news at the given interval."""
         return self._start(stream, processingTime=f"{round(refresh_seconds * 1000)} milliseconds")
 
-    def run(self, stream: DataFrame, follow: bool = False, refresh_seconds: float = REFRESH_SECONDS) -> None:
-        """Work through all that has arrived and stop, or ``follow`` the stream until stopped. Errors are raised."""
-        query = self.start(stream, refresh_seconds) if follow else self._start(stream, availableNow=True)
-        with _stopping(query):
-            query.awaitTermination()
+    def run(self, stream: DataFrame, follow: bool = False, refresh_seconds: float | None = None) -> None:
+        """Work through all that has arrived and stop, or ``follow`` the stream until stopped. Errors are raised.
+
+        A run that ends by itself makes no pause between batches, unless it is given a refresh interval.
+        """
+        if follow:
+            with _stopping(self.start(stream, refresh_seconds or REFRESH_SECONDS)) as query:
+                query.awaitTermination()
+        elif refresh_seconds:
+            with _stopping(self.start(stream, refresh_seconds)) as query:
+                query.processAllAvailable()
+        else:
+            with _stopping(self._start(stream, availableNow=True)) as query:
+                query.awaitTermination()
 
     def replay(self, feed: DataFrame, batch_lines: int | None = None, min_batches: int = 2) -> None:
         """Stream a stored feed in ``line_no`` order, one slice per batch, then stop. Errors are raised."""
@@ -106,9 +115,9 @@ class TableJob(StreamJob):
 
 
 @contextmanager
-def _stopping(query: StreamingQuery) -> Iterator[None]:
+def _stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
     try:
-        yield
+        yield query
     finally:
         query.stop()
 

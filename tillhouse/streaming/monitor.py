@@ -118,7 +118,10 @@ def live_monitor_kpis(
     follow: bool = False,
     refresh_seconds: float = REFRESH_SECONDS,
 ) -> DataFrame:
-    """Keep transactions, revenue and unique customers current while facts arrive, and return the final figures."""
+    """Keep transactions, revenue and unique customers current while facts arrive, and return the final figures.
+
+    The job looks for new facts every ``refresh_seconds`` and publishes to the table ``<output>/figures``.
+    """
     job = LiveKpis(spark, output)
     job.run(stream_facts(spark, data_dir, files_per_batch), follow, refresh_seconds)
     return job.result()

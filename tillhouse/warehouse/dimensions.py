@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, money
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import absent_from, lookup
 from tillhouse.plans import cleansing
 from tillhouse.plans.quality import with_source_ids
 from tillhouse.schemas import CUSTOMER, DATE, PRODUCT, STORE, SUPPLIER, Dimension
@@ -53,7 +53,8 @@ class DimensionMerge:
     def add_products(self, sold: DataFrame) -> None:
         """Add the products, after the suppliers and stores that they point to."""
         side_by_side(self.warehouse.spark, partial(self.add_suppliers, sold), partial(self.add_stores, sold))
-        products = self.with_keys(self._absent(PRODUCT, sold), (SUPPLIER, STORE), keys_like=sold)
+        new = absent_from(sold, self.warehouse.members(PRODUCT).select("product_id"), self.keys.keep)
+        products = self.with_keys(new, (SUPPLIER, STORE), keys_like=sold)
         self._append(PRODUCT, products.withColumn("price", money.fit_or_fail("exact_price", PRODUCT.schema["price"])))
 
     def with_keys(self, rows: DataFrame, dimensions: Sequence[Dimension], keys_like: DataFrame) -> DataFrame:
