@@ -149,8 +149,8 @@ def test_the_monitor_follows_a_warehouse_that_is_being_loaded(spark, tmp_path):
 def test_a_replay_delivers_consecutive_slices_within_the_limit(spark, tmp_path, lines, limit):
     numbers = Random(1).sample([number**3 for number in range(lines)], lines)
     data = write_tables(tmp_path / "data", files=3, transaction_feed=[line(number) for number in numbers])
-    for _ in FeedReplay(read_feed(spark, data), Folder(spark, tmp_path / "inbox"), limit).deliveries():
-        pass
+    replay = FeedReplay(read_feed(spark, data), Folder(spark, tmp_path / "inbox"), limit)
+    steps = len(list(replay.deliveries()))
     slices = spark.sql(
         "SELECT min(line_no) AS low, max(line_no) AS high, count(*) AS size FROM {inbox} GROUP BY commit_no"
         " ORDER BY commit_no",
@@ -158,6 +158,8 @@ def test_a_replay_delivers_consecutive_slices_within_the_limit(spark, tmp_path,
     ).collect()
     assert sum(each.size for each in slices) == lines and max(each.size for each in slices) <= limit
     assert all(earlier.high < later.low for earlier, later in pairwise(slices))
+    replay.clear_consumed()
+    assert [each.name for each in tmp_path.glob("inbox/commit_no=*")] == [f"commit_no={steps}"]
 
 
 def test_a_new_feed_that_reuses_line_numbers_is_not_skipped(spark, tmp_path):

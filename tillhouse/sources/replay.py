@@ -45,6 +45,7 @@ class FeedReplay:
         self._cores = folder.spark.sparkContext.defaultParallelism
         self._batch_lines = batch_lines
         self._min_batches = min_batches
+        self._delivered: list[OwnFolder] = []
         folder.create()
 
     def stream(self) -> DataFrame:
@@ -64,15 +65,21 @@ class FeedReplay:
             # Otherwise every task could leave a small file in every slice.
             sliced = sliced.hint("rebalance", "slice_no")
         file_lines = max(ceil(lines / len(upper_bounds) / self._cores), _MIN_LINES_PER_FILE)
-        staged = OwnFolder(self._inbox.folder / "_staging", "slices")
+        staged = OwnFolder.under(self._inbox.folder / "_staging", "slices")
         try:
             sliced.write.options(maxRecordsPerFile=file_lines, **SHORT_LIVED).parquet(str(staged), "append", "slice_no")
             for slice_no in staged.numbered("slice_no="):
-                staged.move_to(self._inbox.commit_folder(self._inbox.next_commit()), part=f"slice_no={slice_no}")
+                place = self._inbox.commit_folder(self._inbox.next_commit())
+                self._delivered.append((staged / f"slice_no={slice_no}").move_to(place))
                 yield
         finally:
             staged.remove()
 
+    def clear_consumed(self) -> None:
+        """Once the stream is through, remove the slices delivered here; the last stays to mark how far that was."""
+        while len(self._delivered) > 1:
+            self._delivered.pop(0).remove()
+
     def _backlog(self) -> DataFrame:
         delivered = self._inbox.commits()
         if not delivered:

@@ -50,19 +50,23 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A new folder under ``parent`` whose name no other run can have."""
-
-    def __init__(self, parent: Folder, label: str):
-        super().__init__(parent.spark, f"{parent}/{label}-{uuid4().hex}")
-        self.create()
-
-    def move_to(self, target: Folder, part: str | None = None) -> None:
-        """Rename this folder, or its subfolder ``part``, to a target that must not exist."""
-        source = self if part is None else self / part
-        if target.exists() or not self._fs.rename(source._path, target._path):
-            raise OSError(f"cannot move {source} to {target}; is another job writing there?")
-        if part is None:
-            self._path, self._location = target._path, target._location
+    """A folder that this run has made; get one from :meth:`under`."""
+
+    @classmethod
+    def under(cls, parent: Folder, label: str) -> OwnFolder:
+        """A new folder whose name no other run can have."""
+        folder = cls(parent.spark, f"{parent}/{label}-{uuid4().hex}")
+        folder.create()
+        return folder
+
+    def __truediv__(self, name: str) -> OwnFolder:
+        return OwnFolder(self.spark, f"{self}/{name}")
+
+    def move_to(self, target: Folder) -> OwnFolder:
+        """Rename this folder to a target that must not exist, and return it under its new name."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}; is another job writing there?")
+        return OwnFolder(self.spark, target)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -44,9 +44,9 @@ def output_folder(spark: SparkSession, location: str | Folder | None, label: str
 
 
 def _temporary_folder(spark: SparkSession, label: str) -> Folder:
-    folder = OwnFolder(shared_folder(spark), label)
+    folder = OwnFolder.under(shared_folder(spark), label)
     folder.remove_at_exit()
-    return folder
+    return Folder(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ class Scratch:
     """Working space for one batch, cleared when the batch ends so that an endless stream leaves nothing behind."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = OwnFolder(shared_folder(spark), "batch")
+        self._folder = OwnFolder.under(shared_folder(spark), "batch")
 
     def __enter__(self) -> Scratch:
         return self

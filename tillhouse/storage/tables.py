@@ -58,12 +58,11 @@ class _CommittedTable:
         target = self.commit_folder(number)
         if target.exists():
             return None
-        staged = OwnFolder(self.folder / "_staging", "commit")
+        staged = OwnFolder.under(self.folder / "_staging", "commit")
         try:
             rows.write.mode("append").parquet(str(staged), partitionBy=list(self._partition_by) or None)
             if even_if_empty or not self.folder.spark.read.schema(rows.schema).parquet(str(staged)).isEmpty():
-                staged.move_to(target)
-                return staged
+                return staged.move_to(target)
         except Exception:
             staged.remove()
             raise

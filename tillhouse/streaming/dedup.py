@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.cleansing import blank_nulls, read_feed
 from tillhouse.schemas import FEED, ORDER_LINE
+from tillhouse.sources.replay import LINES_PER_CORE
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.tables import AppendTable
 from tillhouse.streaming.job import DISK_BACKED_STATE, TableJob
@@ -32,7 +33,7 @@ def _newly_first(lines: DataFrame, key: Sequence[str], *scope: Column) -> DataFr
     fields = ", ".join(name for name in lines.columns if name not in (*key, "line_no", "clock"))
     return (
         lines.withColumn("batch", F.current_timestamp())
-        .groupBy(*scope, *key)
+        .groupBy(*key, *scope)
         .agg(F.expr(f"min(struct(batch, line_no, {fields})) AS earliest"), F.expr("max(batch) AS last_batch"))
         .where("earliest.batch = last_batch")
     )
@@ -102,5 +103,6 @@ def stream_dedup_bounded_state(
     A repeat more than twice the horizon after the pair's previous line is kept as a new line.
     """
     job = FeedDedup(spark, output, horizon)
-    job.replay(read_feed(spark, data_dir), batch_lines)
+    # The state also holds the current batch, so batches must not grow with the backlog.
+    job.replay(read_feed(spark, data_dir), batch_lines or LINES_PER_CORE * spark.sparkContext.defaultParallelism)
     return job.result()

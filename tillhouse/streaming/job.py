@@ -82,6 +82,7 @@ class StreamJob(ABC):
             query.processAllAvailable()
             for _ in slices:
                 query.processAllAvailable()
+        source.clear_consumed()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         self.write_batch(batch, number)
