@@ -23,7 +23,7 @@ from tillhouse.plans.star import Star
 from tillhouse.schemas import DIMENSIONS, STAR_TABLES
 from tillhouse.storage.tables import AppendTable
 from tillhouse.streaming import load
-from tillhouse.warehouse import drills, drills_sql, loader, loader_sql, quarantine_sql
+from tillhouse.warehouse import admin, drills, drills_sql, loader, loader_sql, quarantine_sql
 from tillhouse.warehouse.loader import Loader, stored_sales
 from tillhouse.warehouse.quarantine import Quarantine
 from tillhouse.warehouse.store import Warehouse
@@ -146,6 +146,21 @@ def test_a_quarantined_line_beats_its_repeat_once_the_master_lists_the_product(s
     assert Quarantine.of(Warehouse(spark, location)).waiting().isEmpty()
 
 
+def test_compaction_keeps_every_row_and_the_load_goes_on_after_it(spark, two_batches, location):
+    load.load_with_live_kpis(spark, two_batches, location)
+    before = contents(Warehouse(spark, location))
+    admin.compact_warehouse(spark, location, "compacted")
+    compacted = Warehouse(spark, location)
+    assert contents(compacted) == before
+    assert {len(table.commits()) for table in compacted.tables.values()} == {1}
+
+    add_file(two_batches, "transaction_feed", [line(7, quantity="8"), line(8, "o8", customer="c3")])
+    figures = load.load_with_live_kpis(spark, two_batches, location)
+    assert_matches_sql(figures, two_batches, loader_sql.LOADED_HEADLINE_FIGURES)
+    assert_matches_sql(Quarantine.of(compacted).rejected.read(), two_batches, quarantine_sql.REJECTED_LINES)
+    assert_sound(compacted)
+
+
 def test_sales_ids_follow_arrival_even_when_line_numbers_span_the_whole_range(spark, tmp_path, location):
     feed = [line(-(2**63), "first"), line(5, "second"), line(2**63 - 1, "third")]
     data = write_tables(tmp_path / "data", transaction_feed=feed, product_master=[listed_product(1, "p1")])

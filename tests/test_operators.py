@@ -44,6 +44,14 @@ def test_a_hot_key_is_spread_over_all_partitions(spark, skewed, members, no_broa
     assert max(size for _, size in sizes) < 1.25 * ROWS / 8
 
 
+def test_keys_of_different_types_are_refused_rather_than_lost(skewed, members, no_broadcasts):
+    narrow_keys = members.selectExpr("int(key) AS key")
+    with pytest.raises(TypeError, match="bigint on one side and int on the other"):
+        lookup(skewed, narrow_keys, "key")
+    with pytest.raises(TypeError, match="bigint on one side and int on the other"):
+        absent_from(narrow_keys, skewed.select("key"))
+
+
 @pytest.mark.parametrize("threshold", ["10MB", "1000", "-1"], ids=["small history", "counted batch", "no broadcast"])
 def test_absent_rows_are_found_by_every_strategy(spark, skewed, threshold):
     rows = spark.range(0, 2000, 5).toDF("key")

@@ -14,6 +14,7 @@ from tillhouse.warehouse import admin, dimensions, drills, keys, loader, mainten
 
 JOBS: tuple[Callable[..., DataFrame], ...] = (
     admin.create_warehouse,
+    admin.compact_warehouse,
     admin.reset_warehouse,
     drills.warehouse_setup,
     drills.stream_load_restart,

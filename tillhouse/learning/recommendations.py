@@ -1,8 +1,8 @@
 """Which products to offer each customer next.
 
 In the model a customer picks a category by their own taste, and then a product by its popularity in
-that category. A taste is the customer's purchases per category plus some made of the chain's mix; how
-many of those is learned by leave-one-out likelihood.
+that category. A taste is the customer's own purchases per category, smoothed towards the mix of the whole
+chain; the weight of that mix is learned by leave-one-out likelihood.
 
 No customer is ever paired with the whole catalogue. Products stand on *shelves* in order of popularity:
 one shelf per category and one for everything. A customer's best offers are certain to be among the first
@@ -78,7 +78,7 @@ def first_unbought(tastes: DataFrame, placed: DataFrame, count: int, section: in
         searched.unionByName(taken, allowMissingColumns=True)
         .repartition("customer_id", "section")
         .groupBy("customer_id", "section", "shelf")
-        .agg(*map(F.expr, ["max(bought) AS bought", "max(shelf_share) AS shelf_share", "collect_list(place) AS taken"]))
+        .agg(F.collect_list("place").alias("taken"), *(F.max(name).alias(name) for name in ("bought", "shelf_share")))
         .where("bought IS NOT NULL")
     )
     first = f"section * {section}"
@@ -101,7 +101,8 @@ def recommend(purchases: DataFrame, catalogue: DataFrame, count: int, section: i
     reach = tastes.selectExpr(f"coalesce(max(bought), 0) + {count:d}").first()[0]
     front = measured(shelves.where(f"place < {reach}").drop("shelf_share"))
     candidates = first_unbought(tastes, lookup(purchases, front, "product_id"), count, section)
-    scored = lookup(candidates, front, ["shelf", "place"]).selectExpr(
+    usual_candidates = tastes.selectExpr("shelf", f"explode(sequence(0L, {2 * count})) AS place")
+    scored = lookup(candidates, front, ["shelf", "place"], keys_like=usual_candidates).selectExpr(
         "customer_id", "product_id", f"(IF(shelf = 0, 0, bought) + {prior} * shelf_share) * popularity AS score"
     )
     # A product can come from both of its shelves; the general one then understates its score.

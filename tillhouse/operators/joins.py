@@ -42,6 +42,14 @@ def measured(rows: DataFrame, keep: Keep = materialize) -> DataFrame:
     return rows if fits_broadcast(rows) else keep(rows)
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, key: Sequence[str]) -> None:
+    """Equal values of different types hash differently, which would silently lose rows."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for name in key:
+        if left_types[name] != right_types[name]:
+            raise TypeError(f"the key {name} is {left_types[name]} on one side and {right_types[name]} on the other")
+
+
 class Salt:
     """Spreads the hot keys of a shuffle join over all partitions and leaves the other keys alone.
 
@@ -100,6 +108,7 @@ def lookup(
     keys = rows if keys_like is None else keys_like
     if fits_broadcast(keys):
         return rows.join(members, on, how)
+    _require_same_types(rows, members, on)
     salt = Salt(keys, on)
     return salt.spread(rows).join(salt.copy(members), salt.join_keys, how).drop("_salt")
 
@@ -107,10 +116,11 @@ def lookup(
 def narrow_to(history: DataFrame, keys: DataFrame) -> DataFrame:
     """Cut a large table down to the rows that share ``keys``' values, if possible without shuffling it.
 
-    Keys are compared by a 64-bit hash, so their number proves the size of the broadcast. No wanted
-    row is lost, but on a collision all rows of another key come along: callers join exactly afterwards
-    or don't mind.
+    Keys are compared by a 64-bit hash, so where their estimated size is too large, a count can still
+    prove that they fit a broadcast. No wanted row is lost, but on a collision all rows of another key
+    come along: callers join exactly afterwards or don't mind.
     """
+    _require_same_types(history, keys, keys.columns)
     key_hash = F.xxhash64(*keys.columns)
     hashes = keys.select(key_hash.alias("_hash"))
     if fits_broadcast(hashes):

@@ -39,13 +39,21 @@ class Folder:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"cannot create {self}")
 
-    def numbered(self, prefix: str) -> list[int]:
-        """The numbers ``n``, ascending, of the entries called ``<prefix><n>``."""
+    def copy_to(self, target: Folder) -> None:
+        """Copy a small folder, such as a stream's checkpoint, to a target that doesn't exist yet."""
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._fs, self._path, target._fs, target._path, False, self.spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if it doesn't exist."""
         if not self.exists():
             return []
         entries = self._fs.listStatus(self._path)
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
-        matches = (re.fullmatch(f"{re.escape(prefix)}([0-9]+)", name) for name in names)
+        return [entries[index].getPath().getName() for index in range(len(entries))]
+
+    def numbered(self, prefix: str) -> list[int]:
+        """The numbers ``n``, ascending, of the entries called ``<prefix><n>``."""
+        matches = (re.fullmatch(f"{re.escape(prefix)}([0-9]+)", name) for name in self.names())
         return sorted(int(match[1]) for match in matches if match)
 
 

@@ -28,7 +28,7 @@ class _CommittedTable:
     def __init__(self, folder: Folder, schema: Schema, partition_by: Sequence[str] = ()):
         self.folder = folder
         self.schema = schema
-        self._partition_by = partition_by
+        self.partition_by = partition_by
         self._written: dict[int, OwnFolder] = {}
 
     def commits(self) -> list[int]:
@@ -60,7 +60,7 @@ class _CommittedTable:
             return None
         staged = OwnFolder.under(self.folder / "_staging", "commit")
         try:
-            rows.write.mode("append").parquet(str(staged), partitionBy=list(self._partition_by) or None)
+            rows.write.mode("append").parquet(str(staged), partitionBy=list(self.partition_by) or None)
             if even_if_empty or not self.folder.spark.read.schema(rows.schema).parquet(str(staged)).isEmpty():
                 return staged.move_to(target)
         except Exception:
@@ -140,10 +140,10 @@ class KeyedTable(_CommittedTable):
     def add(self, increments: DataFrame, number: int, keep: Keep | None = None) -> None:
         """Add one row of increments per key to the stored figures; pass ``keep`` unless they are stored already."""
         if self.commits():
-            increments = increments if keep is None else keep(increments)
+            increments = self._typed(increments if keep is None else keep(increments))
             sums = [F.expr(f"sum(`{name}`) AS `{name}`") for name in self.schema if name not in self.key]
             stored = self.read(among=increments.select(*self.key))
-            increments = stored.unionByName(self._typed(increments)).groupBy(*self.key).agg(*sums)
+            increments = stored.unionByName(increments).groupBy(*self.key).agg(*sums)
         self.upsert(increments, number)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ class StreamingLoad(StreamJob):
     """
 
     def __init__(self, loader: Loader, progress: str = "feed"):
-        super().__init__(loader.warehouse.spark, loader.warehouse.folder / f"progress/{progress}")
+        super().__init__(loader.warehouse.spark, loader.warehouse.progress / progress)
         self.loader = loader
 
     def before_start(self) -> None:

@@ -1,4 +1,4 @@
-"""Create, inspect and reset a warehouse."""
+"""Create, inspect, compact and reset a warehouse."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import STAR_TABLES
 from tillhouse.sources.tables import read_table
+from tillhouse.storage.folders import OwnFolder
 from tillhouse.storage.scratch import checkpoint
+from tillhouse.warehouse.quarantine import Quarantine
 from tillhouse.warehouse.store import STORE_QUARTERLY_VIEW, Warehouse, quoted
 
 DATABASE = "tillhouse"
@@ -41,6 +43,34 @@ def create_warehouse(
     return inventory(spark, database)
 
 
+def compact_warehouse(spark: SparkSession, warehouse: str, database: str = DATABASE) -> DataFrame:
+    """Rewrite the many small commits that a long streaming load leaves as one per table; all keys stay.
+
+    Stop the loads first; they resume afterwards where they were. Live jobs that follow the warehouse's
+    facts start again with a new output. The old files are left for their owner to remove.
+    """
+    old = Warehouse(spark, warehouse)
+    staged = OwnFolder.under(old.location / "_staging", "compaction")
+    try:
+        new = Warehouse.setup(spark, staged)
+        new.import_history(
+            {
+                name: table.read().hint("rebalance", *table.partition_by).select(*STAR_TABLES[name])
+                for name, table in old.tables.items()
+            }
+        )
+        Quarantine.of(new).rejected.append(Quarantine.of(old).rejected.read().hint("rebalance"))
+        Quarantine.of(new).recovered.append(Quarantine.of(old).recovered.read().hint("rebalance"))
+        for checkpoint_path in (f"{source}/checkpoint" for source in old.progress.names()):
+            if (old.progress / checkpoint_path).exists():
+                (old.progress / checkpoint_path).copy_to(new.progress / checkpoint_path)
+        (generation,) = staged.names()
+        (staged / generation).move_to(old.next_generation())
+    finally:
+        staged.remove()
+    return create_warehouse(spark, warehouse, database)
+
+
 def reset_warehouse(spark: SparkSession, warehouse: str, database: str = DATABASE) -> DataFrame:
     """Replace all tables of a warehouse with empty ones. The old files are left for their owner to remove."""
     Warehouse(spark, warehouse).reset().register(database)

@@ -6,8 +6,8 @@
                               dim_*/commit_no=<c>/*.parquet
                               quarantine/  monitor/  progress/
 
-A reset starts the next generation. It is a single step, so no reader sees a half-emptied
-warehouse, and the old generation stays on storage until its owner removes it.
+A reset or a compaction starts the next generation. That is a single step, so no reader sees a
+half-filled warehouse, and the old generation stays on storage until its owner removes it.
 """
 
 from __future__ import annotations
@@ -52,8 +52,8 @@ class Warehouse:
         generations = self.location.numbered(_GENERATION)
         if not generations:
             raise FileNotFoundError(f"there is no warehouse at {self.location}")
-        self._generation = generations[-1]
-        self.folder = self.location / f"{_GENERATION}{self._generation}"
+        self.folder = self.location / f"{_GENERATION}{generations[-1]}"
+        self.progress = self.folder / "progress"
         self.facts = AppendTable(self.folder / FACT_TABLE, {**FACT, SALE_YEAR: "int"}, partition_by=[SALE_YEAR])
         self.tables = {each.table: AppendTable(self.folder / each.table, each.schema) for each in DIMENSIONS}
         self.tables[FACT_TABLE] = self.facts
@@ -69,18 +69,22 @@ class Warehouse:
         """Create the warehouse if there is none, leaving an existing one and its rows untouched."""
         folder = output_folder(spark, location, "warehouse")
         if not cls.exists(spark, folder):
-            cls._create_generation(folder, 1)
+            cls._create_tables(folder / f"{_GENERATION}1")
         return cls(spark, folder)
 
     def reset(self) -> Warehouse:
         """Replace all tables with empty ones, forget the quarantine and all load progress, and return the result."""
-        self._create_generation(self.location, self.location.numbered(_GENERATION)[-1] + 1)
+        self._create_tables(self.next_generation())
         return Warehouse(self.spark, self.location)
 
+    def next_generation(self) -> Folder:
+        """The folder whose appearance will replace the warehouse's contents."""
+        return self.location / f"{_GENERATION}{self.location.numbered(_GENERATION)[-1] + 1}"
+
     @staticmethod
-    def _create_generation(location: Folder, number: int) -> None:
+    def _create_tables(generation: Folder) -> None:
         for table in STAR_TABLES:
-            (location / f"{_GENERATION}{number}/{table}").create()
+            (generation / table).create()
 
     def register(self, database: str) -> None:
         """Declare the tables and the quarterly store view in the catalog, for those who work in SQL.
