@@ -112,12 +112,14 @@ def test_a_backfill_loads_delivered_files_once(spark, sources, tmp_path):
     assert all(row.all_passed for row in audit_csv(spark, *sources[:2], str(tmp_path / "star")).collect())
 
 
-def test_delivered_files_can_be_streamed_into_a_warehouse(spark, sources, tmp_path):
-    single_file, *masters = sources
-    star = str(tmp_path / "star")
-    assert in_order(stream_load_csv(spark, single_file, *masters, star)) == [(2, Decimal("8.03"), 2)]
+@pytest.mark.parametrize("remember_lines", [False, True])
+def test_delivered_files_can_be_streamed_into_a_warehouse(spark, sources, tmp_path, remember_lines):
+    def figures_after(feed: str) -> list[tuple]:
+        return in_order(stream_load_csv(spark, feed, *sources[1:], f"{tmp_path}/star", remember_lines=remember_lines))
+
+    assert figures_after(sources[0]) == [(2, Decimal("8.03"), 2)]
     put(tmp_path / "feed/tuesday.csv", FEED_HEADER + "0,o1,c1,p1,7,3/5/2018\n1,o5,c1,p1,4,3/5/2018\n")
-    assert in_order(stream_load_csv(spark, str(tmp_path / "feed"), *masters, star)) == [(3, Decimal("18.73"), 2)]
+    assert figures_after(str(tmp_path / "feed")) == [(3, Decimal("18.73"), 2)]
 
 
 def test_following_an_empty_folder_waits_for_the_layout_of_its_first_file(spark, tmp_path):

@@ -21,8 +21,9 @@ from tillhouse.plans import quality, reports
 from tillhouse.plans.cleansing import read_feed
 from tillhouse.plans.star import Star
 from tillhouse.schemas import DIMENSIONS, STAR_TABLES
-from tillhouse.storage.tables import AppendTable
+from tillhouse.storage.tables import AppendTable, SnapshotTable
 from tillhouse.streaming import load
+from tillhouse.streaming.monitor import KpiBoard
 from tillhouse.warehouse import admin, drills, drills_sql, loader, loader_sql, quarantine_sql
 from tillhouse.warehouse.loader import Loader, stored_sales
 from tillhouse.warehouse.quarantine import Quarantine
@@ -83,6 +84,59 @@ def test_history_keeps_its_rows_and_keys_and_a_second_run_appends_nothing(spark,
     assert_same_rows(*orphans)
 
 
+def test_a_remembering_load_appends_the_same_facts(spark, awkward, location):
+    appended = load.stream_load_existing_warehouse(spark, awkward, location, remember_lines=True)
+    assert_matches_sql(appended, awkward, loader_sql.APPENDED_SALES)
+    rejected = Quarantine.of(Warehouse(spark, location)).rejected.read()
+    assert_matches_sql(rejected, awkward, quarantine_sql.REJECTED_LINES)
+
+
+def test_a_remembering_load_reads_no_old_facts_yet_knows_those_of_other_loads(spark, tmp_path, location, monkeypatch):
+    master = [listed_product(1, "p1")]
+    data = write_tables(tmp_path / "data", transaction_feed=[line(1, "own")], product_master=master)
+    other = write_tables(tmp_path / "other", transaction_feed=[line(1, "foreign")], product_master=master)
+    load.stream_load_new_warehouse(spark, data, location, remember_lines=True)
+    loader.load_and_audit(spark, other, location)
+
+    facts_read, lines_of_orders = [], Star.lines_of_orders
+
+    def counting(star, *arguments):
+        facts_read.append(star.facts.count())
+        return lines_of_orders(star, *arguments)
+
+    monkeypatch.setattr(Star, "lines_of_orders", counting)
+    add_file(data, "transaction_feed", [line(2, "a"), line(3, "b"), line(4, "own"), line(5, "foreign")])
+    stored = load.stream_load_new_warehouse(spark, data, location, remember_lines=True)
+    assert sorted(row.order_id for row in stored.collect()) == ["a", "b", "foreign", "own"]
+    assert facts_read == [0, 0]
+
+
+def test_a_remembering_load_survives_a_failure_after_its_facts_are_stored(spark, two_batches, location, monkeypatch):
+    replace = SnapshotTable.replace
+
+    def fail_in_second_batch(table, *arguments):
+        if table.commits():
+            raise OSError("storage is away")
+        replace(table, *arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="storage is away"):
+        patched.setattr(SnapshotTable, "replace", fail_in_second_batch)
+        load.stream_load_new_warehouse(spark, two_batches, location, remember_lines=True)
+    assert Warehouse(spark, location).facts.commits() == [1, 2]
+    resumed = load.stream_load_new_warehouse(spark, two_batches, location, remember_lines=True)
+    assert_matches_sql(resumed, two_batches, loader_sql.LOADED_SALES)
+
+
+def test_a_supplement_releases_quarantined_lines_into_the_facts_once(spark, awkward, location):
+    loader.load_and_audit(spark, awkward, location)
+    for _ in range(2):
+        recovered = loader.load_recovered_lines(spark, awkward, location)
+        assert_matches_sql(recovered, awkward, quarantine_sql.RECOVERED_LINES)
+    warehouse = Warehouse(spark, location)
+    assert warehouse.facts.read().count() == len(answer(awkward, loader_sql.LOADED_SALES)) + recovered.count()
+    assert_sound(warehouse)
+
+
 def test_a_load_passes_its_own_audit(spark, any_data):
     assert_matches_sql(loader.load_and_audit(spark, any_data), any_data, loader_sql.PASSED_AUDIT)
 
@@ -118,15 +172,30 @@ def test_a_load_that_fails_at_any_write_can_be_resumed(spark, two_batches, locat
     assert_sound(warehouse)
 
 
+def test_a_load_that_is_overtaken_fails_instead_of_doubling_facts(spark, two_batches, location):
+    feed = read_feed(spark, two_batches)
+
+    class SlowLoader(Loader):
+        def commit_facts(self, sales, merge):
+            Loader.from_tables(Warehouse(spark, location), two_batches).load(feed)
+            super().commit_facts(sales, merge)
+
+    with pytest.raises(OSError, match="is another job writing there"):
+        SlowLoader.from_tables(Warehouse.setup(spark, location), two_batches).load(feed)
+    assert_matches_sql(reports.kpi_snapshot(spark, location), two_batches, loader_sql.LOADED_HEADLINE_FIGURES)
+
+
 def test_live_figures_follow_each_batch_and_survive_its_replay(spark, two_batches, tmp_path):
-    def run() -> load.MonitoredLoad:
-        job = load.MonitoredLoad(Loader.from_tables(Warehouse.setup(spark, str(tmp_path / "star")), two_batches))
+    def run() -> KpiBoard:
+        warehouse = Warehouse.setup(spark, str(tmp_path / "star"))
+        board = KpiBoard.of(warehouse)
+        job = load.StreamingLoad(Loader.from_tables(warehouse, two_batches), board=board)
         job.replay(read_feed(spark, two_batches))
-        return job
+        return board
 
     run()
-    lose_last_checkpoint_commit(tmp_path / "star/generation-1/progress/feed")
-    figures = run().board.figures
+    lose_last_checkpoint_commit(tmp_path / "star/progress-1/feed")
+    figures = run().figures
     published = [tuple(spark.read.parquet(str(figures.commit_folder(each))).first()) for each in figures.commits()]
     assert published == [(2, Decimal("7.50"), 1), (3, Decimal("17.50"), 2)]
 
@@ -161,6 +230,13 @@ def test_compaction_keeps_every_row_and_the_load_goes_on_after_it(spark, two_bat
     assert_sound(compacted)
 
 
+def test_after_a_reset_the_same_feed_is_loaded_again(spark, tmp_path, location):
+    data = write_tables(tmp_path / "data", transaction_feed=[line(1)], product_master=[listed_product(1, "p1")])
+    load.stream_load_new_warehouse(spark, data, location)
+    assert Warehouse(spark, location).reset().facts.read().isEmpty()
+    assert load.stream_load_new_warehouse(spark, data, location).count() == 1
+
+
 def test_sales_ids_follow_arrival_even_when_line_numbers_span_the_whole_range(spark, tmp_path, location):
     feed = [line(-(2**63), "first"), line(5, "second"), line(2**63 - 1, "third")]
     data = write_tables(tmp_path / "data", transaction_feed=feed, product_master=[listed_product(1, "p1")])

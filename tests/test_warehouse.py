@@ -71,7 +71,7 @@ def test_merging_again_changes_nothing(spark, awkward, tmp_path, merge):
 
 
 def test_a_stored_warehouse_answers_reports_and_reads_only_the_year_asked_for(spark, awkward, tmp_path):
-    location = str(tmp_path / "star")
+    location = str(tmp_path / "the shop's star")
     admin.create_warehouse(spark, location, "shop", history=awkward)
     assert_matches_sql(spark.table("shop.store_quarterly_sales"), awkward, reports_sql.STORE_QUARTERLY_SALES)
     assert_matches_sql(reports.product_revenue_spikes(spark, location), awkward, reports_sql.PRODUCT_REVENUE_SPIKES)

@@ -24,6 +24,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     load.load_with_live_kpis,
     loader.load_csv,
     loader.load_and_audit,
+    loader.load_recovered_lines,
     product_files.read_product_files,
     product_files.check_product_file_headers,
     cleansing.clean_product_master,

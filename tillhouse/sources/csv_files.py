@@ -106,9 +106,16 @@ def with_line_numbers(rows: DataFrame, after: int = 0, keep: Keep = materialize)
     """Number the rows of files that have no ``line_no``: by file age, file name and place in the file."""
     if "line_no" in rows.columns:
         return rows
-    fields = [name for name in rows.columns if name != "origin"]
-    placed = rows.withColumn("place", F.monotonically_increasing_id())
-    return number_rows(placed, ["origin", "place"], "line_no", after, keep).select("line_no", *fields)
+    order = ["origin", "place"]
+    fields = [name for name in rows.columns if name not in order]
+    return number_rows(with_places(rows), order, "line_no", after, keep).select("line_no", *fields)
+
+
+def with_places(rows: DataFrame) -> DataFrame:
+    """Note the order in which unnumbered rows are read, so that they can be stored before they are numbered."""
+    if {"line_no", "place"} & set(rows.columns):
+        return rows
+    return rows.withColumn("place", F.monotonically_increasing_id())
 
 
 def _records(spark: SparkSession, location: str) -> DataFrame:

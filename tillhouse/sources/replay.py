@@ -13,7 +13,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import FEED, ddl
+from tillhouse.schemas import FEED
+from tillhouse.sources.tables import ALL_FILES, stream_parquet
 from tillhouse.storage.folders import Folder, OwnFolder
 from tillhouse.storage.scratch import SHORT_LIVED
 from tillhouse.storage.tables import AppendTable
@@ -50,8 +51,7 @@ class FeedReplay:
 
     def stream(self) -> DataFrame:
         """The delivered lines; a batch takes all that have arrived."""
-        reader = self._inbox.folder.spark.readStream.schema(ddl(FEED))
-        return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(str(self._inbox.folder))
+        return stream_parquet(self._inbox.folder.spark, str(self._inbox.folder), FEED, ALL_FILES)
 
     def deliveries(self) -> Generator[None]:
         """Deliver one more slice at each step."""

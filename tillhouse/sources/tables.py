@@ -9,6 +9,7 @@ from tillhouse.schemas import TABLES, Schema, ddl
 from tillhouse.storage.folders import Folder
 
 FILES_PER_CORE = 4
+ALL_FILES = 2**31 - 1
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

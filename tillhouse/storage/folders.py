@@ -39,11 +39,6 @@ class Folder:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"cannot create {self}")
 
-    def copy_to(self, target: Folder) -> None:
-        """Copy a small folder, such as a stream's checkpoint, to a target that doesn't exist yet."""
-        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
-        copy(self._fs, self._path, target._fs, target._path, False, self.spark._jsc.hadoopConfiguration())
-
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it doesn't exist."""
         if not self.exists():

@@ -40,6 +40,9 @@ class _CommittedTable:
     def commit_folder(self, number: int) -> Folder:
         return self.folder / f"{self._PREFIX}{number}"
 
+    def has(self, number: int) -> bool:
+        return self.commit_folder(number).exists()
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))
 
@@ -54,15 +57,12 @@ class _CommittedTable:
         return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema))
 
     def _commit(self, rows: DataFrame, number: int, even_if_empty: bool = True) -> OwnFolder | None:
-        """Store the rows under ``number`` unless it is taken; returns the new folder, if any."""
-        target = self.commit_folder(number)
-        if target.exists():
-            return None
+        """Store the rows under ``number``, failing if that is taken; returns the new folder, if any."""
         staged = OwnFolder.under(self.folder / "_staging", "commit")
         try:
             rows.write.mode("append").parquet(str(staged), partitionBy=list(self.partition_by) or None)
             if even_if_empty or not self.folder.spark.read.schema(rows.schema).parquet(str(staged)).isEmpty():
-                return staged.move_to(target)
+                return staged.move_to(self.commit_folder(number))
         except Exception:
             staged.remove()
             raise
@@ -71,8 +71,8 @@ class _CommittedTable:
 
     def _commit_and_retire(self, rows: DataFrame, number: int, retire_below: int) -> None:
         """Commit, then remove this object's own superseded commits. Those of earlier runs stay."""
-        if folder := self._commit(rows, number):
-            self._written[number] = folder
+        if not self.has(number):
+            self._written[number] = self._commit(rows, number)
         for superseded in [each for each in self._written if each < retire_below]:
             self._written.pop(superseded).remove()
 
@@ -81,8 +81,13 @@ class AppendTable(_CommittedTable):
     """A table that only grows: its rows are those of all commits."""
 
     def append(self, rows: DataFrame, number: int | None = None) -> bool:
-        """Add the rows as one commit and tell whether anything was added."""
-        number = self.next_commit() if number is None else number
+        """Add the rows as the next commit, or as ``number`` unless that exists. Tells whether anything was added."""
+        if number is None:
+            return self.append_or_fail(rows, self.next_commit())
+        return not self.has(number) and self.append_or_fail(rows, number)
+
+    def append_or_fail(self, rows: DataFrame, number: int) -> bool:
+        """Add the rows under a number that was next when they were worked out; fail if another writer took it."""
         return self._commit(self._typed(rows), number, even_if_empty=False) is not None
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:

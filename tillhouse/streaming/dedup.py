@@ -44,6 +44,14 @@ def first_arrivals(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     return _newly_first(lines, key).select(*key, "earliest.*").drop("batch")
 
 
+def unseen_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """Each of a stream's keys once, in its first batch, unless the stream ``known`` has brought it by then."""
+    now = F.current_timestamp()
+    sightings = keys.withColumn("batch", now).unionByName(known.withColumn("batch", F.timestamp_seconds(F.lit(0))))
+    firsts = sightings.groupBy(*keys.columns).agg(F.min("batch").alias("batch"))
+    return firsts.where(F.col("batch") == now).drop("batch")
+
+
 def first_arrivals_within(lines: DataFrame, key: Sequence[str], horizon: int) -> DataFrame:
     """The lines whose key hasn't been seen lately. State is bounded by the horizon, not by the stream's length.
 

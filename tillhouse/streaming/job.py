@@ -108,7 +108,7 @@ class TableJob(StreamJob):
             raise RuntimeError(f"{self.folder} has output but no checkpoint; start again in a new folder")
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        if not self.table.commit_folder(number).exists():
+        if not self.table.has(number):
             self.write_batch(batch, number)
         elif self.output_mode != "append":
             # The rows are stored already, but the state store only advances if they are computed.

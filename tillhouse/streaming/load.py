@@ -1,81 +1,132 @@
-"""The main job: stream order lines into the star schema."""
+"""The main job: stream order lines into the star schema.
+
+A load tells repeats by the stored facts, which is cheapest for a backlog in a few large batches. For
+many small batches on a long history, ``remember_lines`` makes it use Spark's state store instead.
+"""
 
 from __future__ import annotations
 
-from typing import TypeVar
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions import parsing
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.cleansing import read_feed
+from tillhouse.plans.cleansing import good_lines, read_feed
 from tillhouse.plans.star import Star
-from tillhouse.schemas import CUSTOMER, FACT_TABLE, ORDER_LINE, PRODUCT, STAR_TABLES
-from tillhouse.sources.csv_files import stream_feed_csv, with_line_numbers
-from tillhouse.sources.tables import read_table
+from tillhouse.schemas import CUSTOMER, FACT, FACT_TABLE, ORDER_LINE, PRODUCT, STAR_TABLES
+from tillhouse.sources.csv_files import stream_feed_csv, with_line_numbers, with_places
+from tillhouse.sources.tables import ALL_FILES, read_table, stream_parquet
 from tillhouse.storage.folders import Folder
-from tillhouse.storage.scratch import Scratch
+from tillhouse.storage.scratch import Keep, Scratch
+from tillhouse.storage.tables import SnapshotTable
+from tillhouse.streaming.dedup import unseen_keys
 from tillhouse.streaming.feed import LINE_NUMBERS_PER_BATCH
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import DISK_BACKED_STATE, StreamJob
 from tillhouse.streaming.monitor import KpiBoard
 from tillhouse.warehouse.loader import Loader, stored_sales
 from tillhouse.warehouse.store import Warehouse
 
-Job = TypeVar("Job", bound="StreamingLoad")
-
 
 class StreamingLoad(StreamJob):
     """Loads each micro-batch of feed lines as one commit.
 
-    ``progress`` names the checkpoint, which is kept inside the warehouse; use one name per source.
-    It only saves work: without it the load reads everything again and still adds nothing twice.
+    Args:
+        progress: names the checkpoint, which is kept inside the warehouse; use one name per source.
+            It only saves work: without it the load reads everything again and still adds nothing twice.
+        board: gets the headline figures after each batch. It follows the fact table's commits, not the
+            micro-batches, so it always describes exactly the facts that are stored.
     """
 
-    def __init__(self, loader: Loader, progress: str = "feed"):
+    def __init__(self, loader: Loader, progress: str = "feed", board: KpiBoard | None = None):
         super().__init__(loader.warehouse.spark, loader.warehouse.progress / progress)
-        self.loader = loader
+        self.loader, self._board = loader, board
 
     def before_start(self) -> None:
         self.loader.recover()
+        self._publish()
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with Scratch(self.spark) as scratch:
-            self.loader.load(with_line_numbers(batch, number * LINE_NUMBERS_PER_BATCH, scratch.keep))
-
+            self._load(batch, number, scratch.keep)
+        self._publish()
 
-class MonitoredLoad(StreamingLoad):
-    """A streaming load that publishes the headline figures after each batch.
+    def _load(self, batch: DataFrame, number: int, keep: Keep) -> None:
+        self.loader.load(with_line_numbers(batch, number * LINE_NUMBERS_PER_BATCH, keep))
 
-    The board follows the fact table's commits, not the micro-batches, so it always describes exactly
-    the facts that are stored.
-    """
-
-    def __init__(self, loader: Loader, progress: str = "feed"):
-        super().__init__(loader, progress)
-        self.board = KpiBoard(loader.warehouse.folder / "monitor")
+    def _publish(self) -> None:
+        if self._board is not None:
+            self._board.catch_up(self.loader.warehouse.facts)
 
-    def before_start(self) -> None:
-        super().before_start()
-        self.board.catch_up(self.loader.warehouse.facts)
 
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        super().write_batch(batch, number)
-        self.board.catch_up(self.loader.warehouse.facts)
+class RememberingLoad(StreamingLoad):
+    """A streaming load that keeps all known order lines in the state store, so that a batch needn't read the facts.
 
+    The state learns the facts of other loads, history included, by streaming them in beside the feed.
+    It costs several times more per line than reading does, and pays when batches are a tiny part of history.
+    """
 
-def _progress_name(spark: SparkSession, source: str) -> str:
+    output_mode = "update"
+    settings = DISK_BACKED_STATE
+
+    def __init__(self, loader: Loader, progress: str = "remembered", board: KpiBoard | None = None):
+        super().__init__(loader, progress, board)
+        self._covered = SnapshotTable(loader.warehouse.folder / f"covered/{progress}", {"next_commit": "bigint"})
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The feed's lines, and a row marked ``unseen`` for each order line that is new in this batch."""
+        warehouse = self.loader.warehouse
+        facts = stream_parquet(self.spark, str(warehouse.facts.folder), FACT, ALL_FILES)
+        earlier = facts.where(f"sales_id <= {warehouse.highest_keys()['sales_id']}").select("order_id", PRODUCT.key)
+        ids = warehouse.members(PRODUCT).select(PRODUCT.key, "product_id")
+        stored = lookup(earlier, ids, PRODUCT.key, keys_like=warehouse.facts.read()).select(*ORDER_LINE)
+        unseen = unseen_keys(good_lines(stream).select(*ORDER_LINE), stored)
+        return stream.unionByName(unseen.select(F.struct(*ORDER_LINE).alias("unseen")), allowMissingColumns=True)
+
+    def _load(self, batch: DataFrame, number: int, keep: Keep) -> None:
+        # A batch that is replayed after a failure brings the same keys as unseen again, so it is still
+        # compared with any commits since the last finished batch.
+        marker = self._covered.read().first()
+        first_uncovered = marker.next_commit if marker else 0
+        rows = keep(with_places(batch))
+        feed = rows.where("unseen IS NULL").drop("unseen")
+        if not feed.isEmpty():
+            feed = with_line_numbers(feed, number * LINE_NUMBERS_PER_BATCH, keep)
+            self.loader.load(keep(_without_seen(feed, rows.select("unseen").dropna())), first_uncovered)
+        if (next_commit := self.loader.warehouse.facts.next_commit()) != first_uncovered:
+            self._covered.replace(self.spark.sql(f"SELECT {next_commit} AS next_commit"))
+
+
+def _without_seen(feed: DataFrame, unseen: DataFrame) -> DataFrame:
+    """The lines, unchanged, that have an ``unseen`` key or are bound for quarantine by their quantity."""
+    readable = parsing.is_quantity("quantity")
+    key = F.struct(*(parsing.or_blank(name).alias(name) for name in ORDER_LINE))
+    new = lookup(feed.where(readable).withColumn("unseen", key), unseen, "unseen", "left_semi").drop("unseen")
+    return new.unionByName(feed.where(~readable))
+
+
+def _streaming_load(loader: Loader, source: str, remember_lines: bool, board: KpiBoard | None = None) -> StreamingLoad:
     """Each source gets its own checkpoint, since line numbers and file names mean nothing across sources."""
-    return uuid5(NAMESPACE_URL, str(Folder(spark, source))).hex
+    progress = uuid5(NAMESPACE_URL, str(Folder(loader.warehouse.spark, source))).hex
+    if remember_lines:
+        return RememberingLoad(loader, f"{progress}-remembered", board)
+    return StreamingLoad(loader, progress, board)
 
 
-def _replay(job_type: type[Job], warehouse: Warehouse, data_dir: str, batch_lines: int | None) -> Job:
-    job = job_type(Loader.from_tables(warehouse, data_dir), _progress_name(warehouse.spark, data_dir))
+def _replay(
+    warehouse: Warehouse, data_dir: str, batch_lines: int | None, remember_lines: bool, board: KpiBoard | None = None
+) -> None:
+    job = _streaming_load(Loader.from_tables(warehouse, data_dir), data_dir, remember_lines, board)
     job.replay(read_feed(warehouse.spark, data_dir), batch_lines)
-    return job
 
 
 def stream_load_new_warehouse(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, batch_lines: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    batch_lines: int | None = None,
+    remember_lines: bool = False,
 ) -> DataFrame:
     """Stream the feed into a new warehouse: drop repeats, enrich from the masters, and fill facts and dimensions.
 
@@ -83,13 +134,17 @@ def stream_load_new_warehouse(
     customer is no obstacle. Returns every stored fact, read back through the stored dimensions.
     """
     target = Warehouse.setup(spark, warehouse)
-    _replay(StreamingLoad, target, data_dir, batch_lines)
+    _replay(target, data_dir, batch_lines, remember_lines)
     ids = (*ORDER_LINE, "customer_id", "supplier_id", "store_id")
     return stored_sales(Star.of(target), *ids, "sale_date", "quantity", "revenue")
 
 
 def stream_load_existing_warehouse(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, batch_lines: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    batch_lines: int | None = None,
+    remember_lines: bool = False,
 ) -> DataFrame:
     """Stream the feed into a copy of the star in ``data_dir``, reusing its keys and skipping lines that it has.
 
@@ -98,7 +153,7 @@ def stream_load_existing_warehouse(
     """
     target = Warehouse.setup(spark, warehouse)
     target.import_history({table: read_table(spark, data_dir, table) for table in STAR_TABLES})
-    _replay(StreamingLoad, target, data_dir, batch_lines)
+    _replay(target, data_dir, batch_lines, remember_lines)
 
     appended = Star.of(target).with_facts(target.loaded(FACT_TABLE))
     columns = (*ORDER_LINE, "customer_id", "sale_date", "quantity", "revenue")
@@ -117,6 +172,7 @@ def stream_load_csv(
     warehouse: str,
     files_per_batch: int | None = None,
     follow: bool = False,
+    remember_lines: bool = False,
     line_breaks: bool = True,
 ) -> DataFrame:
     """Stream the CSV files at ``feed`` into a warehouse, with the headline figures following each batch.
@@ -125,13 +181,21 @@ def stream_load_csv(
     Returns the figures last published.
     """
     loader = Loader.from_csv(Warehouse.setup(spark, warehouse), products, customers)
-    job = MonitoredLoad(loader, progress=_progress_name(spark, feed))
+    board = KpiBoard.of(loader.warehouse)
+    job = _streaming_load(loader, feed, remember_lines, board)
     job.run(stream_feed_csv(spark, feed, files_per_batch, line_breaks, wait=follow), follow)
-    return job.board.current()
+    return board.current()
 
 
 def load_with_live_kpis(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, batch_lines: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    batch_lines: int | None = None,
+    remember_lines: bool = False,
 ) -> DataFrame:
     """Run the streaming load with the headline figures following each batch, and return the last ones published."""
-    return _replay(MonitoredLoad, Warehouse.setup(spark, warehouse), data_dir, batch_lines).board.current()
+    target = Warehouse.setup(spark, warehouse)
+    board = KpiBoard.of(target)
+    _replay(target, data_dir, batch_lines, remember_lines, board)
+    return board.current()

@@ -16,6 +16,7 @@ from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.tables import AppendTable, SnapshotTable
 from tillhouse.streaming.job import REFRESH_SECONDS, TableJob
+from tillhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,10 @@ class KpiBoard:
         self.figures = SnapshotTable(folder / "figures", KPIS)
         self._customers = AppendTable(folder / "customers", {"customer_key": "bigint"})
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> KpiBoard:
+        return cls(warehouse.folder / "monitor")
+
     def add(self, facts: DataFrame, number: int) -> None:
         """Count one batch; doing so again under the same number changes nothing."""
         buyers = facts.select("customer_key").distinct()

@@ -61,9 +61,6 @@ def compact_warehouse(spark: SparkSession, warehouse: str, database: str = DATAB
         )
         Quarantine.of(new).rejected.append(Quarantine.of(old).rejected.read().hint("rebalance"))
         Quarantine.of(new).recovered.append(Quarantine.of(old).recovered.read().hint("rebalance"))
-        for checkpoint_path in (f"{source}/checkpoint" for source in old.progress.names()):
-            if (old.progress / checkpoint_path).exists():
-                (old.progress / checkpoint_path).copy_to(new.progress / checkpoint_path)
         (generation,) = staged.names()
         (staged / generation).move_to(old.next_generation())
     finally:

@@ -9,7 +9,7 @@ warehouse unless that has it already, merge the feed, and return all members wit
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,6 +34,7 @@ class DimensionMerge:
 
     warehouse: Warehouse
     keys: KeyIssuer
+    commits: Mapping[str, int]
 
     def add_customers(self, sales: DataFrame, customers: DataFrame) -> None:
         buyers = self.keys.keep(self._absent(CUSTOMER, sales.select("customer_id", "line_no")))
@@ -67,7 +68,8 @@ class DimensionMerge:
         return first_sightings(rows, dimension, self.warehouse.members(dimension), self.keys.keep)
 
     def _append(self, dimension: Dimension, members: DataFrame) -> None:
-        self.warehouse.tables[dimension.table].append(self.keys.assign(members, dimension.key))
+        keyed = self.keys.assign(members, dimension.key)
+        self.warehouse.tables[dimension.table].append_or_fail(keyed, self.commits[dimension.table])
 
 
 def _merge(
@@ -81,14 +83,14 @@ def _merge(
     """Import ``dimensions`` if need be, then let ``add`` merge the ``arrivals`` into them."""
     warehouse = Warehouse.setup(spark, location)
 
-    def keys_in_use() -> dict[str, int]:
+    def starting_point() -> tuple[dict[str, int], dict[str, int]]:
         warehouse.import_history({each.table: read_table(spark, data_dir, each.table) for each in dimensions})
-        return warehouse.highest_keys()
+        return warehouse.next_commits(), warehouse.highest_keys()
 
     with Scratch(spark) as scratch:
-        arrivals, highest = side_by_side(spark, partial(scratch.keep, arrivals), keys_in_use)
+        arrivals, (commits, highest) = side_by_side(spark, partial(scratch.keep, arrivals), starting_point)
         if keys := KeyIssuer.for_lines(arrivals, highest, scratch.keep):
-            add(DimensionMerge(warehouse, keys), arrivals)
+            add(DimensionMerge(warehouse, keys, commits), arrivals)
     return warehouse
 
 

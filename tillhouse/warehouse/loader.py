@@ -2,7 +2,7 @@
 
 Every write adds only what its table lacks, and members are committed before the facts that use them.
 So a load can fail at any point, or be run again from the start, without losing or doubling a row,
-and no reader sees a fact without its members.
+and no reader sees a fact without its members. A batch that another load overtakes fails.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tillhouse.operators.joins import fits_broadcast
 from tillhouse.plans import cleansing
 from tillhouse.plans.audits import audit_totals
 from tillhouse.plans.star import Star
-from tillhouse.schemas import DIMENSIONS, FACT, ORDER_LINE, PRODUCT
+from tillhouse.schemas import DIMENSIONS, FACT, FACT_TABLE, ORDER_LINE, PRODUCT
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import CUSTOMER_HEADERS, FEED_HEADERS, PRODUCT_HEADERS, read_csv
 from tillhouse.sources.tables import read_table
@@ -61,22 +61,27 @@ class Loader:
         """
         self.quarantine.recover(self.products, self._load_sales)
 
-    def load(self, feed: DataFrame) -> None:
-        """Store the feed's new sales as one commit of facts, and quarantine the lines that can't be loaded."""
+    def load(self, feed: DataFrame, first_commit: int = 0) -> None:
+        """Store the feed's new sales as one commit of facts, and quarantine the lines that can't be loaded.
+
+        A caller who knows that no line repeats a fact from before ``first_commit`` spares reading those.
+        """
         side_by_side(
-            self.warehouse.spark, partial(self._load_sales, feed), partial(self.quarantine.add, feed, self.products)
+            self.warehouse.spark,
+            partial(self._load_sales, feed, first_commit),
+            partial(self.quarantine.add, feed, self.products),
         )
 
-    def _load_sales(self, feed: DataFrame) -> None:
-        spark = self.warehouse.spark
+    def _load_sales(self, feed: DataFrame, first_commit: int = 0) -> None:
+        spark, commits = self.warehouse.spark, self.warehouse.next_commits()
         with Scratch(spark) as scratch:
             sales, highest = side_by_side(
-                spark, partial(self._new_sales, feed, scratch.keep), self.warehouse.highest_keys
+                spark, partial(self._new_sales, feed, first_commit, scratch.keep), self.warehouse.highest_keys
             )
             keys = KeyIssuer.for_lines(sales, highest, scratch.keep)
             if keys is None:
                 return
-            merge = DimensionMerge(self.warehouse, keys)
+            merge = DimensionMerge(self.warehouse, keys, commits)
             side_by_side(
                 spark,
                 lambda: merge.add_products(scratch.keep(cleansing.sold_products(sales, self.products))),
@@ -85,9 +90,10 @@ class Loader:
             )
             self.commit_facts(sales, merge)
 
-    def _new_sales(self, feed: DataFrame, keep: Keep) -> DataFrame:
+    def _new_sales(self, feed: DataFrame, first_commit: int, keep: Keep) -> DataFrame:
         """The fact table is the memory of what was loaded; it outlasts checkpoints and covers imported history."""
-        stored = Star.of(self.warehouse).lines_of_orders(cleansing.blank_nulls(feed).select("order_id"), keep)
+        history = Star(self.warehouse.facts.read(first_commit), self.warehouse.members)
+        stored = history.lines_of_orders(cleansing.blank_nulls(feed).select("order_id"), keep)
         products, columns, product_keys = self.products, _SALE, self.warehouse.keys(PRODUCT)
         if not fits_broadcast(product_keys):
             # One shuffle by product then brings a line its price and, unless the product is new, its key.
@@ -103,7 +109,7 @@ class Loader:
             of_new_products = merge.with_keys(of_new_products, [PRODUCT], keys_like=of_new_products)
             facts = facts.where(F.isnotnull(PRODUCT.key)).unionByName(of_new_products)
         lacking = [each for each in DIMENSIONS if each.key not in facts.columns]
-        self.warehouse.facts.append(merge.with_keys(facts, lacking, keys_like=dated))
+        self.warehouse.facts.append_or_fail(merge.with_keys(facts, lacking, keys_like=dated), merge.commits[FACT_TABLE])
 
 
 def stored_sales(star: Star, *columns: str) -> DataFrame:
@@ -131,6 +137,17 @@ def load_csv(
     return stored_sales(Star.of(target), *buyer_and_product, "sale_date", "quantity", "revenue")
 
 
+def load_recovered_lines(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Load the lines in a warehouse's quarantine whose product the supplement ``product_additions`` lists.
+
+    Returns all lines that the warehouse has recovered so far.
+    """
+    masters = (read_table(spark, data_dir, table) for table in ("product_additions", "customer_master"))
+    loader = Loader(Warehouse(spark, warehouse), *masters)
+    loader.recover()
+    return loader.quarantine.recovered.read()
+
+
 def load_and_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the feed in one batch, then prove that the stored row count, revenue and quantity match the sources."""
     loader = Loader.from_tables(Warehouse.setup(spark, warehouse), data_dir)

@@ -4,10 +4,12 @@
 
     <location>/generation-<n>/fact_sales/commit_no=<c>/sale_year=<y>/*.parquet
                               dim_*/commit_no=<c>/*.parquet
-                              quarantine/  monitor/  progress/
+                              quarantine/  monitor/  covered/
+    <location>/progress-<r>/<source>/checkpoint/
 
 A reset or a compaction starts the next generation. That is a single step, so no reader sees a
-half-filled warehouse, and the old generation stays on storage until its owner removes it.
+half-filled warehouse, and the old generation stays on storage until its owner removes it. The
+loads' progress outlasts a compaction, while a reset starts a new folder for it.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ STORE_QUARTERLY_SELECT = """
 """
 
 _GENERATION = "generation-"
+_PROGRESS = "progress-"
 _IMPORT_COMMIT = 0
 _KEY_OWNERS = {"sales_id": FACT_TABLE, **{each.key: each.table for each in DIMENSIONS}}
 
@@ -53,7 +56,8 @@ class Warehouse:
         if not generations:
             raise FileNotFoundError(f"there is no warehouse at {self.location}")
         self.folder = self.location / f"{_GENERATION}{generations[-1]}"
-        self.progress = self.folder / "progress"
+        self._progress_no = max(self.location.numbered(_PROGRESS), default=1)
+        self.progress = self.location / f"{_PROGRESS}{self._progress_no}"
         self.facts = AppendTable(self.folder / FACT_TABLE, {**FACT, SALE_YEAR: "int"}, partition_by=[SALE_YEAR])
         self.tables = {each.table: AppendTable(self.folder / each.table, each.schema) for each in DIMENSIONS}
         self.tables[FACT_TABLE] = self.facts
@@ -74,6 +78,7 @@ class Warehouse:
 
     def reset(self) -> Warehouse:
         """Replace all tables with empty ones, forget the quarantine and all load progress, and return the result."""
+        (self.location / f"{_PROGRESS}{self._progress_no + 1}").create()
         self._create_tables(self.next_generation())
         return Warehouse(self.spark, self.location)
 
@@ -123,8 +128,9 @@ class Warehouse:
             years = self.members(DATE).selectExpr(DATE.key, f"year_no AS {SALE_YEAR}")
             self.facts.append(lookup(facts, years, DATE.key, "left"), _IMPORT_COMMIT)
 
-    def has_imported(self, table: str) -> bool:
-        return self.tables[table].commit_folder(_IMPORT_COMMIT).exists()
+    def next_commits(self) -> dict[str, int]:
+        """What a writer notes before it reads, so that it can tell on committing whether it was overtaken."""
+        return {name: table.next_commit() for name, table in self.tables.items()}
 
     def imported(self, table: str) -> DataFrame:
         """A table's rows that came from :meth:`import_history`."""
@@ -140,7 +146,7 @@ class Warehouse:
     def keys(self, dimension: Dimension) -> DataFrame:
         """Each member's natural key and surrogate key."""
         loaded = self.loaded(dimension.table).selectExpr(dimension.natural_key, dimension.key)
-        if not self.has_imported(dimension.table):
+        if not self.tables[dimension.table].has(_IMPORT_COMMIT):
             return loaded
         return loaded.union(key_map(dimension, self.imported(dimension.table)))
 
