@@ -151,7 +151,7 @@ def test_the_restart_drill_counts_every_sale_once(spark, awkward, location):
 
 @pytest.mark.parametrize("failing_table", ["dim_supplier", "rejected"])
 def test_a_load_that_fails_at_any_write_can_be_resumed(spark, two_batches, location, monkeypatch, failing_table):
-    append = AppendTable.append
+    append = AppendTable.append_or_fail
 
     def fail_in_second_batch(table, *arguments):
         if str(table.folder).endswith(failing_table) and table.commits():
@@ -159,7 +159,7 @@ def test_a_load_that_fails_at_any_write_can_be_resumed(spark, two_batches, locat
         return append(table, *arguments)
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="storage is away"):
-        patched.setattr(AppendTable, "append", fail_in_second_batch)
+        patched.setattr(AppendTable, "append_or_fail", fail_in_second_batch)
         load.stream_load_new_warehouse(spark, two_batches, location)
     warehouse = Warehouse(spark, location)
     at_failure = contents(warehouse)
