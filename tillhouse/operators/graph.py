@@ -12,6 +12,9 @@ from tillhouse.storage.scratch import checkpoint, materialize
 
 CHECKPOINT_EVERY = 5
 
+MIN_ARCS_PER_PARTITION = 100_000
+"""Spark can't merge partitions that are kept across iterations, so a small graph gets few from the start."""
+
 
 def _both_ways(links: DataFrame, *carried: str) -> DataFrame:
     return links.selectExpr("stack(2, node, other, other, node) AS (node, other)", *carried)
@@ -52,13 +55,17 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     arcs = _both_ways(checkpoint(links), "weight")
     nodes = materialize(arcs.groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength")))
-    even_share = 1 / max(nodes.count(), 1)
+    node_count, arc_count = nodes.selectExpr("count(*)", "coalesce(sum(degree), 0)").first()
+    even_share = 1 / max(node_count, 1)
+    partitions = min(arc_count // MIN_ARCS_PER_PARTITION + 1, shuffle_partitions(links.sparkSession))
     hubs = Salt(arcs, ["node"])
     shares = hubs.spread(lookup(arcs, nodes, "node").selectExpr("node", "other", "weight / strength AS share"))
-    shares = shares.repartition(shuffle_partitions(links.sparkSession), *hubs.join_keys).persist()
+    shares = shares.repartition(partitions, *hubs.join_keys).persist()
     received = F.expr(f"{(1 - damping) * even_share!r}D + {damping!r}D * sum(score * share) AS score")
     scores = nodes.select("node", F.lit(even_share).alias("score"))
     try:
+        # Only once the cache is filled does the planner know how it is partitioned.
+        shares.count()
         for done in range(1, iterations + 1):
             sent = shares.join(hubs.copy(scores).hint("shuffle_hash"), hubs.join_keys)
             scores = sent.groupBy(F.expr("other AS node")).agg(received)
