@@ -167,6 +167,17 @@ def test_the_forecast_learns_weekends_seasons_and_holidays(spark, tmp_path):
         assert row.forecast_quantity == pytest.approx(units(row.forecast_date), rel=0.02)
 
 
+def test_a_short_history_with_one_misdated_sale_still_gives_a_level_forecast(spark, tmp_path):
+    days = [date(2001, 1, 1), *(date(2017, 10, 1) + timedelta(offset) for offset in range(60))]
+    data = write_tables(
+        tmp_path,
+        fact_sales=[fact(key, day=key, quantity=100) for key in range(len(days))],
+        dim_product=[product_member(1)],
+        dim_date=[day_member(key, day) for key, day in enumerate(days)],
+    )
+    assert [row.forecast_quantity for row in checked_forecast(spark, data)] == pytest.approx([100] * 28)
+
+
 def test_repeat_purchase_chances_beat_any_constant(spark, medium):
     rows = checked_chances(spark, medium)
     chance, bought = np.array([row.probability for row in rows]), np.array([row.bought_again for row in rows])

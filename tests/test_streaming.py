@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import pairwise
 from random import Random
@@ -145,6 +147,22 @@ def test_the_monitor_follows_a_warehouse_that_is_being_loaded(spark, tmp_path):
     assert in_order(job.result()) == [(2, 5, 2)]
 
 
+def test_a_following_job_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    data = write_tables(tmp_path, fact_sales=[fact(1)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitor.live_monitor_kpis, spark, data, follow=True, refresh_seconds=0.1)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(data, "fact_sales", [fact(2, customer=2)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert in_order(running.result()) == [(2, 2, 2)]
+
+
 @pytest.mark.parametrize("lines, limit", [(30_000, 7_000), (100, 4)])
 def test_a_replay_delivers_consecutive_slices_within_the_limit(spark, tmp_path, lines, limit):
     numbers = Random(1).sample([number**3 for number in range(lines)], lines)

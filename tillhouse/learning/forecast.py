@@ -37,8 +37,7 @@ class ChainDemand:
     def __init__(self, days: DataFrame, start: date):
         self._start = start
         per_month = (F.expr(f"count_if(month(full_date) = {number})") for number in range(1, 13))
-        self._first_day, self._open_on, self._trading_days, most_units = days.agg(
-            F.min("full_date"),
+        self._open_on, self._trading_days, most_units = days.agg(
             F.collect_set(F.date_format("full_date", "MM-dd")),
             F.array(F.count("*"), *per_month),
             F.max("units"),
@@ -50,6 +49,9 @@ class ChainDemand:
 
     def _features(self) -> Column:
         trend = f"greatest(datediff(full_date, DATE '{self._start}') / 365, -{TREND_YEARS})"
+        if self._trading_days[_ALL_MONTHS] < 365:
+            # Within a single year, a trend can't be told from the seasons.
+            trend = "0D"
         weekdays = (f"double(dayofweek(full_date) = {number})" for number in range(1, 8))
         months = (f"double(month(full_date) = {number})" for number in range(1, 13))
         return array_to_vector(F.expr(f"array({', '.join([trend, *weekdays, *months])})"))
@@ -65,10 +67,14 @@ class ChainDemand:
         """How many days of history fell into a month of the year; month 0 stands for all of them."""
         return F.lit(self._trading_days)[month]
 
-    def is_closed(self) -> Column:
-        """Whether ``full_date`` is a day of the year that history covers and on which nothing ever sold."""
-        covered = F.add_months("full_date", -12) >= F.lit(self._first_day)
-        return covered & ~F.date_format("full_date", "MM-dd").isin(self._open_on)
+    def is_holiday(self, day: date) -> bool:
+        """Whether nothing ever sold on this day of the year, though something did shortly before and after it."""
+
+        def was_open(*offsets: int) -> bool:
+            return any(f"{day + timedelta(offset):%m-%d}" in self._open_on for offset in offsets)
+
+        is_leap_day = (day.month, day.day) == (2, 29)
+        return not was_open(0) and was_open(-3, -2, -1) and was_open(1, 2, 3) and not is_leap_day
 
 
 def _category_profiles(daily: DataFrame, chain: ChainDemand, start: date) -> DataFrame:
@@ -108,9 +114,10 @@ def learn_category_forecast(
     evidence = chain.trading_days(month)
     weighted = F.coalesce(shares[month], F.lit(0.0)) * evidence + shares[_ALL_MONTHS] * YEAR_ROUND_WEIGHT
     units = F.greatest(F.col("expected_units") * weighted / (evidence + YEAR_ROUND_WEIGHT), F.lit(0.0))
+    holidays = [day for offset in range(days) if chain.is_holiday(day := start + timedelta(offset))]
     return coming.select(
         "product_category",
         F.col("full_date").alias("forecast_date"),
         "baseline_quantity",
-        F.when(chain.is_closed(), 0.0).otherwise(units).alias("forecast_quantity"),
+        F.when(F.col("full_date").isin(holidays), 0.0).otherwise(units).alias("forecast_quantity"),
     )

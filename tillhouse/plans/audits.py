@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money, parsing
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, narrow_to
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.plans import cleansing
 from tillhouse.plans.star import Star
@@ -150,11 +150,13 @@ def audit_line_differences(spark: SparkSession, data_dir: str, warehouse: str |
 def feed_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that were sent more than once, and how many of the dropped copies disagree with the first.
 
-    Copies with the same content are counted together first. The content that came earliest is the
-    winner's, so no join back to the feed is needed.
+    The repeated lines are found from their ids alone. Their copies with the same content are then counted
+    together; the content that came earliest is the winner's.
     """
+    feed = cleansing.blank_nulls(cleansing.read_feed(spark, data_dir))
+    repeated = materialize(feed.groupBy(*ORDER_LINE).count().where("count > 1").drop("count"))
     versions = (
-        cleansing.blank_nulls(cleansing.read_feed(spark, data_dir))
+        narrow_to(feed, repeated)
         .groupBy(*ORDER_LINE, "customer_id", "quantity", "order_date")
         .agg(F.expr("min(line_no) AS earliest"), F.expr("max(line_no) AS latest"), F.expr("count(*) AS copies"))
     )

@@ -58,14 +58,17 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+ROWS_PER_FILE = 1_000_000
+"""A file whose fields may hold line breaks can't be split for reading, so none is written larger than this."""
+
 _POLL_SECONDS = 1
 
 _ORIGIN = "struct(_metadata.file_modification_time, _metadata.file_path, _metadata.file_block_start) AS origin"
 
 
-def write_csv(rows: DataFrame, location: str, mode: str = "append") -> None:
+def write_csv(rows: DataFrame, location: str, mode: str = "append", rows_per_file: int = ROWS_PER_FILE) -> None:
     """Add the rows to a folder as CSV files from which the readers below get the same text back."""
-    rows.write.mode(mode).options(header=True, quoteAll=True, **_DIALECT).csv(location)
+    rows.write.mode(mode).options(header=True, quoteAll=True, maxRecordsPerFile=rows_per_file, **_DIALECT).csv(location)
 
 
 def read_csv(spark: SparkSession, location: str, headers: Headers, line_breaks: bool = True) -> DataFrame:
