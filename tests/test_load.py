@@ -217,8 +217,11 @@ def test_a_quarantined_line_beats_its_repeat_once_the_master_lists_the_product(s
 
 def test_compaction_keeps_every_row_and_the_load_goes_on_after_it(spark, two_batches, location):
     load.load_with_live_kpis(spark, two_batches, location)
-    before = contents(Warehouse(spark, location))
+    forgotten = Loader.from_tables(Warehouse(spark, location), two_batches)
+    before = contents(forgotten.warehouse)
     admin.compact_warehouse(spark, location, "compacted")
+    with pytest.raises(RuntimeError, match="was reset or compacted"):
+        forgotten.load(read_feed(spark, two_batches))
     compacted = Warehouse(spark, location)
     assert contents(compacted) == before
     assert {len(table.commits()) for table in compacted.tables.values()} == {1}

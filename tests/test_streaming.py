@@ -7,6 +7,7 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from tests import awkward_data
 from tests.support import (
@@ -180,6 +181,16 @@ def test_a_replay_delivers_consecutive_slices_within_the_limit(spark, tmp_path,
     assert [each.name for each in tmp_path.glob("inbox/commit_no=*")] == [f"commit_no={steps}"]
 
 
+def test_a_replay_that_is_stopped_from_outside_loses_no_slice(spark, awkward, tmp_path, monkeypatch):
+    def stop_instead(query):
+        query.stop()
+
+    with monkeypatch.context() as patched:
+        patched.setattr(StreamingQuery, "processAllAvailable", stop_instead)
+        assert feed.stream_quarantine(spark, awkward, str(tmp_path)).isEmpty()
+    assert_matches_sql(feed.stream_quarantine(spark, awkward, str(tmp_path)), awkward, quarantine_sql.REJECTED_LINES)
+
+
 def test_a_new_feed_that_reuses_line_numbers_is_not_skipped(spark, tmp_path):
     for day in ("monday", "tuesday"):
         data = write_tables(tmp_path / day, transaction_feed=[line(1, day)])

@@ -82,6 +82,9 @@ class StreamJob(ABC):
             query.processAllAvailable()
             for _ in slices:
                 query.processAllAvailable()
+                if not query.isActive:
+                    # Stopped from outside: the slices stay for the run that resumes.
+                    return
         source.clear_consumed()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:

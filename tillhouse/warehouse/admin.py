@@ -11,6 +11,7 @@ from tillhouse.schemas import STAR_TABLES
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.folders import OwnFolder
 from tillhouse.storage.scratch import checkpoint
+from tillhouse.storage.tables import AppendTable
 from tillhouse.warehouse.quarantine import Quarantine
 from tillhouse.warehouse.store import STORE_QUARTERLY_VIEW, Warehouse, quoted
 
@@ -43,6 +44,10 @@ def create_warehouse(
     return inventory(spark, database)
 
 
+def _in_large_files(table: AppendTable) -> DataFrame:
+    return table.read().hint("rebalance", *table.partition_by)
+
+
 def compact_warehouse(spark: SparkSession, warehouse: str, database: str = DATABASE) -> DataFrame:
     """Rewrite the many small commits that a long streaming load leaves as one per table; all keys stay.
 
@@ -50,17 +55,17 @@ def compact_warehouse(spark: SparkSession, warehouse: str, database: str = DATAB
     facts start again with a new output. The old files are left for their owner to remove.
     """
     old = Warehouse(spark, warehouse)
+    quarantine = Quarantine.of(old)
+    tables = [*old.tables.values(), quarantine.rejected, quarantine.recovered]
+    commits = [table.commits() for table in tables]
     staged = OwnFolder.under(old.location / "_staging", "compaction")
     try:
         new = Warehouse.setup(spark, staged)
-        new.import_history(
-            {
-                name: table.read().hint("rebalance", *table.partition_by).select(*STAR_TABLES[name])
-                for name, table in old.tables.items()
-            }
-        )
-        Quarantine.of(new).rejected.append(Quarantine.of(old).rejected.read().hint("rebalance"))
-        Quarantine.of(new).recovered.append(Quarantine.of(old).recovered.read().hint("rebalance"))
+        new.import_history({name: _in_large_files(old.tables[name]).select(*STAR_TABLES[name]) for name in STAR_TABLES})
+        Quarantine.of(new).rejected.append(_in_large_files(quarantine.rejected))
+        Quarantine.of(new).recovered.append(_in_large_files(quarantine.recovered))
+        if commits != [table.commits() for table in tables]:
+            raise RuntimeError(f"a load wrote to {old.location} during the compaction; stop it and try again")
         (generation,) = staged.names()
         (staged / generation).move_to(old.next_generation())
     finally:

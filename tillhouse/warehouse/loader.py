@@ -7,6 +7,7 @@ and no reader sees a fact without its members. A batch that another load overtak
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from tillhouse.warehouse.keys import KeyIssuer
 from tillhouse.warehouse.quarantine import Quarantine
 from tillhouse.warehouse.store import SALE_YEAR, Warehouse
 
+log = logging.getLogger(__name__)
+
 _SALE = ("line_no", *ORDER_LINE, "customer_id", "supplier_id", "store_id", "sale_date", "quantity", "revenue")
 
 
@@ -71,6 +74,8 @@ class Loader:
             partial(self._load_sales, feed, first_commit),
             partial(self.quarantine.add, feed, self.products),
         )
+        if not self.warehouse.is_current():
+            raise RuntimeError(f"{self.warehouse.location} was reset or compacted; start the load again")
 
     def _load_sales(self, feed: DataFrame, first_commit: int = 0) -> None:
         spark, commits = self.warehouse.spark, self.warehouse.next_commits()
@@ -89,6 +94,8 @@ class Loader:
                 partial(merge.add_dates, sales),
             )
             self.commit_facts(sales, merge)
+            if log.isEnabledFor(logging.INFO):
+                log.info("stored %d new facts as commit %d", sales.count(), commits[FACT_TABLE])
 
     def _new_sales(self, feed: DataFrame, first_commit: int, keep: Keep) -> DataFrame:
         """The fact table is the memory of what was loaded; it outlasts checkpoints and covers imported history."""

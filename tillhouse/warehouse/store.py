@@ -82,6 +82,10 @@ class Warehouse:
         self._create_tables(self.next_generation())
         return Warehouse(self.spark, self.location)
 
+    def is_current(self) -> bool:
+        """Whether no reset or compaction has replaced the generation that was opened."""
+        return str(Warehouse(self.spark, self.location).folder) == str(self.folder)
+
     def next_generation(self) -> Folder:
         """The folder whose appearance will replace the warehouse's contents."""
         return self.location / f"{_GENERATION}{self.location.numbered(_GENERATION)[-1] + 1}"
