@@ -15,6 +15,10 @@ from tillhouse.jobs import JOBS
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import write_csv
 
+Job = Callable[..., DataFrame]
+
+DESCRIPTION = "A retail sales warehouse on Apache Spark."
+
 SHOWN_ROWS = 20
 
 CHECK_FAILED = 3
@@ -33,7 +37,7 @@ def _value_options(hint: Any) -> dict[str, Any]:
     return {"type": date.fromisoformat if value_type is date else value_type}
 
 
-def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         options = _value_options(hints[name])
@@ -48,15 +52,15 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
     result.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="the format to save in")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse on Apache Spark.")
+def build_parser(jobs: Sequence[Job] = JOBS, description: str = DESCRIPTION) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
-        description = inspect.getdoc(job).replace("``", "")
+    for job in jobs:
+        purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__,
-            help=description.splitlines()[0].replace("%", "%%"),
-            description=description,
+            help=purpose.splitlines()[0].replace("%", "%%"),
+            description=purpose,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
@@ -64,8 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS, description: str = DESCRIPTION) -> int:
+    arguments = vars(build_parser(jobs, description).parse_args(argv))
     job, shown_rows, folder, file_format = (arguments.pop(name) for name in ("job", "show", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
