@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import distinct, list_array, row_numbers, row_sums
@@ -106,23 +106,30 @@ def fit_references(docs: DataFrame, common_words: int = 16, candidates: Sequence
 
     measured = annotate(docs.select("lang", "text"), histograms, "votes array<struct<bin: long, millionths: long>>")
     voters = measured.where("size(votes) > 0").groupBy("lang", F.xxhash64("text")).agg(F.first("votes").alias("votes"))
-    totals = voters.select("lang", F.inline("votes")).groupBy("lang", "bin").agg(F.sum("millionths").alias("total"))
+    sums = F.sum("millionths").alias("total"), F.sum(F.floor(F.sqrt("millionths"))).alias("roots")
+    totals = voters.select("lang", F.inline("votes")).groupBy("lang", "bin").agg(*sums)
     ranked = leading_rows(totals, ["lang"], [F.col("bin") >= _CLASSES, F.desc("total"), "bin"], _CLASSES + common_words)
-    bins = defaultdict(dict)
+    bins = defaultdict(list)
     for row in ranked.collect():
-        bins[row.lang][row.bin] = row.total
+        bins[row.lang].append(row)
     return [_reference(lang, bins[lang], candidates) for lang in sorted(bins, key=lambda lang: (lang is None, lang))]
 
 
-def _reference(lang: str | None, totals: dict[int, int], candidates: Sequence[str]) -> Reference:
-    classes = [totals.get(index, 0) for index in range(_CLASSES)]
-    words = {candidates[index - _CLASSES]: totals[index] / sum(classes) for index in sorted(totals) if index >= _CLASSES}
+def _reference(lang: str | None, bins: Sequence[Row], candidates: Sequence[str]) -> Reference:
+    """Classes are averaged by their square roots, so that a minority full of symbols leaves hardly a trace."""
+    classes, all_votes = np.zeros(_CLASSES), sum(row.total for row in bins if row.bin < _CLASSES)
+    words = {}
+    for row in sorted(bins, key=lambda row: row.bin):
+        if row.bin < _CLASSES:
+            classes[row.bin] = row.roots**2
+        else:
+            words[candidates[row.bin - _CLASSES]] = row.total / all_votes
     others = max(1 - sum(words.values()), 0)
-    return Reference(lang, tuple(total / sum(classes) for total in classes), tuple(words), (*words.values(), others))
+    return Reference(lang, tuple((classes / classes.sum()).tolist()), tuple(words), (*words.values(), others))
 
 
 def apply_quality_rules(
-    docs: DataFrame, references: Sequence[Reference], character_limit: float = 0.22, word_limit: float = 0.3
+    docs: DataFrame, references: Sequence[Reference], character_limit: float = 0.16, word_limit: float = 0.25
 ) -> DataFrame:
     """Add surface counts, the distances from the nearest reference and the verdict ``kept`` to every row.
 
