@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, plan_of, settings
-from tillhouse.operators.joins import absent_from, lookup
+from tillhouse.operators.joins import absent_from, lookup, narrow_to
 from tillhouse.operators.ranking import first_per_key, number_rows, top_ranked
 from tillhouse.session import side_by_side
 
@@ -29,6 +29,7 @@ def test_small_members_are_broadcast(skewed, members):
 def test_members_over_the_limit_are_not_broadcast(spark, skewed, members):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert "Broadcast" not in plan_of(lookup(skewed, members, "key"))
+        assert "Broadcast" not in plan_of(narrow_to(skewed, members.select("key")))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -52,7 +53,7 @@ def test_keys_of_different_types_are_refused_rather_than_lost(skewed, members, n
         absent_from(narrow_keys, skewed.select("key"))
 
 
-@pytest.mark.parametrize("threshold", ["10MB", "1000", "-1"], ids=["small history", "counted batch", "no broadcast"])
+@pytest.mark.parametrize("threshold", ["10MB", "1000", "-1"], ids=["small history", "small limit", "no broadcast"])
 def test_absent_rows_are_found_by_every_strategy(spark, skewed, threshold):
     rows = spark.range(0, 2000, 5).toDF("key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):

@@ -19,9 +19,6 @@ MIN_HOT_ROWS = 20_000
 SALTS_PER_PARTITION = 64
 """Salts land in partitions at random, so it takes many small ones to fill the partitions evenly."""
 
-MAX_BROADCAST_HASHES = 8_000_000
-"""At eight bytes each, 64 MB: a fair price for not shuffling a table's whole history."""
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -116,22 +113,14 @@ def lookup(
 def narrow_to(history: DataFrame, keys: DataFrame) -> DataFrame:
     """Cut a large table down to the rows that share ``keys``' values, if possible without shuffling it.
 
-    Keys are compared by a 64-bit hash, so where their estimated size is too large, a count can still
-    prove that they fit a broadcast. No wanted row is lost, but on a collision all rows of another key
-    come along: callers join exactly afterwards or don't mind.
+    Keys are compared by a 64-bit hash, which fits a broadcast more often than they do. No wanted row is
+    lost, but on a collision all rows of another key come along: callers join exactly afterwards or don't mind.
     """
     _require_same_types(history, keys, keys.columns)
     key_hash = F.xxhash64(*keys.columns)
     hashes = keys.select(key_hash.alias("_hash"))
-    if fits_broadcast(hashes):
-        hashes = F.broadcast(hashes)
-    elif fits_broadcast(history):
-        hashes = hashes.distinct()
-    elif _broadcast_limit(keys.sparkSession) > 0 and hashes.distinct().count() <= MAX_BROADCAST_HASHES:
-        hashes = F.broadcast(hashes.distinct())
-    else:
-        return lookup(history.withColumn("_hash", key_hash), hashes.distinct(), "_hash", "left_semi").drop("_hash")
-    return history.join(hashes, key_hash == F.col("_hash"), "left_semi")
+    members = hashes if fits_broadcast(hashes) else hashes.distinct()
+    return lookup(history.withColumn("_hash", key_hash), members, "_hash", "left_semi").select(*history.columns)
 
 
 def absent_from(rows: DataFrame, history: DataFrame, keep: Keep = materialize) -> DataFrame:
