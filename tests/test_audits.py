@@ -46,6 +46,11 @@ def test_the_audit_passes_only_if_all_three_metrics_do(spark, tmp_path, revenue,
     assert (audit.passed, audit.dropped_repeats) == (not failed, 2)
 
 
+def test_a_price_of_eleven_digits_is_audited(spark, tmp_path):
+    data = write_tables(tmp_path, transaction_feed=[line(1)], product_master=[listed_product(1, "p1", "12345678901")])
+    assert audits.audit_warehouse_totals(spark, data).where("metric = 'revenue'").first().expected == 12345678901
+
+
 def test_each_kind_of_line_difference_is_named(spark, tmp_path):
     data = write_tables(
         tmp_path,

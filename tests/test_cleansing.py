@@ -91,7 +91,9 @@ def test_calendar_attributes_agree_with_python_for_every_kind_of_year(spark):
 
 def test_revenue_comes_from_the_uncut_price_with_halves_away_from_zero(spark):
     cases = [(1, "2.675", "2.68"), (-1, "2.675", "-2.68"), (1000, "0.00495", "4.95"), (1, "0.00495", "0.00")]
+    cases += [(1, "12345678901", "12345678901"), (-3, "-10000000000.995", "30000000002.99"), (0, "9" * 40, "0")]
+    cases += [(1, "9" * 20 + ".004999999999999999", "9" * 20), (999_999_999, "99999999999.5", "99999999899500000000.5")]
     lines = spark.createDataFrame(cases, "quantity int, price string, product_id string")
     priced = lines.withColumn("exact", parsing.price("price", money.EXACT_PRICE))
-    found = priced.select(money.revenue("quantity", "exact", "decimal(12,2)")).collect()
+    found = priced.select(money.revenue("quantity", "exact", "decimal(22,2)")).collect()
     assert [revenue for (revenue,) in found] == [Decimal(expected) for *_, expected in cases]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import TOTAL
 
-EXACT_PRICE = "decimal(28,18)"
-"""The widest price whose product with a nine-digit quantity Spark still computes without loss."""
+EXACT_PRICE = "decimal(38,18)"
+"""Holds every price of which one unit still fits a total."""
 
 
 def or_zero(amount: Column, decimal_type: str) -> Column:
@@ -28,8 +28,16 @@ def fit_or_fail(amount: str, decimal_type: str, product: str = "product_id") ->
 
 
 def revenue(quantity: str, exact_price: str, decimal_type: str) -> Column:
-    """Quantity times the uncut price, in cents."""
-    return fit_or_fail(f"IF({quantity} = 0, 0, CAST({quantity} AS decimal(9,0)) * {exact_price})", decimal_type)
+    """Quantity times the uncut price, in cents; only a result that doesn't fit fails.
+
+    Spark multiplies exactly up to 38 digits. A price too wide for that is multiplied in two parts, which have the
+    same sign and so round like their sum.
+    """
+    units = f"CAST({quantity} AS decimal(9,0))"
+    at_once = f"try_cast({units} * try_cast({exact_price} AS decimal(28,18)) AS {TOTAL})"
+    whole = f"IF({exact_price} < 0, ceil({exact_price}), floor({exact_price}))"
+    in_parts = f"{units} * {whole} + round({units} * CAST({exact_price} % 1 AS decimal(18,18)), 2)"
+    return fit_or_fail(f"IF({quantity} = 0, 0, coalesce({at_once}, {in_parts}))", decimal_type)
 
 
 def total(column: str) -> Column:
