@@ -144,12 +144,14 @@ def test_offers_equal_those_from_scoring_every_product(spark, monkeypatch, secti
     assert_same_rows(offers.drop("product_id"), expected)
 
 
-def test_the_forecast_beats_the_recent_average(spark, medium):
+@pytest.mark.parametrize("name, share", [("medium", 0.9), ("large", 0.85)])
+def test_the_forecast_beats_the_recent_average(spark, request, name, share):
+    data = request.getfixturevalue(name)
     sold = f"SELECT product_category, full_date, sum(quantity) FROM fact_sales {PRODUCTS} {DAYS} GROUP BY ALL"
-    actual = {(category, day): units for category, day, units in answer(medium, sold)}
-    errors = [[abs(guess - actual.get(row[:2], 0)) for guess in row[2:]] for row in checked_forecast(spark, medium)]
+    actual = {(category, day): units for category, day, units in answer(data, sold)}
+    errors = [[abs(guess - actual.get(row[:2], 0)) for guess in row[2:]] for row in checked_forecast(spark, data)]
     baseline_error, forecast_error = np.sum(errors, axis=0)
-    assert forecast_error <= 0.9 * baseline_error
+    assert forecast_error <= share * baseline_error
 
 
 def test_the_forecast_learns_weekends_seasons_and_holidays(spark, tmp_path):

@@ -21,8 +21,11 @@ FORECAST_START = date(2017, 12, 4)
 FORECAST_DAYS = 28
 BASELINE_DAYS = 28
 
-TREND_YEARS = 3
-"""Older days say nothing about the trend, so that one misdated sale can't tilt it."""
+HALF_LIFE_YEARS = 2
+"""A day's weight halves with this age, so that old habits fade and one misdated sale can't tilt the trend."""
+
+TREND_SCALE = 0.1
+"""Shrinks the trend's feature, so that the ridge holds it near zero until a month has been seen in two years."""
 
 YEAR_ROUND_WEIGHT = 5
 """A category's share over the whole year counts as this many days of evidence beside those of the month."""
@@ -37,21 +40,20 @@ class ChainDemand:
     def __init__(self, days: DataFrame, start: date):
         self._start = start
         per_month = (F.expr(f"count_if(month(full_date) = {number})") for number in range(1, 13))
-        self._open_on, self._trading_days, most_units = days.agg(
+        self._open_on, self._trading_days, last_sale = days.agg(
             F.collect_set(F.date_format("full_date", "MM-dd")),
             F.array(F.count("*"), *per_month),
-            F.max("units"),
+            F.expr("max(IF(units > 0, full_date, NULL))"),
         ).first()
         self._model = None
-        if (most_units or 0) > 0:
-            examples = days.where("units > 0").select(self._features().alias("features"), F.log("units").alias("label"))
-            self._model = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False).fit(examples)
+        if last_sale is not None:
+            weight = F.pow(0.5, F.datediff(F.lit(last_sale), "full_date") / (365 * HALF_LIFE_YEARS))
+            examples = days.where("units > 0").select(self._features(), F.log("units"), weight)
+            ridge = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False, weightCol="weight")
+            self._model = ridge.fit(examples.toDF("features", "label", "weight"))
 
     def _features(self) -> Column:
-        trend = f"greatest(datediff(full_date, DATE '{self._start}') / 365, -{TREND_YEARS})"
-        if self._trading_days[_ALL_MONTHS] < 365:
-            # Within a single year, a trend can't be told from the seasons.
-            trend = "0D"
+        trend = f"datediff(full_date, DATE '{self._start}') / 365 * {TREND_SCALE}D"
         weekdays = (f"double(dayofweek(full_date) = {number})" for number in range(1, 8))
         months = (f"double(month(full_date) = {number})" for number in range(1, 13))
         return array_to_vector(F.expr(f"array({', '.join([trend, *weekdays, *months])})"))
