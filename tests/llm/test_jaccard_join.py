@@ -63,16 +63,16 @@ def test_one_row_of_each_group_stays_despite_repeated_and_null_ids(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.sets(st.integers(0, 7), min_size=1), st.integers(0, 2)), min_size=1, max_size=12), st.integers(0, 3))
-def test_the_tree_prunes_no_similar_set(drawn, since):
+@given(st.lists(st.tuples(st.sets(st.integers(0, 7), min_size=1), st.integers(0, 2)), min_size=1, max_size=12), st.sets(st.integers(0, 7)))
+def test_the_tree_prunes_no_similar_set(drawn, owned):
     def weight(tokens):
         return sum(token % 3 + 1 for token in tokens)
 
     sets = [WeightedSet(weight(own) + private, np.array(sorted(own)), np.array(sorted(own)) % 3 + 1) for own, private in drawn]
-    found = {(member, probe) for member, probes in PrefixTree(sets).matches(sets, Fraction(3, 5), since) for probe in probes}
+    found = {(member, probe) for member, probes in PrefixTree(sets).matches(sets, Fraction(3, 5), owned) for probe in probes}
     assert found == {
         (member, probe)
         for member, (one, _) in enumerate(drawn)
         for probe, (other, _) in enumerate(drawn)
-        if 8 * weight(one & other) >= 3 * (sets[member].size + sets[probe].size) and min(one & other) >= since
+        if 8 * weight(one & other) >= 3 * (sets[member].size + sets[probe].size) and min(one & other) in owned
     }

@@ -2,8 +2,8 @@
 
 Documents with the same size and tokens (see :mod:`shingles`) have the same *shape*. They are similar to the same
 others, so only distinct shapes are joined; copies and many near copies collapse here. Two similar shapes share a token
-among their rarest, and meet in that token's group. A large group is cut into slices, and each pair of slices is a
-tile of its own. A tile reports link counts and a spanning forest, never the pairs themselves.
+among their rarest, and meet in the cluster that owns the first such token. A large cluster is cut into slices, and each
+pair of slices is a tile of its own. A tile reports link counts and a spanning forest, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -44,25 +44,38 @@ def _prefix(threshold: Fraction) -> Column:
     return F.slice("tokens", 1, F.aggregate("weights", start, step)["count"])
 
 
+def _cluster_entries(shapes: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(leader, shape, owned, length)``: the clusters that a shape visits, and its leading tokens that each owns.
+
+    A token belongs to the lowest shape that leads with it. Near copies lead with nearly the same tokens, so each is
+    sent to a few clusters instead of once for every token.
+    """
+    leading = shapes.select("shape", F.size("tokens").alias("length"), F.explode(_prefix(threshold)).alias("token"))
+    owners = leading.groupBy("token").agg(F.min("shape").alias("leader"), F.count("*").alias("shapes"))
+    owned = lookup(leading, materialize(owners.where("shapes > 1").drop("shapes")), "token")
+    return materialize(owned.groupBy("leader", "shape", "length").agg(F.collect_list("token").alias("owned")))
+
+
 def _tiles(shapes: DataFrame, threshold: Fraction, slice_sets: int) -> DataFrame:
-    """``(token, sides)``: one slice of the token's group to join with itself, or two to join with each other."""
-    entries = shapes.select(F.explode(_prefix(threshold)).alias("token"), "shape", "members", "size", "tokens", "weights")
-    needed = F.ceil(F.greatest(F.count("*") / slice_sets, F.sum(F.size("tokens")) / SLICE_TOKENS))
-    groups = entries.groupBy("token").agg(F.count("*").alias("shapes"), needed.alias("slices")).where("shapes > 1")
+    """``sides``: one slice of a cluster to join with itself, or two to join with each other."""
+    entries = _cluster_entries(shapes, threshold)
+    needed = F.ceil(F.greatest(F.count("*") / slice_sets, F.sum("length") / SLICE_TOKENS))
+    clusters = materialize(entries.groupBy("leader").agg(needed.alias("slices")))
     slices = (
-        lookup(entries, materialize(groups.drop("shapes")), "token")
-        .groupBy("token", "slices", F.pmod("shape", "slices").alias("slice"))
-        .agg(F.collect_list(F.struct("shape", "members", "size", "tokens", "weights")).alias("side"))
+        lookup(entries, clusters, "leader")
+        .join(shapes, "shape")
+        .groupBy("leader", "slices", F.pmod("shape", "slices").alias("slice"))
+        .agg(F.collect_list(F.struct("shape", "members", "size", "tokens", "weights", "owned")).alias("side"))
     )
     partners = slices.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    dealt = partners.select("token", F.array_sort(F.array("slice", "partner")).alias("tile"), "side")
+    dealt = partners.select("leader", F.array_sort(F.array("slice", "partner")).alias("tile"), "side")
     # Tiles cost time rather than bytes, so Spark must not merge their partitions by size.
-    dealt = dealt.repartition(shuffle_partitions(shapes.sparkSession), "token", "tile")
-    tiles = dealt.groupBy("token", "tile").agg(F.collect_list("side").alias("sides"))
-    return tiles.where("tile[0] = tile[1] OR size(sides) = 2").select("token", "sides")
+    dealt = dealt.repartition(shuffle_partitions(shapes.sparkSession), "leader", "tile")
+    tiles = dealt.groupBy("leader", "tile").agg(F.collect_list("side").alias("sides"))
+    return tiles.where("tile[0] = tile[1] OR size(sides) = 2").select("sides")
 
 
-def _join_tile(token: int, sides: pa.ListArray, threshold: Fraction) -> Iterator[tuple[int, int, int]]:
+def _join_tile(sides: pa.ListArray, threshold: Fraction) -> Iterator[tuple[int, int, int]]:
     """For each linked shape: itself, the root of its component in this tile, and the documents that it links to."""
     entries = sides.flatten()
     shapes, members, sizes = (entries.field(name).to_numpy() for name in ("shape", "members", "size"))
@@ -70,9 +83,9 @@ def _join_tile(token: int, sides: pa.ListArray, threshold: Fraction) -> Iterator
         WeightedSet(size, tokens.values.to_numpy(), weights.values.to_numpy())
         for size, tokens, weights in zip(sizes, entries.field("tokens"), entries.field("weights"), strict=True)
     ]
-    first_probe = len(sets) - len(sides[-1])
+    first_probe, owned = len(sets) - len(sides[-1]), set(entries.field("owned").flatten().unique().to_pylist())
     roots, links = shapes.copy(), np.zeros(len(sets), np.int64)
-    for member, probes in PrefixTree(sets[: len(sides[0])]).matches(sets[first_probe:], threshold, since=token):
+    for member, probes in PrefixTree(sets[: len(sides[0])]).matches(sets[first_probe:], threshold, owned):
         partners = probes[probes + first_probe > member] + first_probe
         links[member] += members[partners].sum()
         links[partners] += members[member]
@@ -86,8 +99,7 @@ def _linked_shapes(shapes: DataFrame, threshold: Fraction, slice_sets: int) -> D
 
     def join(batches):
         for batch in batches:
-            tiles = zip(batch["token"].to_pylist(), batch["sides"], strict=True)
-            found = [row for token, sides in tiles for row in _join_tile(token, sides.values, threshold)]
+            found = [row for sides in batch["sides"] for row in _join_tile(sides.values, threshold)]
             yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 3).T), ["node", "other", "links"])
 
     forest = materialize(_tiles(shapes, threshold, slice_sets).mapInArrow(join, "node long, other long, links long"))

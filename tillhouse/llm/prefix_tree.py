@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from fractions import Fraction
 from itertools import groupby
 from typing import NamedTuple
@@ -75,8 +75,10 @@ class PrefixTree:
             differences = np.flatnonzero(first[:shortest] != last[:shortest])
             yield _Node(members, node.depth, differences[0] if len(differences) else shortest)
 
-    def matches(self, sets: Sequence[WeightedSet], threshold: Fraction, since: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For members of the tree, the indexes of the ``sets`` that are similar and share no token below ``since``.
+    def matches(
+        self, sets: Sequence[WeightedSet], threshold: Fraction, owned: Container[int]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For members of the tree, the indexes of the similar ``sets`` whose first common token is ``owned``.
 
         An edge's overlap with each probe is counted once for all members below it. A probe leaves a subtree as soon
         as the shorter remainder, its own or the subtree's longest, could not lift it to the threshold.
@@ -88,15 +90,15 @@ class PrefixTree:
             node, alive, overlaps = walks.pop()
             path, edge = self._sets[node.members[0]], slice(node.parent_depth, node.depth)
             tokens = path.tokens[edge]
-            if tokens[0] < since:
-                strangers = ~probes.holding(tokens[tokens < since], alive).any(axis=0)
-                alive, overlaps = alive[strangers], overlaps[strangers]
-            overlaps = overlaps + path.weights[edge] @ probes.holding(tokens, alive)
+            held = probes.holding(tokens, alive)
+            strangers, overlaps = overlaps == 0, overlaps + np.einsum("t,tp->p", path.weights[edge], held)
 
             longest_rest = max(self._left[member][node.depth - 1] for member in node.members)
             smallest = min(self._sets[member].size for member in node.members)
             at_best = overlaps + np.minimum(probes.left_after(tokens[-1], alive), longest_rest)
             hopeful = similar(at_best, probes.sizes[alive], smallest, threshold)
+            meeting = hopeful & strangers & (overlaps > 0)
+            hopeful[meeting] = [token in owned for token in tokens[held[:, meeting].argmax(axis=0)].tolist()]
             if not hopeful.any():
                 continue
             alive, overlaps = alive[hopeful], overlaps[hopeful]
