@@ -68,11 +68,12 @@ def test_dates(check):
     impossible = ["2018-02-30", "2/30/2018", "2018-03-04 24:00:00", "0000-01-01", "4-Mrz-2018"]
     misshapen = [None, "", "2018-3-4", "4-March-2018", "3/4/18", "2018-03-04T10:20:30", "2018-03-04 x"]
     check(dates.parse_date("text"), fourth | {"13/2/2018": date(2018, 2, 13)} | dict.fromkeys(impossible + misshapen))
-    check(dates.sale_date("text"), {"soon": date(2017, 1, 1)})
+    check(dates.format_number("text"), {"2017-01-01": 1, "3/4/2018": 3, "13/2/2018": 4, "soon": 0, None: 0})
 
 
 def test_other_date_formats_can_be_given(check):
     expected = dict.fromkeys(["04.03.2018", "March 4, 2018", "20180304", "2018-03-04T10:20"], date(2018, 3, 4))
+    expected["2018-03-04t10:20"] = None
     check(dates.parse_date("text", ["dd.MM.yyyy", "MMMM d, yyyy", "yyyyMMdd", "yyyy-MM-dd'T'HH:mm"]), expected)
 
 

@@ -22,6 +22,8 @@ from tillhouse.sources.csv_files import FEED_HEADERS, PRODUCT_HEADERS, read_csv,
 from tillhouse.streaming.feed import FeedLanding, land_csv_folder
 from tillhouse.streaming.load import stream_load_csv
 from tillhouse.warehouse.loader import load_csv
+from tillhouse.warehouse.quarantine import Quarantine
+from tillhouse.warehouse.store import Warehouse
 
 FEED_HEADER = ",orderID,Customer_ID,Product_ID,quantity,date\n"
 REQUIRED = ["Product_ID", "Product_Category", "supplierID", "supplierName", "storeID", "storeName"]
@@ -112,16 +114,30 @@ def test_a_backfill_loads_delivered_files_once(spark, sources, tmp_path):
     assert all(row.all_passed for row in audit_csv(spark, *sources[:2], str(tmp_path / "star")).collect())
 
 
-@pytest.mark.parametrize("remember_lines", [False, True])
-def test_delivered_files_can_be_streamed_into_a_warehouse(spark, sources, tmp_path, remember_lines):
+def test_delivered_files_can_be_streamed_into_a_warehouse(spark, sources, tmp_path):
     def figures_after(feed: str) -> list[tuple]:
-        return in_order(stream_load_csv(spark, feed, *sources[1:], f"{tmp_path}/star", remember_lines=remember_lines))
+        return in_order(stream_load_csv(spark, feed, *sources[1:], f"{tmp_path}/star"))
 
     assert figures_after(sources[0]) == [(2, Decimal("8.03"), 2)]
     put(tmp_path / "feed/tuesday.csv", FEED_HEADER + "0,o1,c1,p1,7,3/5/2018\n1,o5,c1,p1,4,3/5/2018\n")
     assert figures_after(str(tmp_path / "feed")) == [(3, Decimal("18.73"), 2)]
 
 
+@pytest.mark.parametrize("files_per_batch", [3, 100])
+def test_equally_old_files_count_by_name_and_are_quarantined_once(spark, sources, tmp_path, files_per_batch):
+    feed, star = str(tmp_path / "same age"), str(tmp_path / "star")
+    for number in Random(3).sample(range(1, 9), 8):
+        lines = f"0,o1,c1,p1,{number},3/4/2018\n1,o2,c1,p1,x,\n2,o2,c1,p1,x,\n"
+        os.utime(put(Path(feed) / f"till {number}, 100%.csv", FEED_HEADER + lines), (1000, 1000))
+    put(Path(feed) / "closed today.csv", FEED_HEADER)
+    assert in_order(stream_load_csv(spark, feed, *sources[1:], star, files_per_batch)) == [(1, Decimal("2.68"), 1)]
+    assert all(row.all_passed for row in audit_csv(spark, feed, sources[1], star).collect())
+
+    (Path(feed) / "till 2, 100%.csv").unlink()
+    load_csv(spark, feed, *sources[1:], star, line_breaks=False)
+    assert Quarantine.of(Warehouse(spark, star)).lines().count() == 16
+
+
 def test_following_an_empty_folder_waits_for_the_layout_of_its_first_file(spark, tmp_path):
     inbox, delivery = tmp_path / "inbox", Path(put(tmp_path / "first.csv", FEED_HEADER + "0,o1,c1,p1,1,today\n"))
     inbox.mkdir()

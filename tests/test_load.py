@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -17,11 +19,12 @@ from tests.support import (
     lose_last_checkpoint_commit,
     write_tables,
 )
-from tillhouse.plans import quality, reports
+from tillhouse.plans import adhoc, quality, reports
 from tillhouse.plans.cleansing import read_feed
 from tillhouse.plans.star import Star
 from tillhouse.schemas import DIMENSIONS, STAR_TABLES
-from tillhouse.storage.tables import AppendTable, SnapshotTable
+from tillhouse.storage.folders import Bookmark, Folder
+from tillhouse.storage.tables import AppendTable
 from tillhouse.streaming import load
 from tillhouse.streaming.monitor import KpiBoard
 from tillhouse.warehouse import admin, drills, drills_sql, loader, loader_sql, quarantine_sql
@@ -66,7 +69,7 @@ def test_a_new_warehouse_gets_every_sale_once(spark, any_data, location):
     assert_matches_sql(load.stream_load_new_warehouse(spark, any_data, location), any_data, loader_sql.LOADED_SALES)
     warehouse = Warehouse(spark, location)
     assert_sound(warehouse)
-    assert_matches_sql(Quarantine.of(warehouse).rejected.read(), any_data, quarantine_sql.REJECTED_LINES)
+    assert_matches_sql(Quarantine.of(warehouse).lines(), any_data, quarantine_sql.REJECTED_LINES)
     assert_matches_sql(reports.kpi_snapshot(spark, location), any_data, loader_sql.LOADED_HEADLINE_FIGURES)
 
 
@@ -84,46 +87,53 @@ def test_history_keeps_its_rows_and_keys_and_a_second_run_appends_nothing(spark,
     assert_same_rows(*orphans)
 
 
-def test_a_remembering_load_appends_the_same_facts(spark, awkward, location):
-    appended = load.stream_load_existing_warehouse(spark, awkward, location, remember_lines=True)
-    assert_matches_sql(appended, awkward, loader_sql.APPENDED_SALES)
-    rejected = Quarantine.of(Warehouse(spark, location)).rejected.read()
-    assert_matches_sql(rejected, awkward, quarantine_sql.REJECTED_LINES)
-
-
-def test_a_remembering_load_reads_no_old_facts_yet_knows_those_of_other_loads(spark, tmp_path, location, monkeypatch):
+def test_a_load_knows_the_facts_of_other_loads_and_takes_late_files(spark, tmp_path, location):
     master = [listed_product(1, "p1")]
-    data = write_tables(tmp_path / "data", transaction_feed=[line(1, "own")], product_master=master)
+    data = write_tables(tmp_path / "data", transaction_feed=[line(30, "own")], product_master=master)
     other = write_tables(tmp_path / "other", transaction_feed=[line(1, "foreign")], product_master=master)
-    load.stream_load_new_warehouse(spark, data, location, remember_lines=True)
+    load.stream_load_new_warehouse(spark, data, location)
     loader.load_and_audit(spark, other, location)
+    add_file(data, "transaction_feed", [line(20, "late"), line(21, "foreign"), line(40, "new"), line(41, "own")])
+    stored = load.stream_load_new_warehouse(spark, data, location)
+    assert sorted(row.order_id for row in stored.collect()) == ["foreign", "late", "new", "own"]
 
-    facts_read, lines_of_orders = [], Star.lines_of_orders
 
-    def counting(star, *arguments):
-        facts_read.append(star.facts.count())
-        return lines_of_orders(star, *arguments)
+def test_a_batch_reads_no_old_facts_and_lists_no_more_as_history_grows(spark, tmp_path, location, monkeypatch):
+    feed = [line(number, f"o{number}") for number in range(5)]
+    data = write_tables(tmp_path / "data", transaction_feed=feed, product_master=[listed_product(1, "p1")])
+    costs = [Counter()]
 
-    monkeypatch.setattr(Star, "lines_of_orders", counting)
-    add_file(data, "transaction_feed", [line(2, "a"), line(3, "b"), line(4, "own"), line(5, "foreign")])
-    stored = load.stream_load_new_warehouse(spark, data, location, remember_lines=True)
-    assert sorted(row.order_id for row in stored.collect()) == ["a", "b", "foreign", "own"]
-    assert facts_read == [0, 0]
+    def meter(owner, method, measure):
+        original = getattr(owner, method)
 
+        def metered(target, *arguments):
+            result = original(target, *arguments)
+            costs[-1][method] += measure(target, *arguments, result=result) or 0
+            return result
 
-def test_a_remembering_load_survives_a_failure_after_its_facts_are_stored(spark, two_batches, location, monkeypatch):
-    replace = SnapshotTable.replace
+        monkeypatch.setattr(owner, method, metered)
 
-    def fail_in_second_batch(table, *arguments):
-        if table.commits():
+    meter(AppendTable, "read_commits", lambda table, numbers, result: "fact_sales" in str(table.folder) and len(numbers))
+    meter(Folder, "names", lambda folder, result: "generation-" in str(folder) and len(result))
+    meter(load.StreamingLoad, "write_batch", lambda *_, result: costs.append(Counter()))
+    assert load.stream_load_new_warehouse(spark, data, location, batch_lines=1).count() == 5
+    # The one commit that is read is the last, for its highest key.
+    assert costs[2] == costs[3] == costs[4] and costs[4]["read_commits"] == 1
+
+
+def test_a_load_survives_a_failure_after_its_facts_are_stored(spark, two_batches, location, monkeypatch):
+    remember = Bookmark.set
+
+    def fail_in_second_batch(bookmark, batch, *counters):
+        if batch == 1:
             raise OSError("storage is away")
-        replace(table, *arguments)
+        remember(bookmark, batch, *counters)
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="storage is away"):
-        patched.setattr(SnapshotTable, "replace", fail_in_second_batch)
-        load.stream_load_new_warehouse(spark, two_batches, location, remember_lines=True)
+        patched.setattr(Bookmark, "set", fail_in_second_batch)
+        load.stream_load_new_warehouse(spark, two_batches, location)
     assert Warehouse(spark, location).facts.commits() == [1, 2]
-    resumed = load.stream_load_new_warehouse(spark, two_batches, location, remember_lines=True)
+    resumed = load.stream_load_new_warehouse(spark, two_batches, location)
     assert_matches_sql(resumed, two_batches, loader_sql.LOADED_SALES)
 
 
@@ -146,7 +156,62 @@ def test_the_restart_drill_counts_every_sale_once(spark, awkward, location):
     assert_matches_sql(per_product, awkward, drills_sql.LOADED_SALES_PER_PRODUCT)
     warehouse = Warehouse(spark, location)
     assert_sound(warehouse)
-    assert_matches_sql(Quarantine.of(warehouse).rejected.read(), awkward, quarantine_sql.REJECTED_LINES)
+    assert_matches_sql(Quarantine.of(warehouse).lines(), awkward, quarantine_sql.REJECTED_LINES)
+
+
+def test_the_restart_drill_crashes_even_without_sales_and_insists_on_it(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path, transaction_feed=[line(1, quantity="x")])
+    assert drills.stream_load_restart(spark, data).isEmpty()
+    monkeypatch.setattr(drills._CrashingLoader, "_crash_if_due", lambda loader: None)
+    with pytest.raises(RuntimeError, match="never crashed"):
+        drills.stream_load_restart(spark, data)
+
+
+@pytest.mark.parametrize("name", ["awkward", "empty"])
+@pytest.mark.parametrize(
+    "drill, statement",
+    [
+        (drills.load_across_compaction, drills_sql.SALES_AROUND_COMPACTION),
+        (drills.keep_views_current, drills_sql.FIGURES_AT_EACH_STAGE),
+    ],
+    ids=["compaction", "views"],
+)
+def test_drill_matches_its_sql(spark, request, drill, statement, name):
+    data = request.getfixturevalue(name)
+    assert_matches_sql(drill(spark, data), data, statement)
+
+
+def test_every_name_shows_each_batch_once_it_is_committed(spark, two_batches, location):
+    Warehouse.setup(spark, location).register("current")
+    adhoc.register_views(spark, location)
+    seen = []
+
+    def look() -> None:
+        counts = (f"(SELECT count(*) FROM {name})" for name in ("current.dim_product", "current.fact_sales", "FactSales"))
+        sums = (f"(SELECT sum(total_quantity) FROM {place}store_quarterly_sales)" for place in ("current.", ""))
+        seen.append(tuple(spark.sql(f"SELECT {', '.join([*counts, *sums])}").first()))
+
+    class WatchedLoader(Loader):
+        def commit_facts(self, sales, merge):
+            look()
+            super().commit_facts(sales, merge)
+
+    load.StreamingLoad(WatchedLoader.from_tables(Warehouse(spark, location), two_batches)).replay(read_feed(spark, two_batches))
+    look()
+    Warehouse(spark, location).reset()
+    look()
+    assert seen == [(1, 0, 0, None, None), (2, 2, 2, 3, 3), (2, 3, 3, 4, 4), (0, 0, 0, None, None)]
+
+
+def test_dates_are_read_by_the_given_formats_and_fallbacks_are_reported(spark, tmp_path, caplog):
+    days = ["04.03.2018", "2018-03-04T10:20:30", "01.01.2017", "2018-03-04", None]
+    feed = [line(number, f"o{number}", day=day) for number, day in enumerate(days)]
+    data = write_tables(tmp_path, transaction_feed=feed, product_master=[listed_product(1, "p1")])
+    dotted = Loader.from_tables(Warehouse.setup(spark), data, ["dd.MM.yyyy", "yyyy-MM-dd'T'HH:mm:ss"])
+    fallback, fourth = date(2017, 1, 1), date(2018, 3, 4)
+    counted = load.load_and_count_date_formats(dotted, read_feed(spark, data))
+    assert in_order(counted) == [(0, fallback, 2, 2), (1, fallback, 1, 1), (1, fourth, 1, 1), (2, fourth, 1, 1)]
+    assert dotted.defaulted_dates == 2 and "no readable date" in caplog.text
 
 
 @pytest.mark.parametrize("failing_table", ["dim_supplier", "rejected"])
@@ -167,7 +232,7 @@ def test_a_load_that_fails_at_any_write_can_be_resumed(spark, two_batches, locat
 
     resumed = load.stream_load_new_warehouse(spark, two_batches, location)
     assert_matches_sql(resumed, two_batches, loader_sql.LOADED_SALES)
-    assert_matches_sql(Quarantine.of(warehouse).rejected.read(), two_batches, quarantine_sql.REJECTED_LINES)
+    assert_matches_sql(Quarantine.of(warehouse).lines(), two_batches, quarantine_sql.REJECTED_LINES)
     assert all(at_failure[name] <= rows for name, rows in contents(warehouse).items())
     assert_sound(warehouse)
 
@@ -215,10 +280,14 @@ def test_a_quarantined_line_beats_its_repeat_once_the_master_lists_the_product(s
     assert Quarantine.of(Warehouse(spark, location)).waiting().isEmpty()
 
 
-def test_compaction_keeps_every_row_and_the_load_goes_on_after_it(spark, two_batches, location):
+def test_compaction_keeps_every_row_and_the_load_goes_on_after_it(spark, two_batches, location, monkeypatch):
     load.load_with_live_kpis(spark, two_batches, location)
     forgotten = Loader.from_tables(Warehouse(spark, location), two_batches)
     before = contents(forgotten.warehouse)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Warehouse, "next_generation", lambda _: 1 / 0)
+        admin.compact_warehouse(spark, location, "compacted")
+    assert contents(Warehouse(spark, location)) == before
     admin.compact_warehouse(spark, location, "compacted")
     with pytest.raises(RuntimeError, match="was reset or compacted"):
         forgotten.load(read_feed(spark, two_batches))
@@ -229,7 +298,7 @@ def test_compaction_keeps_every_row_and_the_load_goes_on_after_it(spark, two_bat
     add_file(two_batches, "transaction_feed", [line(7, quantity="8"), line(8, "o8", customer="c3")])
     figures = load.load_with_live_kpis(spark, two_batches, location)
     assert_matches_sql(figures, two_batches, loader_sql.LOADED_HEADLINE_FIGURES)
-    assert_matches_sql(Quarantine.of(compacted).rejected.read(), two_batches, quarantine_sql.REJECTED_LINES)
+    assert_matches_sql(Quarantine.of(compacted).lines(), two_batches, quarantine_sql.REJECTED_LINES)
     assert_sound(compacted)
 
 
@@ -240,8 +309,9 @@ def test_after_a_reset_the_same_feed_is_loaded_again(spark, tmp_path, location):
     assert load.stream_load_new_warehouse(spark, data, location).count() == 1
 
 
-def test_sales_ids_follow_arrival_even_when_line_numbers_span_the_whole_range(spark, tmp_path, location):
-    feed = [line(-(2**63), "first"), line(5, "second"), line(2**63 - 1, "third")]
+@pytest.mark.parametrize("first, last", [(1, 1500), (-(2**63), 2**63 - 1)])
+def test_sales_ids_follow_arrival_without_gaps_whatever_the_line_numbers(spark, tmp_path, location, first, last):
+    feed = [line(first, "first"), line(5, "second"), line(last, "third")]
     data = write_tables(tmp_path / "data", transaction_feed=feed, product_master=[listed_product(1, "p1")])
     loader.load_and_audit(spark, data, location)
     stored = stored_sales(Star.open(spark, location), "sales_id", "order_id")

@@ -6,9 +6,10 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import answer, assert_matches_sql, day_member, fact, in_order, product_member, write_tables
-from tillhouse.plans import adhoc, library, reports
+from tillhouse.plans import adhoc, adhoc_sql, library, reports
 from tillhouse.plans import reports_sql as sql
 from tillhouse.sources.relational import read_relational_star
 
@@ -118,7 +119,7 @@ def test_the_library_delivers_all_twenty_reports_in_full(spark, awkward):
 
 
 def test_a_repeated_delivery_replaces_the_report_and_takes_parameters(spark, awkward, tmp_path):
-    names = ["quarterly_revenue_by_gender_age"]
+    names = ["quarterly_revenue_by_gender_age", "top_products_by_day_type_unsorted"]
     library.run_report_library(spark, awkward, names, str(tmp_path))
     rows = library.run_report_library(spark, awkward, names, str(tmp_path), year=2016).collect()
     assert {json.loads(row.report_row)["year_no"] for row in rows} == {2016}
@@ -140,3 +141,13 @@ def test_free_form_sql_may_use_the_relational_names(spark, awkward):
     assert_matches_sql(spark.sql("SELECT * FROM STORE_QUARTERLY_SALES"), awkward, sql.STORE_QUARTERLY_SALES)
     for table, rows in read_relational_star(spark.table).items():
         assert_matches_sql(rows, awkward, f"SELECT * FROM {table}")
+
+
+def test_the_profile_of_store_quarters_matches_its_sql(spark, any_data):
+    assert_matches_sql(adhoc.store_quarter_profile(spark, any_data), any_data, adhoc_sql.STORE_QUARTER_PROFILE)
+
+
+@pytest.mark.parametrize("statement", ["SELECT best_guess FROM fact_sales", "DROP VIEW fact_sales", "SET mode = lax"])
+def test_free_form_sql_fails_unless_it_is_a_sound_query(spark, awkward, statement):
+    with pytest.raises(AnalysisException):
+        adhoc.run_sql(spark, awkward, statement)

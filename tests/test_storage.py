@@ -1,13 +1,11 @@
 from __future__ import annotations
 
-from collections import Counter
-
 import pytest
 
 from tests.support import in_order
-from tillhouse.storage.folders import Folder
+from tillhouse.storage.folders import Bookmark, Folder
 from tillhouse.storage.scratch import Scratch, materialize
-from tillhouse.storage.tables import AppendTable, KeyedTable, SnapshotTable
+from tillhouse.storage.tables import AppendTable, LogTable, PartitionedTable, SnapshotTable
 
 SCHEMA = {"name": "string", "amount": "bigint"}
 
@@ -44,22 +42,40 @@ def test_a_snapshot_table_clears_its_own_old_versions_and_no_others(spark, folde
     assert table.commits() == [1, 4, 5, 6, 7, 8]
 
 
-def test_a_keyed_table_adds_up_across_full_rewrites(spark, folder):
-    table, expected = KeyedTable(folder, SCHEMA, ["name"]), Counter()
-    for number, name in enumerate([None, "a", "b", None, "c", "a", None], 13):
-        table.add(row(spark, name, number), number)
-        expected[name] += number
-    table.add(row(spark, "a", 1000), 19)
-    assert in_order(table.read()) == in_order(expected.items())
-
-
-def test_a_keyed_table_can_drop_a_key(spark, folder):
-    table = KeyedTable(folder, SCHEMA, ["name"])
-    table.upsert(row(spark, "a", 1).union(row(spark, "b", 2)).union(row(spark, "c", 3)), 14)
-    table.upsert(row(spark, "b", 4), 15, clearing=row(spark, "a", 0).union(row(spark, "b", 0)))
-    assert in_order(table.read()) == [("b", 4), ("c", 3)]
-    table.upsert(row(spark, "d", 5), 16, clearing=row(spark, "c", 0))
-    assert in_order(table.read()) == [("b", 4), ("d", 5)]
+def test_a_partitioned_table_adds_to_the_given_parts_once_and_clears_its_old_versions(spark, folder):
+    table = PartitionedTable(folder, SCHEMA, "length(name)")
+    for number, name in enumerate([None, "a", "bb", "c", "a", "a"]):
+        table.add(table.parts_of(row(spark, name, 1)), row(spark, name, 10**number), ["name"], number)
+    table.add([1], row(spark, "a", 7), ["name"], 5)
+    reopened = PartitionedTable(folder, SCHEMA, "length(name)")
+    assert in_order(reopened.read()) == [(None, 1), ("a", 110_010), ("bb", 100), ("c", 1000)]
+    assert in_order(reopened.read([1], before=5)) == [("a", 10_010), ("c", 1000)]
+    assert table.commits() == [0, 2, 4, 5]
+
+
+def test_a_part_can_be_emptied(spark, folder):
+    table = PartitionedTable(folder, SCHEMA, "length(name)")
+    table.replace([1, 2], row(spark, "a", 1).union(row(spark, "bb", 2)), 0)
+    table.replace([1], row(spark, "a", 1).limit(0), 1)
+    assert in_order(PartitionedTable(folder, SCHEMA, "length(name)").read()) == [("bb", 2)]
+
+
+def test_a_log_table_is_listed_once_and_still_sees_other_writers(spark, folder, monkeypatch):
+    reader, writer = LogTable(folder, SCHEMA), LogTable(folder, SCHEMA)
+    writer.append(row(spark, "a", 1))
+    assert reader.commits() == [1]
+    monkeypatch.delattr(Folder, "names")
+    writer.append(row(spark, "b", 2))
+    assert in_order(reader.read()) == [("a", 1), ("b", 2)]
+
+
+def test_a_bookmark_keeps_its_highest_counters(folder):
+    assert Bookmark(folder).get() is None
+    Bookmark(folder).set(8, 3)
+    later = Bookmark(folder)
+    for number in (9, 10):
+        later.set(number, 0)
+    assert Bookmark(folder).get() == (10, 0) and len(folder.names()) == 2
 
 
 def test_intermediate_results_lie_in_the_configured_shared_folder(spark):

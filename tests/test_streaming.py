@@ -3,6 +3,7 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from itertools import pairwise
 from random import Random
 
@@ -13,6 +14,7 @@ from tests import awkward_data
 from tests.support import (
     add_file,
     assert_matches_sql,
+    assert_same_rows,
     day_member,
     fact,
     in_order,
@@ -25,12 +27,15 @@ from tests.support import (
 )
 from tillhouse.plans import reports_sql
 from tillhouse.plans.cleansing import read_feed
-from tillhouse.plans.star import Star, stream_facts
+from tillhouse.schemas import STAR_TABLES
 from tillhouse.sources.replay import FeedReplay
 from tillhouse.sources.tables import stream_table
 from tillhouse.storage.folders import Folder
+from tillhouse.storage.tables import AppendTable, PartitionedTable
 from tillhouse.streaming import dedup, dedup_sql, feed, feed_sql, live_pairs, live_reports, live_reports_sql, monitor
+from tillhouse.streaming.facts import run_on_facts
 from tillhouse.warehouse import quarantine_sql
+from tillhouse.warehouse.admin import compact
 from tillhouse.warehouse.loader import Loader
 from tillhouse.warehouse.store import Warehouse
 
@@ -93,7 +98,8 @@ def test_the_horizon_bounds_the_state(spark, tmp_path):
     job, state_rows = dedup.FeedDedup(spark, horizon=10), []
     repeats = {5: "o0", 45: "o0", 52: "o48"}
     with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
-        query = job.start(stream_table(spark, data, "transaction_feed"), refresh_seconds=0.1)
+        lines = stream_table(spark, data, "transaction_feed").selectExpr("*", "line_no + 1 AS arrival_no")
+        query = job.start(lines, refresh_seconds=0.1)
     try:
         for first in range(0, 20_000, 5000):
             add_file(data, "transaction_feed", [line(n, repeats.get(n, f"o{n}")) for n in range(first, first + 5000)])
@@ -129,23 +135,97 @@ def test_live_pairs_stay_exact_while_orders_outgrow_the_basket_limit(spark, tmp_
     random = Random(5)
     facts = [fact(number, f"o{int(random.triangular(0, 25, 0))}", random.randint(1, 12)) for number in range(120)]
     data = write_tables(tmp_path, files=3, fact_sales=facts, dim_product=[product_member(key) for key in range(1, 13)])
-    job = live_pairs.LivePairs(Star.open(spark, data), basket_limit=4)
-    job.run(stream_facts(spark, data, files_per_batch=1))
-    assert_matches_sql(job.result(), data, live_reports_sql.FREQUENT_PAIRS)
+    pairs = run_on_facts(spark, data, partial(live_pairs.LivePairs, basket_limit=4), files_per_batch=1)
+    assert_matches_sql(pairs, data, live_reports_sql.FREQUENT_PAIRS)
 
 
-def test_the_monitor_follows_a_warehouse_that_is_being_loaded(spark, tmp_path):
-    lines = [line(1), line(2, "o2", customer="c2")]
-    data = write_tables(tmp_path / "data", transaction_feed=lines, product_master=[listed_product(1, "p1")])
-    warehouse, job = Warehouse.setup(spark), monitor.LiveKpis(spark)
-    query = job.start(stream_facts(spark, str(warehouse.location)), refresh_seconds=0.1)
-    try:
-        assert in_order(job.result()) == [(0, 0, 0)]
-        Loader.from_tables(warehouse, data).load(read_feed(spark, data))
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    assert in_order(job.result()) == [(2, 5, 2)]
+@pytest.mark.parametrize(
+    "job", [live_reports.stream_top_products, live_reports.stream_revenue_spikes, live_pairs.stream_product_pairs]
+)
+def test_after_many_batches_a_small_one_touches_only_its_own_state(spark, tmp_path, monkeypatch, job):
+    random, months = Random(6), 17
+    days = [day_member(key, date(2016 + key // 24, key // 2 % 12 + 1, key % 2 + 1)) for key in range(2 * months)]
+    data = write_tables(tmp_path / "data", dim_date=days, dim_product=[product_member(key) for key in range(4)])
+    for month in range(months):
+        # Most sales are of the batch's month, some are late, and an order goes on in the next batch.
+        dated = [random.choice((2 * month, 2 * month + 1, random.randint(0, 2 * month))) for _ in range(6)]
+        sold = [(f"o{month + index % 2}", random.randrange(4), str(random.randint(-3, 9) ** 3)) for index in range(6)]
+        add_file(data, "fact_sales", [fact(6 * month + index, *sold[index], dated[index]) for index in range(6)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        job(spark, data, str(tmp_path / "job"), files_per_batch=1)
+
+    def stored_files() -> set:
+        return set(tmp_path.glob("job/**/*.parquet"))
+
+    before, read = stored_files(), set()
+    for table, method in ((AppendTable, "read_commits"), (PartitionedTable, "read")):
+
+        def noting(*arguments, original=getattr(table, method), **options):
+            rows = original(*arguments, **options)
+            if spark.streams.active:
+                read.update(file.rpartition("/")[0] for file in rows.inputFiles())
+            return rows
+
+        monkeypatch.setattr(table, method, noting)
+    add_file(data, "fact_sales", [fact(1000, f"o{months}", 0, "5000", 2 * months - 1)])
+    assert_matches_sql(job(spark, data, str(tmp_path / "job")), data, JOBS[job])
+    assert 0 < len(read) <= 5 and len({file.parent for file in stored_files() - before}) <= 4 < months <= len(before)
+
+
+def test_live_jobs_count_each_fact_once_across_a_compaction(spark, tmp_path):
+    def orders(first: int) -> list[tuple]:
+        numbers = range(first, first + 8)
+        return [line(n, f"o{n // 2}", f"p{n % 2}", str(3**n), f"c{n % 3}", f"2018-03-{n + 1:02}") for n in numbers]
+
+    master = [listed_product(number, f"p{number}") for number in range(2)]
+    data = write_tables(tmp_path / "data", transaction_feed=orders(0), product_master=master)
+    warehouse, jobs = Warehouse.setup(spark), [*FACT_JOBS, monitor.stream_approx_customers]
+    Loader.from_tables(warehouse, data).load(read_feed(spark, data))
+    for job in jobs:
+        job(spark, str(warehouse.location), str(tmp_path / job.__name__))
+    warehouse = compact(warehouse)
+    add_file(data, "transaction_feed", orders(8))
+    Loader.from_tables(warehouse, data).load(read_feed(spark, data))
+
+    star = {name: table.read().select(*STAR_TABLES[name]).collect() for name, table in warehouse.tables.items()}
+    copy = write_tables(tmp_path / "copy", **star)
+    *exact, estimates = (job(spark, str(warehouse.location), str(tmp_path / job.__name__)) for job in jobs)
+    for result, statement in zip(exact, FACT_JOBS.values(), strict=True):
+        assert_matches_sql(result, copy, statement)
+    assert_same_rows(estimates, [(None, 16, 3), (1, 16, 3)])
+
+
+def test_the_horizon_counts_arrivals_whatever_their_line_numbers(spark, tmp_path):
+    def kept_after(day: str, lines: list[tuple]) -> int:
+        data = write_tables(tmp_path / day, transaction_feed=lines)
+        return dedup.stream_dedup_bounded_state(spark, data, str(tmp_path / "job"), horizon=100).count()
+
+    assert kept_after("monday", [*(line(n, f"old{n}") for n in range(6000)), line(2**36, "old5999")]) == 6000
+    assert kept_after("tuesday", [line(0, "old5999"), *(line(n, f"new{n}") for n in range(1, 1001))]) == 7000
+
+
+def test_the_monitor_follows_a_warehouse_through_loads_and_a_compaction(spark, tmp_path):
+    data = write_tables(tmp_path / "data", transaction_feed=[line(1)], product_master=[listed_product(1, "p1")])
+    warehouse, output = Warehouse.setup(spark), Folder(spark, tmp_path / "monitor")
+
+    def load_and_await(target: Warehouse, figures: tuple) -> None:
+        Loader.from_tables(target, data).load(read_feed(spark, data))
+        deadline = time.monotonic() + 120
+        while in_order(monitor.KpiBoard(output / f"generation-{target.generation}").current()) != [figures]:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitor.live_monitor_kpis, spark, str(warehouse.location), str(output), follow=True)
+        try:
+            load_and_await(warehouse, (1, 2.5, 1))
+            add_file(data, "transaction_feed", [line(2, "o2", customer="c2")])
+            load_and_await(compact(warehouse), (2, 5, 2))
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert in_order(running.result()) == [(2, 5, 2)]
 
 
 def test_a_following_job_takes_new_files_until_it_is_stopped(spark, tmp_path):
@@ -196,3 +276,19 @@ def test_a_new_feed_that_reuses_line_numbers_is_not_skipped(spark, tmp_path):
         data = write_tables(tmp_path / day, transaction_feed=[line(1, day)])
         kept = dedup.stream_dedup(spark, data, str(tmp_path / "job"))
     assert in_order(kept.select("order_id")) == [("monday",), ("tuesday",)]
+
+
+def test_a_late_file_with_lower_line_numbers_is_delivered_once(spark, tmp_path):
+    data = write_tables(tmp_path / "data", transaction_feed=[line(10, "a"), line(30, "c")])
+
+    def delivered() -> list[int]:
+        inbox, lines = FeedReplay(read_feed(spark, data), Folder(spark, tmp_path / "inbox")), []
+        for _ in inbox.deliveries():
+            lines += spark.read.parquet(str(max(tmp_path.glob("inbox/commit_no=*")))).collect()
+        inbox.clear_consumed()
+        return [row.line_no for row in lines]
+
+    assert delivered() == [10, 30]
+    add_file(data, "transaction_feed", [line(20, "b"), line(40, "d")])
+    assert delivered() == [20, 40]
+    assert delivered() == []

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -10,14 +11,19 @@ from tests.support import (
     answer,
     assert_matches_sql,
     assert_same_rows,
+    customer_member,
+    day_member,
+    fact,
     in_order,
     line,
     listed_product,
     plan_of,
+    product_member,
     write_tables,
 )
-from tillhouse.plans import reports, reports_sql
+from tillhouse.plans import quality, reports, reports_sql
 from tillhouse.storage.folders import Folder
+from tillhouse.streaming.load import stream_load_new_warehouse
 from tillhouse.warehouse import (
     admin,
     dimensions,
@@ -30,7 +36,10 @@ from tillhouse.warehouse import (
     maintenance_sql,
     quarantine,
     quarantine_sql,
+    takeover,
+    takeover_sql,
 )
+from tillhouse.warehouse.store import Warehouse
 
 MERGES = {
     dimensions.merge_dim_customer: dimensions_sql.MERGED_CUSTOMERS,
@@ -46,6 +55,7 @@ JOBS = {
     maintenance.refresh_store_totals_from_feed: maintenance_sql.REFRESHED_STORE_TOTALS,
     maintenance.export_sales_detail: maintenance_sql.SALES_DETAIL,
     quarantine.replay_quarantined_lines: quarantine_sql.RECOVERED_LINES,
+    takeover.import_warehouse: takeover_sql.IMPORT_OUTCOMES,
 }
 
 
@@ -110,11 +120,67 @@ def test_store_totals_take_late_sales_and_ignore_a_repeated_feed(spark, tmp_path
     assert refresh() == [(1, 2018, 1, Decimal("5.00"), 2), (1, 2018, 3, Decimal("2.50"), 1)]
 
 
-def test_a_repeated_export_replaces_the_earlier_one(spark, awkward, tmp_path):
-    maintenance.export_sales_detail(spark, awkward, str(tmp_path))
+@pytest.fixture
+def small_star(tmp_path) -> str:
+    """One member in each dimension, and no facts yet."""
+    return write_tables(
+        tmp_path / "data",
+        product_master=[listed_product(1, "p1")],
+        dim_customer=[customer_member(1)],
+        dim_product=[product_member(1)],
+        dim_supplier=[(1, 1, "Acme")],
+        dim_store=[(1, 1, "North", None)],
+        dim_date=[day_member(1, date(2018, 3, 4))],
+    )
+
+
+def test_store_totals_follow_facts_that_are_loaded_between_refreshes(spark, small_star, tmp_path):
+    def refresh(feed: list[tuple], facts: list[tuple]) -> list[tuple]:
+        add_file(small_star, "transaction_feed", feed)
+        add_file(small_star, "fact_sales", facts)
+        return in_order(maintenance.refresh_store_totals_from_feed(spark, small_star, str(tmp_path / "totals")))
+
+    pending = (1, 2018, 3, Decimal("2.50"), 1)
+    assert refresh([line(1, "pending", day="2018-07-01")], [fact(5, "old")]) == [(1, 2018, 1, 1, 1), pending]
+    assert refresh([line(2, "quick")], [fact(6, "quick", revenue="2.50")]) == [(1, 2018, 1, Decimal("3.50"), 2), pending]
+    assert refresh([], [fact(7, "pending", revenue="2.00"), fact(4, "late")]) == [(1, 2018, 1, Decimal("6.50"), 4)]
+
+
+def test_a_repeated_export_replaces_the_earlier_one_for_any_reader(spark, small, awkward, tmp_path):
+    maintenance.export_sales_detail(spark, small, str(tmp_path))
     again = maintenance.export_sales_detail(spark, awkward, str(tmp_path))
-    assert_matches_sql(again, awkward, maintenance_sql.SALES_DETAIL)
-    assert (tmp_path / "version-2/year_no=2017/month_no=6").is_dir()
+    for folder in (tmp_path, tmp_path / "sales_detail"):
+        assert_matches_sql(spark.read.parquet(str(folder)).select(again.columns), awkward, maintenance_sql.SALES_DETAIL)
+    assert (tmp_path / "sales_detail/year_no=2017/month_no=6").is_dir() and list(tmp_path.glob("_replaced/**/*.parquet"))
+
+
+def test_an_export_leaves_a_foreign_folder_alone(spark, awkward, tmp_path):
+    (tmp_path / "sales_detail").mkdir()
+    with pytest.raises(FileExistsError, match="isn't an earlier export"):
+        maintenance.export_sales_detail(spark, awkward, str(tmp_path))
+
+
+def test_an_import_refuses_what_depends_on_a_refused_member_and_can_be_loaded(spark, small_star, tmp_path):
+    location = str(tmp_path / "star")
+    add_file(small_star, "dim_supplier", [(2, 1, "Acme again")])
+    add_file(small_star, "dim_product", [(2, "p2", None, Decimal(1), 2, 9), (3, "p2", None, Decimal(1), 1, 1)])
+    add_file(small_star, "fact_sales", [fact(1), fact(2, product=2, day=9), fact(3, customer=9, product=9), fact(4, day=9)])
+    for _ in range(2):
+        outcomes = takeover.import_warehouse(spark, small_star, location)
+        assert outcomes.count() == 12 and in_order(outcomes.where("outcome <> 'stored'")) == [
+            ("dim_product", 2, "no_supplier"),
+            ("dim_product", 3, "repeated_id"),
+            ("dim_supplier", 2, "repeated_id"),
+            ("fact_sales", 2, "no_product"),
+            ("fact_sales", 3, "no_customer"),
+            ("fact_sales", 4, "no_date"),
+        ]
+    refused = quarantine.Quarantine.of(Warehouse(spark, location)).refused
+    assert in_order(refused["dim_supplier"].read()) == [(2, 1, "Acme again", "repeated_id")]
+
+    add_file(small_star, "transaction_feed", [line(1), line(2, "o2")])
+    assert in_order(stream_load_new_warehouse(spark, small_star, location).select("order_id")) == [("o1",), ("o2",)]
+    assert all(row.passed for row in quality.check_references(spark, location).collect())
 
 
 def test_a_second_replay_adds_nothing_and_unknown_lines_stay(spark, awkward, tmp_path):

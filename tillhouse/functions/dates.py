@@ -29,12 +29,16 @@ _FIELD_SHAPES = {
 
 def _shape(date_format: str) -> str:
     """A pattern that every text in this format matches; fields without a known shape match anything."""
-    parts = re.findall(r"'[^']*'|[A-Za-z]+|.", date_format)
-    return "".join(re.escape(part) if part in "-/:., " else _FIELD_SHAPES.get(part, ".*") for part in parts)
 
+    def of_part(part: str) -> str:
+        is_literal = part in "-/:., " or re.fullmatch("'[^']+'", part)
+        return re.escape(part.strip("'")) if is_literal else _FIELD_SHAPES.get(part, ".*")
 
-def parse_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """The date by the first format that fits the whole trimmed text, or null.
+    return "".join(map(of_part, re.findall(r"(?:'[^']*')+|[A-Za-z]+|.", date_format)))
+
+
+def _attempts(column: str, formats: Sequence[str]) -> list[str]:
+    """SQL for the date that each format reads from the whole trimmed text, or null.
 
     A failed parse costs a JVM exception, so a format is only tried on text of its shape.
     """
@@ -44,12 +48,18 @@ def parse_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
         parsed = f"try_cast({text} AS date)" if date_format == _ISO else f'try_to_date({text}, r"{date_format}")'
         return rf"IF({text} RLIKE r'\A{_shape(date_format)}\z', {parsed}, NULL)"
 
-    return F.expr(f"coalesce({', '.join(map(attempt, formats))})")
+    return list(map(attempt, formats))
+
+
+def parse_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The date by the first format that fits, or null."""
+    return F.expr(f"coalesce({', '.join(_attempts(column, formats))})")
 
 
-def sale_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """The day on which a line is booked: its own date if readable, else the fallback."""
-    return F.coalesce(parse_date(column, formats), F.lit(FALLBACK_DATE))
+def format_number(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """Which format, counted from 1, is the first that fits; 0 if none does."""
+    cases = (f"WHEN {attempt} IS NOT NULL THEN {number}" for number, attempt in enumerate(_attempts(column, formats), 1))
+    return F.expr(f"CASE {' '.join(cases)} ELSE 0 END")
 
 
 def calendar_attributes(day: str) -> dict[str, Column]:

@@ -10,14 +10,17 @@ from tillhouse.learning import forecast, recommendations, repeat_purchase, segme
 from tillhouse.plans import adhoc, affinity, approximate, audits, cleansing, customers, library, quality, reports
 from tillhouse.sources import product_files
 from tillhouse.streaming import dedup, feed, live_pairs, live_reports, load, monitor
-from tillhouse.warehouse import admin, dimensions, drills, keys, loader, maintenance, quarantine
+from tillhouse.warehouse import admin, dimensions, drills, keys, loader, maintenance, quarantine, takeover
 
 JOBS: tuple[Callable[..., DataFrame], ...] = (
     admin.create_warehouse,
+    takeover.import_warehouse,
     admin.compact_warehouse,
     admin.reset_warehouse,
     drills.warehouse_setup,
     drills.stream_load_restart,
+    drills.load_across_compaction,
+    drills.keep_views_current,
     load.stream_load_csv,
     load.stream_load_new_warehouse,
     load.stream_load_existing_warehouse,
@@ -55,6 +58,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     reports.recent_sales_snapshot,
     reports.feed_to_top_products,
     adhoc.run_sql,
+    adhoc.store_quarter_profile,
     monitor.live_monitor_kpis,
     monitor.live_monitor_recent_sales,
     monitor.stream_approx_customers,

@@ -5,22 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.reports import store_quarterly_sales_view
-from tillhouse.plans.star import Star
-from tillhouse.schemas import DIMENSIONS, FACT, FACT_TABLE
+from tillhouse.schemas import STAR_TABLES
 from tillhouse.sources.relational import register_relational_view
+from tillhouse.sources.tables import read_table
+from tillhouse.warehouse.store import Warehouse
+
+_STORE_QUARTER_PROFILE = """
+    WITH reach AS (
+        SELECT store_name, year_no, quarter_no,
+               count(DISTINCT order_id) AS order_count, count(DISTINCT customer_id) AS customers,
+               count(DISTINCT product_id) AS products, count(DISTINCT supplier_id) AS suppliers
+        FROM fact_sales
+        JOIN dim_store USING (store_key)
+        JOIN dim_date USING (date_key)
+        LEFT JOIN dim_supplier USING (supplier_key)
+        LEFT JOIN dim_product USING (product_key)
+        LEFT JOIN dim_customer USING (customer_key)
+        GROUP BY ALL
+    )
+    SELECT reach.store_name, reach.year_no, reach.quarter_no, total_revenue, order_count, customers, products,
+           suppliers, double(total_revenue) / order_count AS revenue_per_order
+    FROM reach JOIN store_quarterly_sales AS sales
+      ON reach.store_name <=> sales.store_name AND reach.year_no = sales.year_no AND reach.quarter_no = sales.quarter_no
+"""
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Show the star's present state in the session: its tables under both their names, and the quarterly view."""
-    star = Star.open(spark, data_dir)
-    tables = {FACT_TABLE: star.facts.select(*FACT), **{each.table: star.members(each) for each in DIMENSIONS}}
-    for table, rows in tables.items():
-        rows.createOrReplaceTempView(table)
-        register_relational_view(table, rows)
+    """Show the star in the session: its tables under both their names, and the quarterly view.
+
+    The views of a warehouse follow whatever the session commits to it later.
+    """
+    if Warehouse.exists(spark, data_dir):
+        for table, current in Warehouse(spark, data_dir).session_names().items():
+            spark.sql(f"CREATE OR REPLACE TEMP VIEW {table} AS TABLE {current}")
+    else:
+        for table in STAR_TABLES:
+            read_table(spark, data_dir, table).createOrReplaceTempView(table)
+    for table in STAR_TABLES:
+        register_relational_view(spark, table)
     store_quarterly_sales_view(spark, data_dir)
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """Answer a Spark SQL query over the star's tables, named like ``fact_sales`` or like ``FactSales``."""
+    """Answer a Spark SQL query over the star's tables, named like ``fact_sales`` or like ``FactSales``.
+
+    Anything but a query, such as ``INSERT`` or ``DROP``, is refused as a syntax error before it can run.
+    """
+    spark._jsparkSession.sessionState().sqlParser().parseQuery(statement.rstrip("; \t\r\n"))
     register_views(spark, data_dir)
     return spark.sql(statement)
+
+
+def store_quarter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's quarters with their revenue, orders, customers, products and suppliers, asked as one SQL query."""
+    return run_sql(spark, data_dir, _STORE_QUARTER_PROFILE)

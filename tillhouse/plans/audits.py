@@ -80,7 +80,7 @@ def audit_warehouse_totals(spark: SparkSession, data_dir: str, warehouse: str |
 
 def audit_csv(spark: SparkSession, feed: str, products: str, warehouse: str, line_breaks: bool = True) -> DataFrame:
     """Compare what the feed and the product master, as CSV files, should yield with all facts of a warehouse."""
-    prices = cleansing.clean_products(read_csv(spark, products, PRODUCT_HEADERS))
+    prices = cleansing.clean_products(read_csv(spark, products, PRODUCT_HEADERS, line_breaks))
     lines = read_csv(spark, feed, FEED_HEADERS, line_breaks)
     return audit_totals(lines, prices, Star.open(spark, warehouse).facts).metrics
 

@@ -78,13 +78,25 @@ def with_customers(lines: DataFrame, customers: DataFrame, keys_like: DataFrame
     return found.fillna({"known_customer": False, "marital_status": 0})
 
 
-def priced(lines: DataFrame, revenue_type: str = TOTAL) -> DataFrame:
-    """Add ``sale_date`` and ``revenue`` to lines that carry their product's price."""
-    revenue = money.revenue("quantity", "exact_price", revenue_type)
-    return lines.withColumns({"sale_date": dates.sale_date("order_date"), "revenue": revenue})
+def dated(lines: DataFrame, date_formats: Sequence[str] = dates.DATE_FORMATS) -> DataFrame:
+    """Replace ``order_date`` by ``sale_date``, and by ``date_defaulted``, which tells that no format could read it."""
+    parsed = lines.withColumn("order_date", dates.parse_date("order_date", date_formats))
+    booked = F.coalesce("order_date", F.lit(dates.FALLBACK_DATE))
+    return parsed.withColumns({"sale_date": booked, "date_defaulted": F.isnull("order_date")}).drop("order_date")
+
+
+def priced(lines: DataFrame, revenue_type: str = TOTAL, date_formats: Sequence[str] = dates.DATE_FORMATS) -> DataFrame:
+    """Lines that carry their product's price, :func:`dated` and with their ``revenue``."""
+    return dated(lines, date_formats).withColumn("revenue", money.revenue("quantity", "exact_price", revenue_type))
 
 
-def sales(feed: DataFrame, products: DataFrame, revenue_type: str = TOTAL, known: DataFrame | None = None) -> DataFrame:
+def sales(
+    feed: DataFrame,
+    products: DataFrame,
+    revenue_type: str = TOTAL,
+    known: DataFrame | None = None,
+    date_formats: Sequence[str] = dates.DATE_FORMATS,
+) -> DataFrame:
     """The feed's sales: of each order line the first copy with a readable quantity, if its product is listed.
 
     The order lines in ``known`` are left out, while the lines are still partitioned by order and product.
@@ -92,7 +104,7 @@ def sales(feed: DataFrame, products: DataFrame, revenue_type: str = TOTAL, known
     firsts = first_per_key(good_lines(feed), ORDER_LINE)
     if known is not None:
         firsts = firsts.join(known.distinct(), ORDER_LINE, "left_anti")
-    return priced(with_products(firsts, products, keys_like=blank_nulls(feed)), revenue_type)
+    return priced(with_products(firsts, products, keys_like=blank_nulls(feed)), revenue_type, date_formats)
 
 
 def sold_products(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -126,8 +138,5 @@ def parse_feed_lines(spark: SparkSession, data_dir: str, date_formats: Sequence[
 
     An unreadable quantity is null. An unreadable date becomes the fallback date, and ``date_defaulted`` says so.
     """
-    typed = blank_nulls(read_feed(spark, data_dir)).withColumns(
-        {"quantity": parsing.quantity("quantity"), "order_date": dates.parse_date("order_date", date_formats)}
-    )
-    booked = F.coalesce("order_date", F.lit(dates.FALLBACK_DATE))
-    return typed.withColumns({"sale_date": booked, "date_defaulted": F.isnull("order_date")}).drop("order_date")
+    typed = blank_nulls(read_feed(spark, data_dir)).withColumn("quantity", parsing.quantity("quantity"))
+    return dated(typed, date_formats)

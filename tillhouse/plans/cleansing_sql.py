@@ -14,7 +14,7 @@ def _whole_id(column: str) -> str:
     return f"coalesce(TRY_CAST(regexp_extract({number}, '^[+-]?[0-9]+') AS BIGINT), 0)"
 
 
-def _date(shape: str, date_format: str) -> str:
+def parsed_date(shape: str, date_format: str) -> str:
     text = "trim(order_date, ' ')"
     day = f"try_strptime({text}, '{date_format}')::DATE"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') AND year({day}) > 0 THEN {day} END"
@@ -23,11 +23,11 @@ def _date(shape: str, date_format: str) -> str:
 _PRICE = _plain_decimal("trim(replace(price, '$', ''), ' ')")
 _DATES = ", ".join(
     [
-        _date("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"),
-        _date("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M:%S"),
-        _date("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%m/%d/%Y"),
-        _date("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%d/%m/%Y"),
-        _date("[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}", "%d-%b-%Y"),
+        parsed_date("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"),
+        parsed_date("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M:%S"),
+        parsed_date("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%m/%d/%Y"),
+        parsed_date("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%d/%m/%Y"),
+        parsed_date("[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}", "%d-%b-%Y"),
     ]
 )
 

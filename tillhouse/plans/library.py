@@ -43,6 +43,9 @@ REPORTS = {
     )
 }
 
+ON_REQUEST = {reports.top_products_by_day_type_unsorted.__name__: reports.top_products_by_day_type_unsorted}
+"""Variants that are delivered only when they are named."""
+
 
 def deliver_reports(
     spark: SparkSession, data_dir: str, names: Sequence[str] = (), output: str | None = None, **parameters: object
@@ -52,13 +55,14 @@ def deliver_reports(
     Each report gets those ``parameters`` that it takes. The reports run side by side. An unknown name,
     or an error in any report, fails the run.
     """
-    if unknown := [name for name in names if name not in REPORTS]:
-        raise ValueError(f"unknown reports: {', '.join(unknown)}; choose from {', '.join(REPORTS)}")
+    offered = REPORTS | ON_REQUEST
+    if unknown := [name for name in names if name not in offered]:
+        raise ValueError(f"unknown reports: {', '.join(unknown)}; choose from {', '.join(offered)}")
     chosen = list(dict.fromkeys(names or REPORTS))
     folder = output_folder(spark, output, "reports")
 
     def deliver(name: str) -> DataFrame:
-        report = REPORTS[name]
+        report = offered[name]
         taken = {key: value for key, value in parameters.items() if key in inspect.signature(report).parameters}
         rows = report(spark, data_dir, **taken)
         table = SnapshotTable(folder / name, dict(rows.dtypes))

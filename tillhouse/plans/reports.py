@@ -17,8 +17,9 @@ from tillhouse.functions import dates, money
 from tillhouse.operators.ranking import top_ranked
 from tillhouse.plans import cleansing
 from tillhouse.plans.star import Star
-from tillhouse.schemas import DATE, STORE
-from tillhouse.warehouse.store import STORE_QUARTERLY_SELECT, STORE_QUARTERLY_VIEW
+from tillhouse.schemas import DATE, FACT_TABLE, STORE
+from tillhouse.sources.tables import read_table
+from tillhouse.warehouse.store import STORE_QUARTERLY_SELECT, STORE_QUARTERLY_VIEW, Warehouse
 
 REPORT_YEAR = 2017
 REPORT_DAY = date(2017, 12, 31)
@@ -207,10 +208,16 @@ def product_revenue_spikes(spark: SparkSession, data_dir: str, factor: float = S
 
 
 def store_quarterly_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace the session's view ``store_quarterly_sales`` and read revenue and quantity from it."""
-    star = Star.open(spark, data_dir)
-    tables = {"fact_sales": star.facts, "dim_store": star.members(STORE), "dim_date": star.members(DATE)}
-    spark.sql(STORE_QUARTERLY_SELECT, **tables).createOrReplaceTempView(STORE_QUARTERLY_VIEW)
+    """Create or replace the session's view ``store_quarterly_sales`` and read revenue and quantity from it.
+
+    The view of a warehouse follows whatever the session commits to it later.
+    """
+    if Warehouse.exists(spark, data_dir):
+        names = Warehouse(spark, data_dir).session_names()
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {STORE_QUARTERLY_VIEW} AS {STORE_QUARTERLY_SELECT.format(**names)}")
+    else:
+        tables = {name: read_table(spark, data_dir, name) for name in (FACT_TABLE, STORE.table, DATE.table)}
+        spark.sql(STORE_QUARTERLY_SELECT, **tables).createOrReplaceTempView(STORE_QUARTERLY_VIEW)
     return spark.table(STORE_QUARTERLY_VIEW)
 
 
@@ -242,12 +249,15 @@ def recent_sales_snapshot(spark: SparkSession, data_dir: str, count: int = RECEN
     return newest_sales(Star.open(spark, data_dir).facts, count)
 
 
-def feed_to_top_products(spark: SparkSession, data_dir: str, top: int = TOP) -> DataFrame:
+def feed_to_top_products(
+    spark: SparkSession, data_dir: str, top: int = TOP, date_formats: Sequence[str] = dates.DATE_FORMATS
+) -> DataFrame:
     """Every month's weekday and weekend leaders straight from the raw feed, without loading it first."""
     day = dates.calendar_attributes("sale_date")
     group = ["year_no", "month_no", "day_type"]
+    feed, products = cleansing.read_feed(spark, data_dir), cleansing.read_products(spark, data_dir)
     totals = (
-        cleansing.sales(cleansing.read_feed(spark, data_dir), cleansing.read_products(spark, data_dir))
+        cleansing.sales(feed, products, date_formats=date_formats)
         .withColumns({name: day[name] for name in ("year_no", "month_no", "day_name")})
         .withColumn("day_type", dates.day_type("day_name"))
         .groupBy(*group, "product_id")

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import number_rows
 from tillhouse.schemas import FEED
+from tillhouse.sources.inbox import SOURCE_FILE
 from tillhouse.sources.tables import file_stream, stream_path
 from tillhouse.storage.scratch import Keep, materialize
 
 Headers = Mapping[str, Sequence[str]]
+Location = str | list[str]
 
 # The header names under which the source systems deliver each column, in order of preference.
 # A column is also recognised under its own name.
@@ -61,6 +64,9 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 """A file whose fields may hold line breaks can't be split for reading, so none is written larger than this."""
 
+FOUND_AT = {"found_at": "string"}
+"""``<file>:<record>`` for a line that came without a ``line_no``. It is the same however the files are batched."""
+
 _POLL_SECONDS = 1
 
 _ORIGIN = "struct(_metadata.file_modification_time, _metadata.file_path, _metadata.file_block_start) AS origin"
@@ -78,6 +84,27 @@ def read_csv(spark: SparkSession, location: str, headers: Headers, line_breaks:
         line_breaks: whether a quoted field may hold a line break. Such files are read by one task
             each; turn this off to let Spark split a very large file.
     """
+    return with_line_numbers(_read_columns(spark, location, headers, line_breaks))
+
+
+def read_feed_csv(
+    spark: SparkSession, location: Location, line_breaks: bool = True, after: int = 0, keep: Keep = materialize
+) -> DataFrame:
+    """The feed's lines with their ``source_file`` and :data:`FOUND_AT`; unnumbered ones count on from ``after``."""
+    rows = _read_columns(spark, location, FEED_HEADERS, line_breaks, SOURCE_FILE, "_metadata.file_path AS found_at")
+    if "line_no" in rows.columns:
+        return rows.withColumn("found_at", F.lit(None).cast("string"))
+    rows = with_line_numbers(rows, after, keep)
+    starts = keep(rows.groupBy("source_file").agg(F.expr("min(line_no) - 1 AS start")))
+    found_at = F.expr("concat(found_at, ':', line_no - start)")
+    return lookup(rows, starts, "source_file").withColumn("found_at", found_at).drop("start")
+
+
+def has_records(spark: SparkSession, location: Location) -> bool:
+    return bool(_first_record(spark, location))
+
+
+def _read_columns(spark: SparkSession, location: Location, headers: Headers, line_breaks: bool, *more: str) -> DataFrame:
     header = _first_record(spark, location)
     if not header:
         raise ValueError(f"{location} holds no CSV header")
@@ -86,7 +113,7 @@ def read_csv(spark: SparkSession, location: str, headers: Headers, line_breaks:
     rows = reader.csv(location, header=True, enforceSchema=names != header, multiLine=line_breaks)
     if names != header:
         _require_common_header(spark, location, header)
-    return with_line_numbers(rows.selectExpr(*_picks(header, names, headers, location)))
+    return rows.selectExpr(*_picks(header, names, headers, location), *more)
 
 
 def stream_feed_csv(
@@ -111,21 +138,15 @@ def with_line_numbers(rows: DataFrame, after: int = 0, keep: Keep = materialize)
         return rows
     order = ["origin", "place"]
     fields = [name for name in rows.columns if name not in order]
-    return number_rows(with_places(rows), order, "line_no", after, keep).select("line_no", *fields)
-
-
-def with_places(rows: DataFrame) -> DataFrame:
-    """Note the order in which unnumbered rows are read, so that they can be stored before they are numbered."""
-    if {"line_no", "place"} & set(rows.columns):
-        return rows
-    return rows.withColumn("place", F.monotonically_increasing_id())
+    placed = rows.withColumn("place", F.monotonically_increasing_id())
+    return number_rows(placed, order, "line_no", after, keep).select("line_no", *fields)
 
 
-def _records(spark: SparkSession, location: str) -> DataFrame:
+def _records(spark: SparkSession, location: Location) -> DataFrame:
     return spark.read.options(multiLine=True, recursiveFileLookup=True, **_DIALECT).csv(location)
 
 
-def _first_record(spark: SparkSession, location: str) -> list[str]:
+def _first_record(spark: SparkSession, location: Location) -> list[str]:
     try:
         first = _records(spark, location).first()
     except AnalysisException as error:
@@ -142,7 +163,7 @@ def _usable_names(header: list[str]) -> list[str]:
     return [f"_c{index}" for index in range(len(header))]
 
 
-def _require_common_header(spark: SparkSession, location: str, header: list[str]) -> None:
+def _require_common_header(spark: SparkSession, location: Location, header: list[str]) -> None:
     """Spark checks each file's header only when reading by name, so do it here for reading by position."""
     records = _records(spark, location)
     is_header = F.array(*(F.coalesce(name, F.lit("")) for name in records.columns)) == F.lit(header)
@@ -155,7 +176,7 @@ def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _picks(header: list[str], names: list[str], headers: Headers, location: str) -> list[str]:
+def _picks(header: list[str], names: list[str], headers: Headers, location: Location) -> list[str]:
     """SQL that selects each wanted column from a file with this header."""
 
     def field(header_name: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import STAR_TABLES
 
@@ -33,7 +33,7 @@ def read_relational_star(read: Callable[[str], DataFrame]) -> dict[str, DataFram
     }
 
 
-def register_relational_view(table: str, rows: DataFrame) -> None:
-    """Show a star table in the session under its relational names."""
+def register_relational_view(spark: SparkSession, table: str) -> None:
+    """Show the session's view of a star table under its relational names too."""
     name, columns = RELATIONAL_NAMES[table]
-    rows.select(*STAR_TABLES[table]).toDF(*columns.split()).createOrReplaceTempView(name)
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} ({', '.join(columns.split())}) AS TABLE {table}")

@@ -1,8 +1,7 @@
-"""Stream a stored feed in ``line_no`` order.
+"""Stream a stored feed in ``line_no`` order, although its files promise none.
 
-Which copy of a repeated line wins depends on arrival order, and a table's files promise none. So the
-table is cut into consecutive slices in one pass, without a sort, and the slices are moved one at a
-time into the folder that the stream reads.
+The lines that no run has taken are cut into consecutive slices without a sort, and the slices are moved into the
+inbox one at a time.
 """
 
 from __future__ import annotations
@@ -13,89 +12,83 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import FEED
-from tillhouse.sources.tables import ALL_FILES, stream_parquet
-from tillhouse.storage.folders import Folder, OwnFolder
-from tillhouse.storage.scratch import SHORT_LIVED
-from tillhouse.storage.tables import AppendTable
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import number_rows
+from tillhouse.sources.inbox import SOURCE_FILE, Inbox
+from tillhouse.storage.folders import Folder
+from tillhouse.storage.scratch import SHORT_LIVED, Scratch, materialize
 
 LINES_PER_CORE = 2_000_000
 
-MAX_DEFAULT_BATCHES = 16
-"""Every batch of a load reads the masters and the stored order ids, so a huge backlog gets larger batches, not more."""
+_FIRST_WAVE = 4
+"""Slices are cut in waves that double in size, so the first batch doesn't wait for a copy of the whole backlog."""
 
 _MIN_LINES_PER_FILE = 25_000
 _ACCURACY_PER_SLICE = 200
 
 
-class FeedReplay:
-    """Delivers a feed's lines into ``folder``; a later replay continues after the last delivered line.
-
-    A feed that no longer holds that line has been replaced by a new one, which is delivered in full.
+class FeedReplay(Inbox):
+    """Delivers the lines of a feed that is read from files; each file continues after its last delivered line.
 
     Args:
-        batch_lines: the most lines per slice; by default it grows with the cluster and the backlog.
+        batch_lines: the most lines per slice; by default it grows with the cluster.
         min_batches: a backlog is cut into at least this many slices, so results appear before its end.
+        count_arrivals: adds ``arrival_no``, which counts the lines of all runs from 1 without gaps. It costs a sort.
     """
 
-    def __init__(self, feed: DataFrame, folder: Folder, batch_lines: int | None = None, min_batches: int = 2):
+    def __init__(
+        self,
+        feed: DataFrame,
+        folder: Folder,
+        batch_lines: int | None = None,
+        min_batches: int = 2,
+        count_arrivals: bool = False,
+    ):
         if batch_lines is not None and batch_lines < 1:
             raise ValueError("batch_lines must be at least 1")
-        self._feed = feed
-        self._inbox = AppendTable(folder, FEED)
+        super().__init__(folder, {"arrival_no": "bigint"} if count_arrivals else {})
+        self._feed = feed.selectExpr("*", SOURCE_FILE)
         self._cores = folder.spark.sparkContext.defaultParallelism
-        self._batch_lines = batch_lines
+        self._batch_lines = batch_lines or LINES_PER_CORE * self._cores
         self._min_batches = min_batches
-        self._delivered: list[OwnFolder] = []
-        folder.create()
-
-    def stream(self) -> DataFrame:
-        """The delivered lines; a batch takes all that have arrived."""
-        return stream_parquet(self._inbox.folder.spark, str(self._inbox.folder), FEED, ALL_FILES)
 
     def deliveries(self) -> Generator[None]:
-        """Deliver one more slice at each step."""
         backlog = self._backlog()
-        lines = backlog.count()
+        lines, first_line = backlog.selectExpr("count(*)", "min(line_no)").first()
         if lines == 0:
             return
-        upper_bounds = _upper_bounds(backlog, self._slice_count(lines))
-        sliced = backlog.withColumn("slice_no", F.expr(_slice_no(upper_bounds, 0, len(upper_bounds) - 1)))
-        if len(upper_bounds) > MAX_DEFAULT_BATCHES:
-            # Otherwise every task could leave a small file in every slice.
-            sliced = sliced.hint("rebalance", "slice_no")
-        file_lines = max(ceil(lines / len(upper_bounds) / self._cores), _MIN_LINES_PER_FILE)
-        staged = OwnFolder.under(self._inbox.folder / "_staging", "slices")
+        # A slice's two bounds are approximate, so aim a little below the limit.
+        needed = ceil(lines / max(int(self._batch_lines * (1 - 4 / _ACCURACY_PER_SLICE)), 1))
+        upper_bounds = _upper_bounds(backlog, max(needed, self._min_batches))
+        file_lines, size = max(ceil(lines / len(upper_bounds) / self._cores), _MIN_LINES_PER_FILE), _FIRST_WAVE
+        while upper_bounds:
+            wave, upper_bounds = upper_bounds[:size], upper_bounds[size:]
+            yield from self._deliver_wave(backlog.where(F.col("line_no").between(first_line, wave[-1])), wave, file_lines)
+            first_line, size = wave[-1] + 1, 2 * size
+
+    def _deliver_wave(self, lines: DataFrame, upper_bounds: Sequence[int], file_lines: int) -> Generator[None]:
+        sliced = lines.withColumn("slice_no", F.expr(_slice_no(upper_bounds, 0, len(upper_bounds) - 1)))
+        staged = self._stage()
         try:
-            sliced.write.options(maxRecordsPerFile=file_lines, **SHORT_LIVED).parquet(str(staged), "append", "slice_no")
+            with Scratch(lines.sparkSession) as scratch:
+                if "arrival_no" in self._columns:
+                    sliced = number_rows(sliced, ["line_no"], "arrival_no", self._lines_taken(), scratch.keep)
+                elif len(upper_bounds) > _FIRST_WAVE:
+                    # Otherwise every task could leave a small file in every slice.
+                    sliced = sliced.hint("rebalance", "slice_no")
+                writer = sliced.write.options(maxRecordsPerFile=file_lines, **SHORT_LIVED)
+                writer.parquet(str(staged), "append", "slice_no")
             for slice_no in staged.numbered("slice_no="):
-                place = self._inbox.commit_folder(self._inbox.next_commit())
-                self._delivered.append((staged / f"slice_no={slice_no}").move_to(place))
+                self._deliver(staged / f"slice_no={slice_no}")
                 yield
         finally:
             staged.remove()
 
-    def clear_consumed(self) -> None:
-        """Once the stream is through, remove the slices delivered here; the last stays to mark how far that was."""
-        while len(self._delivered) > 1:
-            self._delivered.pop(0).remove()
-
     def _backlog(self) -> DataFrame:
-        delivered = self._inbox.commits()
-        if not delivered:
-            return self._feed
-        last = self._inbox.read(first=delivered[-1]).orderBy(F.desc("line_no")).first()
-        if self._feed.where(F.col("line_no") == last.line_no).select(*FEED).first() != last:
+        if not self._lines.commits():
             return self._feed
-        return self._feed.where(F.col("line_no") > last.line_no)
-
-    def _slice_count(self, lines: int) -> int:
-        if self._batch_lines is None:
-            needed = min(ceil(lines / (LINES_PER_CORE * self._cores)), MAX_DEFAULT_BATCHES)
-        else:
-            # A slice's two bounds are approximate, so aim a little below the limit.
-            needed = ceil(lines / max(int(self._batch_lines * (1 - 4 / _ACCURACY_PER_SLICE)), 1))
-        return max(needed, self._min_batches)
+        marks = materialize(self._taken().drop("lines"))
+        return lookup(self._feed, marks, "source_file", "left").where("(line_no <= last_line) IS NOT TRUE").drop("last_line")
 
 
 def _upper_bounds(lines: DataFrame, slices: int) -> list[int]:

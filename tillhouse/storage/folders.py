@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach.
 
-Only an :class:`OwnFolder`, which this process created under a random name, can be moved or
-removed. A location that came from a caller is never deleted.
+Only an :class:`OwnFolder`, which this process created under a random name, can be removed. A location
+that came from a caller is never deleted, and nothing is ever moved onto something else.
 """
 
 from __future__ import annotations
@@ -39,12 +39,19 @@ class Folder:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"cannot create {self}")
 
+    def rename(self, target: Folder) -> None:
+        """Give this folder a name that must not be taken."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}; is another job writing there?")
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it doesn't exist."""
         if not self.exists():
             return []
-        entries = self._fs.listStatus(self._path)
-        return [entries[index].getPath().getName() for index in range(len(entries))]
+        # Joined in the JVM, because each call through the gateway costs more than the listing itself.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def numbered(self, prefix: str) -> list[int]:
         """The numbers ``n``, ascending, of the entries called ``<prefix><n>``."""
@@ -66,9 +73,8 @@ class OwnFolder(Folder):
         return OwnFolder(self.spark, f"{self}/{name}")
 
     def move_to(self, target: Folder) -> OwnFolder:
-        """Rename this folder to a target that must not exist, and return it under its new name."""
-        if target.exists() or not self._fs.rename(self._path, target._path):
-            raise OSError(f"cannot move {self} to {target}; is another job writing there?")
+        """Rename this folder and return it under its new name."""
+        self.rename(target)
         return OwnFolder(self.spark, target)
 
     def remove(self) -> None:
@@ -76,3 +82,21 @@ class OwnFolder(Folder):
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+class Bookmark:
+    """A few counters that only rise, kept in the name of an empty folder: setting them is atomic and needs no job."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._own: OwnFolder | None = None
+
+    def get(self) -> tuple[int, ...] | None:
+        marks = (name.split("-")[1:] for name in self._folder.names() if name.startswith("at-"))
+        return max((tuple(map(int, mark)) for mark in marks), default=None)
+
+    def set(self, *counters: int) -> None:
+        target = self._folder / "-".join(["at", *map(str, counters)])
+        previous, self._own = self._own, OwnFolder.under(self._folder, "next").move_to(target)
+        if previous is not None:
+            previous.remove()

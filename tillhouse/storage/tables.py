@@ -8,16 +8,15 @@ Structured Streaming's checkpoints, this needs atomic renames and one writer per
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import narrow_to
-from tillhouse.operators.ranking import top_ranked
 from tillhouse.schemas import Schema, ddl
 from tillhouse.storage.folders import Folder, OwnFolder
-from tillhouse.storage.scratch import Keep
 
 COMMIT = "commit_no"
 
@@ -46,21 +45,25 @@ class _CommittedTable:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))
 
-    def _scan(self, numbers: Sequence[int], schema: Schema) -> DataFrame:
-        spark, paths = self.folder.spark, [f"{self.folder}/{self._PREFIX}{number}" for number in numbers]
+    def _scan(self, places: Iterable[int | str], **options: str) -> DataFrame:
+        """The rows of some commits, or of folders in them."""
+        spark, schema = self.folder.spark, self.schema
+        paths = [f"{self.folder}/{self._PREFIX}{place}" for place in places]
         if not paths:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
             return spark.sql(f"SELECT {nulls} LIMIT 0")
-        reader = spark.read.schema(ddl(schema))
-        if len(paths) > 1 or COMMIT in schema:
-            reader = reader.option("basePath", str(self.folder))
+        reader = spark.read.schema(ddl(schema)).options(**options)
         return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema))
 
-    def _commit(self, rows: DataFrame, number: int, even_if_empty: bool = True) -> OwnFolder | None:
+    def _commit(
+        self, rows: DataFrame, number: int, even_if_empty: bool = True, subfolders: Sequence[str] = ()
+    ) -> OwnFolder | None:
         """Store the rows under ``number``, failing if that is taken; returns the new folder, if any."""
         staged = OwnFolder.under(self.folder / "_staging", "commit")
         try:
             rows.write.mode("append").parquet(str(staged), partitionBy=list(self.partition_by) or None)
+            for name in subfolders:
+                (staged / name).create()
             if even_if_empty or not self.folder.spark.read.schema(rows.schema).parquet(str(staged)).isEmpty():
                 return staged.move_to(self.commit_folder(number))
         except Exception:
@@ -69,13 +72,6 @@ class _CommittedTable:
         staged.remove()
         return None
 
-    def _commit_and_retire(self, rows: DataFrame, number: int, retire_below: int) -> None:
-        """Commit, then remove this object's own superseded commits. Those of earlier runs stay."""
-        if not self.has(number):
-            self._written[number] = self._commit(rows, number)
-        for superseded in [each for each in self._written if each < retire_below]:
-            self._written.pop(superseded).remove()
-
 
 class AppendTable(_CommittedTable):
     """A table that only grows: its rows are those of all commits."""
@@ -92,8 +88,32 @@ class AppendTable(_CommittedTable):
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows committed so far, or those of the commits from ``first`` to ``last``."""
-        numbers = [each for each in self.commits() if first <= each and (last is None or each <= last)]
-        return self._scan(numbers, self.schema)
+        return self.read_commits([each for each in self.commits() if first <= each and (last is None or each <= last)])
+
+    def read_commits(self, numbers: Sequence[int]) -> DataFrame:
+        return self._scan(numbers, basePath=str(self.folder)) if len(numbers) > 1 else self._scan(numbers)
+
+
+class LogTable(AppendTable):
+    """An :class:`AppendTable` that is listed only once, however many commits it gathers.
+
+    No commit may be removed, and other writers must leave no gaps in the numbers: it looks only for the next one.
+    """
+
+    _listed: Sequence[int] = ()
+
+    def commits(self) -> list[int]:
+        numbers = list(self._listed) or super().commits()
+        while numbers and self.has(numbers[-1] + 1):
+            numbers.append(numbers[-1] + 1)
+        self._listed = tuple(numbers)
+        return numbers
+
+    def append_or_fail(self, rows: DataFrame, number: int) -> bool:
+        added = super().append_or_fail(rows, number)
+        if added:
+            self._listed = sorted({*self.commits(), number})
+        return added
 
 
 class SnapshotTable(_CommittedTable):
@@ -108,71 +128,68 @@ class SnapshotTable(_CommittedTable):
     """How many replaced versions are left in place for readers who are still busy with them."""
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
+        """Commit a version, then remove this object's own older ones. Those of earlier runs stay."""
         number = self.next_commit() if number is None else number
-        self._commit_and_retire(self._typed(rows), number, retire_below=number - self.GRACE_COMMITS)
+        if not self.has(number):
+            self._written[number] = self._commit(self._typed(rows), number)
+        for superseded in [each for each in self._written if each < number - self.GRACE_COMMITS]:
+            self._written.pop(superseded).remove()
 
     def read(self) -> DataFrame:
-        return self._scan(self.commits()[-1:], self.schema)
+        return self._scan(self.commits()[-1:])
 
 
-class KeyedTable(_CommittedTable):
-    """A table that takes upserts: a key's rows are those of the latest commit that names it.
+class PartitionedTable(_CommittedTable):
+    """A table that is replaced in parts, such as months. A part's rows are those of the highest version that has it.
 
-    A commit holds only what changed. Every sixteenth holds the whole table, which bounds the
-    number of commits that a reader has to combine.
+    A batch thus reads and writes only the parts that it touches. ``part`` is SQL for a row's part, a number from 0.
     """
 
-    _FULL_EVERY = 16
-    _CLEARED = "cleared"
-
-    def __init__(self, folder: Folder, schema: Schema, key: Sequence[str]):
-        super().__init__(folder, schema)
-        self.key = list(key)
-
-    def upsert(self, rows: DataFrame, number: int, clearing: DataFrame | None = None) -> None:
-        """Replace the stored rows of each key in ``rows``, and drop those of any other key in ``clearing``."""
-        changes = self._typed(rows).withColumn(self._CLEARED, F.lit(False))
-        if clearing is not None:
-            marks = clearing.select(*self.key).distinct().withColumn(self._CLEARED, F.lit(True))
-            changes = changes.unionByName(marks, allowMissingColumns=True)
-        if number % self._FULL_EVERY == 0:
-            if live := self._live_commits():
-                changes = self._latest(self._versions(live).unionByName(changes.withColumn(COMMIT, F.lit(number))))
-            changes = changes.where(f"NOT {self._CLEARED}").drop(COMMIT)
-        previous_full = (number // self._FULL_EVERY - 1) * self._FULL_EVERY
-        self._commit_and_retire(changes, number, retire_below=previous_full)
-
-    def add(self, increments: DataFrame, number: int, keep: Keep | None = None) -> None:
-        """Add one row of increments per key to the stored figures; pass ``keep`` unless they are stored already."""
-        if self.commits():
-            increments = self._typed(increments if keep is None else keep(increments))
-            sums = [F.expr(f"sum(`{name}`) AS `{name}`") for name in self.schema if name not in self.key]
-            stored = self.read(among=increments.select(*self.key))
-            increments = stored.unionByName(increments).groupBy(*self.key).agg(*sums)
-        self.upsert(increments, number)
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; ``among`` holds values of key columns and spares reading the others."""
-        live = self._live_commits()
-        rows = self._versions(live)
-        if among is not None:
-            rows = narrow_to(rows, among)
-        return self._visible(self._latest(rows) if len(live) > 1 else rows)
-
-    def written_by(self, number: int) -> DataFrame:
-        """The rows that one commit wrote, which include all that it changed."""
-        return self._visible(self._versions([number]))
-
-    def _live_commits(self) -> list[int]:
-        numbers = self.commits()
-        last_full = max((each for each in numbers if each % self._FULL_EVERY == 0), default=0)
-        return [each for each in numbers if each >= last_full]
-
-    def _versions(self, numbers: Sequence[int]) -> DataFrame:
-        return self._scan(numbers, {**self.schema, self._CLEARED: "boolean", COMMIT: "bigint"})
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return top_ranked(versions, self.key, COMMIT, 1)
-
-    def _visible(self, versions: DataFrame) -> DataFrame:
-        return versions.where(f"NOT {self._CLEARED}").drop(self._CLEARED, COMMIT)
+    _PREFIX = "version-"
+
+    def __init__(self, folder: Folder, schema: Schema, part: str):
+        super().__init__(folder, schema, partition_by=["part"])
+        self._part = F.expr(f"greatest({part}, 0)")
+
+    @cached_property
+    def _versions(self) -> dict[int, list[int]]:
+        """The versions of each part, ascending. They are listed once and then kept up to date here."""
+        versions = defaultdict(list)
+        for number in self.commits():
+            for part in self.commit_folder(number).numbered("part="):
+                versions[part].append(number)
+        return versions
+
+    def parts(self) -> list[int]:
+        return sorted(self._versions)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        return sorted(part for (part,) in rows.select(self._part).distinct().collect())
+
+    def read(self, parts: Sequence[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of some parts or all, as they are or as they were ``before`` a version was written."""
+        places = []
+        for part in self.parts() if parts is None else parts:
+            if numbers := [each for each in self._versions.get(part, ()) if before is None or each < before]:
+                places.append(f"{numbers[-1]}/part={part}")
+        return self._scan(places, recursiveFileLookup="true")
+
+    def replace(self, parts: Sequence[int], rows: DataFrame, number: int) -> None:
+        """Make ``rows`` the whole content of these parts. Of this object's own older versions, one per part stays."""
+        versions = self._versions
+        if self.has(number):
+            return
+        placed = self._typed(rows).withColumn("part", self._part).hint("rebalance", "part")
+        self._written[number] = self._commit(placed, number, subfolders=[f"part={part}" for part in parts])
+        for part in parts:
+            versions[part].append(number)
+            for superseded in [each for each in versions[part][:-2] if each in self._written]:
+                versions[part].remove(superseded)
+                (self._written[superseded] / f"part={part}").remove()
+                if not self._written[superseded].numbered("part="):
+                    self._written.pop(superseded).remove()
+
+    def add(self, parts: Sequence[int], increments: DataFrame, key: Sequence[str], number: int) -> None:
+        """Add the increments, which lie in these parts, to the stored figures of their keys."""
+        sums = [F.expr(f"sum(`{name}`) AS `{name}`") for name in self.schema if name not in key]
+        self.replace(parts, self.read(parts).union(self._typed(increments)).groupBy(*key).agg(*sums), number)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.cleansing import blank_nulls, read_feed
 from tillhouse.schemas import FEED, ORDER_LINE
-from tillhouse.sources.replay import LINES_PER_CORE
+from tillhouse.sources.replay import FeedReplay
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.tables import AppendTable
 from tillhouse.streaming.job import DISK_BACKED_STATE, TableJob
@@ -24,9 +24,6 @@ HORIZON_LINES = 10_000
 
 KEPT_LINES = {**dict.fromkeys(ORDER_LINE, "string"), **FEED}
 
-_CLOCK_START = 2**52
-"""Puts line 0 well after 1970, where Spark's watermark begins, so that no line is late from the outset."""
-
 
 def _newly_first(lines: DataFrame, key: Sequence[str], *scope: Column) -> DataFrame:
     """Per key and scope, the ``earliest`` line if it came in this batch, which its timestamp identifies."""
@@ -55,18 +52,16 @@ def unseen_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
 def first_arrivals_within(lines: DataFrame, key: Sequence[str], horizon: int) -> DataFrame:
     """The lines whose key hasn't been seen lately. State is bounded by the horizon, not by the stream's length.
 
-    Time is counted in line numbers, since the dates on the lines run late or are unreadable, and is cut
-    into periods of ``horizon`` lines. A line is dropped if its key occurred earlier in its own period or
-    in the one before: always within ``horizon`` lines, never beyond twice that, wherever batches end.
-    Lines may arrive up to ``horizon`` out of order; the watermark may discard those that are later still.
-    It moves in steps of a thousand lines, so a smaller horizon saves no more memory than that.
+    Time is the lines' ``arrival_no``, which must count them from 1 in the order in which they come. Their dates run
+    late or are unreadable, and their line numbers may have gaps or start anew; this clock only rises, so the watermark
+    clears old state but never meets a late line. Time is cut into periods of ``horizon`` lines. A line is dropped if
+    its key occurred earlier in its own period or in the one before: always within ``horizon`` lines, never beyond
+    twice that, wherever batches end. State is cleared in steps of a thousand lines, however small the horizon.
     """
-    start = _CLOCK_START - _CLOCK_START % horizon
     period, two_periods = f"{horizon} microseconds", f"{2 * horizon} microseconds"
-    delay = f"{-(-horizon // 1000)} milliseconds"
-    clocked = lines.withColumn("clock", F.expr(f"timestamp_micros(line_no + {start})")).withWatermark("clock", delay)
+    clocked = lines.withColumn("clock", F.timestamp_micros("arrival_no")).withWatermark("clock", "0 seconds")
     firsts = _newly_first(clocked, key, F.window("clock", two_periods, period))
-    in_later_period = f"earliest.line_no + {start} >= unix_micros(window.end) - {horizon}"
+    in_later_period = f"earliest.arrival_no >= unix_micros(window.end) - {horizon}"
     return firsts.where(in_later_period).select(*key, "earliest.*").drop("batch")
 
 
@@ -111,6 +106,5 @@ def stream_dedup_bounded_state(
     A repeat more than twice the horizon after the pair's previous line is kept as a new line.
     """
     job = FeedDedup(spark, output, horizon)
-    # The state also holds the current batch, so batches must not grow with the backlog.
-    job.replay(read_feed(spark, data_dir), batch_lines or LINES_PER_CORE * spark.sparkContext.defaultParallelism)
+    job.consume(FeedReplay(read_feed(spark, data_dir), job.inbox_folder, batch_lines, count_arrivals=True))
     return job.result()

@@ -5,9 +5,12 @@ from tillhouse.streaming.dedup import HORIZON_LINES
 
 _LINES = f"""{WITH_CLEAN_SOURCES}
 SELECT order_id, product_id, line_no, customer_id, quantity, order_date
-FROM (SELECT *, lag(line_no) OVER (PARTITION BY order_id, product_id ORDER BY line_no) AS previous FROM feed)
+FROM (
+    SELECT *, lag(place) OVER (PARTITION BY order_id, product_id ORDER BY place) AS previous
+    FROM (SELECT *, row_number() OVER (ORDER BY line_no) AS place FROM feed)
+)
 """
 
 FIRST_LINES = f"{_LINES} WHERE previous IS NULL"
 
-LINES_NOT_SEEN_LATELY = f"{FIRST_LINES} OR floor(line_no / {HORIZON_LINES}) - floor(previous / {HORIZON_LINES}) > 1"
+LINES_NOT_SEEN_LATELY = f"{FIRST_LINES} OR floor(place / {HORIZON_LINES}) - floor(previous / {HORIZON_LINES}) > 1"

@@ -105,7 +105,8 @@ def land_csv_folder(
 ) -> DataFrame:
     """Land the order lines of the CSV files in a folder, a limited number of files at a time.
 
-    Run again with the same ``output``, it takes only the files that have arrived since.
+    Run again with the same ``output``, it takes only the files that have arrived since. Files are taken oldest
+    first; of equally old ones, any may be taken first.
     """
     job = FeedLanding(spark, output)
     job.run(stream_feed_csv(spark, folder, files_per_batch, line_breaks, wait=follow), follow)
@@ -147,4 +148,4 @@ def stream_quarantine(
     """Set aside, with its reason, each line that has a bad quantity or is an order's first for an unknown product."""
     job = FeedScreening(cleansing.read_products(spark, data_dir), output)
     job.replay(cleansing.read_feed(spark, data_dir), batch_lines)
-    return job.quarantine.rejected.read()
+    return job.quarantine.lines()

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.replay import FeedReplay
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import output_folder
-from tillhouse.storage.tables import AppendTable, KeyedTable, SnapshotTable
+from tillhouse.storage.tables import AppendTable, PartitionedTable, SnapshotTable
 
 REFRESH_SECONDS = 1.5
 
-_REPLAY_POLL_SECONDS = 0.1
+INBOX_POLL_SECONDS = 0.1
+
+_CLEAR_EVERY_BATCHES = 16
 
 DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,6 +46,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str | Folder | None = None):
         self.spark = spark
         self.folder = output_folder(spark, folder, type(self).__name__)
+        self.inbox_folder = self.folder / "inbox"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs in the streaming query itself, and can use Spark's state store."""
@@ -52,40 +56,53 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """Store one micro-batch. After a failure Spark calls this again with the same rows and number."""
 
+    def has_checkpoint(self) -> bool:
+        return (self.folder / "checkpoint/offsets").exists()
+
     def before_start(self) -> None:
         """Called at the start of every run."""
 
+    def running(self) -> AbstractContextManager[None]:
+        """Encloses :meth:`run`, for a job that keeps a second query going beside its own."""
+        return nullcontext()
+
     def start(self, stream: DataFrame, refresh_seconds: float = REFRESH_SECONDS) -> StreamingQuery:
         """Follow the stream until the returned query is stopped, looking for news at the given interval."""
         return self._start(stream, processingTime=f"{round(refresh_seconds * 1000)} milliseconds")
 
-    def run(self, stream: DataFrame, follow: bool = False, refresh_seconds: float | None = None) -> None:
+    def run(
+        self,
+        stream: DataFrame,
+        follow: bool = False,
+        refresh_seconds: float | None = None,
+        as_long_as: Callable[[], bool] = lambda: True,
+    ) -> None:
         """Work through all that has arrived and stop, or ``follow`` the stream until stopped. Errors are raised.
 
-        A run that ends by itself makes no pause between batches, unless it is given a refresh interval.
+        A run that ends by itself makes no pause between batches, unless it is given a refresh interval. One that
+        follows also stops once ``as_long_as`` no longer holds.
         """
         if follow:
-            with _stopping(self.start(stream, refresh_seconds or REFRESH_SECONDS)) as query:
-                query.awaitTermination()
+            with self.running(), stopping(self.start(stream, refresh_seconds or REFRESH_SECONDS)) as query:
+                while not query.awaitTermination(REFRESH_SECONDS) and as_long_as():
+                    continue
         elif refresh_seconds:
-            with _stopping(self.start(stream, refresh_seconds)) as query:
+            with self.running(), stopping(self.start(stream, refresh_seconds)) as query:
                 query.processAllAvailable()
         else:
-            with _stopping(self._start(stream, availableNow=True)) as query:
+            with self.running(), stopping(self._start(stream, availableNow=True)) as query:
                 query.awaitTermination()
 
     def replay(self, feed: DataFrame, batch_lines: int | None = None, min_batches: int = 2) -> None:
         """Stream a stored feed in ``line_no`` order, one slice per batch, then stop. Errors are raised."""
-        source = FeedReplay(feed, self.folder / "inbox", batch_lines, min_batches)
-        query = self.start(source.stream(), _REPLAY_POLL_SECONDS)
-        with _stopping(query), closing(source.deliveries()) as slices:
+        self.consume(FeedReplay(feed, self.inbox_folder, batch_lines, min_batches))
+
+    def consume(self, inbox: Inbox, follow: bool = False) -> None:
+        """Take one delivery per batch until none is waiting, or ``follow`` the source until stopped."""
+        with stopping(self.start(inbox.stream(), INBOX_POLL_SECONDS)) as query:
             query.processAllAvailable()
-            for _ in slices:
-                query.processAllAvailable()
-                if not query.isActive:
-                    # Stopped from outside: the slices stay for the run that resumes.
-                    return
-        source.clear_consumed()
+            while _drained(inbox, query) and follow and not query.awaitTermination(REFRESH_SECONDS):
+                continue
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         self.write_batch(batch, number)
@@ -100,14 +117,14 @@ class StreamJob(ABC):
 class TableJob(StreamJob):
     """A job whose outcome is one ``table``, which it commits last in each batch, under the batch's number."""
 
-    table: AppendTable | SnapshotTable | KeyedTable
+    table: AppendTable | SnapshotTable | PartitionedTable
 
     def result(self) -> DataFrame:
         """The outcome as of the last finished batch."""
         return self.table.read()
 
     def before_start(self) -> None:
-        if not (self.folder / "checkpoint/offsets").exists() and self.table.commits():
+        if not self.has_checkpoint() and self.table.commits():
             raise RuntimeError(f"{self.folder} has output but no checkpoint; start again in a new folder")
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
@@ -118,8 +135,22 @@ class TableJob(StreamJob):
             batch.write.format("noop").mode("append").save()
 
 
+def _drained(inbox: Inbox, query: StreamingQuery) -> bool:
+    """Whether the query took all that was waiting. If it is stopped from outside, deliveries stay for the next run."""
+    with closing(inbox.deliveries()) as deliveries:
+        for count, _ in enumerate(deliveries, 1):
+            query.processAllAvailable()
+            if not query.isActive:
+                return False
+            if count % _CLEAR_EVERY_BATCHES == 0:
+                inbox.clear_consumed()
+    if query.isActive:
+        inbox.clear_consumed()
+    return True
+
+
 @contextmanager
-def _stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
     try:
         yield query
     finally:

@@ -1,7 +1,13 @@
-"""Bought-together counts kept current while the lines of an order arrive any time apart."""
+"""Bought-together counts kept current while the lines of an order arrive any time apart.
+
+Two kinds of state are needed, one by order and one by pair, and Spark allows one updating aggregation per query. So
+one query turns each batch of facts into changes of pair counts, and a second, kept in step with it, sums these.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,76 +15,124 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.pairs import BASKET_LIMIT, PAIR, Baskets, add_counts, bulk_occurrences, count_pairs
-from tillhouse.plans.star import Star, stream_facts
+from tillhouse.plans.star import Star
 from tillhouse.schemas import ORDER_LINE
 from tillhouse.session import side_by_side
+from tillhouse.sources.tables import ALL_FILES, stream_parquet
 from tillhouse.storage.folders import Folder
-from tillhouse.storage.scratch import Scratch
-from tillhouse.storage.tables import AppendTable, KeyedTable
-from tillhouse.streaming.job import TableJob
+from tillhouse.storage.scratch import Keep, Scratch
+from tillhouse.storage.tables import AppendTable, LogTable, SnapshotTable
+from tillhouse.streaming.facts import run_on_facts
+from tillhouse.streaming.job import DISK_BACKED_STATE, INBOX_POLL_SECONDS, TableJob, stopping
 
 _LINE = {"basket": "string", "item": "string"}
 _COUNT = {**dict.fromkeys(PAIR, "string"), "together": "bigint"}
 
 
+class _PairTotals(TableJob):
+    """Sums changes of pair counts in the state store. Its table holds the new totals of the pairs changed last."""
+
+    output_mode = "update"
+    settings = DISK_BACKED_STATE
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder.spark, folder)
+        self.table = SnapshotTable(self.folder / "last_changed", _COUNT)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.groupBy(*PAIR).agg(F.expr("sum(together) AS together"))
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        self.table.replace(batch, number)
+
+
 class LivePairs(TableJob):
     """The pairs of products that at least ``min_orders`` orders hold, which must stay the same for a folder.
 
-    A batch looks up the earlier lines of its own orders, and changes the stored counts by those orders'
-    pairs now minus their pairs before. An order that outgrows ``basket_limit`` thereby takes its pairs
-    back. From then on its lines are stored as they are, and counted by the prefix filter of
-    :mod:`tillhouse.operators.pairs` whenever a batch touches their products.
+    The state store knows in which batches each order had lines, so a batch rereads only those of its own orders. It
+    changes the counts by those orders' pairs now minus their pairs before. An order that outgrows ``basket_limit``
+    thereby takes its pairs back. From then on its lines are stored as they are, and counted by the prefix filter of
+    :mod:`tillhouse.operators.pairs`. Counts only rise, so ``table`` gets each new one and a pair's highest is current.
     """
 
-    reads = ("order_id", "product_key")
+    output_mode = "update"
+    settings = DISK_BACKED_STATE
 
     def __init__(
         self, star: Star, folder: str | Folder | None = None, min_orders: int = 3, basket_limit: int = BASKET_LIMIT
     ):
         super().__init__(star.facts.sparkSession, folder)
         self._lines = AppendTable(self.folder / "order_lines", _LINE)
-        self._bulk_lines = AppendTable(self.folder / "bulk_order_lines", _LINE)
-        self._counts = KeyedTable(self.folder / "small_order_counts", _COUNT, PAIR)
-        self.table = KeyedTable(self.folder / "frequent_pairs", _COUNT, PAIR)
+        self._bulk_lines = LogTable(self.folder / "bulk_order_lines", _LINE)
+        self._changes = AppendTable(self.folder / "small_order_changes", _COUNT)
+        self._totals = _PairTotals(self.folder / "small_order_totals")
+        self.table = AppendTable(self.folder / "frequent_pairs", _COUNT)
         self._star, self._min_orders, self._limit = star, min_orders, basket_limit
 
+    @contextmanager
+    def running(self) -> Iterator[None]:
+        self._changes.folder.create()
+        changes = stream_parquet(self.spark, str(self._changes.folder), _COUNT, ALL_FILES)
+        with stopping(self._totals.start(changes, INBOX_POLL_SECONDS)) as self._summing:
+            yield
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The facts, and for each of their orders the times of all its ``batches``; this batch's time is ``now``."""
+        facts = stream.selectExpr("order_id", "product_key", "unix_millis(current_timestamp()) AS now")
+        orders = facts.groupBy("order_id").agg(F.expr("collect_set(now) AS batches"))
+        return facts.unionByName(orders.select("batches"), allowMissingColumns=True)
+
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with Scratch(self.spark) as scratch:
-            arrived = scratch.keep(self._star.with_facts(batch).joined(*ORDER_LINE).toDF(*_LINE).distinct())
-            earlier = scratch.keep(narrow_to(self._lines.read(last=number - 1), arrived.select("basket")))
+            rows = scratch.keep(batch)
+            facts = rows.where("now IS NOT NULL")
+            if (first := facts.first()) is None:
+                return
+            times = [each for (each,) in rows.select(F.explode("batches")).distinct().collect() if each != first.now]
+            arrived = scratch.keep(self._star.with_facts(facts).joined(*ORDER_LINE).toDF(*_LINE).distinct())
+            stored = self._lines.read_commits([each for each in times if self._lines.has(each)])
+            earlier = scratch.keep(narrow_to(stored, arrived.select("basket")))
             fresh = arrived.join(earlier, list(_LINE), "left_anti")
             touched = earlier.union(fresh)
             side_by_side(
                 self.spark,
-                partial(self._lines.append, fresh, number),
-                partial(self._recount, earlier, touched, number, scratch),
+                partial(self._lines.append, fresh, first.now),
+                partial(self._recount, earlier, touched, number, scratch.keep),
             )
-            counts = self._counts_that_may_have_changed(touched, number, scratch)
-            self.table.upsert(counts.where(f"together >= {self._min_orders:d}"), number)
+            counts = self._counts_that_may_have_risen(touched, number, scratch.keep)
+            self.table.append(counts.where(f"together >= {self._min_orders:d}"), number)
 
-    def _recount(self, earlier: DataFrame, touched: DataFrame, number: int, scratch: Scratch) -> None:
-        now = Baskets(touched, self._limit, scratch.keep)
+    def _recount(self, earlier: DataFrame, touched: DataFrame, number: int, keep: Keep) -> None:
+        now = Baskets(touched, self._limit, keep)
         changes, bulk_lines = count_pairs(now.small_occurrences()), now.bulk_lines
         if not earlier.isEmpty():
-            before = Baskets(earlier, self._limit, scratch.keep)
+            before = Baskets(earlier, self._limit, keep)
             taken_back = count_pairs(before.small_occurrences()).withColumn("together", F.expr("-together"))
             changes = add_counts(changes, taken_back).where("together <> 0")
             if before.bulk_lines is not None:
                 bulk_lines = bulk_lines.join(before.bulk_lines, list(_LINE), "left_anti")
-        self._counts.add(changes, number, scratch.keep)
+        self._changes.append(changes, number)
         if bulk_lines is not None:
             self._bulk_lines.append(bulk_lines, number)
+        self._summing.processAllAvailable()
+        if not self._summing.isActive:
+            raise RuntimeError("the query that sums the pairs was stopped in mid-batch; run the job again")
 
-    def _counts_that_may_have_changed(self, touched: DataFrame, number: int, scratch: Scratch) -> DataFrame:
+    def _counts_that_may_have_risen(self, touched: DataFrame, number: int, keep: Keep) -> DataFrame:
+        """Exact for every pair that this batch raised, and too high for none."""
+        small = self._totals.table.read().where(F.lit(self._changes.has(number)))
         if not self._bulk_lines.commits():
-            return self._counts.written_by(number)
-        products = scratch.keep(touched.select("item").distinct())
-        small = scratch.keep(narrow_to(self._counts.read(among=products.toDF("item1")), products.toDF("item2")))
-        bulk_lines = scratch.keep(narrow_to(self._bulk_lines.read(), products))
-        return add_counts(small, count_pairs(bulk_occurrences(bulk_lines, small, self._min_orders, scratch.keep)))
+            return small
+        products = keep(touched.select("item").distinct())
+        if self._bulk_lines.has(number):
+            # A bulk order's new line raises pairs that were never formed, so their totals are found by product.
+            changes = narrow_to(narrow_to(self._changes.read(), products.toDF("item1")), products.toDF("item2"))
+            small = keep(self._totals.transform(changes))
+        bulk_lines = keep(narrow_to(self._bulk_lines.read(), products))
+        return add_counts(small, count_pairs(bulk_occurrences(bulk_lines, small, self._min_orders, keep)))
 
     def result(self) -> DataFrame:
-        return self.table.read().toDF("product1_id", "product2_id", "orders_together")
+        return self.table.read().groupBy(*PAIR).max("together").toDF("product1_id", "product2_id", "orders_together")
 
 
 def stream_product_pairs(
@@ -90,6 +144,4 @@ def stream_product_pairs(
     min_orders: int = 3,
 ) -> DataFrame:
     """Keep the pairs of products that at least ``min_orders`` orders hold current while facts arrive."""
-    job = LivePairs(Star.open(spark, data_dir), output, min_orders)
-    job.run(stream_facts(spark, data_dir, files_per_batch), follow)
-    return job.result()
+    return run_on_facts(spark, data_dir, partial(LivePairs, min_orders=min_orders), output, files_per_batch, follow)

@@ -1,26 +1,40 @@
 """Reports kept current as stored tables. Nothing is ever too late: a sale counts on its own day, however old.
 
-Each batch rewrites only the rows that it affects. Dimensions are joined per batch, after the facts
-have been summed where that is possible, so a job can follow a warehouse that is still being loaded.
+Tables are partitioned by month, and a batch reads and replaces only the months that it affects. Dimensions are joined
+per batch, after the facts have been summed, so a job can follow a warehouse that is still being loaded.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
+from tillhouse.functions.dates import DATE_FORMATS
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_ranked
 from tillhouse.plans import cleansing
 from tillhouse.plans.reports import SPIKE_FACTOR, TOP
-from tillhouse.plans.star import Star, stream_facts
-from tillhouse.schemas import ORDER_LINE, TOTAL
+from tillhouse.plans.star import Star
+from tillhouse.schemas import ORDER_LINE, TOTAL, Schema
 from tillhouse.storage.folders import Folder
-from tillhouse.storage.scratch import Scratch, materialize
-from tillhouse.storage.tables import KeyedTable
+from tillhouse.storage.scratch import Keep, Scratch, materialize
+from tillhouse.storage.tables import PartitionedTable, SnapshotTable
 from tillhouse.streaming.dedup import first_arrivals
+from tillhouse.streaming.facts import run_on_facts
 from tillhouse.streaming.job import DISK_BACKED_STATE, TableJob
 
+_PRODUCT_DAY = ["product_key", "date_key"]
+_PRODUCT_GROUP = "pmod(xxhash64(product_id), 16)"
+
+
+def _month_of(day: str) -> str:
+    return f"12 * year({day}) + month({day})"
+
 
 class DailyRevenue(TableJob):
     """Sales, quantity and revenue per day and product category, straight from the raw feed."""
@@ -28,11 +42,14 @@ class DailyRevenue(TableJob):
     output_mode = "update"
     settings = DISK_BACKED_STATE
 
-    def __init__(self, products: DataFrame, folder: str | Folder | None = None):
+    def __init__(
+        self, products: DataFrame, folder: str | Folder | None = None, date_formats: Sequence[str] = DATE_FORMATS
+    ):
         super().__init__(products.sparkSession, folder)
         key = {"sale_date": "date", "product_category": "string"}
         figures = {"sale_count": "bigint", "total_quantity": "bigint", "total_revenue": TOTAL}
-        self.table = KeyedTable(self.folder / "daily_revenue", key | figures, list(key))
+        self.table = PartitionedTable(self.folder / "daily_revenue", key | figures, _month_of("sale_date"))
+        self._key, self._date_formats = list(key), date_formats
         self._products = materialize(products.select("product_id", "product_category", "exact_price"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -40,13 +57,11 @@ class DailyRevenue(TableJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with Scratch(self.spark) as scratch:
-            sales = cleansing.priced(cleansing.with_products(scratch.keep(batch), self._products))
-            increments = sales.groupBy(*self.table.key).agg(
-                F.expr("count(*) AS sale_count"),
-                F.expr("sum(quantity) AS total_quantity"),
-                money.total("revenue").alias("total_revenue"),
-            )
-            self.table.add(increments, number, scratch.keep)
+            lines = cleansing.with_products(scratch.keep(batch), self._products)
+            counts = F.expr("count(*) AS sale_count"), F.expr("sum(quantity) AS total_quantity")
+            per_key = cleansing.priced(lines, date_formats=self._date_formats).groupBy(*self._key)
+            increments = scratch.keep(per_key.agg(*counts, money.total("revenue").alias("total_revenue")))
+            self.table.add(self.table.parts_of(increments), increments, self._key, number)
 
 
 class StoreQuarterlySales(TableJob):
@@ -58,8 +73,8 @@ class StoreQuarterlySales(TableJob):
         super().__init__(star.facts.sparkSession, folder)
         key = {"store_name": "string", "year_no": "int", "quarter_no": "int"}
         figures = {"total_revenue": TOTAL, "total_quantity": "bigint"}
-        self.table = KeyedTable(self.folder / "store_quarterly_sales", key | figures, list(key))
-        self._star = star
+        self.table = SnapshotTable(self.folder / "store_quarterly_sales", key | figures)
+        self._star, self._key = star, list(key)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         sums = (F.expr(f"sum({name}) AS {name}") for name in ("revenue", "quantity"))
@@ -67,74 +82,116 @@ class StoreQuarterlySales(TableJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with Scratch(self.spark) as scratch:
-            quarters = self._star.with_facts(scratch.keep(batch)).totals(*self.table.key).select(*self.table.schema)
-            self.table.upsert(quarters.subtract(self.table.read()), number)
+            self.table.replace(self._star.with_facts(scratch.keep(batch)).totals(*self._key), number)
 
 
-class MonthlyTopProducts(TableJob):
-    """Each month's best-selling products.
+class _OnProductDays(TableJob):
+    """A report on revenue per product and day.
 
-    Returns can push a leader down, so every product's monthly total is stored; a batch ranks again
-    only the months that it touched.
+    Spark's state store keeps the running sums and hands over only those that a batch changed. They are laid out by
+    ``month``, with the ``calendar`` attributes of their day, so that a report can reread just the months it needs.
     """
 
-    reads = ("product_key", "date_key", "quantity", "revenue")
+    output_mode = "update"
+    settings = DISK_BACKED_STATE
+    table: PartitionedTable
 
-    def __init__(self, star: Star, folder: str | Folder | None = None, top: int = TOP):
+    def __init__(self, star: Star, folder: str | Folder | None, calendar: Schema, month: str):
         super().__init__(star.facts.sparkSession, folder)
-        month = ["year_no", "month_no"]
-        total = {**dict.fromkeys(month, "int"), "product_id": "string", "total_revenue": TOTAL}
-        self._totals = KeyedTable(self.folder / "monthly_totals", total, [*month, "product_id"])
-        self.table = KeyedTable(self.folder / "top_products", total | {"rank_no": "int"}, month)
-        self._star, self._top = star, top
+        schema = {**dict.fromkeys(_PRODUCT_DAY, "bigint"), "product_id": "string", **calendar, "revenue": TOTAL}
+        self._days = PartitionedTable(self.folder / "product_days", schema, month)
+        self._star = star
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.groupBy(*_PRODUCT_DAY).agg(money.total("revenue").alias("revenue"))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        month = self.table.key
         with Scratch(self.spark) as scratch:
-            increments = scratch.keep(self._star.with_facts(batch).revenue(*self._totals.key))
-            self._totals.add(increments, number)
-            totals = self._totals.read(among=increments.select(*month).distinct())
-            self.table.upsert(top_ranked(totals, month, "total_revenue", self._top, rank="rank_no"), number)
+            changed = scratch.keep(self._star.with_facts(scratch.keep(batch)).joined(*self._days.schema))
+            if months := self._days.parts_of(changed):
+                unchanged = self._days.read(months).join(changed, _PRODUCT_DAY, "left_anti")
+                self._days.replace(months, unchanged.unionByName(changed), number)
+                self._publish(changed, months, number, scratch.keep)
+
+    @abstractmethod
+    def _publish(self, changed: DataFrame, months: Sequence[int], number: int, keep: Keep) -> None:
+        """Bring ``table`` up to date with the ``changed`` days, which lie in these ``months``."""
+
+
+class MonthlyTopProducts(_OnProductDays):
+    """Each month's best-selling products. Returns can push a leader down, so a touched month is ranked anew."""
 
+    def __init__(self, star: Star, folder: str | Folder | None = None, top: int = TOP):
+        self._month, part = {"year_no": "int", "month_no": "int"}, "12L * year_no + month_no"
+        super().__init__(star, folder, self._month, part)
+        leader = {**self._month, "product_id": "string", "total_revenue": TOTAL, "rank_no": "int"}
+        self.table = PartitionedTable(self.folder / "top_products", leader, part)
+        self._top = top
+
+    def _publish(self, changed: DataFrame, months: Sequence[int], number: int, keep: Keep) -> None:
+        per_product = self._days.read(months).groupBy(*self._month, "product_id")
+        totals = per_product.agg(money.total("revenue").alias("total_revenue"))
+        self.table.replace(months, top_ranked(totals, list(self._month), "total_revenue", self._top, "rank_no"), number)
 
-class RevenueSpikeAlerts(TableJob):
+
+class RevenueSpikeAlerts(_OnProductDays):
     """The days on which a product earned more than ``factor`` times its average of earlier days.
 
-    A late fact shifts the average of all later days, so a batch replaces all alerts of the products
-    that it touched. A product has one stored row per day, however much it sells.
+    A fact shifts the average of all later days but of no earlier one. With each product's lifetime figures at hand,
+    a batch therefore reads only the months from its earliest on, and writes only those in which an alert changed.
     """
 
-    reads = ("product_key", "date_key", "quantity", "revenue")
-
     def __init__(self, star: Star, folder: str | Folder | None = None, factor: float = SPIKE_FACTOR):
-        super().__init__(star.facts.sparkSession, folder)
+        super().__init__(star, folder, {"full_date": "date"}, _month_of("full_date"))
         day = {"product_id": "string", "full_date": "date", "daily_revenue": TOTAL}
         alert = day | {"earlier_days": "bigint", "earlier_average": "double"}
-        self._days = KeyedTable(self.folder / "product_days", day, ["product_id", "full_date"])
-        self.table = KeyedTable(self.folder / "alerts", alert, ["product_id"])
-        self._star, self._factor = star, factor
-
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        earlier = Window.partitionBy("product_id").orderBy("full_date").rowsBetween(Window.unboundedPreceding, -1)
-        history = {"earlier_days": F.count("*").over(earlier), "earlier_revenue": F.sum("daily_revenue").over(earlier)}
-        with Scratch(self.spark) as scratch:
-            increments = scratch.keep(self._star.with_facts(batch).revenue(*self._days.key).toDF(*self._days.schema))
-            self._days.add(increments, number)
-            products = increments.select("product_id").distinct()
-            alerts = (
-                self._days.read(among=products)
-                .withColumns(history)
-                .where(money.exceeds_mean("daily_revenue", self._factor, "earlier_revenue", "earlier_days"))
-                .withColumn("earlier_average", F.expr("CAST(earlier_revenue AS double) / earlier_days"))
-            )
-            self.table.upsert(alerts, number, clearing=products)
+        lifetime = {"product_id": "string", "days": "bigint", "revenue": TOTAL}
+        self._lifetimes = PartitionedTable(self.folder / "lifetimes", lifetime, _PRODUCT_GROUP)
+        self.table = PartitionedTable(self.folder / "alerts", alert, _month_of("full_date"))
+        self._factor = factor
+
+    def _publish(self, changed: DataFrame, months: Sequence[int], number: int, keep: Keep) -> None:
+        products = keep(changed.select("product_id").distinct())
+        groups, onward = self._lifetimes.parts_of(products), [each for each in self._days.parts() if each >= months[0]]
+
+        def days_in(stored: DataFrame) -> DataFrame:
+            per_day = lookup(stored, products, "product_id", "left_semi").groupBy("product_id", "full_date")
+            return per_day.agg(money.total("revenue").alias("daily_revenue"))
+
+        gained = days_in(self._days.read(months)).selectExpr("product_id", "1 AS days", "daily_revenue AS revenue")
+        lost = days_in(self._days.read(months, before=number)).selectExpr("product_id", "-1", "-daily_revenue")
+        self._lifetimes.add(groups, gained.union(lost), ["product_id"], number)
+
+        alerts = keep(self._alerts(days_in(self._days.read(onward)).join(self._lifetimes.read(groups), "product_id")))
+        former = lookup(self.table.read(onward), products, "product_id", "left_semi")
+        altered = self.table.parts_of(alerts.union(former).groupBy(*alerts.columns).count().where("count = 1"))
+        of_others = lookup(self.table.read(altered), products, "product_id", "left_anti")
+        self.table.replace(altered, of_others.union(alerts.where(F.expr(_month_of("full_date")).isin(altered))), number)
+
+    def _alerts(self, days: DataFrame) -> DataFrame:
+        """What a product sold before a day is its lifetime's figure less that day and all later ones."""
+        onward = Window.partitionBy("product_id").orderBy(F.desc("full_date")).rowsBetween(Window.unboundedPreceding, 0)
+        earlier = {
+            "earlier_days": F.col("days") - F.count("*").over(onward),
+            "earlier_revenue": F.col("revenue") - F.sum("daily_revenue").over(onward),
+        }
+        return (
+            days.withColumns(earlier)
+            .where(money.exceeds_mean("daily_revenue", self._factor, "earlier_revenue", "earlier_days"))
+            .withColumn("earlier_average", F.expr("CAST(earlier_revenue AS double) / earlier_days"))
+            .select(*self.table.schema)
+        )
 
 
 def stream_daily_revenue(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch_lines: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_lines: int | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """Keep revenue per day and product category current from the raw feed, with late lines counted on their own day."""
-    job = DailyRevenue(cleansing.read_products(spark, data_dir), output)
+    job = DailyRevenue(cleansing.read_products(spark, data_dir), output, date_formats)
     job.replay(cleansing.read_feed(spark, data_dir), batch_lines)
     return job.result()
 
@@ -147,9 +204,7 @@ def stream_store_quarterly_sales(
     follow: bool = False,
 ) -> DataFrame:
     """Maintain the quarterly store view as a stored table while facts arrive."""
-    job = StoreQuarterlySales(Star.open(spark, data_dir), output)
-    job.run(stream_facts(spark, data_dir, files_per_batch), follow)
-    return job.result()
+    return run_on_facts(spark, data_dir, StoreQuarterlySales, output, files_per_batch, follow)
 
 
 def stream_top_products(
@@ -161,9 +216,7 @@ def stream_top_products(
     top: int = TOP,
 ) -> DataFrame:
     """Keep each month's best-selling products current while facts arrive; ties share a rank and all stay."""
-    job = MonthlyTopProducts(Star.open(spark, data_dir), output, top)
-    job.run(stream_facts(spark, data_dir, files_per_batch), follow)
-    return job.result()
+    return run_on_facts(spark, data_dir, partial(MonthlyTopProducts, top=top), output, files_per_batch, follow)
 
 
 def stream_revenue_spikes(
@@ -175,6 +228,4 @@ def stream_revenue_spikes(
     factor: float = SPIKE_FACTOR,
 ) -> DataFrame:
     """Alert on the days when a product earns more than twice its earlier average; late facts can withdraw an alert."""
-    job = RevenueSpikeAlerts(Star.open(spark, data_dir), output, factor)
-    job.run(stream_facts(spark, data_dir, files_per_batch), follow)
-    return job.result()
+    return run_on_facts(spark, data_dir, partial(RevenueSpikeAlerts, factor=factor), output, files_per_batch, follow)

@@ -1,28 +1,26 @@
-"""The main job: stream order lines into the star schema.
-
-A load tells repeats by the stored facts, which is cheapest for a backlog in a few large batches. For
-many small batches on a long history, ``remember_lines`` makes it use Spark's state store instead.
-"""
+"""The main job: stream order lines into the star schema."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import parsing
+from tillhouse.functions import dates, parsing
+from tillhouse.functions.dates import DATE_FORMATS
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.cleansing import good_lines, read_feed
+from tillhouse.operators.ranking import first_per_key
+from tillhouse.plans.cleansing import blank_nulls, good_lines, read_feed
 from tillhouse.plans.star import Star
-from tillhouse.schemas import CUSTOMER, FACT, FACT_TABLE, ORDER_LINE, PRODUCT, STAR_TABLES
-from tillhouse.sources.csv_files import stream_feed_csv, with_line_numbers, with_places
+from tillhouse.schemas import CUSTOMER, FACT_TABLE, ORDER_LINE, PRODUCT, STAR_TABLES
+from tillhouse.sources.csv_arrivals import CsvArrivals
 from tillhouse.sources.tables import ALL_FILES, read_table, stream_parquet
-from tillhouse.storage.folders import Folder
-from tillhouse.storage.scratch import Keep, Scratch
-from tillhouse.storage.tables import SnapshotTable
+from tillhouse.storage.folders import Bookmark, Folder
+from tillhouse.storage.scratch import Scratch
+from tillhouse.storage.tables import AppendTable
 from tillhouse.streaming.dedup import unseen_keys
-from tillhouse.streaming.feed import LINE_NUMBERS_PER_BATCH
 from tillhouse.streaming.job import DISK_BACKED_STATE, StreamJob
 from tillhouse.streaming.monitor import KpiBoard
 from tillhouse.warehouse.loader import Loader, stored_sales
@@ -32,6 +30,9 @@ from tillhouse.warehouse.store import Warehouse
 class StreamingLoad(StreamJob):
     """Loads each micro-batch of feed lines as one commit.
 
+    Spark's state store knows every order line, so a batch looks up its own and reads no old facts. Facts that came
+    another way, by an import, a compaction or another load, are read once and streamed into the state beside the feed.
+
     Args:
         progress: names the checkpoint, which is kept inside the warehouse; use one name per source.
             It only saves work: without it the load reads everything again and still adds nothing twice.
@@ -39,65 +40,67 @@ class StreamingLoad(StreamJob):
             micro-batches, so it always describes exactly the facts that are stored.
     """
 
+    output_mode = "update"
+    settings = DISK_BACKED_STATE
+
     def __init__(self, loader: Loader, progress: str = "feed", board: KpiBoard | None = None):
         super().__init__(loader.warehouse.spark, loader.warehouse.progress / progress)
         self.loader, self._board = loader, board
+        self._known_lines = AppendTable(self.folder / "known_lines", dict.fromkeys(ORDER_LINE, "string"))
+        self._finished = Bookmark(self.folder / "finished")
+        self._last_batch = -1
+        # The first commit of facts that hasn't been sent to the state, and the first that may not have reached it.
+        self._first_unsent = self._first_unknown = 0
+
+    @classmethod
+    def of_source(cls, loader: Loader, source: str, board: KpiBoard | None = None) -> StreamingLoad:
+        """The load whose progress belongs to the source at this location."""
+        return cls(loader, uuid5(NAMESPACE_URL, str(Folder(loader.warehouse.spark, source))).hex, board)
 
     def before_start(self) -> None:
         self.loader.recover()
+        self._known_lines.folder.create()
+        self._last_batch, generation, next_commit = self._finished.get() or (-1, 0, 0)
+        self._first_unsent = self._first_unknown = next_commit if generation == self.loader.warehouse.generation else 0
+        self._send_other_facts()
+        if not self.has_checkpoint():
+            # Only a batch that an earlier run had begun can come before them.
+            self._first_unknown = self._first_unsent
         self._publish()
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The feed's lines, and a row marked ``unseen`` for each order line that is new in this batch."""
+        known = stream_parquet(self.spark, str(self._known_lines.folder), self._known_lines.schema, ALL_FILES)
+        unseen = unseen_keys(good_lines(stream).select(*ORDER_LINE), blank_nulls(known))
+        return stream.unionByName(unseen.select(F.struct(*ORDER_LINE).alias("unseen")), allowMissingColumns=True)
+
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with Scratch(self.spark) as scratch:
-            self._load(batch, number, scratch.keep)
+            rows = scratch.keep(batch)
+            if number > self._last_batch:
+                self._send_other_facts()
+                feed = rows.where("unseen IS NULL").drop("unseen")
+                if not feed.isEmpty():
+                    self.loader.load(scratch.keep(_without_seen(feed, rows.select("unseen").dropna())), self._first_unknown)
+                self._first_unsent = self._first_unknown = self._end_of_facts()
+                self._finished.set(number, self.loader.warehouse.generation, self._first_unsent)
         self._publish()
 
-    def _load(self, batch: DataFrame, number: int, keep: Keep) -> None:
-        self.loader.load(with_line_numbers(batch, number * LINE_NUMBERS_PER_BATCH, keep))
+    def _end_of_facts(self) -> int:
+        return max(self.loader.warehouse.facts.commits(), default=-1) + 1
+
+    def _send_other_facts(self) -> None:
+        warehouse, end = self.loader.warehouse, self._end_of_facts()
+        if end > self._first_unsent:
+            others = Star(warehouse.facts.read(self._first_unsent, end - 1), warehouse.members)
+            self._known_lines.append(others.joined(*ORDER_LINE))
+            self._first_unsent = end
 
     def _publish(self) -> None:
         if self._board is not None:
             self._board.catch_up(self.loader.warehouse.facts)
 
 
-class RememberingLoad(StreamingLoad):
-    """A streaming load that keeps all known order lines in the state store, so that a batch needn't read the facts.
-
-    The state learns the facts of other loads, history included, by streaming them in beside the feed.
-    It costs several times more per line than reading does, and pays when batches are a tiny part of history.
-    """
-
-    output_mode = "update"
-    settings = DISK_BACKED_STATE
-
-    def __init__(self, loader: Loader, progress: str = "remembered", board: KpiBoard | None = None):
-        super().__init__(loader, progress, board)
-        self._covered = SnapshotTable(loader.warehouse.folder / f"covered/{progress}", {"next_commit": "bigint"})
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The feed's lines, and a row marked ``unseen`` for each order line that is new in this batch."""
-        warehouse = self.loader.warehouse
-        facts = stream_parquet(self.spark, str(warehouse.facts.folder), FACT, ALL_FILES)
-        earlier = facts.where(f"sales_id <= {warehouse.highest_keys()['sales_id']}").select("order_id", PRODUCT.key)
-        ids = warehouse.members(PRODUCT).select(PRODUCT.key, "product_id")
-        stored = lookup(earlier, ids, PRODUCT.key, keys_like=warehouse.facts.read()).select(*ORDER_LINE)
-        unseen = unseen_keys(good_lines(stream).select(*ORDER_LINE), stored)
-        return stream.unionByName(unseen.select(F.struct(*ORDER_LINE).alias("unseen")), allowMissingColumns=True)
-
-    def _load(self, batch: DataFrame, number: int, keep: Keep) -> None:
-        # A batch that is replayed after a failure brings the same keys as unseen again, so it is still
-        # compared with any commits since the last finished batch.
-        marker = self._covered.read().first()
-        first_uncovered = marker.next_commit if marker else 0
-        rows = keep(with_places(batch))
-        feed = rows.where("unseen IS NULL").drop("unseen")
-        if not feed.isEmpty():
-            feed = with_line_numbers(feed, number * LINE_NUMBERS_PER_BATCH, keep)
-            self.loader.load(keep(_without_seen(feed, rows.select("unseen").dropna())), first_uncovered)
-        if (next_commit := self.loader.warehouse.facts.next_commit()) != first_uncovered:
-            self._covered.replace(self.spark.sql(f"SELECT {next_commit} AS next_commit"))
-
-
 def _without_seen(feed: DataFrame, unseen: DataFrame) -> DataFrame:
     """The lines, unchanged, that have an ``unseen`` key or are bound for quarantine by their quantity."""
     readable = parsing.is_quantity("quantity")
@@ -106,18 +109,10 @@ def _without_seen(feed: DataFrame, unseen: DataFrame) -> DataFrame:
     return new.unionByName(feed.where(~readable))
 
 
-def _streaming_load(loader: Loader, source: str, remember_lines: bool, board: KpiBoard | None = None) -> StreamingLoad:
-    """Each source gets its own checkpoint, since line numbers and file names mean nothing across sources."""
-    progress = uuid5(NAMESPACE_URL, str(Folder(loader.warehouse.spark, source))).hex
-    if remember_lines:
-        return RememberingLoad(loader, f"{progress}-remembered", board)
-    return StreamingLoad(loader, progress, board)
-
-
 def _replay(
-    warehouse: Warehouse, data_dir: str, batch_lines: int | None, remember_lines: bool, board: KpiBoard | None = None
+    warehouse: Warehouse, data_dir: str, batch_lines: int | None, formats: Sequence[str], board: KpiBoard | None = None
 ) -> None:
-    job = _streaming_load(Loader.from_tables(warehouse, data_dir), data_dir, remember_lines, board)
+    job = StreamingLoad.of_source(Loader.from_tables(warehouse, data_dir, formats), data_dir, board)
     job.replay(read_feed(warehouse.spark, data_dir), batch_lines)
 
 
@@ -126,7 +121,7 @@ def stream_load_new_warehouse(
     data_dir: str,
     warehouse: str | None = None,
     batch_lines: int | None = None,
-    remember_lines: bool = False,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """Stream the feed into a new warehouse: drop repeats, enrich from the masters, and fill facts and dimensions.
 
@@ -134,7 +129,7 @@ def stream_load_new_warehouse(
     customer is no obstacle. Returns every stored fact, read back through the stored dimensions.
     """
     target = Warehouse.setup(spark, warehouse)
-    _replay(target, data_dir, batch_lines, remember_lines)
+    _replay(target, data_dir, batch_lines, date_formats)
     ids = (*ORDER_LINE, "customer_id", "supplier_id", "store_id")
     return stored_sales(Star.of(target), *ids, "sale_date", "quantity", "revenue")
 
@@ -144,7 +139,7 @@ def stream_load_existing_warehouse(
     data_dir: str,
     warehouse: str | None = None,
     batch_lines: int | None = None,
-    remember_lines: bool = False,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """Stream the feed into a copy of the star in ``data_dir``, reusing its keys and skipping lines that it has.
 
@@ -153,7 +148,7 @@ def stream_load_existing_warehouse(
     """
     target = Warehouse.setup(spark, warehouse)
     target.import_history({table: read_table(spark, data_dir, table) for table in STAR_TABLES})
-    _replay(target, data_dir, batch_lines, remember_lines)
+    _replay(target, data_dir, batch_lines, date_formats)
 
     appended = Star.of(target).with_facts(target.loaded(FACT_TABLE))
     columns = (*ORDER_LINE, "customer_id", "sale_date", "quantity", "revenue")
@@ -172,18 +167,18 @@ def stream_load_csv(
     warehouse: str,
     files_per_batch: int | None = None,
     follow: bool = False,
-    remember_lines: bool = False,
     line_breaks: bool = True,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """Stream the CSV files at ``feed`` into a warehouse, with the headline figures following each batch.
 
-    Run again, it takes only the files that have arrived since; with ``follow`` it keeps waiting for them.
-    Returns the figures last published.
+    Files count by age and then by name, however they are batched. Run again, the job takes only those that have
+    arrived since; with ``follow`` it keeps waiting for them. Returns the figures last published.
     """
-    loader = Loader.from_csv(Warehouse.setup(spark, warehouse), products, customers)
+    loader = Loader.from_csv(Warehouse.setup(spark, warehouse), products, customers, line_breaks, date_formats)
     board = KpiBoard.of(loader.warehouse)
-    job = _streaming_load(loader, feed, remember_lines, board)
-    job.run(stream_feed_csv(spark, feed, files_per_batch, line_breaks, wait=follow), follow)
+    job = StreamingLoad.of_source(loader, feed, board)
+    job.consume(CsvArrivals(feed, job.inbox_folder, files_per_batch, line_breaks), follow)
     return board.current()
 
 
@@ -192,10 +187,24 @@ def load_with_live_kpis(
     data_dir: str,
     warehouse: str | None = None,
     batch_lines: int | None = None,
-    remember_lines: bool = False,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """Run the streaming load with the headline figures following each batch, and return the last ones published."""
     target = Warehouse.setup(spark, warehouse)
     board = KpiBoard.of(target)
-    _replay(target, data_dir, batch_lines, remember_lines, board)
+    _replay(target, data_dir, batch_lines, date_formats, board)
     return board.current()
+
+
+def load_and_count_date_formats(loader: Loader, feed: DataFrame, batch_lines: int | None = None) -> DataFrame:
+    """Stream a feed into the loader's warehouse, and show which of its date formats dated how many stored facts.
+
+    There is one row per ``format_no``, counted from 1, and ``sale_date``. Number 0 holds the sales that no format
+    could read, so they stay apart from those that were really made on the fallback date.
+    """
+    StreamingLoad(loader).replay(feed, batch_lines)
+    firsts = first_per_key(good_lines(feed).select("line_no", *ORDER_LINE, "order_date"), ORDER_LINE)
+    formats = firsts.select(*ORDER_LINE, dates.format_number("order_date", loader.date_formats).alias("format_no"))
+    stored = stored_sales(Star.of(loader.warehouse), *ORDER_LINE, "sale_date", "quantity")
+    figures = F.expr("count(*) AS fact_count"), F.expr("sum(quantity) AS total_quantity")
+    return stored.join(formats, ORDER_LINE).groupBy("format_no", "sale_date").agg(*figures)

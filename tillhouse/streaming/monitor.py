@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import absent_from
 from tillhouse.plans.approximate import customer_sketch, merged_estimates
 from tillhouse.plans.reports import RECENT_SALES, newest_sales
-from tillhouse.plans.star import stream_facts
+from tillhouse.plans.star import Star
 from tillhouse.schemas import FACT, TOTAL
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import Scratch
-from tillhouse.storage.tables import AppendTable, SnapshotTable
+from tillhouse.storage.tables import AppendTable, LogTable, SnapshotTable
+from tillhouse.streaming.facts import run_on_facts
 from tillhouse.streaming.job import REFRESH_SECONDS, TableJob
 from tillhouse.warehouse.store import Warehouse
 
@@ -31,7 +33,7 @@ class KpiBoard:
 
     def __init__(self, folder: Folder):
         self.figures = SnapshotTable(folder / "figures", KPIS)
-        self._customers = AppendTable(folder / "customers", {"customer_key": "bigint"})
+        self._customers = LogTable(folder / "customers", {"customer_key": "bigint"})
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> KpiBoard:
@@ -68,8 +70,8 @@ class LiveKpis(TableJob):
 
     reads = ("customer_key", "revenue")
 
-    def __init__(self, spark: SparkSession, folder: str | Folder | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, star: Star, folder: str | Folder | None = None):
+        super().__init__(star.facts.sparkSession, folder)
         self._board = KpiBoard(self.folder)
         self.table = self._board.figures
 
@@ -85,8 +87,8 @@ class RecentSales(TableJob):
 
     reads = ("sales_id", "revenue")
 
-    def __init__(self, spark: SparkSession, folder: str | Folder | None = None, count: int = RECENT_SALES):
-        super().__init__(spark, folder)
+    def __init__(self, star: Star, folder: str | Folder | None = None, count: int = RECENT_SALES):
+        super().__init__(star.facts.sparkSession, folder)
         self.table = SnapshotTable(self.folder / "recent_sales", {name: FACT[name] for name in self.reads})
         self._count = count
 
@@ -103,8 +105,8 @@ class CustomersPerStore(TableJob):
 
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, folder: str | Folder | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, star: Star, folder: str | Folder | None = None):
+        super().__init__(star.facts.sparkSession, folder)
         schema = dict.fromkeys(("store_key", "transactions", "approx_customers"), "bigint")
         self.table = SnapshotTable(self.folder / "customers_per_store", schema)
 
@@ -125,11 +127,9 @@ def live_monitor_kpis(
 ) -> DataFrame:
     """Keep transactions, revenue and unique customers current while facts arrive, and return the final figures.
 
-    The job looks for new facts every ``refresh_seconds`` and publishes to the table ``<output>/figures``.
+    The job looks for new facts every ``refresh_seconds`` and publishes to the table ``figures`` in its folder.
     """
-    job = LiveKpis(spark, output)
-    job.run(stream_facts(spark, data_dir, files_per_batch), follow, refresh_seconds)
-    return job.result()
+    return run_on_facts(spark, data_dir, LiveKpis, output, files_per_batch, follow, refresh_seconds)
 
 
 def live_monitor_recent_sales(
@@ -141,9 +141,7 @@ def live_monitor_recent_sales(
     count: int = RECENT_SALES,
 ) -> DataFrame:
     """Keep the most recently loaded facts current for the incoming-sales chart, and return the final list."""
-    job = RecentSales(spark, output, count)
-    job.run(stream_facts(spark, data_dir, files_per_batch), follow)
-    return job.result()
+    return run_on_facts(spark, data_dir, partial(RecentSales, count=count), output, files_per_batch, follow)
 
 
 def stream_approx_customers(
@@ -154,6 +152,4 @@ def stream_approx_customers(
     follow: bool = False,
 ) -> DataFrame:
     """Count unique customers per store, and overall under a null store, to within 5% in fixed memory."""
-    job = CustomersPerStore(spark, output)
-    job.run(stream_facts(spark, data_dir, files_per_batch), follow)
-    return job.result()
+    return run_on_facts(spark, data_dir, CustomersPerStore, output, files_per_batch, follow)

@@ -48,28 +48,34 @@ def _in_large_files(table: AppendTable) -> DataFrame:
     return table.read().hint("rebalance", *table.partition_by)
 
 
-def compact_warehouse(spark: SparkSession, warehouse: str, database: str = DATABASE) -> DataFrame:
-    """Rewrite the many small commits that a long streaming load leaves as one per table; all keys stay.
-
-    Stop the loads first; they resume afterwards where they were. Live jobs that follow the warehouse's
-    facts start again with a new output. The old files are left for their owner to remove.
-    """
-    old = Warehouse(spark, warehouse)
-    quarantine = Quarantine.of(old)
-    tables = [*old.tables.values(), quarantine.rejected, quarantine.recovered]
+def compact(old: Warehouse) -> Warehouse:
+    """Rewrite each table as one commit of the next generation, which appears whole or not at all, and open that."""
+    quarantined = Quarantine.of(old).tables
+    tables = [*old.tables.values(), *quarantined]
     commits = [table.commits() for table in tables]
     staged = OwnFolder.under(old.location / "_staging", "compaction")
     try:
-        new = Warehouse.setup(spark, staged)
+        new = Warehouse.setup(old.spark, staged)
         new.import_history({name: _in_large_files(old.tables[name]).select(*STAR_TABLES[name]) for name in STAR_TABLES})
-        Quarantine.of(new).rejected.append(_in_large_files(quarantine.rejected))
-        Quarantine.of(new).recovered.append(_in_large_files(quarantine.recovered))
+        for source, target in zip(quarantined, Quarantine.of(new).tables, strict=True):
+            if source.commits():
+                target.append(_in_large_files(source))
         if commits != [table.commits() for table in tables]:
             raise RuntimeError(f"a load wrote to {old.location} during the compaction; stop it and try again")
         (generation,) = staged.names()
         (staged / generation).move_to(old.next_generation())
     finally:
         staged.remove()
+    return old.successor()
+
+
+def compact_warehouse(spark: SparkSession, warehouse: str, database: str = DATABASE) -> DataFrame:
+    """Rewrite the many small commits that a long streaming load leaves as one per table; all keys stay.
+
+    Stop the loads first; they resume afterwards where they were. Live jobs that follow the warehouse's
+    facts rebuild their figures by themselves. The old files are left for their owner to remove.
+    """
+    compact(Warehouse(spark, warehouse))
     return create_warehouse(spark, warehouse, database)
 
 

@@ -24,7 +24,7 @@ from tillhouse.schemas import CUSTOMER, DATE, PRODUCT, STORE, SUPPLIER, Dimensio
 from tillhouse.session import side_by_side
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.scratch import Scratch
-from tillhouse.warehouse.keys import KeyIssuer, first_sightings
+from tillhouse.warehouse.keys import KeyIssuer, first_sightings, in_arrival_order
 from tillhouse.warehouse.store import Warehouse
 
 
@@ -88,9 +88,10 @@ def _merge(
         return warehouse.next_commits(), warehouse.highest_keys()
 
     with Scratch(spark) as scratch:
-        arrivals, (commits, highest) = side_by_side(spark, partial(scratch.keep, arrivals), starting_point)
-        if keys := KeyIssuer.for_lines(arrivals, highest, scratch.keep):
-            add(DimensionMerge(warehouse, keys, commits), arrivals)
+        placed = partial(in_arrival_order, arrivals, scratch.keep)
+        arrivals, (commits, highest) = side_by_side(spark, placed, starting_point)
+        add(DimensionMerge(warehouse, KeyIssuer(highest, scratch.keep), commits), arrivals)
+    warehouse.publish(*(each.table for each in dimensions))
     return warehouse
 
 
@@ -100,8 +101,9 @@ def _flagged(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     return old.union(warehouse.loaded(dimension.table).selectExpr(*columns, "true"))
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleansing.sales(cleansing.read_feed(spark, data_dir), cleansing.read_products(spark, data_dir))
+def _sales(spark: SparkSession, data_dir: str, date_formats: Sequence[str] = dates.DATE_FORMATS) -> DataFrame:
+    feed, products = cleansing.read_feed(spark, data_dir), cleansing.read_products(spark, data_dir)
+    return cleansing.sales(feed, products, date_formats=date_formats)
 
 
 def _sold_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +118,11 @@ def merge_dim_customer(spark: SparkSession, data_dir: str, warehouse: str | None
     return _flagged(_merge(spark, data_dir, warehouse, [CUSTOMER], buyers, add), CUSTOMER)
 
 
-def merge_dim_date(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def merge_dim_date(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, date_formats: Sequence[str] = dates.DATE_FORMATS
+) -> DataFrame:
     """Add the dates of the feed's sales to the date dimension, with their calendar attributes."""
-    days = _sales(spark, data_dir).select("sale_date", "line_no")
+    days = _sales(spark, data_dir, date_formats).select("sale_date", "line_no")
     return _flagged(_merge(spark, data_dir, warehouse, [DATE], days, DimensionMerge.add_dates), DATE)
 
 

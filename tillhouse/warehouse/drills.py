@@ -1,4 +1,4 @@
-"""Rehearsals of setup, reset and crash recovery on a throw-away warehouse.
+"""Rehearsals of setup, compaction, reset and crash recovery on a throw-away warehouse.
 
 They depend on the file system's renames and on the catalog, so they are worth running once on
 any new cluster before it is trusted with a real warehouse.
@@ -6,23 +6,53 @@ any new cluster before it is trusted with a real warehouse.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from uuid import uuid4
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.operators.ranking import number_rows
 from tillhouse.plans.cleansing import read_feed
 from tillhouse.plans.star import Star
-from tillhouse.schemas import STAR_TABLES
+from tillhouse.schemas import ORDER_LINE, STAR_TABLES
 from tillhouse.sources.tables import read_table
-from tillhouse.storage.scratch import output_folder
+from tillhouse.storage.scratch import Scratch, checkpoint, materialize, output_folder
 from tillhouse.streaming.load import StreamingLoad
-from tillhouse.warehouse.admin import create_warehouse, reset_warehouse
+from tillhouse.streaming.monitor import live_monitor_kpis
+from tillhouse.warehouse.admin import compact, create_warehouse, reset_warehouse
 from tillhouse.warehouse.dimensions import DimensionMerge
-from tillhouse.warehouse.loader import Loader
+from tillhouse.warehouse.loader import Loader, stored_sales
 from tillhouse.warehouse.store import Warehouse
 
+_FIGURES_BY_NAME = """
+    SELECT '{stage}' AS stage,
+           (SELECT count(*) FROM {database}.fact_sales) AS transactions,
+           (SELECT count(*) FROM {database}.dim_customer) AS customers,
+           (SELECT count(*) FROM {database}.dim_product) AS products,
+           CAST(coalesce(sum(total_revenue), 0) AS decimal(22,2)) AS total_revenue,
+           coalesce(sum(total_quantity), 0) AS total_quantity
+    FROM {database}.store_quarterly_sales
+"""
+
+
+def _new_location(spark: SparkSession, warehouse: str | None) -> str:
+    if warehouse is not None and Warehouse.exists(spark, warehouse):
+        raise ValueError(f"a drill may crash or reset what it works on, so it refuses the existing warehouse at {warehouse}")
+    return str(output_folder(spark, warehouse, "warehouse"))
+
+
+@contextmanager
+def _throwaway_database(spark: SparkSession) -> Iterator[str]:
+    database = f"tillhouse_drill_{uuid4().hex}"
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
 
 def warehouse_setup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Take a new warehouse through setup, a repeated setup and a reset, and count its columns and rows each time.
@@ -30,16 +60,12 @@ def warehouse_setup(spark: SparkSession, data_dir: str, warehouse: str | None =
     After ``created`` and ``reset`` all six tables and the view are empty. At ``kept`` they hold the star
     of ``data_dir``, which was stored before the setup ran again.
     """
-    if warehouse is not None and Warehouse.exists(spark, warehouse):
-        raise ValueError(f"this drill ends with a reset, so it refuses the existing warehouse at {warehouse}")
-    location, database = str(output_folder(spark, warehouse, "warehouse")), f"tillhouse_drill_{uuid4().hex}"
-    try:
+    location = _new_location(spark, warehouse)
+    with _throwaway_database(spark) as database:
         stages = {"created": create_warehouse(spark, location, database)}
         Warehouse(spark, location).import_history({table: read_table(spark, data_dir, table) for table in STAR_TABLES})
         stages["kept"] = create_warehouse(spark, location, database)
         stages["reset"] = reset_warehouse(spark, location, database)
-    finally:
-        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
     return reduce(DataFrame.union, (found.selectExpr(f"'{stage}' AS stage", "*") for stage, found in stages.items()))
 
 
@@ -48,35 +74,55 @@ class PlannedCrash(RuntimeError):
 
 
 class _CrashingLoader(Loader):
-    """Fails once, at the worst moment: a later batch's members are stored and its facts are not."""
+    """Fails once ``batches_to_survive`` are through, at the worst moment: members are stored and their facts are not.
+
+    A batch without new sales fails after its other writes instead.
+    """
+
+    batches_to_survive = 0
 
-    crashed = False
+    def load(self, feed: DataFrame, first_commit: int = 0) -> None:
+        super().load(feed, first_commit)
+        self._crash_if_due()
+        self.batches_to_survive -= 1
 
     def commit_facts(self, sales: DataFrame, merge: DimensionMerge) -> None:
-        if not self.crashed and self.warehouse.facts.commits():
-            self.crashed = True
-            raise PlannedCrash("stopping between a batch's members and its facts")
+        self._crash_if_due()
         super().commit_facts(sales, merge)
 
+    def _crash_if_due(self) -> None:
+        if self.batches_to_survive == 0:
+            raise PlannedCrash("stopping inside a batch")
 
-def stream_load_restart(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, batches: int = 3
-) -> DataFrame:
-    """Crash the streaming load inside a batch, resume it, then repeat it from the start without its checkpoint.
 
-    Returns the stored facts' figures per product, in which every sale must count exactly once.
-    """
-    feed = read_feed(spark, data_dir)
-    doomed = _CrashingLoader.from_tables(Warehouse.setup(spark, warehouse), data_dir)
+def _load_until_crash(target: Warehouse, data_dir: str, batches: int) -> None:
+    """Crash in the second batch, or in the first if there is only one. A load that gets through is an error."""
+    feed = read_feed(target.spark, data_dir)
+    lines = len(feed.take(2))
+    doomed = _CrashingLoader.from_tables(target, data_dir)
+    doomed.batches_to_survive = min(lines, batches, 2) - 1
     try:
         StreamingLoad(doomed).replay(feed, min_batches=batches)
     except StreamingQueryException as error:
         if PlannedCrash.__name__ not in str(error):
             raise
+    else:
+        if lines:
+            raise RuntimeError("the load never crashed, so this drill would prove nothing")
 
-    loader = Loader.from_tables(Warehouse(spark, doomed.warehouse.location), data_dir)
+
+def stream_load_restart(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Crash the streaming load inside a batch, resume it, then repeat it from the start without its checkpoint.
+
+    Returns the stored facts' figures per product, in which every sale must count exactly once.
+    """
+    location, feed = _new_location(spark, warehouse), read_feed(spark, data_dir)
+    _load_until_crash(Warehouse.setup(spark, location), data_dir, batches)
+    loader = Loader.from_tables(Warehouse(spark, location), data_dir)
     StreamingLoad(loader).replay(feed, min_batches=1)
-    StreamingLoad(loader, progress=f"repeat-{uuid4().hex}").replay(feed, min_batches=1)
+    StreamingLoad(loader, progress="repeat").replay(feed, min_batches=1)
     return spark.sql(
         """
         SELECT product_id, count(*) AS fact_count, count(DISTINCT customer_id) AS customers,
@@ -85,3 +131,65 @@ def stream_load_restart(
         """,
         facts=Star.of(loader.warehouse).joined("product_id", "customer_id", "quantity", "revenue"),
     )
+
+
+def _first_half(feed: DataFrame) -> DataFrame:
+    """The feed as it was when half of its lines, rounded down, had arrived."""
+    with Scratch(feed.sparkSession) as scratch:
+        places = number_rows(feed.select("line_no"), ["line_no"], "place", keep=scratch.keep)
+        last = places.where(F.col("place") == places.count() // 2).first()
+    return feed.where(F.lit(False) if last is None else F.col("line_no") <= last.line_no)
+
+
+def _load(location: str, data_dir: str, feed: DataFrame, batches: int) -> None:
+    """One run of the streaming load; it knows of earlier runs only what they recorded in the warehouse."""
+    StreamingLoad(Loader.from_tables(Warehouse(feed.sparkSession, location), data_dir)).replay(feed, min_batches=batches)
+
+
+def load_across_compaction(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Stream half of the feed in several ``batches``, compact the warehouse, and resume the load to the end.
+
+    Returns every stored fact. ``sales_id_before`` is its key as it was read before the compaction, and must equal
+    ``sales_id``; it is null for the facts that were loaded afterwards.
+    """
+    location, feed = _new_location(spark, warehouse), read_feed(spark, data_dir)
+    target = Warehouse.setup(spark, location)
+    _load(location, data_dir, _first_half(feed), batches)
+    before = materialize(stored_sales(Star.of(target), *ORDER_LINE, "sales_id").toDF(*ORDER_LINE, "sales_id_before"))
+    target = compact(target)
+    _load(location, data_dir, feed, 1)
+    columns = (*ORDER_LINE, "customer_id", "sale_date", "quantity", "revenue", "sales_id")
+    return stored_sales(Star.of(target), *columns).join(before, ORDER_LINE, "left")
+
+
+def keep_views_current(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Read a warehouse only by the names it got at setup while it is loaded, compacted, loaded further and reset.
+
+    Returns the row counts of three tables and the totals of the quarterly view at each stage. A live monitor runs
+    before and after the compaction, and the drill fails unless it agrees with the tables both times.
+    """
+    location, feed = _new_location(spark, warehouse), read_feed(spark, data_dir)
+    monitor, stages = str(output_folder(spark, None, "monitor")), []
+
+    def read(stage: str) -> None:
+        stages.append(checkpoint(spark.sql(_FIGURES_BY_NAME.format(stage=stage, database=database))))
+
+    def load_and_read(stage: str, lines: DataFrame) -> None:
+        _load(location, data_dir, lines, 2)
+        read(stage)
+        live = live_monitor_kpis(spark, location, monitor).first()
+        if live != stages[-1].select("transactions", "total_revenue", "customers").first():
+            raise RuntimeError(f"at the stage {stage}, the monitor's {live} differs from the tables")
+
+    with _throwaway_database(spark) as database:
+        Warehouse.setup(spark, location).register(database)
+        read("created")
+        load_and_read("half", _first_half(feed))
+        compact(Warehouse(spark, location))
+        read("compacted")
+        load_and_read("loaded", feed)
+        Warehouse(spark, location).reset()
+        read("reset")
+    return reduce(DataFrame.union, stages)

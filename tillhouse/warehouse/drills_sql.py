@@ -23,3 +23,23 @@ SELECT product_id, count(*) AS fact_count, count(DISTINCT customer_id) AS custom
        {QUANTITY} AS total_quantity, {REVENUE} AS total_revenue
 FROM sales GROUP BY ALL
 """
+
+_FIRST_HALF = "SELECT line_no FROM feed QUALIFY row_number() OVER (ORDER BY line_no) <= count(*) OVER () // 2"
+
+SALES_AROUND_COMPACTION = f"""{WITH_CLEAN_SOURCES}
+SELECT order_id, product_id, customer_id, sale_date, quantity, revenue::DECIMAL(12,2) AS revenue,
+       row_number() OVER (ORDER BY line_no) AS sales_id,
+       CASE WHEN line_no IN ({_FIRST_HALF}) THEN sales_id END AS sales_id_before
+FROM sales
+"""
+
+FIGURES_AT_EACH_STAGE = f"""{WITH_CLEAN_SOURCES}, staged AS (
+    SELECT unnest(['half', 'compacted']) AS stage, * FROM sales WHERE line_no IN ({_FIRST_HALF})
+    UNION ALL SELECT 'loaded', * FROM sales
+)
+SELECT stage, count(line_no) AS transactions, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT product_id) AS products, coalesce({REVENUE}, 0) AS total_revenue,
+       coalesce({QUANTITY}, 0) AS total_quantity
+FROM unnest(['created', 'half', 'compacted', 'loaded', 'reset']) stages(stage) LEFT JOIN staged USING (stage)
+GROUP BY stage
+"""

@@ -18,35 +18,25 @@ from tillhouse.session import side_by_side
 from tillhouse.storage.scratch import Keep, materialize
 from tillhouse.warehouse.store import key_map
 
-MAX_LINE_SPREAD = 1000
-"""How many line numbers per line a batch may span before mirroring its gaps would waste too many keys."""
+
+def in_arrival_order(lines: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """A batch's lines, stored by ``keep``, with ``line_no`` replaced by their places 1, 2, ... in its order."""
+    return number_rows(lines, ["line_no"], "line_no", keep=keep)
 
 
 @dataclass(frozen=True)
 class KeyIssuer:
-    """Gives keys to one batch of rows that have a ``line_no``.
+    """Gives keys to rows that are drawn from one batch :func:`in_arrival_order`.
 
-    With a ``first_line``, a key is the row's distance from that line plus the next free key. That needs
-    no sort, no shuffle and no count, and leaves gaps. Without one, keys are consecutive, at the price
-    of a distributed sort whose result ``keep`` stores.
+    A key is the highest one in use plus the row's place. So one sort serves all tables, facts get consecutive
+    keys, and a member's key follows from its first sale, whatever gaps the source's line numbers have.
     """
 
     highest: Mapping[str, int]
-    first_line: int | None = None
     keep: Keep = materialize
 
-    @classmethod
-    def for_lines(cls, lines: DataFrame, highest: Mapping[str, int], keep: Keep = materialize) -> KeyIssuer | None:
-        """The cheapest issuer for rows drawn from these lines, or ``None`` if there are no lines."""
-        count, first, last = lines.selectExpr("count(*)", "min(line_no)", "max(line_no)").first()
-        if count == 0:
-            return None
-        return cls(highest, first if last - first < MAX_LINE_SPREAD * count else None, keep)
-
     def assign(self, rows: DataFrame, key: str) -> DataFrame:
-        if self.first_line is None:
-            return number_rows(rows, ["line_no"], key, self.highest[key], self.keep)
-        return rows.withColumn(key, F.expr(f"line_no - ({self.first_line}L) + ({self.highest[key] + 1}L)"))
+        return rows.withColumn(key, F.col("line_no") + self.highest[key])
 
 
 def first_sightings(rows: DataFrame, dimension: Dimension, members: DataFrame, keep: Keep = materialize) -> DataFrame:
@@ -66,7 +56,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str, warehouse: str | N
     sales = materialize(found.select("line_no", CUSTOMER.natural_key, PRODUCT.natural_key))
 
     def numbered(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
-        return KeyIssuer({key: table.agg(F.max(key)).first()[0] or 0}).assign(rows, key)
+        return number_rows(rows, ["line_no"], key, table.agg(F.max(key)).first()[0] or 0, materialize)
 
     def keys_of(dimension: Dimension) -> DataFrame:
         members = star.members(dimension)

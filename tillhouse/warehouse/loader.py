@@ -8,35 +8,48 @@ and no reader sees a fact without its members. A batch that another load overtak
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import DATE_FORMATS, FALLBACK_DATE
 from tillhouse.operators.joins import fits_broadcast
 from tillhouse.plans import cleansing
 from tillhouse.plans.audits import audit_totals
 from tillhouse.plans.star import Star
-from tillhouse.schemas import DIMENSIONS, FACT, FACT_TABLE, ORDER_LINE, PRODUCT
+from tillhouse.schemas import DIMENSIONS, FACT, FACT_TABLE, FEED, ORDER_LINE, PRODUCT
 from tillhouse.session import side_by_side
-from tillhouse.sources.csv_files import CUSTOMER_HEADERS, FEED_HEADERS, PRODUCT_HEADERS, read_csv
+from tillhouse.sources.csv_files import CUSTOMER_HEADERS, PRODUCT_HEADERS, read_csv, read_feed_csv
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.scratch import Keep, Scratch, materialize
 from tillhouse.warehouse.dimensions import DimensionMerge
-from tillhouse.warehouse.keys import KeyIssuer
+from tillhouse.warehouse.keys import KeyIssuer, in_arrival_order
 from tillhouse.warehouse.quarantine import Quarantine
 from tillhouse.warehouse.store import SALE_YEAR, Warehouse
 
 log = logging.getLogger(__name__)
 
-_SALE = ("line_no", *ORDER_LINE, "customer_id", "supplier_id", "store_id", "sale_date", "quantity", "revenue")
+_IDS = (*ORDER_LINE, "customer_id", "supplier_id", "store_id")
+_SALE = ("line_no", *_IDS, "sale_date", "date_defaulted", "quantity", "revenue")
 
 
 class Loader:
-    """Loads feed lines into one warehouse. The raw masters are cleaned once, here, and fixed from then on."""
+    """Loads feed lines into one warehouse. The raw masters are cleaned once, here, and fixed from then on.
 
-    def __init__(self, warehouse: Warehouse, product_master: DataFrame, customer_master: DataFrame):
-        self.warehouse = warehouse
+    A date is read by the first of ``date_formats`` that fits. ``defaulted_dates`` counts the stored sales that none
+    did; they are booked on the fallback date, with a warning.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        product_master: DataFrame,
+        customer_master: DataFrame,
+        date_formats: Sequence[str] = DATE_FORMATS,
+    ):
+        self.warehouse, self.date_formats, self.defaulted_dates = warehouse, date_formats, 0
         self.quarantine = Quarantine.of(warehouse)
         self.products, self.customers = side_by_side(
             warehouse.spark,
@@ -45,24 +58,31 @@ class Loader:
         )
 
     @classmethod
-    def from_tables(cls, warehouse: Warehouse, data_dir: str) -> Loader:
+    def from_tables(cls, warehouse: Warehouse, data_dir: str, date_formats: Sequence[str] = DATE_FORMATS) -> Loader:
         """A loader with the masters of a data folder."""
         masters = (read_table(warehouse.spark, data_dir, table) for table in ("product_master", "customer_master"))
-        return cls(warehouse, *masters)
+        return cls(warehouse, *masters, date_formats)
 
     @classmethod
-    def from_csv(cls, warehouse: Warehouse, products: str, customers: str) -> Loader:
+    def from_csv(
+        cls,
+        warehouse: Warehouse,
+        products: str,
+        customers: str,
+        line_breaks: bool = True,
+        date_formats: Sequence[str] = DATE_FORMATS,
+    ) -> Loader:
         """A loader with the masters in two CSV files, or folders of them."""
-        read = partial(read_csv, warehouse.spark)
+        read = partial(read_csv, warehouse.spark, line_breaks=line_breaks)
         masters = partial(read, products, PRODUCT_HEADERS), partial(read, customers, CUSTOMER_HEADERS)
-        return cls(warehouse, *side_by_side(warehouse.spark, *masters))
+        return cls(warehouse, *side_by_side(warehouse.spark, *masters), date_formats)
 
     def recover(self) -> None:
         """Load the quarantined lines whose product the master now lists.
 
         Each run does this first, so that such a line wins over any later repeat of it.
         """
-        self.quarantine.recover(self.products, self._load_sales)
+        self.quarantine.recover(self.products, self.date_formats, self._load_sales)
 
     def load(self, feed: DataFrame, first_commit: int = 0) -> None:
         """Store the feed's new sales as one commit of facts, and quarantine the lines that can't be loaded.
@@ -80,32 +100,38 @@ class Loader:
     def _load_sales(self, feed: DataFrame, first_commit: int = 0) -> None:
         spark, commits = self.warehouse.spark, self.warehouse.next_commits()
         with Scratch(spark) as scratch:
-            sales, highest = side_by_side(
-                spark, partial(self._new_sales, feed, first_commit, scratch.keep), self.warehouse.highest_keys
-            )
-            keys = KeyIssuer.for_lines(sales, highest, scratch.keep)
-            if keys is None:
+            new_sales = partial(self._new_sales, feed.select(*FEED), first_commit, scratch.keep)
+            sales, highest = side_by_side(spark, new_sales, self.warehouse.highest_keys)
+            count, defaulted = sales.selectExpr("count(*)", "count_if(date_defaulted)").first()
+            if count == 0:
                 return
-            merge = DimensionMerge(self.warehouse, keys, commits)
+            merge = DimensionMerge(self.warehouse, KeyIssuer(highest, scratch.keep), commits)
             side_by_side(
                 spark,
                 lambda: merge.add_products(scratch.keep(cleansing.sold_products(sales, self.products))),
                 partial(merge.add_customers, sales, self.customers),
                 partial(merge.add_dates, sales),
             )
+            self.warehouse.publish(*(each.table for each in DIMENSIONS))
             self.commit_facts(sales, merge)
-            if log.isEnabledFor(logging.INFO):
-                log.info("stored %d new facts as commit %d", sales.count(), commits[FACT_TABLE])
+        self.warehouse.publish(FACT_TABLE)
+        self.defaulted_dates += defaulted
+        log.info("stored %d new facts as commit %d", count, commits[FACT_TABLE])
+        if defaulted:
+            log.warning("%d of %d sales have no readable date and were booked on %s", defaulted, count, FALLBACK_DATE)
 
     def _new_sales(self, feed: DataFrame, first_commit: int, keep: Keep) -> DataFrame:
         """The fact table is the memory of what was loaded; it outlasts checkpoints and covers imported history."""
-        history = Star(self.warehouse.facts.read(first_commit), self.warehouse.members)
-        stored = history.lines_of_orders(cleansing.blank_nulls(feed).select("order_id"), keep)
+        stored = None
+        if any(number >= first_commit for number in self.warehouse.facts.commits()):
+            history = Star(self.warehouse.facts.read(first_commit), self.warehouse.members)
+            stored = history.lines_of_orders(cleansing.blank_nulls(feed).select("order_id"), keep)
         products, columns, product_keys = self.products, _SALE, self.warehouse.keys(PRODUCT)
         if not fits_broadcast(product_keys):
             # One shuffle by product then brings a line its price and, unless the product is new, its key.
             products, columns = products.join(product_keys, "product_id", "left"), (*_SALE, PRODUCT.key)
-        return keep(cleansing.sales(feed, products, FACT["revenue"], known=stored).selectExpr(*columns))
+        sales = cleansing.sales(feed, products, FACT["revenue"], stored, self.date_formats)
+        return in_arrival_order(sales.selectExpr(*columns), keep)
 
     def commit_facts(self, sales: DataFrame, merge: DimensionMerge) -> None:
         """The last write of a batch, and the one that makes its sales visible."""
@@ -125,7 +151,13 @@ def stored_sales(star: Star, *columns: str) -> DataFrame:
 
 
 def load_csv(
-    spark: SparkSession, feed: str, products: str, customers: str, warehouse: str, line_breaks: bool = True
+    spark: SparkSession,
+    feed: str,
+    products: str,
+    customers: str,
+    warehouse: str,
+    line_breaks: bool = True,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """Backfill a warehouse in one batch from the three CSV sources; running it again adds nothing.
 
@@ -135,8 +167,8 @@ def load_csv(
     with Scratch(spark) as scratch:
         lines, loader = side_by_side(
             spark,
-            lambda: scratch.keep(read_csv(spark, feed, FEED_HEADERS, line_breaks)),
-            partial(Loader.from_csv, target, products, customers),
+            lambda: scratch.keep(read_feed_csv(spark, feed, line_breaks, keep=scratch.keep)),
+            partial(Loader.from_csv, target, products, customers, line_breaks, date_formats),
         )
         loader.recover()
         loader.load(lines)
@@ -144,20 +176,24 @@ def load_csv(
     return stored_sales(Star.of(target), *buyer_and_product, "sale_date", "quantity", "revenue")
 
 
-def load_recovered_lines(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+def load_recovered_lines(
+    spark: SparkSession, data_dir: str, warehouse: str, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Load the lines in a warehouse's quarantine whose product the supplement ``product_additions`` lists.
 
     Returns all lines that the warehouse has recovered so far.
     """
     masters = (read_table(spark, data_dir, table) for table in ("product_additions", "customer_master"))
-    loader = Loader(Warehouse(spark, warehouse), *masters)
+    loader = Loader(Warehouse(spark, warehouse), *masters, date_formats)
     loader.recover()
     return loader.quarantine.recovered.read()
 
 
-def load_and_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def load_and_audit(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Load the feed in one batch, then prove that the stored row count, revenue and quantity match the sources."""
-    loader = Loader.from_tables(Warehouse.setup(spark, warehouse), data_dir)
+    loader = Loader.from_tables(Warehouse.setup(spark, warehouse), data_dir, date_formats)
     feed = cleansing.read_feed(spark, data_dir)
     loader.recover()
     loader.load(feed)

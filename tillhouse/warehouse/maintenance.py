@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, money
-from tillhouse.operators.joins import lookup, narrow_to
+from tillhouse.operators.joins import lookup
 from tillhouse.plans import cleansing
 from tillhouse.plans.star import Star
-from tillhouse.schemas import FACT, ORDER_LINE, STAR_TABLES, TOTAL
-from tillhouse.storage.folders import Folder
+from tillhouse.schemas import FACT, ORDER_LINE, STAR_TABLES, TOTAL, ddl
+from tillhouse.storage.folders import Folder, OwnFolder
 from tillhouse.storage.scratch import Scratch, materialize, output_folder
-from tillhouse.storage.tables import AppendTable, KeyedTable, SnapshotTable
-
-log = logging.getLogger(__name__)
+from tillhouse.storage.tables import SnapshotTable
 
 STORE_QUARTER = {"store_id": "bigint", "year_no": "int", "quarter_no": "int"}
 
@@ -28,6 +26,8 @@ _DETAIL_COLUMNS = (
 )
 SALES_DETAIL = {name: _STAR_TYPES[name] for name in _DETAIL_COLUMNS}
 
+_EXPORT_MARK = "_tillhouse_export"
+
 
 def double_loaded(facts: DataFrame) -> DataFrame:
     """The facts that repeat an earlier one's order and product, each with the ``kept_sales_id`` of that one."""
@@ -54,58 +54,81 @@ def remove_double_loaded_facts(spark: SparkSession, data_dir: str, output: str |
 
 
 class StoreTotals:
-    """Stored revenue and quantity per store and quarter, refreshed from the feed without summing history again.
+    """Stored revenue and quantity per store and quarter: those of the facts, plus the sales that they still lack.
 
-    A ledger holds the sales that were merged. Each of its commits is added to the totals under its
-    own number, so a refresh that is repeated, or resumed after a failure, counts nothing twice.
+    The two shares are stored apart. A fact is summed once, when a refresh first meets it. A sale from the feed is
+    *pending* until it turns up as a fact, whose figures then count instead. Each step replaces one table as a
+    whole, so a refresh that is repeated, or resumed after a failure, counts nothing twice.
     """
 
     def __init__(self, folder: Folder):
-        figures = {"total_revenue": TOTAL, "total_quantity": "bigint"}
-        sale = {**dict.fromkeys(ORDER_LINE, "string"), **STORE_QUARTER, "quantity": "int", "revenue": TOTAL}
-        self.totals = KeyedTable(folder / "totals", {**STORE_QUARTER, **figures}, list(STORE_QUARTER))
-        self._ledger = AppendTable(folder / "merged_sales", sale)
-
-    def refresh(self, history: Star, feed: DataFrame, products: DataFrame) -> None:
-        """Merge the feed's sales that are neither in ``history`` nor merged already.
-
-        The first refresh stores the totals of ``history``; later ones must be given the same history.
-        """
-        if not self.totals.commits():
-            self.totals.upsert(history.totals(*STORE_QUARTER), 0)
-        orders = cleansing.blank_nulls(feed).select("order_id")
+        figures = {**STORE_QUARTER, "total_revenue": TOTAL, "total_quantity": "bigint"}
+        summed_up_to = {"last_sales_id": "bigint", "facts": "bigint", "revenue": TOTAL}
+        self.totals = SnapshotTable(folder / "totals", figures)
+        self._of_facts = SnapshotTable(folder / "fact_totals", figures | summed_up_to)
+        self._pending = SnapshotTable(folder / "pending_sales", dict.fromkeys(ORDER_LINE, "string") | figures)
+
+    def refresh(self, history: Star, feed: DataFrame, products: DataFrame, date_formats: Sequence[str]) -> None:
+        self._add_new_facts(history)
+        earlier = self._pending.read()
+        orders = cleansing.blank_nulls(feed).select("order_id").union(earlier.select("order_id"))
         with Scratch(feed.sparkSession) as scratch:
-            merged = narrow_to(self._ledger.read().select(*ORDER_LINE), orders)
-            counted = history.lines_of_orders(orders, scratch.keep).unionByName(merged)
-            new_sales = cleansing.sales(feed, products, known=counted)
-            self._ledger.append(new_sales.withColumns(dates.calendar_attributes("sale_date")))
-
-        applied = self.totals.commits()[-1]
-        sums = money.total("revenue").alias("total_revenue"), F.expr("sum(quantity) AS total_quantity")
-        for number in (each for each in self._ledger.commits() if each > applied):
-            with Scratch(feed.sparkSession) as scratch:
-                increments = self._ledger.read(number, number).groupBy(*STORE_QUARTER).agg(*sums)
-                self.totals.add(increments, number, scratch.keep)
-
-
-def refresh_store_totals_from_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the stored quarterly store totals up to date with the feed; a late sale updates its own quarter."""
+            loaded = history.lines_of_orders(orders, scratch.keep)
+            new = cleansing.sales(feed, products, TOTAL, loaded.union(earlier.select(*ORDER_LINE)), date_formats)
+            amounts = {"total_revenue": F.col("revenue"), "total_quantity": F.col("quantity")}
+            new = new.withColumns(dates.calendar_attributes("sale_date") | amounts).select(*earlier.columns)
+            self._pending.replace(earlier.join(loaded, ORDER_LINE, "left_anti").union(new))
+        self.totals.replace(self._summed(self._of_facts.read(), self._pending.read()))
+
+    def _add_new_facts(self, history: Star) -> None:
+        """If the facts that were summed before no longer have the same count and revenue, all are summed anew."""
+        stored = self._of_facts.read()
+        mark = stored.first()
+        is_old = F.lit(False) if mark is None else F.col("sales_id") <= mark.last_sales_id
+        old = F.count_if(is_old), F.sum(F.when(is_old, F.col("revenue")))
+        *old, last, count, revenue = history.facts.agg(*old, F.max("sales_id"), F.count("*"), F.sum("revenue")).first()
+        if mark is not None and old == [mark.facts, mark.revenue]:
+            totals = self._summed(stored, history.with_facts(history.facts.where(~is_old)).totals(*STORE_QUARTER))
+        else:
+            totals = history.totals(*STORE_QUARTER)
+        summed_up_to = {"last_sales_id": F.lit(last), "facts": F.lit(count), "revenue": F.lit(revenue)}
+        self._of_facts.replace(totals.withColumns(summed_up_to))
+
+    def _summed(self, first: DataFrame, second: DataFrame) -> DataFrame:
+        both = first.select(*self.totals.schema).union(second.select(*self.totals.schema))
+        sums = money.total("total_revenue").alias("total_revenue"), F.expr("sum(total_quantity) AS total_quantity")
+        return both.groupBy(*STORE_QUARTER).agg(*sums)
+
+
+def refresh_store_totals_from_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None, date_formats: Sequence[str] = dates.DATE_FORMATS
+) -> DataFrame:
+    """Bring the stored quarterly store totals up to date with facts and feed; a late sale updates its own quarter."""
     stored = StoreTotals(output_folder(spark, output, "store-totals"))
     feed, products = cleansing.read_feed(spark, data_dir), cleansing.read_products(spark, data_dir)
-    stored.refresh(Star.open(spark, data_dir), feed, products)
+    stored.refresh(Star.open(spark, data_dir), feed, products, date_formats)
     return stored.totals.read()
 
 
 def export_sales_detail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the star as one flat table in folders by year and month, and return it as read back.
+    """Export the star as one flat table to ``<output>/sales_detail``, in folders by year and month, and read it back.
 
-    Each export is a complete ``version-<n>`` folder under ``output`` and replaces the one before, so
-    a tool that is still reading the old one isn't disturbed. Rebalancing by week merges small months
-    into few files and splits large ones over many tasks.
+    Any Parquet reader finds each fact there once. A new export is complete before it takes that name. The one that
+    it replaces isn't deleted but kept in ``<output>/_replaced``, for its owner to remove. Rebalancing by week merges
+    small months into few files and splits large ones over many tasks.
     """
-    month = ["year_no", "month_no"]
-    export = SnapshotTable(output_folder(spark, output, "export"), SALES_DETAIL, partition_by=month)
+    folder, month = output_folder(spark, output, "export"), ["year_no", "month_no"]
+    export = folder / "sales_detail"
+    if export.exists() and not (export / _EXPORT_MARK).exists():
+        raise FileExistsError(f"{export} exists and isn't an earlier export")
     details = Star.open(spark, data_dir).joined(*SALES_DETAIL).withColumn("week", F.expr("day(full_date) DIV 8"))
-    export.replace(details.hint("rebalance", *month, "week"))
-    log.info("the current export is %s", export.commit_folder(export.commits()[-1]))
-    return export.read()
+    staged = OwnFolder.under(folder / "_staging", "export")
+    try:
+        details.hint("rebalance", *month, "week").drop("week").write.parquet(str(staged), "append", month)
+        (staged / _EXPORT_MARK).create()
+        if export.exists():
+            export.rename(OwnFolder.under(folder / "_replaced", "export") / "sales_detail")
+        staged.move_to(export)
+    finally:
+        staged.remove()
+    return spark.read.schema(ddl(SALES_DETAIL)).parquet(str(export)).select(*SALES_DETAIL)

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import parsing
+from tillhouse.functions.dates import DATE_FORMATS
 from tillhouse.operators.joins import absent_from, unmatched
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.plans import cleansing
-from tillhouse.schemas import FACT, FEED
+from tillhouse.schemas import FACT, FEED, STAR_TABLES
+from tillhouse.sources.csv_files import FOUND_AT
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import Scratch, output_folder
-from tillhouse.storage.tables import AppendTable
+from tillhouse.storage.tables import LogTable
 from tillhouse.warehouse.store import Warehouse
 
 BAD_QUANTITY = "bad_quantity"
 UNKNOWN_PRODUCT = "unknown_product"
 
-REJECTED = {"line_no": "bigint", "reason": "string", **FEED}
+REJECTED = {"line_no": "bigint", "reason": "string", **FEED, **FOUND_AT}
 RECOVERED = {
     "order_id": "string",
     "product_id": "string",
@@ -35,16 +37,24 @@ RECOVERED = {
 _CASE = f"""named_struct(
     'order', coalesce(order_id, ''),
     'product', coalesce(product_id, ''),
-    'line', IF(reason = '{BAD_QUANTITY}', line_no, NULL)
+    'line', IF(reason = '{BAD_QUANTITY}', coalesce(found_at, string(line_no)), NULL)
 ) AS case_id"""
 
 
 class Quarantine:
-    """Two growing tables: the lines ``rejected``, each with its reason, and those ``recovered`` from them since."""
+    """Growing tables of the lines ``rejected``, each with its reason, and of those ``recovered`` from them since.
+
+    ``refused`` holds, for each table of the star, the rows that an import turned away.
+    """
 
     def __init__(self, folder: Folder):
-        self.rejected = AppendTable(folder / "rejected", REJECTED)
-        self.recovered = AppendTable(folder / "recovered", RECOVERED)
+        self.rejected = LogTable(folder / "rejected", REJECTED)
+        self.recovered = LogTable(folder / "recovered", RECOVERED)
+        self.refused = {
+            name: LogTable(folder / f"refused/{name}", {**schema, "outcome": "string"})
+            for name, schema in STAR_TABLES.items()
+        }
+        self.tables = (self.rejected, self.recovered, *self.refused.values())
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> Quarantine:
@@ -52,6 +62,8 @@ class Quarantine:
 
     def add(self, feed: DataFrame, products: DataFrame) -> None:
         """Set aside the feed's unloadable lines, unless they were set aside before."""
+        if "found_at" not in feed.columns:
+            feed = feed.withColumn("found_at", F.lit(None).cast("string"))
         readable = parsing.is_quantity("quantity")
         # No cleaned master lists the empty id, so one pass finds both kinds of line.
         wanted = F.when(readable, parsing.or_blank("product_id")).otherwise("")
@@ -66,12 +78,18 @@ class Quarantine:
             firsts = first_per_key(cases, ["case_id"])
             self.rejected.append(absent_from(firsts, self.rejected.read().selectExpr(_CASE), scratch.keep))
 
+    def lines(self) -> DataFrame:
+        """Every rejected line with its reason, as it came."""
+        return self.rejected.read().drop(*FOUND_AT)
+
     def waiting(self) -> DataFrame:
         """The rejected lines that have not been recovered."""
-        solved = self.recovered.read().withColumn("reason", F.lit(UNKNOWN_PRODUCT)).selectExpr(_CASE)
+        solved = self.recovered.read().selectExpr("*", f"'{UNKNOWN_PRODUCT}' AS reason", "'' AS found_at").selectExpr(_CASE)
         return self.rejected.read().selectExpr("*", _CASE).join(solved, "case_id", "left_anti").drop("case_id")
 
-    def recover(self, products: DataFrame, load: Callable[[DataFrame], None] | None = None) -> None:
+    def recover(
+        self, products: DataFrame, date_formats: Sequence[str], load: Callable[[DataFrame], None] | None = None
+    ) -> None:
         """Release the waiting lines whose product is in ``products``, priced from there.
 
         ``load`` gets them as feed lines before they are marked as recovered. After a failure in
@@ -86,15 +104,17 @@ class Quarantine:
                 return
             if load is not None:
                 load(lines)
-            self.recovered.append(cleansing.sales(lines, products, RECOVERED["revenue"]))
+            self.recovered.append(cleansing.sales(lines, products, RECOVERED["revenue"], date_formats=date_formats))
 
 
-def replay_quarantined_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replay_quarantined_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Recover the lines once rejected for an unknown product, now that a supplement to the master lists it.
 
     Lines whose product is still unknown stay in quarantine, and a second replay adds nothing.
     """
     quarantine = Quarantine(output_folder(spark, output, "quarantine"))
     quarantine.add(cleansing.read_feed(spark, data_dir), cleansing.read_products(spark, data_dir))
-    quarantine.recover(cleansing.read_products(spark, data_dir, "product_additions"))
+    quarantine.recover(cleansing.read_products(spark, data_dir, "product_additions"), date_formats)
     return quarantine.recovered.read()

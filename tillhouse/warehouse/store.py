@@ -4,8 +4,9 @@
 
     <location>/generation-<n>/fact_sales/commit_no=<c>/sale_year=<y>/*.parquet
                               dim_*/commit_no=<c>/*.parquet
-                              quarantine/  monitor/  covered/
+                              quarantine/  monitor/
     <location>/progress-<r>/<source>/checkpoint/
+    <location>/databases/<name>/
 
 A reset or a compaction starts the next generation. That is a single step, so no reader sees a
 half-filled warehouse, and the old generation stays on storage until its owner removes it. The
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial, reduce
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tillhouse.schemas import DATE, DIMENSIONS, FACT, FACT_TABLE, STAR_TABLES, D
 from tillhouse.session import side_by_side
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import output_folder
-from tillhouse.storage.tables import AppendTable
+from tillhouse.storage.tables import LogTable
 
 SALE_YEAR = "sale_year"
 """The folder column of stored facts; it lets a report on one year skip the files of all others."""
@@ -39,9 +40,11 @@ STORE_QUARTERLY_SELECT = """
     ORDER BY store_name, year_no, quarter_no
 """
 
+IMPORT_COMMIT = 0
+"""The commit of rows that came with their keys; loads count on from 1."""
+
 _GENERATION = "generation-"
 _PROGRESS = "progress-"
-_IMPORT_COMMIT = 0
 _KEY_OWNERS = {"sales_id": FACT_TABLE, **{each.key: each.table for each in DIMENSIONS}}
 
 
@@ -55,11 +58,12 @@ class Warehouse:
         generations = self.location.numbered(_GENERATION)
         if not generations:
             raise FileNotFoundError(f"there is no warehouse at {self.location}")
-        self.folder = self.location / f"{_GENERATION}{generations[-1]}"
+        self.generation = generations[-1]
+        self.folder = self.location / f"{_GENERATION}{self.generation}"
         self._progress_no = max(self.location.numbered(_PROGRESS), default=1)
         self.progress = self.location / f"{_PROGRESS}{self._progress_no}"
-        self.facts = AppendTable(self.folder / FACT_TABLE, {**FACT, SALE_YEAR: "int"}, partition_by=[SALE_YEAR])
-        self.tables = {each.table: AppendTable(self.folder / each.table, each.schema) for each in DIMENSIONS}
+        self.facts = LogTable(self.folder / FACT_TABLE, {**FACT, SALE_YEAR: "int"}, partition_by=[SALE_YEAR])
+        self.tables = {each.table: LogTable(self.folder / each.table, each.schema) for each in DIMENSIONS}
         self.tables[FACT_TABLE] = self.facts
         self._highest_keys = dict.fromkeys(_KEY_OWNERS, 0)
         self._places_read: set[tuple[str, str, int]] = set()
@@ -80,11 +84,20 @@ class Warehouse:
         """Replace all tables with empty ones, forget the quarantine and all load progress, and return the result."""
         (self.location / f"{_PROGRESS}{self._progress_no + 1}").create()
         self._create_tables(self.next_generation())
-        return Warehouse(self.spark, self.location)
+        return self.successor()
+
+    def successor(self) -> Warehouse:
+        """Open the generation that has replaced this one, and point all of the warehouse's names at it."""
+        new = Warehouse(self.spark, self.location)
+        for database in self._databases():
+            if self._holds(f"{quoted(database)}.{FACT_TABLE}"):
+                new.register(database)
+        new.publish(*new.tables)
+        return new
 
     def is_current(self) -> bool:
         """Whether no reset or compaction has replaced the generation that was opened."""
-        return str(Warehouse(self.spark, self.location).folder) == str(self.folder)
+        return self.location.numbered(_GENERATION)[-1] == self.generation
 
     def next_generation(self) -> Folder:
         """The folder whose appearance will replace the warehouse's contents."""
@@ -98,39 +111,69 @@ class Warehouse:
     def register(self, database: str) -> None:
         """Declare the tables and the quarterly store view in the catalog, for those who work in SQL.
 
-        Run it again to show new commits or a reset. Tables of these names that belong to
-        something else are refused, not taken over.
+        From then on they follow every commit, compaction and reset. Spark caches a table's files in each session, so
+        sessions other than the writer's see a commit after ``spark.sql.metadataCacheTTLSeconds`` or a ``REFRESH TABLE``.
+        Tables of these names that belong to something else are refused, not taken over.
         """
-        sql, database = self.spark.sql, quoted(database)
+        record, sql, database = self.location / f"databases/{database}", self.spark.sql, quoted(database)
         # Dropping a database removes its folder, so it gets a new, empty one; the tables are external.
         home = self.location / f"catalog-{uuid4().hex}"
         sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(home)}")
         names = {table: f"{database}.{table}" for table in STAR_TABLES}
         for table, name in names.items():
             folder = _literal(self.tables[table].folder)
-            if self.spark.catalog.tableExists(name):
-                current = {row.col_name: row.data_type for row in sql(f"DESCRIBE EXTENDED {name}").collect()}
-                if "Location" not in current or not self._holds(current["Location"]):
-                    raise ValueError(f"{name} exists and isn't part of the warehouse at {self.location}")
-                sql(f"ALTER TABLE {name} SET LOCATION {folder}")
-            else:
+            if not self.spark.catalog.tableExists(name):
                 layout = f"({ddl(STAR_TABLES[table])}) USING parquet OPTIONS (recursiveFileLookup true)"
                 sql(f"CREATE TABLE {name} {layout} LOCATION {folder}")
+            elif self._holds(name):
+                sql(f"ALTER TABLE {name} SET LOCATION {folder}")
+            else:
+                raise ValueError(f"{name} exists and isn't part of the warehouse at {self.location}")
         sql(f"CREATE OR REPLACE VIEW {database}.{STORE_QUARTERLY_VIEW} AS {STORE_QUARTERLY_SELECT.format(**names)}")
-
-    def _holds(self, location: str) -> bool:
-        return str(Folder(self.spark, location)).startswith(f"{self.location}/{_GENERATION}")
+        record.create()
+
+    def session_names(self) -> dict[str, str]:
+        """Temporary views of the six tables that follow this session's commits, without touching the catalog."""
+        return {table: self._show_in_session(table) for table in STAR_TABLES}
+
+    def publish(self, *tables: str) -> None:
+        """Let all names of these tables in this session show what has just been committed."""
+        if self.spark.catalog.tableExists(self._session_name(FACT_TABLE)) and self.is_current():
+            for table in tables:
+                self._show_in_session(table)
+        for database in self._databases():
+            for table in tables:
+                self.spark.catalog.refreshTable(f"{quoted(database)}.{table}")
+
+    def _session_name(self, table: str) -> str:
+        return f"{table}_{uuid5(NAMESPACE_URL, str(self.location)).hex}"
+
+    def _show_in_session(self, table: str) -> str:
+        self.tables[table].read().select(*STAR_TABLES[table]).createOrReplaceTempView(self._session_name(table))
+        return self._session_name(table)
+
+    def _databases(self) -> list[str]:
+        """Those of the databases that the warehouse was ever registered in which this session's catalog has."""
+        recorded = (self.location / "databases").names()
+        return [name for name in recorded if self.spark.catalog.tableExists(f"{quoted(name)}.{FACT_TABLE}")]
+
+    def _holds(self, name: str) -> bool:
+        described = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        own = f"{self.location}/{_GENERATION}"
+        return "Location" in described and str(Folder(self.spark, described["Location"])).startswith(own)
 
     def import_history(self, tables: Mapping[str, DataFrame]) -> None:
         """Copy star tables from elsewhere, keys and all, dimensions first. A table that has rows is left alone."""
         empty = {name: rows for name, rows in tables.items() if not self.tables[name].commits()}
         facts = empty.pop(FACT_TABLE, None)
         side_by_side(
-            self.spark, *(partial(self.tables[name].append, rows, _IMPORT_COMMIT) for name, rows in empty.items())
+            self.spark, *(partial(self.tables[name].append, rows, IMPORT_COMMIT) for name, rows in empty.items())
         )
+        self.publish(*empty)
         if facts is not None:
             years = self.members(DATE).selectExpr(DATE.key, f"year_no AS {SALE_YEAR}")
-            self.facts.append(lookup(facts, years, DATE.key, "left"), _IMPORT_COMMIT)
+            self.facts.append(lookup(facts, years, DATE.key, "left"), IMPORT_COMMIT)
+            self.publish(FACT_TABLE)
 
     def next_commits(self) -> dict[str, int]:
         """What a writer notes before it reads, so that it can tell on committing whether it was overtaken."""
@@ -138,11 +181,11 @@ class Warehouse:
 
     def imported(self, table: str) -> DataFrame:
         """A table's rows that came from :meth:`import_history`."""
-        return self.tables[table].read(last=_IMPORT_COMMIT)
+        return self.tables[table].read(last=IMPORT_COMMIT)
 
     def loaded(self, table: str) -> DataFrame:
         """A table's rows that loads have added."""
-        return self.tables[table].read(first=_IMPORT_COMMIT + 1)
+        return self.tables[table].read(first=IMPORT_COMMIT + 1)
 
     def members(self, dimension: Dimension) -> DataFrame:
         return self.tables[dimension.table].read()
@@ -150,7 +193,7 @@ class Warehouse:
     def keys(self, dimension: Dimension) -> DataFrame:
         """Each member's natural key and surrogate key."""
         loaded = self.loaded(dimension.table).selectExpr(dimension.natural_key, dimension.key)
-        if not self.tables[dimension.table].has(_IMPORT_COMMIT):
+        if not self.tables[dimension.table].has(IMPORT_COMMIT):
             return loaded
         return loaded.union(key_map(dimension, self.imported(dimension.table)))
 
@@ -161,13 +204,13 @@ class Warehouse:
         foreign keys count too, so that a new member never adopts a fact whose own member is missing.
         """
         commits = {name: table.commits() for name, table in self.tables.items()}
-        imported = [name for name, numbers in commits.items() if _IMPORT_COMMIT in numbers]
+        imported = [name for name, numbers in commits.items() if IMPORT_COMMIT in numbers]
         places = set()
         for key, owner in _KEY_OWNERS.items():
-            if commits[owner] and commits[owner][-1] != _IMPORT_COMMIT:
+            if commits[owner] and commits[owner][-1] != IMPORT_COMMIT:
                 places.add((key, owner, commits[owner][-1]))
             else:
-                places.update((key, name, _IMPORT_COMMIT) for name in imported if key in STAR_TABLES[name])
+                places.update((key, name, IMPORT_COMMIT) for name in imported if key in STAR_TABLES[name])
         values = [
             self.tables[name].read(number, number).selectExpr(f"'{key}' AS key", f"{key} AS value")
             for key, name, number in sorted(places - self._places_read)
