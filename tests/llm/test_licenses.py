@@ -15,8 +15,8 @@ CASES = [
     (f"The MIT License (MIT)\n\nCopyright (c) 2031 Nobody Ltd\n\n{TEXTS['MIT']}\n", "MIT", "text"),
     (textwrap.indent(f"© Nobody\r\n{textwrap.fill(TEXTS['MIT'].upper(), 40)}", " * "), "MIT", "text"),
     (TEXTS["MIT"].replace("sublicense", "sub-licence").replace(" and this", " & this"), "MIT", "text"),
-    (f"Copyright 2031 Nobody\nAll rights reserved.\n{TEXTS['BSD-3-Clause']}".replace("HOLDER OR", "OWNER OR"), "BSD-3-Clause", "text"),
-    (TEXTS["BSD-2-Clause"], "BSD-2-Clause", "text"),
+    (f"Copyright 2031 Nobody\nAll rights reserved.\n{TEXTS['BSD-3-Clause']}", "BSD-3-Clause", "text"),
+    (TEXTS["BSD-2-Clause"].replace(" HOLDER OR", "\nOWNER OR"), "BSD-2-Clause", "text"),
     (f"{textwrap.indent(TEXTS['Apache-2.0'], '# ')}\n#\n# a web address\n\nprint(1)", "Apache-2.0", "paragraph"),
     ("Some prose.\nLicenced under CC BY-NC 4.0\nMore prose.", "CC-BY-NC-4.0", "line"),
     ("Prose.\n// SPDX-License-Identifier: MPL-2.0\nAll rights reserved.", ALL_RIGHTS_RESERVED, "line"),
@@ -49,7 +49,7 @@ def test_licences_can_be_read_from_a_folder(spark, tmp_path):
 
 
 def test_every_notice_on_a_line_of_its_own_is_found(spark, medium):
-    notice = r"(?m)^((This work is l|L)icensed under [^.]*[.0-9]*|Released under the MIT License\.|All rights reserved\.)$"
+    notice = r"(?m)^((This work is licensed|Licensed|Released) under [^.]*[.0-9]*|All rights reserved\.)$"
     docs = jobs.read_documents(spark, medium)
     found = jobs.find_licenses(spark, medium).join(docs, "doc_id")
     noticed = found.where(docs.text.rlike(notice)).select("license").collect()

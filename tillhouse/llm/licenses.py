@@ -50,19 +50,20 @@ _LAYOUT = r"[^\p{L}\p{N}\n]+"
 
 
 def canonical_lines(text: Column | str) -> Column:
-    """A text in lower case without copyright lines, with only its letters, digits and line feeds, in one spelling."""
+    """A text in lower case without its copyright lines, and with only letters, digits and line feeds left."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
     unsigned = F.replace(F.regexp_replace(lowered, _COPYRIGHT_LINE, ""), F.lit(" & "), F.lit("and"))
-    letters = F.regexp_replace(F.replace(unsigned, F.lit(" ")), _LAYOUT, "")
+    return F.regexp_replace(F.replace(unsigned, F.lit(" ")), _LAYOUT, "")
 
-    def respell(so_far: Column, pair: Column) -> Column:
-        return F.when(so_far.contains(pair[0]), F.replace(so_far, pair[0], pair[1])).otherwise(so_far)
 
-    return F.aggregate(F.lit([list(pair) for pair in EQUIVALENT_SPELLINGS.items()]), letters, respell)
+def _digest(canonical: Column) -> Column:
+    """The SHA-256 of canonical lines, joined and in one spelling."""
 
+    def respell(so_far: Column, pair: Column) -> Column:
+        return F.when(so_far.contains(pair[0]), F.replace(so_far, pair[0], pair[1])).otherwise(so_far)
 
-def _digest(canonical: Column) -> Column:
-    return F.sha2(F.replace(canonical, F.lit("\n")), 256)
+    pairs = F.expr(f"array({', '.join(f'array{pair}' for pair in EQUIVALENT_SPELLINGS.items())})")
+    return F.sha2(F.aggregate(pairs, F.replace(canonical, F.lit("\n")), respell), 256)
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
@@ -73,7 +74,7 @@ def built_in_licenses(spark: SparkSession) -> DataFrame:
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """``(license, text)`` from a folder with one ``<identifier>.txt`` per licence, as the SPDX list is published."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
-    return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license"), F.col("value").alias("text"))
+    return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value").toDF("license", "text")
 
 
 def license_digests(licenses: DataFrame) -> DataFrame:
@@ -96,13 +97,14 @@ def scan_licenses(docs: DataFrame, digests: DataFrame) -> DataFrame:
         def digested(parts: Column, scope: int) -> Column:
             return F.transform(parts, lambda part: F.struct(F.lit(scope).alias("scope"), _digest(part).alias("unit")))
 
-        parts = (F.array_remove(F.array_distinct(F.split(canonical, separator)), canonical) for separator in ("\n\n+", "\n"))
+        parts = (F.array_except(F.split(canonical, breaks), F.array(canonical)) for breaks in ("\n\n+", "\n"))
         return F.concat(*(digested(each, scope) for scope, each in enumerate((F.array(canonical), *parts))))
 
     listed = docs.select("doc_id", F.explode(F.array(let(canonical_lines("text"), units_of))).alias("units"))
-    units = listed.select("doc_id", F.col("units")[0]["unit"].alias("digest"), F.xxhash64("units").alias("layout"), "units")
-    units = units.select("doc_id", "digest", "layout", F.inline("units"))
-    found = lookup(units, digests.withColumnRenamed("digest", "unit"), "unit", "left").where("scope = 0 OR license IS NOT NULL")
+    named = listed.selectExpr("doc_id", "units[0].unit AS digest", "xxhash64(units) AS layout", "units")
+    units = named.select("doc_id", "digest", "layout", F.inline("units"))
+    looked_up = lookup(units, digests.withColumnRenamed("digest", "unit"), "unit", "left")
+    found = looked_up.where("scope = 0 OR license IS NOT NULL")
     match = F.when(F.col("license").isNotNull(), F.struct("scope", "license"))
     per_text = found.groupBy("doc_id", "digest", "layout").agg(
         F.min(match).alias("best"),
