@@ -26,15 +26,16 @@ def test_targets_match_sql(spark, request, data):
 
 @pytest.mark.parametrize(("budget", "expected"), [(0.06, (20, 20, 20)), (1, (20, 200, 780)), (3, (20, 200, 1600))])
 def test_the_excess_of_full_sources_is_shared_until_none_is_over(spark, budget, expected):
-    docs = spark.createDataFrame([(1, "a", 10), (2, "b", 100), (3, None, 800), (4, "unweighted", 90), (5, "void", None)], SIZED)
-    weights = spark.createDataFrame([("a", 5), ("b", 1), (None, 1), ("void", 9), ("absent", 9)], "source string, weight int")
+    sizes = [(1, "a", 10), (2, "b", 100), (3, None, 800), (4, "unweighted", 90), (5, "void", None)]
+    shares = [("a", 5), ("b", 1), (None, 1), ("void", 9), ("absent", 9)]
+    docs, weights = spark.createDataFrame(sizes, SIZED), spark.createDataFrame(shares, "source string, weight int")
     targets = zip(("a", "b", None, "unweighted", "void"), map(float, (*expected, 0, 0)), strict=True)
     assert_same_rows(source_targets(docs, weights, budget, 2).drop("source_size"), targets)
 
 
 def test_each_document_gets_its_expectation_rounded_and_each_source_its_target(spark):
-    random = Random(14)
-    rows = [(index, random.choice(("hot", "hot", "hot", "a", "b", None)), int(random.lognormvariate(4, 1))) for index in range(3000)]
+    random, sources = Random(14), ("hot", "hot", "hot", "a", "b", None)
+    rows = [(index, random.choice(sources), int(random.lognormvariate(4, 1))) for index in range(3000)]
     docs = spark.createDataFrame(rows, SIZED)
     targets = source_targets(docs, cycled_weights(docs, (3, 1, 2)), 0.9, 2)
     planned = plan_mix(docs, targets).orderBy("source", "size", "doc_id").collect()
@@ -45,7 +46,8 @@ def test_each_document_gets_its_expectation_rounded_and_each_source_its_target(s
             copies += row.copies
             assert floor(rate) <= row.copies <= ceil(rate) and abs(copies - seen * rate) < 1
         assert abs(sum(row.taken for row in members) - members[0].target) < members[-1].size
-    assert in_order(plan_mix(docs.repartition(3), targets)) == in_order(planned) != in_order(plan_mix(docs, targets, seed=1))
+    assert in_order(plan_mix(docs.repartition(3), targets)) == in_order(planned)
+    assert in_order(plan_mix(docs, targets, seed=1)) != in_order(planned)
 
 
 def test_the_mix_repeats_whole_rows_as_planned(spark, odd_corpus):

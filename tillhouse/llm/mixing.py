@@ -17,8 +17,8 @@ from tillhouse.llm.ordering import with_totals_before
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
-_COPIES = "decimal(20,14)"
-"""Expected copies are summed as decimals, so no order of addition can move a document across a boundary."""
+_ONE_COPY = 2**40
+"""Expected copies are summed in whole fractions of this, so no order of addition can move one across a boundary."""
 
 
 def word_count(text: Column | str) -> Column:
@@ -39,7 +39,8 @@ def source_targets(docs: DataFrame, weights: DataFrame, budget: float, max_repea
     none does. If all are full, the rest of the budget stays unspent. Null is a source like any other. A source without
     a positive weight gets nothing, and repeated weights add up.
     """
-    both = docs.selectExpr("source", "greatest(size, 0L) AS size").unionByName(weights.select("source", "weight"), True)
+    sizes = docs.selectExpr("source", "greatest(size, 0L) AS size")
+    both = sizes.unionByName(weights.select("source", "weight"), allowMissingColumns=True)
     sums = F.sum("size").alias("source_size"), F.greatest(F.sum("weight").cast("double"), F.lit(0.0)).alias("weight")
     sources = materialize(both.groupBy("source").agg(*sums).where("source_size IS NOT NULL"))
     cap = F.col("source_size") * float(max_repeats)
@@ -64,10 +65,10 @@ def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     origin, before = unused_name(docs, "origin"), unused_name(docs, "before")
     goals = targets.select(F.struct("source").alias(origin), "source_size", "target")
     aimed = lookup(docs.drop("source_size", "target").withColumn(origin, F.struct("source")), goals, origin, "left")
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_COPIES)
+    expected = F.coalesce(F.try_divide("target", "source_size") * _ONE_COPY, F.lit(0)).cast("decimal(20)")
     laid_out = with_totals_before(aimed.drop(origin), ["size", "doc_id"], {before: expected}, within=["source"])
-    start = F.col(before) + (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 24) / 2**40).cast(_COPIES)
-    copies = (F.floor(start + expected) - F.floor(start)).cast("long")
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_ONE_COPY))
+    copies = F.call_function("div", (F.col(before) + offset) % _ONE_COPY + expected, F.lit(_ONE_COPY))
     return laid_out.withColumns({"copies": copies, "taken": copies * F.greatest("size", F.lit(0))}).drop(before)
 
 
