@@ -29,10 +29,10 @@ def odd_corpus(spark, tmp_path_factory) -> str:
     """Nulls in every column, repeated rows and ids, extreme ids, a very long text, and clashing extra columns."""
     random = Random(1)
     twice = (100, prose(random, 90), "en", "books")
-    rows = [(index, text, random.choice(("en", None)), random.choice(("web", None))) for index, text in enumerate(ODD_TEXTS)]
+    rows = [(*row, random.choice(("en", None)), random.choice(("web", None))) for row in enumerate(ODD_TEXTS)]
     rows += [twice, twice, (100, prose(random, 80, "de"), "de", "books"), (None, None, None, None)]
-    rows += [(None, prose(random, 70), "en", "é"), (-(2**63), prose(random, 70), None, ""), (2**63 - 1, twice[1], "en", "Z")]
-    rows += [(200, prose(random, 250_000, "fr"), "fr", "web")]
+    rows += [(None, prose(random, 70), "en", "é"), (-(2**63), prose(random, 70), None, "")]
+    rows += [(2**63 - 1, twice[1], "en", "Z"), (200, prose(random, 250_000, "fr"), "fr", "web")]
     labels = [(100, 1), (100, 1), (200, 1), (None, 1), (7, 0), (13, 0), (13, None), (0, 0), (999, 0)]
     return _write(spark, tmp_path_factory.mktemp("odd-corpus"), rows, labels)
 

@@ -44,14 +44,16 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(random: Random, words: int, lang: str = "en") -> str:
     common, syllables = (part.split() for part in _LANGUAGES[lang])
+
+    def word() -> str:
+        if random.random() < 0.35:
+            return random.choice(common)
+        return "".join(random.choices(syllables, k=random.randint(2, 4)))
+
     sentences = []
     while words > 0:
         length = min(random.randint(6, 18), words)
-        drawn = (
-            random.choice(common) if random.random() < 0.35 else "".join(random.choices(syllables, k=random.randint(2, 4)))
-            for _ in range(length)
-        )
-        sentences.append(" ".join(drawn).capitalize() + random.choice((". ", ". ", ".\n")))
+        sentences.append(" ".join(word() for _ in range(length)).capitalize() + random.choice((". ", ". ", ".\n")))
         words -= length
     return "".join(sentences).strip()
 
@@ -102,6 +104,7 @@ def components(count: int, links: Sequence[tuple[int, int]]) -> list[int]:
 def answer(data_dir: str, sql: str) -> list[tuple]:
     """DuckDB's rows over a folder's documents."""
     location = Path(data_dir) / "documents.parquet"
+    files = location / "*.parquet" if location.is_dir() else location
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{location / '*.parquet' if location.is_dir() else location}' SELECT doc_id, text, source")
+        connection.execute(f"CREATE VIEW documents AS SELECT doc_id, text, source FROM '{files}'")
         return connection.execute(sql).fetchall()

@@ -43,12 +43,14 @@ def test_copies_have_one_vote(spark):
 def test_the_guards_alone_decide_without_references(spark):
     random = Random(4)
     judged = apply_quality_rules(frame(spark, [prose(random, 49), prose(random, 50), None]), [])
-    assert_same_rows(judged.select("doc_id", "kept", "word_distance"), [(0, False, None), (1, True, None), (2, False, None)])
+    verdicts = judged.select("doc_id", "kept", "word_distance")
+    assert_same_rows(verdicts, [(0, False, None), (1, True, None), (2, False, None)])
 
 
 def test_the_rules_agree_with_the_labels(spark, medium):
     judged = jobs.judge_quality(spark, medium).join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    verdicts = judged.where("NOT base_failed").selectExpr("quality", "int(kept)")
+    kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 

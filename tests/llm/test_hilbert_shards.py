@@ -15,8 +15,8 @@ from tillhouse.llm.ordering import with_totals_before
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    random = Random(13)
-    rows = [(index // 2, random.choice(("hot", "hot", "a", "b", None)), random.choice((None, 5, random.randrange(900)))) for index in range(1003)]
+    random, sources = Random(13), ("hot", "hot", "a", "b", None)
+    rows = [(n // 2, random.choice(sources), random.choice((None, 5, random.randrange(900)))) for n in range(1003)]
     return spark.createDataFrame(rows, "doc_id long, source string, size long")
 
 
@@ -30,7 +30,8 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
 
 def test_cells_follow_exact_ranks(spark):
     rows = spark.createDataFrame([(None,)] * 2 + [("a",)] * 4 + [("b",), ("c",)], "name string")
-    assert_same_rows(rows.select("name", quantise(rows, "name", 3)).distinct(), [(None, 1), ("a", 4), ("b", 6), ("c", 7)])
+    cells = rows.select("name", quantise(rows, "name", 3)).distinct()
+    assert_same_rows(cells, [(None, 1), ("a", 4), ("b", 6), ("c", 7)])
 
 
 def test_running_totals_match_a_window(spark, skewed, no_broadcasts):
@@ -41,7 +42,8 @@ def test_running_totals_match_a_window(spark, skewed, no_broadcasts):
 
 @pytest.mark.parametrize("weight", [None, "size"])
 def test_shards_are_even_runs_of_the_curve_with_gapless_slots(skewed, weight):
-    rows = assign_shards(skewed, ["source", "size"], 7, weight, ties=["doc_id", "size"]).orderBy("shard", "slot").collect()
+    sharded = assign_shards(skewed, ["source", "size"], 7, weight, ties=["doc_id", "size"])
+    rows = sharded.orderBy("shard", "slot").collect()
     assert Counter(row[:3] for row in rows) == Counter(map(tuple, skewed.collect()))
     assert [row.curve_index for row in rows] == sorted(row.curve_index for row in rows)
     shards = [list(members) for _, members in groupby(rows, lambda row: row.shard)]

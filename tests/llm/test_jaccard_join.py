@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, components, edited, families, frame, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, components, edited, families, frame, prose, words_of
 from tests.support import assert_same_rows
 from tillhouse.llm import jobs
 from tillhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_components
@@ -52,25 +52,33 @@ def test_a_large_group_of_near_copies_loses_no_link(spark, no_broadcasts):
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{index}" for index in range(23)]
     texts = [" ".join(words), " ".join(words[:20]), " ".join(words[4:])]
-    assert_same_rows(near_duplicate_components(frame(spark, texts), 4, 0.85), [(0, 20, 0, 1), (1, 17, 0, 1), (2, 16, 2, 0)])
+    found = near_duplicate_components(frame(spark, texts), 4, 0.85)
+    assert_same_rows(found, [(0, 20, 0, 1), (1, 17, 0, 1), (2, 16, 2, 0)])
 
 
 def test_one_row_of_each_group_stays_despite_repeated_and_null_ids(spark):
-    rows = [(7, "a b"), (7, "a b"), (None, "A B"), (9, "a  b"), (7, "other"), (None, "alone"), (1, ""), (2, ""), (3, None)]
-    docs = spark.createDataFrame([(*row, "en", "web") for row in rows], DOCUMENTS).withColumnRenamed("source", "row_key")
     kept = [(7, "a b"), (7, "other"), (None, "alone"), (1, ""), (2, ""), (3, None)]
-    assert_same_rows(drop_near_duplicates(docs), [(*row, "en", "web") for row in kept])
+    rows = [(7, "a b"), (None, "A B"), (9, "a  b"), *kept]
+    docs = spark.createDataFrame([(*row, "mine") for row in rows], "doc_id long, text string, row_key string")
+    assert_same_rows(drop_near_duplicates(docs), [(*row, "mine") for row in kept])
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.sets(st.integers(0, 7), min_size=1), st.integers(0, 2)), min_size=1, max_size=12), st.sets(st.integers(0, 7)))
+@given(
+    drawn=st.lists(st.tuples(st.sets(st.integers(0, 7), min_size=1), st.integers(0, 2)), min_size=1, max_size=12),
+    owned=st.sets(st.integers(0, 7)),
+)
 def test_the_tree_prunes_no_similar_set(drawn, owned):
     def weight(tokens):
         return sum(token % 3 + 1 for token in tokens)
 
-    sets = [WeightedSet(weight(own) + private, np.array(sorted(own)), np.array(sorted(own)) % 3 + 1) for own, private in drawn]
-    found = {(member, probe) for member, probes in PrefixTree(sets).matches(sets, Fraction(3, 5), owned) for probe in probes}
-    assert found == {
+    def weighted(own, private):
+        tokens = np.array(sorted(own))
+        return WeightedSet(weight(own) + private, tokens, tokens % 3 + 1)
+
+    sets = [weighted(*each) for each in drawn]
+    matches = PrefixTree(sets).matches(sets, Fraction(3, 5), owned)
+    assert {(member, probe) for member, probes in matches for probe in probes} == {
         (member, probe)
         for member, (one, _) in enumerate(drawn)
         for probe, (other, _) in enumerate(drawn)

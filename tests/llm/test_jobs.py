@@ -39,7 +39,9 @@ def test_plans_of_built_in_functions_gather_nothing_in_one_task(spark, small, jo
     assert not [node for node in ("Python", "Arrow", "SinglePartition", "Cartesian", "NestedLoop") if node in plan]
 
 
-@pytest.mark.parametrize("job", [jobs.judge_quality, jobs.classify_quality, jobs.identify_languages, jobs.sample_token_ids])
+@pytest.mark.parametrize(
+    "job", [jobs.judge_quality, jobs.classify_quality, jobs.identify_languages, jobs.sample_token_ids]
+)
 def test_scoring_shuffles_nothing_and_measures_each_text_once(spark, small, job):
     plan = plan_of(job(spark, small))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1

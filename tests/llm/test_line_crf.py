@@ -14,7 +14,8 @@ from tillhouse.llm.line_crf import fit_line_model, forward_backward, score_quali
 
 
 def test_forward_backward_matches_the_sum_over_all_labellings():
-    evidence, stay, offsets = np.random.default_rng(0).normal(0, 2, 12), np.array([0.7, -0.4]), np.array([0, 5, 5, 6, 12])
+    evidence = np.random.default_rng(0).normal(0, 2, 12)
+    stay, offsets = np.array([0.7, -0.4]), np.array([0, 5, 5, 6, 12])
     marginals, stays, log_partition = [], np.zeros(2), 0
     for start, end in pairwise(offsets):
         labellings = np.array(list(product((0, 1), repeat=end - start)), int)
@@ -22,7 +23,8 @@ def test_forward_backward_matches_the_sum_over_all_labellings():
         weights = np.exp(labellings @ evidence[start:end] + counts @ stay)
         marginals.extend(weights @ labellings / weights.sum())
         stays, log_partition = stays + weights @ counts / weights.sum(), log_partition + np.log(weights.sum())
-    for found, expected in zip(forward_backward(evidence, stay, offsets), (marginals, stays, log_partition), strict=True):
+    inferred = forward_backward(evidence, stay, offsets)
+    for found, expected in zip(inferred, (marginals, stays, log_partition), strict=True):
         assert found == pytest.approx(expected)
 
 
@@ -35,7 +37,8 @@ def test_lines_are_told_apart_and_weighted_by_length(spark):
     texts = ["\n".join(line(index % 2, index) for _ in range(3)) for index in range(300)]
     labels = spark.createDataFrame([(index, index % 2) for index in range(300)], "doc_id long, quality int")
     lines = [line(True), line(True), line(False), line(False), line(True)]
-    scored = score_quality(frame(spark, ["\n \n".join(lines), None, " \n"]), fit_line_model(frame(spark, texts), labels))
+    model = fit_line_model(frame(spark, texts), labels)
+    scored = score_quality(frame(spark, ["\n \n".join(lines), None, " \n"]), model)
     mixed, *empty = scored.orderBy("doc_id").collect()
     assert [score > 0.5 for score in mixed.line_scores] == [True, True, False, False, True]
     assert mixed.score == pytest.approx(np.average(mixed.line_scores, weights=list(map(len, lines))))
@@ -54,5 +57,6 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium, tmp_path):
 
     flipped = F.when(jobs.held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    jobs.read_documents(spark, medium).select("doc_id", "text").repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    texts_alone = jobs.read_documents(spark, medium).select("doc_id", "text")
+    texts_alone.repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
     assert_same_rows(jobs.classify_quality(spark, str(tmp_path)), result)

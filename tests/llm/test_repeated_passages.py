@@ -34,8 +34,7 @@ def brute_force(rows, length):
 
 def assert_matches_brute_force(spark, rows, length):
     found = find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), length, block_bytes=5000)
-    actual = [(row.doc_id, row.n_bytes, list(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in found.collect()]
-    assert_same_rows(actual, brute_force(rows, length))
+    assert_same_rows(found.select("doc_id", "n_bytes", "removed_spans", "kept_bytes"), brute_force(rows, length))
 
 
 @pytest.mark.parametrize("length", [16, 50, 51, 255])
@@ -49,7 +48,7 @@ def test_spans_match_brute_force_with_repeated_and_null_ids(spark, length):
 def test_periodic_texts_and_tiny_alphabets_match_brute_force(spark, length):
     random = Random(6)
     motifs = ["".join(random.choices("a\0é", k=random.choice((1, 2, 3, 7, 30)))) for _ in range(12)]
-    texts = ("".join(random.choice(motifs) * random.randint(1, 12) for _ in range(random.randint(1, 6))) for _ in range(400))
+    texts = ("".join(random.choice(motifs) * random.randint(1, 12) for _ in range(1 + n % 6)) for n in range(400))
     assert_matches_brute_force(spark, list(enumerate(texts)), length)
 
 
@@ -57,7 +56,8 @@ def test_passages_just_around_the_length_at_every_alignment(spark):
     random = Random(7)
     source = prose(random, 60)
     excerpts = [source[start : start + length] for start in range(80) for length in (49, 50, 51)]
-    assert_matches_brute_force(spark, [(0, source), *((1, text) for text in excerpts), *((2, f"<{text}>") for text in excerpts)], 50)
+    rows = [(0, source), *((1, text) for text in excerpts), *((2, f"<{text}>") for text in excerpts)]
+    assert_matches_brute_force(spark, rows, 50)
 
 
 def test_the_job_matches_brute_force(spark, medium):

@@ -55,12 +55,13 @@ def test_samples_follow_the_law_of_drawing_without_replacement(spark, pieces, pr
     text, rows = "an ox", 20_000
     first = all_segmentations(text, processor, pieces, 0.1)
     second = {ids: sum(p * own / (1 - p) for other, p in first.items() if other != ids) for ids, own in first.items()}
-    drawn = [row.segmentations for row in sample_segmentations(frame(spark, [text] * rows), pieces, 4, alpha=0.1).collect()]
+    encoded = sample_segmentations(frame(spark, [text] * rows), pieces, samples=4, alpha=0.1)
+    drawn = [row.segmentations for row in encoded.collect()]
     for place, law in enumerate((first, second)):
         counts = Counter(tuple(samples[place].ids) for samples in drawn)
         assert all(abs(counts[ids] - rows * p) < 4.5 * sqrt(rows * p) for ids, p in law.items())
 
-    estimate = sum(len(each.ids) * exp(each.log_probability - each.log_inclusion) for samples in drawn for each in samples)
+    estimate = sum(len(each.ids) * exp(each.log_probability - each.log_inclusion) for own in drawn for each in own)
     assert estimate / rows == pytest.approx(sum(len(ids) * p for ids, p in first.items()), rel=0.02)
 
 
@@ -72,7 +73,8 @@ def test_noise_depends_on_seed_and_key_alone(spark, pieces):
 
     assert drawn(docs) == drawn(docs.orderBy(F.desc("doc_id")).coalesce(1)) != drawn(docs, seed=1)
     same_text = docs.withColumn("text", F.lit("The same text under many different keys."))
-    assert len(set(map(str, drawn(same_text, key="source").values()))) == 1 < len(set(map(str, drawn(same_text).values())))
+    kinds = [len(set(map(str, drawn(same_text, key=key).values()))) for key in ("source", "doc_id")]
+    assert kinds[0] == 1 < kinds[1]
 
 
 def test_decoding_accepts_any_ids(spark, pieces, processor):

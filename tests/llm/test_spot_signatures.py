@@ -33,13 +33,13 @@ def jaccard(one, other):
     return len(one & other) / len(one | other)
 
 
-@pytest.mark.parametrize("options", [{}, {"anchors": ("the", "a"), "skipped": ("of", "and"), "distance": 2, "chain": 2}])
+@pytest.mark.parametrize("options", [{}, {"anchors": ["the", "a"], "skipped": ["of"], "distance": 2, "chain": 2}])
 def test_sets_and_likeness_match_brute_force(spark, options):
     random = Random(9)
     pairs = [(text := prose(random, random.choice((3, 30, 200))), edited(random, text, edits)) for edits in range(40)]
     pairs += [(None, ""), ("the", "The!"), ("no anchors here", "no anchors there"), ("the end", "of the")]
     one, other = (spot_signatures(name, **options) for name in ("one", "other"))
-    found = spark.createDataFrame(pairs, "one string, other string").select("one", "other", F.size(one), likeness(one, other))
+    found = spark.createDataFrame(pairs, "one string, other string").select("*", F.size(one), likeness(one, other))
     sets = [[chains(text, **options) for text in pair] for pair in pairs]
     assert_same_rows(found, [(*pair, len(own[0]), jaccard(*own)) for pair, own in zip(pairs, sets, strict=True)])
 
@@ -47,7 +47,7 @@ def test_sets_and_likeness_match_brute_force(spark, options):
 def test_menus_do_not_change_a_fingerprint(spark):
     article = "The storm crossed the northern coast late on Monday and left a trail of fallen trees behind."
     texts = [article, f"Home | News | Login\n{article.upper()}\nContact | Imprint", article.replace("storm", "flood")]
-    prints = [row[0] for row in frame(spark, texts).orderBy("doc_id").select(fingerprint(spot_signatures("text"))).collect()]
+    prints = dict(frame(spark, texts).select("doc_id", fingerprint(spot_signatures("text"))).collect())
     assert prints[0] == prints[1] != prints[2] and re.fullmatch("([0-9a-f]{12}){5}", prints[0])
 
 

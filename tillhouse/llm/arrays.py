@@ -93,7 +93,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return row_sums(mix(values + left.view(np.uint64) * GOLDEN), offsets)
 
 
-def flatten(texts: pa.Array | pa.ChunkedArray, before: bytes = b"", after: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+def flatten(
+    texts: pa.Array | pa.ChunkedArray, before: bytes = b"", after: bytes = b""
+) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, each between ``before`` and ``after``, and their offsets. Null is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()

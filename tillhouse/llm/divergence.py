@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.llm.annotation import annotate, stop_words
 from tillhouse.llm.arrays import distinct, list_array, row_numbers, row_sums
-from tillhouse.llm.frames import annotate, stop_words
 from tillhouse.llm.text import CHARACTER_CLASSES, Texts, vocabulary_of
 from tillhouse.operators.ranking import leading_rows
 
@@ -71,8 +71,9 @@ def _surface_counts(texts: Texts) -> dict[str, np.ndarray]:
         return np.diff(np.searchsorted(np.flatnonzero(flags), texts.offsets))
 
     first_lines = row_numbers(texts.lines.offsets)[distinct(texts.line_hashes)[0]]
+    word_bytes = row_sums(texts.words.ends - texts.words.starts, texts.words.offsets)
     return {
-        "word_chars": row_sums(texts.words.ends - texts.words.starts, texts.words.offsets) - count(~texts.starts_character),
+        "word_chars": word_bytes - count(~texts.starts_character),
         "n_symbols": count(np.frombuffer(texts.data.tobytes().translate(_IS_SYMBOL), bool)),
         "n_dup_lines": np.diff(texts.lines.offsets) - np.bincount(first_lines, minlength=len(texts)),
     }
@@ -82,7 +83,8 @@ def _term_counts(texts: Texts, vocabulary: np.ndarray) -> np.ndarray:
     """Per text, how often it has each word of the vocabulary, and in a last column all others."""
     terms, found = texts.find_terms(vocabulary)
     width = len(vocabulary) + 1
-    return np.bincount(row_numbers(terms.offsets) * width + found % width, minlength=len(texts) * width).reshape(-1, width)
+    cells = row_numbers(terms.offsets) * width + found % width
+    return np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
 
 
 def fit_references(docs: DataFrame, common_words: int = 16, candidates: Sequence[str] | None = None) -> list[Reference]:
@@ -150,14 +152,16 @@ def apply_quality_rules(
 
     def judge(column):
         texts = Texts(column)
-        guards, classes, terms = _length_guards(texts), texts.class_counts(texts.offsets), _term_counts(texts, vocabulary)
+        guards = _length_guards(texts)
+        classes, terms = texts.class_counts(texts.offsets), _term_counts(texts, vocabulary)
         nearest, distances = np.full(len(texts), None), np.full((2, len(texts)), np.nan)
         least_excess = np.full(len(texts), np.inf if references else 0)
         for reference in references:
             common = terms[:, [words.index(word) for word in reference.common_words]]
             histogram = np.column_stack([common, terms.sum(axis=1) - common.sum(axis=1)])
-            own = np.array([jensen_shannon(classes, reference.class_shares), jensen_shannon(histogram, reference.word_shares)])
-            excess = np.maximum(own[0] / _allowed(classes, character_limit), own[1] / _allowed(histogram, word_limit))
+            by_class = jensen_shannon(classes, reference.class_shares)
+            own = np.array([by_class, jensen_shannon(histogram, reference.word_shares)])
+            excess = (own / [_allowed(classes, character_limit), _allowed(histogram, word_limit)]).max(axis=0)
             nearer = excess < least_excess
             nearest[nearer], distances[:, nearer], least_excess[nearer] = reference.lang, own[:, nearer], excess[nearer]
         return {

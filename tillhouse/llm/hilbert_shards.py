@@ -29,7 +29,8 @@ def quantise(rows: DataFrame, dimension: str, bits: int) -> Column:
     total = counts.agg(F.sum("count")).first()[0] or 1
     ranked = with_totals_before(counts, ["key"], {"before": F.col("count")})
     cell = F.expr(f"(2 * before + count) * {1 << bits - 1}L div {total}L")
-    lowest = Bounds.of(ranked.groupBy(cell.alias("cell")).agg(F.min("key").alias("key")).select(F.struct("key", "cell")))
+    per_cell = ranked.groupBy(cell.alias("cell")).agg(F.min("key").alias("key"))
+    lowest = Bounds.of(per_cell.select(F.struct("key", "cell")))
     key = F.struct(column_named(dimension).alias("value"))
     reached = lowest.reached_by(F.struct(key.alias("key"), F.lit(1 << bits).cast("long").alias("cell")))
     return F.coalesce(F.get(lowest.values, reached - 1)["cell"], F.lit(0))
@@ -45,8 +46,10 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     corners = 1 << size
     gray = [digit ^ digit >> 1 for digit in range(corners)]
     digits = F.lit([gray.index(corner) for corner in range(corners)])
-    entries = F.lit([0, *(gray[(digit - 1) & ~1] for digit in range(1, corners))])
-    turns = F.lit([1, *((((digit - 1) | 1) ^ ((digit - 1) | 1) + 1).bit_length() for digit in range(1, corners))])
+    # Each sub-cube is entered at a corner, and turned by the axis along which the Gray code leaves it.
+    evens = [(digit - 1) // 2 * 2 for digit in range(1, corners)]
+    entries = F.lit([0, *(gray[even] for even in evens)])
+    turns = F.lit([1, *(((even + 1) ^ (even + 2)).bit_length() for even in evens)])
 
     def rotated_left(corner: Column, by: Column) -> Column:
         widened = F.call_function("shiftleft", corner, by)
@@ -103,8 +106,11 @@ def assign_shards(
 
 def shard_manifest(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Per shard, its ``rows`` and each dimension's ``min`` and ``max``: what a reader needs in order to skip it."""
-    spans = (F.struct(F.min(column_named(name)).alias("min"), F.max(column_named(name)).alias("max")).alias(name) for name in dimensions)
-    return sharded.groupBy("shard").agg(F.count("*").alias("rows"), *spans)
+
+    def span(name: str) -> Column:
+        return F.struct(F.min(column_named(name)).alias("min"), F.max(column_named(name)).alias("max")).alias(name)
+
+    return sharded.groupBy("shard").agg(F.count("*").alias("rows"), *map(span, dimensions))
 
 
 def write_shards(sharded: DataFrame, location: str, rows_per_file: int = 100_000) -> None:

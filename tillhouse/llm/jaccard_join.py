@@ -104,10 +104,10 @@ def _linked_shapes(shapes: DataFrame, threshold: Fraction, slice_sets: int) -> D
 
     forest = materialize(_tiles(shapes, threshold, slice_sets).mapInArrow(join, "node long, other long, links long"))
     among_themselves = similar(F.col("shared"), F.col("size"), F.col("size"), threshold)
-    own = shapes.select(F.col("shape").alias("node"), F.when(among_themselves, F.col("members") - 1).alias("links"), "first")
-    counted = own.unionByName(forest, allowMissingColumns=True).groupBy("node")
-    nodes = materialize(counted.agg(F.sum("links").alias("n_links"), F.min("first").alias("first")).where("n_links > 0"))
-    nodes = materialize(connected_components(nodes, forest))
+    inner_links = F.when(among_themselves, F.col("members") - 1).alias("links")
+    both = shapes.select(F.expr("shape AS node"), inner_links, "first").unionByName(forest, allowMissingColumns=True)
+    counted = both.groupBy("node").agg(F.sum("links").alias("n_links"), F.min("first").alias("first"))
+    nodes = materialize(connected_components(materialize(counted.where("n_links > 0")), forest))
     firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
     return materialize(lookup(nodes.drop("first"), firsts, "component").selectExpr("node AS shape", "n_links", "first"))
 
@@ -127,8 +127,8 @@ def _components(docs: DataFrame, width: int, threshold: float, slice_sets: int,
     itself = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
     candidates = sets.where("shape IS NOT NULL")
     alike = (F.first(name).alias(name) for name in ("size", "shared", "tokens", "weights"))
-    shapes = materialize(candidates.groupBy("shape").agg(F.count("*").alias("members"), F.min(itself).alias("first"), *alike))
-    linked = lookup(candidates, _linked_shapes(shapes, exact, slice_sets), "shape", "left")
+    shapes = candidates.groupBy("shape").agg(F.count("*").alias("members"), F.min(itself).alias("first"), *alike)
+    linked = lookup(candidates, _linked_shapes(materialize(shapes), exact, slice_sets), "shape", "left")
     return linked.unionByName(sets.where("shape IS NULL"), allowMissingColumns=True).select(
         "doc_id",
         "row_key",
@@ -139,7 +139,11 @@ def _components(docs: DataFrame, width: int, threshold: float, slice_sets: int,
 
 
 def near_duplicate_components(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, slice_sets: int = SLICE_SETS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    slice_sets: int = SLICE_SETS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every row.
 

@@ -95,7 +95,9 @@ def plan_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFra
     return sharded.selectExpr("doc_id", "size", "text_crc32", *placement)
 
 
-def measure_repeated_passages(spark: SparkSession, data_dir: str, length: int = repeated_passages.PASSAGE_BYTES) -> DataFrame:
+def measure_repeated_passages(
+    spark: SparkSession, data_dir: str, length: int = repeated_passages.PASSAGE_BYTES
+) -> DataFrame:
     """How many bytes each document loses to passages that an earlier one holds, and a digest of what is left."""
     found = repeated_passages.find_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"), length)
     digest = "CAST(size(removed_spans) AS long) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
@@ -109,15 +111,16 @@ def plan_source_mix(
     size = mixing.word_count("text").alias("size")
     sized = materialize(read_documents(spark, data_dir).select("doc_id", "source", size))
     targets = mixing.source_targets(sized, mixing.cycled_weights(sized, SOURCE_WEIGHTS), budget, max_repeats)
-    return mixing.plan_mix(sized, targets, seed).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+    planned = mixing.plan_mix(sized, targets, seed)
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
 def sample_token_ids(
     spark: SparkSession, data_dir: str, model_file: str | None = None, samples: int = 2, seed: int = 0
 ) -> DataFrame:
     """Distinct random SentencePiece segmentations of each document, each checked by decoding it again."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return segmentation.sample_segmentations(docs, segmentation.load_pieces(model_file), samples, seed=seed).drop("text")
+    docs, pieces = read_documents(spark, data_dir).select("doc_id", "text"), segmentation.load_pieces(model_file)
+    return segmentation.sample_segmentations(docs, pieces, samples, seed=seed).drop("text")
 
 
 JOBS = (

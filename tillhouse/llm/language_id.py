@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.annotation import annotate
 from tillhouse.llm.arrays import binary_array, flatten, row_numbers, windows
-from tillhouse.llm.frames import annotate
 from tillhouse.llm.text import CASELESS, MARK, Texts
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import leading_rows
@@ -41,6 +41,7 @@ _FEATURE_BITS = 12
 _FEATURES = 1 << _FEATURE_BITS
 _GRAM_BYTES = (2, 4)
 _ALL_FAMILIES = ""
+_MACHINE = "contest string, first string, second string, weights binary"
 
 
 def gram_features(lowered: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,13 +113,14 @@ def _examples(docs: DataFrame, max_examples: int, families: Mapping[str, Sequenc
         packed = binary_array(vectors.view(np.uint8).ravel(), np.arange(len(vectors) + 1) * vectors.strides[0])
         return {"vector": packed, "has_letter": has_letter}
 
-    known = docs.where("lang IS NOT NULL AND text <> ''").select("lang", "text", F.xxhash64("lang", "text").alias("draw"))
-    drawn = materialize(leading_rows(known.select("lang", "draw").distinct(), ["lang"], ["draw"], max_examples).select("draw"))
-    sample = lookup(known, drawn, "draw", "left_semi").dropDuplicates(["draw"])
+    known = docs.where("lang IS NOT NULL AND text <> ''").selectExpr("lang", "text", "xxhash64(lang, text) AS draw")
+    drawn = leading_rows(known.select("lang", "draw").distinct(), ["lang"], ["draw"], max_examples)
+    sample = lookup(known, materialize(drawn.select("draw")), "draw", "left_semi").dropDuplicates(["draw"])
     sample = annotate(sample, vectors_of, "vector binary, has_letter boolean", [F.lower("text")]).where("has_letter")
     listed = (F.when(F.col("lang").isin(*members), family) for family, members in families.items())
     sample = sample.withColumn("family", F.coalesce(*listed, F.concat(F.lit("only "), "lang")))
-    entries = sample.selectExpr(f"stack(2, '{_ALL_FAMILIES}', family, family, lang) AS (contest, rival)", "draw", "vector")
+    both_steps = f"stack(2, '{_ALL_FAMILIES}', family, family, lang) AS (contest, rival)"
+    entries = sample.selectExpr(both_steps, "draw", "vector")
     return materialize(leading_rows(entries, ["contest", "rival"], ["draw"], max_examples).drop("position"))
 
 
@@ -142,8 +144,8 @@ def fit_language_model(
     examples = _examples(docs, max_examples, families)
     fields = materialize(examples.groupBy("contest").agg(F.sort_array(F.collect_set("rival")).alias("rivals")))
     duels = lookup(examples, fields, "contest").withColumn("other", F.explode(F.array_remove("rivals", F.col("rival"))))
-    duels = duels.selectExpr("contest", "least(rival, other) AS first", "greatest(rival, other) AS second", "rival", "draw", "vector")
-    trained = duels.groupBy("contest", "first", "second").applyInArrow(train, "contest string, first string, second string, weights binary")
+    duels = duels.withColumns({"first": F.least("rival", "other"), "second": F.greatest("rival", "other")})
+    trained = duels.drop("rivals", "other").groupBy("contest", "first", "second").applyInArrow(train, _MACHINE)
     machines = {tuple(row[:3]): np.frombuffer(row.weights, np.float32) for row in trained.collect()}
     contests = {
         name: Contest(tuple(rivals), {pair: machines[(name, *pair)] for pair in combinations(rivals, 2)})

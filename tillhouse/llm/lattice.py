@@ -39,9 +39,9 @@ class Pieces:
         self.lengths = np.array([len(spelling) for spelling in spellings])
         self._starts, self._data = offsets_of(self.lengths), np.frombuffer(b"".join(spellings), np.uint8)
 
-        prefixes = {spelling[:end] for spelling in matchable for end in range(2, len(spelling) + 1)}
-        states = {prefix: state for state, prefix in enumerate([*(bytes([byte]) for byte in range(256)), *sorted(prefixes)])}
-        self._arcs = np.array([states[prefix[:-1]] << 8 | prefix[-1] for prefix in sorted(prefixes)], np.int32)
+        prefixes = sorted({spelling[:end] for spelling in matchable for end in range(2, len(spelling) + 1)})
+        states = {prefix: state for state, prefix in enumerate([bytes([byte]) for byte in range(256)] + prefixes)}
+        self._arcs = np.array([states[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes], np.int32)
         options = []
         for prefix in states:
             fitting = [prefix[:end] for end in range(len(prefix), 0, -1) if prefix[:end] in matchable]
@@ -164,8 +164,10 @@ class Lattice:
         node = self._nodes[banned[0]]
         return [edge for edge in range(self._first_edges[node], self._first_edges[node + 1]) if edge not in banned]
 
-    def _dive(self, text: int, prefix: np.ndarray, banned: tuple[int, ...], draw: Draw, random: np.random.Generator) -> np.ndarray:
-        """A random path that follows ``prefix`` and then avoids the ``banned`` edges; ``draw`` serves later segments."""
+    def _dive(
+        self, text: int, prefix: np.ndarray, banned: tuple[int, ...], draw: Draw, random: np.random.Generator
+    ) -> np.ndarray:
+        """A random path that follows ``prefix``, avoids the ``banned`` edges, and ends as ``draw`` does."""
         detour, choices = [], self._siblings(banned) if banned else []
         while choices:
             edge = choices[(self._log_shares[choices] + random.gumbel(size=len(choices))).argmax()]
@@ -173,7 +175,8 @@ class Lattice:
             node = self._nodes[edge] + self._lengths[edge]
             choices = list(range(self._first_edges[node], self._first_edges[node + 1]))
         head = np.concatenate([prefix, np.array(detour, np.int64)])
-        start, end = draw.places.searchsorted([self._offsets[text] + self._lengths[head].sum(), self._offsets[text + 1]])
+        reached = self._offsets[text] + self._lengths[head].sum()
+        start, end = draw.places.searchsorted([reached, self._offsets[text + 1]])
         return np.concatenate([head, draw.edges[start:end]])
 
     def top_paths(self, text: int, draws: Sequence[Draw], random: np.random.Generator) -> list[Segmentation]:

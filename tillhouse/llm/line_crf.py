@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.annotation import annotate, stop_words
 from tillhouse.llm.arrays import combine, list_array, occurrences, offsets_of, ranges, row_numbers, row_sums
-from tillhouse.llm.frames import annotate, stop_words
 from tillhouse.llm.text import CHARACTER_CLASSES, PUNCTUATION, UPPER, Texts, vocabulary_of
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
@@ -37,6 +37,7 @@ CHAIN_LINES = 16
 """For training, documents are cut into chains of at most this many lines."""
 
 _CHAINS_PER_SEQUENCE = 3
+_MAX_ITERATIONS = 200
 
 
 def line_features(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +78,9 @@ def with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.column_stack([features, before, after, np.ones(len(features))])
 
 
-def forward_backward(evidence: np.ndarray, stay: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def forward_backward(
+    evidence: np.ndarray, stay: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Exact inference on many chains at once.
 
     A labelling scores the ``evidence`` of its good lines, ``stay[0]`` for each bad line after a bad one and
@@ -107,11 +110,11 @@ def forward_backward(evidence: np.ndarray, stay: np.ndarray, offsets: np.ndarray
     return np.exp(-np.logaddexp(0, evidence - forward - backward)), stays, log_partition
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, iterations: int = 200) -> np.ndarray:
+def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:
     """L-BFGS from the origin with a backtracking line search, for a strictly convex objective and its gradient."""
     point, history = np.zeros(size), deque(maxlen=20)
     value, gradient = objective(point)
-    for _ in range(iterations):
+    for _ in range(_MAX_ITERATIONS):
         if np.abs(gradient).max() < 1e-2:
             break
         direction, shares = -gradient, []
@@ -179,7 +182,8 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     votes = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.avg("quality") > 0.5).alias("good"))
     present = votes.join(docs.select("doc_id").distinct(), "doc_id")
     drawn = materialize(present.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    examples = annotate(lookup(docs.select("doc_id", "text"), drawn, "doc_id"), chains_of, "chains array<array<double>>")
+    labelled = lookup(docs.select("doc_id", "text"), drawn, "doc_id")
+    examples = annotate(labelled, chains_of, "chains array<array<double>>")
     chains = examples.select("doc_id", "good", F.explode("chains").alias("chain"))
     sample = chains.orderBy(F.xxhash64("doc_id", "chain")).limit(max_examples).toArrow()
     if not len(sample):

@@ -43,7 +43,7 @@ class Bounds(NamedTuple):
 
 
 def range_bounds(rows: DataFrame, key: Column) -> Bounds:
-    """Keys of the rows that cut them into a few even ranges per shuffle partition. A sample of fixed size picks them."""
+    """Keys, from a sample of fixed size, that cut the rows into a few even ranges per shuffle partition."""
     wanted = _SAMPLED_PER_RANGE * _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sample = rows.select(key.alias("key")).sample(min(wanted / max(rows.count(), 1), 1.0), seed=0)
     keys = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
@@ -64,7 +64,8 @@ def with_totals_before(
     parts = [F.col(part) if isinstance(part, str) else part for part in (*within, *order)]
     key = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
     group = F.struct(F.lit(0).alias("all"), *within)
-    placed = rows.withColumn(place, F.struct(group.alias("group"), range_bounds(rows, key).reached_by(key).alias("range")))
+    own_range = range_bounds(rows, key).reached_by(key)
+    placed = rows.withColumn(place, F.struct(group.alias("group"), own_range.alias("range")))
 
     def sum_before(amount: Column, among: Column, by: Column) -> Column:
         earlier = Window.partitionBy(among).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)

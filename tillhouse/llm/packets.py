@@ -57,8 +57,8 @@ def pack(records: np.ndarray, sender: int, receivers: np.ndarray) -> pa.Table:
     data = np.empty(plain.size, np.uint8)
     for byte, places in enumerate(_byte_places(offsets, width)):
         data[places] = plain[:, byte]
-    senders = np.full(len(offsets) - 1, sender, np.int64)
-    return pa.table({"sender": senders, "receiver": receivers[offsets[:-1]], "records": binary_array(data, offsets * width)})
+    senders, contents = np.full(len(offsets) - 1, sender, np.int64), binary_array(data, offsets * width)
+    return pa.table({"sender": senders, "receiver": receivers[offsets[:-1]], "records": contents})
 
 
 def unpack(packets: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:

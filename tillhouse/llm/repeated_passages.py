@@ -140,8 +140,8 @@ def find_repeated_passages(
     answers = flags.withColumn("final", F.lit(False)).union(reaches.withColumn("final", F.lit(True)))
     layout = StructType([dealt.schema["others"], dealt.schema["text"], *cuts])
     result = blocks.cogroup(answers.groupBy("receiver")).applyInArrow(cut, layout)
-    restored = (F.col("text").cast("string") if name == "text" else F.col("others")[name].alias(name) for name in carried)
-    return result.select(*restored, *cuts.names)
+    restored = result.select("others.*", F.col("text").cast("string"), *cuts.names)
+    return restored.select(*map(column_named, carried), *cuts.names)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -149,8 +149,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
 
     A document goes if the cuts leave it without a word. All other columns stay as they are.
     """
-    found = find_repeated_passages(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")), length, True)
+    wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
+    found = find_repeated_passages(wrapped, length, whole_characters=True)
     left = F.col("kept_bytes").cast("string")
     text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
     survivors = found.where((F.col("n_removed") == 0) | left.rlike(r"[^\x20\x09-\x0D]"))
-    return survivors.select(*((text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns))
+    return survivors.select("row.*", text.alias("text")).select(*map(column_named, docs.columns))

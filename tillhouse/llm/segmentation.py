@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tillhouse.llm.annotation import annotate
 from tillhouse.llm.arrays import binary_array, combine, flatten, list_array, offsets_of, row_sums
-from tillhouse.llm.frames import annotate
-from tillhouse.llm.lattice import Lattice, Pieces
+from tillhouse.llm.lattice import Lattice, Pieces, Segmentation
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
-_ENCODED = "segmentations array<struct<ids: array<int>, log_probability: double, log_inclusion: double>>, round_trip boolean"
+_SEGMENTATION = "struct<ids: array<int>, log_probability: double, log_inclusion: double>"
+_ENCODED = f"segmentations array<{_SEGMENTATION}>, round_trip boolean"
 _ROWS_DECODED_AT_ONCE = 256
 
 
@@ -62,8 +63,8 @@ def sample_segmentations(
     flattens the distribution. Texts are not normalised. A character without a piece falls back to its bytes, or in a
     model without byte pieces to one unknown id for each.
 
-    The noise depends only on ``seed`` and the row's ``key``, null included, so retries, other partitionings and repeated
-    rows agree. A null or empty text has one segmentation, without ids.
+    The noise depends only on ``seed`` and the row's ``key``, null included, so retries, other partitionings and
+    repeated rows agree. A null or empty text has one segmentation, without ids.
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")
@@ -72,13 +73,14 @@ def sample_segmentations(
         data, offsets = flatten(texts)
         lattice, seeds = Lattice(pieces, data, offsets, alpha), keys.to_numpy().view(np.uint64)
         draws = [lattice.draw(combine(seeds, np.full(len(seeds), number))) for number in range(samples)]
-        found = [lattice.top_paths(text, draws, np.random.default_rng(each)) for text, each in enumerate(seeds.tolist())]
+        generators = map(np.random.default_rng, seeds.tolist())
+        found = [lattice.top_paths(text, draws, random) for text, random in enumerate(generators)]
 
         ids, *scores = zip(*(each for own in found for each in own), strict=True)
         own, id_offsets, ids = offsets_of(list(map(len, found))), offsets_of(list(map(len, ids))), np.concatenate(ids)
         originals = binary_array(data, offsets).take(np.repeat(np.arange(len(texts)), np.diff(own)))
         differs = np.asarray(binary_array(*pieces.spell(ids, id_offsets))) != np.asarray(originals)
-        records = pa.StructArray.from_arrays([list_array(ids, id_offsets), *scores], ["ids", "log_probability", "log_inclusion"])
+        records = pa.StructArray.from_arrays([list_array(ids, id_offsets), *scores], Segmentation._fields)
         return {"segmentations": list_array(records, own), "round_trip": row_sums(differs, own) == 0}
 
     return annotate(docs, encode, _ENCODED, ["text", F.xxhash64(F.lit(seed), key)])

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tillhouse.llm.annotation import PORTION_BYTES
 from tillhouse.llm.arrays import (
     combine,
     distinct,
@@ -32,7 +33,6 @@ from tillhouse.llm.arrays import (
     row_sums,
     run_offsets,
 )
-from tillhouse.llm.frames import PORTION_BYTES
 from tillhouse.llm.packets import PACKETS, block_count, bucket_of, pack, records_of, unpack
 from tillhouse.llm.text import Texts
 

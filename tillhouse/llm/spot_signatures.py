@@ -53,7 +53,8 @@ def spot_signatures(
         return let(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(words))))
 
     hashes = let(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), of_words)
-    return F.sort_array(F.array_distinct(F.transform(hashes, lambda each: F.shiftrightunsigned(each, 64 - 4 * SIGNATURE_DIGITS))))
+    shortened = F.transform(hashes, lambda each: F.shiftrightunsigned(each, 64 - 4 * SIGNATURE_DIGITS))
+    return F.sort_array(F.array_distinct(shortened))
 
 
 def fingerprint(signatures: Column | str) -> Column:
@@ -63,7 +64,8 @@ def fingerprint(signatures: Column | str) -> Column:
 
 def likeness(first: Column | str, second: Column | str) -> Column:
     """The Jaccard similarity of two sets of signatures."""
-    return let(F.size(F.array_intersect(first, second)), lambda shared: shared / (F.size(first) + F.size(second) - shared))
+    sizes = F.size(first) + F.size(second)
+    return let(F.size(F.array_intersect(first, second)), lambda shared: shared / (sizes - shared))
 
 
 def length_partition(size: Column, threshold: float) -> Column:
@@ -79,7 +81,8 @@ def length_partition(size: Column, threshold: float) -> Column:
 def are_near(first: Column | str, second: Column | str, threshold: float = 0.8) -> Column:
     """Whether two sets are ``threshold`` alike. They are intersected only if their sizes leave that possible."""
     sizes = F.size(first), F.size(second)
-    return F.when(F.least(*sizes) / F.greatest(*sizes) >= threshold, likeness(first, second) >= threshold).otherwise(False)
+    possible = F.least(*sizes) / F.greatest(*sizes) >= threshold
+    return F.when(possible, likeness(first, second) >= threshold).otherwise(False)
 
 
 def _inverted_lists(sets: DataFrame, threshold: float) -> DataFrame:
@@ -88,14 +91,15 @@ def _inverted_lists(sets: DataFrame, threshold: float) -> DataFrame:
     Only as many are listed as a set could lack and still be near, plus one, so any two near sets share a list.
     """
     exact = Fraction(threshold).limit_denominator(10**6)
-    postings = sets.select("node", F.size("signatures").cast("long").alias("size"), F.explode("signatures").alias("signature"))
+    postings = sets.selectExpr("node", "bigint(size(signatures)) AS size", "explode(signatures) AS signature")
     shared = materialize(postings.groupBy("signature").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"].alias("shared")
     ordered = lookup(postings, shared, "signature").groupBy("node", "size").agg(by_rarity)
     needed = F.expr(f"(size * {exact.numerator} + {exact.denominator - 1}) div {exact.denominator}")
     rarest = F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int"))
-    listed = ordered.withColumn("own", length_partition(F.col("size"), threshold)).withColumn("signature", F.explode(rarest))
-    return materialize(listed.selectExpr("explode(array(xxhash64(signature, own), xxhash64(signature, own + 1))) AS list", "node"))
+    own = length_partition(F.col("size"), threshold).alias("own")
+    both_lists = "explode(array(xxhash64(signature, own), xxhash64(signature, own + 1))) AS list"
+    return materialize(ordered.select("node", own, F.explode(rarest).alias("signature")).selectExpr(both_lists, "node"))
 
 
 def _near_pairs(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -121,10 +125,12 @@ def signature_classes(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
     leaders = materialize(lists.groupBy("list").agg(F.min("node").alias("other")))
     links = _near_pairs(lookup(lists, leaders, "list"), sets, threshold)
     members = materialize(lookup(lists, materialize(connected_components(sets.select("node"), links)), "node"))
-    largest = members.groupBy("list", "component").count().groupBy("list").agg(F.max_by("component", "count").alias("largest"))
+    sizes = members.groupBy("list", "component").count()
+    largest = sizes.groupBy("list").agg(F.max_by("component", "count").alias("largest"))
     apart = lookup(members, materialize(largest), "list").where("component <> largest")
     apart = materialize(apart.selectExpr("list", "node AS other", "component AS other_component"))
-    links = links.union(_near_pairs(lookup(members, apart, "list").where("component <> other_component"), sets, threshold))
+    undecided = lookup(members, apart, "list").where("component <> other_component")
+    links = links.union(_near_pairs(undecided, sets, threshold))
 
     nodes = materialize(connected_components(signed.select("doc_id", "node"), links))
     names = nodes.groupBy("component").agg(F.min("doc_id").alias("class_id"))
