@@ -35,6 +35,13 @@ def no_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def few_partitions(spark):
+    """A stateful stream commits one state store per partition in every batch, however few rows it has."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -32,6 +32,8 @@ from tillhouse.warehouse.loader import Loader, stored_sales
 from tillhouse.warehouse.quarantine import Quarantine
 from tillhouse.warehouse.store import Warehouse
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 
 @pytest.fixture
 def location(tmp_path) -> str:
@@ -113,7 +115,7 @@ def test_a_batch_reads_no_old_facts_and_lists_no_more_as_history_grows(spark, tm
 
         monkeypatch.setattr(owner, method, metered)
 
-    meter(AppendTable, "read_commits", lambda table, numbers, result: "fact_sales" in str(table.folder) and len(numbers))
+    meter(AppendTable, "read_commits", lambda table, numbers, result: "sales_id" in table.schema and len(numbers))
     meter(Folder, "names", lambda folder, result: "generation-" in str(folder) and len(result))
     meter(load.StreamingLoad, "write_batch", lambda *_, result: costs.append(Counter()))
     assert load.stream_load_new_warehouse(spark, data, location, batch_lines=1).count() == 5
@@ -187,7 +189,8 @@ def test_every_name_shows_each_batch_once_it_is_committed(spark, two_batches, lo
     seen = []
 
     def look() -> None:
-        counts = (f"(SELECT count(*) FROM {name})" for name in ("current.dim_product", "current.fact_sales", "FactSales"))
+        tables = "current.dim_product", "current.fact_sales", "FactSales"
+        counts = (f"(SELECT count(*) FROM {name})" for name in tables)
         sums = (f"(SELECT sum(total_quantity) FROM {place}store_quarterly_sales)" for place in ("current.", ""))
         seen.append(tuple(spark.sql(f"SELECT {', '.join([*counts, *sums])}").first()))
 
@@ -196,7 +199,8 @@ def test_every_name_shows_each_batch_once_it_is_committed(spark, two_batches, lo
             look()
             super().commit_facts(sales, merge)
 
-    load.StreamingLoad(WatchedLoader.from_tables(Warehouse(spark, location), two_batches)).replay(read_feed(spark, two_batches))
+    watched = WatchedLoader.from_tables(Warehouse(spark, location), two_batches)
+    load.StreamingLoad(watched).replay(read_feed(spark, two_batches))
     look()
     Warehouse(spark, location).reset()
     look()

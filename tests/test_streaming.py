@@ -39,6 +39,8 @@ from tillhouse.warehouse.admin import compact
 from tillhouse.warehouse.loader import Loader
 from tillhouse.warehouse.store import Warehouse
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 FEED_JOBS = {
     dedup.stream_dedup: dedup_sql.FIRST_LINES,
     dedup.stream_dedup_bounded_state: dedup_sql.LINES_NOT_SEEN_LATELY,
@@ -151,8 +153,7 @@ def test_after_many_batches_a_small_one_touches_only_its_own_state(spark, tmp_pa
         dated = [random.choice((2 * month, 2 * month + 1, random.randint(0, 2 * month))) for _ in range(6)]
         sold = [(f"o{month + index % 2}", random.randrange(4), str(random.randint(-3, 9) ** 3)) for index in range(6)]
         add_file(data, "fact_sales", [fact(6 * month + index, *sold[index], dated[index]) for index in range(6)])
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        job(spark, data, str(tmp_path / "job"), files_per_batch=1)
+    job(spark, data, str(tmp_path / "job"), files_per_batch=1)
 
     def stored_files() -> set:
         return set(tmp_path.glob("job/**/*.parquet"))

@@ -142,7 +142,7 @@ def test_store_totals_follow_facts_that_are_loaded_between_refreshes(spark, smal
 
     pending = (1, 2018, 3, Decimal("2.50"), 1)
     assert refresh([line(1, "pending", day="2018-07-01")], [fact(5, "old")]) == [(1, 2018, 1, 1, 1), pending]
-    assert refresh([line(2, "quick")], [fact(6, "quick", revenue="2.50")]) == [(1, 2018, 1, Decimal("3.50"), 2), pending]
+    assert refresh([line(2, "both")], [fact(6, "both", revenue="2.50")]) == [(1, 2018, 1, Decimal("3.50"), 2), pending]
     assert refresh([], [fact(7, "pending", revenue="2.00"), fact(4, "late")]) == [(1, 2018, 1, Decimal("6.50"), 4)]
 
 
@@ -151,7 +151,8 @@ def test_a_repeated_export_replaces_the_earlier_one_for_any_reader(spark, small,
     again = maintenance.export_sales_detail(spark, awkward, str(tmp_path))
     for folder in (tmp_path, tmp_path / "sales_detail"):
         assert_matches_sql(spark.read.parquet(str(folder)).select(again.columns), awkward, maintenance_sql.SALES_DETAIL)
-    assert (tmp_path / "sales_detail/year_no=2017/month_no=6").is_dir() and list(tmp_path.glob("_replaced/**/*.parquet"))
+    assert (tmp_path / "sales_detail/year_no=2017/month_no=6").is_dir()
+    assert list(tmp_path.glob("_replaced/**/*.parquet"))
 
 
 def test_an_export_leaves_a_foreign_folder_alone(spark, awkward, tmp_path):
@@ -164,7 +165,8 @@ def test_an_import_refuses_what_depends_on_a_refused_member_and_can_be_loaded(sp
     location = str(tmp_path / "star")
     add_file(small_star, "dim_supplier", [(2, 1, "Acme again")])
     add_file(small_star, "dim_product", [(2, "p2", None, Decimal(1), 2, 9), (3, "p2", None, Decimal(1), 1, 1)])
-    add_file(small_star, "fact_sales", [fact(1), fact(2, product=2, day=9), fact(3, customer=9, product=9), fact(4, day=9)])
+    facts = [fact(1), fact(2, product=2, day=9), fact(3, customer=9, product=9), fact(4, day=9)]
+    add_file(small_star, "fact_sales", facts)
     for _ in range(2):
         outcomes = takeover.import_warehouse(spark, small_star, location)
         assert outcomes.count() == 12 and in_order(outcomes.where("outcome <> 'stored'")) == [

@@ -58,7 +58,7 @@ def parse_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
 
 def format_number(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """Which format, counted from 1, is the first that fits; 0 if none does."""
-    cases = (f"WHEN {attempt} IS NOT NULL THEN {number}" for number, attempt in enumerate(_attempts(column, formats), 1))
+    cases = (f"WHEN {day} IS NOT NULL THEN {number}" for number, day in enumerate(_attempts(column, formats), 1))
     return F.expr(f"CASE {' '.join(cases)} ELSE 0 END")
 
 

@@ -104,7 +104,9 @@ def has_records(spark: SparkSession, location: Location) -> bool:
     return bool(_first_record(spark, location))
 
 
-def _read_columns(spark: SparkSession, location: Location, headers: Headers, line_breaks: bool, *more: str) -> DataFrame:
+def _read_columns(
+    spark: SparkSession, location: Location, headers: Headers, line_breaks: bool, *more: str
+) -> DataFrame:
     header = _first_record(spark, location)
     if not header:
         raise ValueError(f"{location} holds no CSV header")

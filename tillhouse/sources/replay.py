@@ -63,7 +63,8 @@ class FeedReplay(Inbox):
         file_lines, size = max(ceil(lines / len(upper_bounds) / self._cores), _MIN_LINES_PER_FILE), _FIRST_WAVE
         while upper_bounds:
             wave, upper_bounds = upper_bounds[:size], upper_bounds[size:]
-            yield from self._deliver_wave(backlog.where(F.col("line_no").between(first_line, wave[-1])), wave, file_lines)
+            in_wave = F.col("line_no").between(first_line, wave[-1])
+            yield from self._deliver_wave(backlog.where(in_wave), wave, file_lines)
             first_line, size = wave[-1] + 1, 2 * size
 
     def _deliver_wave(self, lines: DataFrame, upper_bounds: Sequence[int], file_lines: int) -> Generator[None]:
@@ -88,7 +89,8 @@ class FeedReplay(Inbox):
         if not self._lines.commits():
             return self._feed
         marks = materialize(self._taken().drop("lines"))
-        return lookup(self._feed, marks, "source_file", "left").where("(line_no <= last_line) IS NOT TRUE").drop("last_line")
+        marked = lookup(self._feed, marks, "source_file", "left")
+        return marked.where("(line_no <= last_line) IS NOT TRUE").drop("last_line")
 
 
 def _upper_bounds(lines: DataFrame, slices: int) -> list[int]:

@@ -81,7 +81,8 @@ class StreamingLoad(StreamJob):
                 self._send_other_facts()
                 feed = rows.where("unseen IS NULL").drop("unseen")
                 if not feed.isEmpty():
-                    self.loader.load(scratch.keep(_without_seen(feed, rows.select("unseen").dropna())), self._first_unknown)
+                    lines = scratch.keep(_without_seen(feed, rows.select("unseen").dropna()))
+                    self.loader.load(lines, self._first_unknown)
                 self._first_unsent = self._first_unknown = self._end_of_facts()
                 self._finished.set(number, self.loader.warehouse.generation, self._first_unsent)
         self._publish()

@@ -41,7 +41,7 @@ _FIGURES_BY_NAME = """
 
 def _new_location(spark: SparkSession, warehouse: str | None) -> str:
     if warehouse is not None and Warehouse.exists(spark, warehouse):
-        raise ValueError(f"a drill may crash or reset what it works on, so it refuses the existing warehouse at {warehouse}")
+        raise ValueError(f"a drill may end with a reset, so it refuses the existing warehouse at {warehouse}")
     return str(output_folder(spark, warehouse, "warehouse"))
 
 
@@ -143,7 +143,8 @@ def _first_half(feed: DataFrame) -> DataFrame:
 
 def _load(location: str, data_dir: str, feed: DataFrame, batches: int) -> None:
     """One run of the streaming load; it knows of earlier runs only what they recorded in the warehouse."""
-    StreamingLoad(Loader.from_tables(Warehouse(feed.sparkSession, location), data_dir)).replay(feed, min_batches=batches)
+    loader = Loader.from_tables(Warehouse(feed.sparkSession, location), data_dir)
+    StreamingLoad(loader).replay(feed, min_batches=batches)
 
 
 def load_across_compaction(

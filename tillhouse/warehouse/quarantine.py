@@ -84,7 +84,8 @@ class Quarantine:
 
     def waiting(self) -> DataFrame:
         """The rejected lines that have not been recovered."""
-        solved = self.recovered.read().selectExpr("*", f"'{UNKNOWN_PRODUCT}' AS reason", "'' AS found_at").selectExpr(_CASE)
+        recovered = self.recovered.read().selectExpr("*", f"'{UNKNOWN_PRODUCT}' AS reason", "'' AS found_at")
+        solved = recovered.selectExpr(_CASE)
         return self.rejected.read().selectExpr("*", _CASE).join(solved, "case_id", "left_anti").drop("case_id")
 
     def recover(

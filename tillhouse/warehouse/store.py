@@ -112,7 +112,7 @@ class Warehouse:
         """Declare the tables and the quarterly store view in the catalog, for those who work in SQL.
 
         From then on they follow every commit, compaction and reset. Spark caches a table's files in each session, so
-        sessions other than the writer's see a commit after ``spark.sql.metadataCacheTTLSeconds`` or a ``REFRESH TABLE``.
+        those other than the writer's see a commit after ``spark.sql.metadataCacheTTLSeconds`` or a ``REFRESH TABLE``.
         Tables of these names that belong to something else are refused, not taken over.
         """
         record, sql, database = self.location / f"databases/{database}", self.spark.sql, quoted(database)

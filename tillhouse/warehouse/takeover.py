@@ -33,9 +33,9 @@ def _judged(table: str, rows: DataFrame, target: Warehouse, keep: Keep) -> DataF
     checked, faults = rows, []
     for each in _IN_ORDER_OF_BLAME:
         if each.table == table:
-            members = rows.groupBy(each.natural_key).agg(F.min(each.key).alias("first_key"), F.count("*").alias("copies"))
+            members = rows.groupBy(each.natural_key).agg(F.min(each.key).alias("lowest"), F.count("*").alias("copies"))
             checked = lookup(checked, keep(members.where("copies > 1")), each.natural_key, "left", keys_like=rows)
-            faults.append(F.when(F.col(each.key) > F.col("first_key"), "repeated_id"))
+            faults.append(F.when(F.col(each.key) > F.col("lowest"), "repeated_id"))
         elif each.key in rows.columns:
             stored = target.imported(each.table).selectExpr(each.key, f"true AS has_{each.key}")
             checked = lookup(checked, stored, each.key, "left", keys_like=rows)
