@@ -268,6 +268,10 @@ def test_live_figures_follow_each_batch_and_survive_its_replay(spark, two_batche
     published = [tuple(spark.read.parquet(str(figures.commit_folder(each))).first()) for each in figures.commits()]
     assert published == [(2, Decimal("7.50"), 1), (3, Decimal("17.50"), 2)]
 
+    (tmp_path / "star/progress-1/feed/checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(RuntimeError, match="has progress but no checkpoint"):
+        run()
+
 
 @pytest.mark.parametrize("name", ["awkward", "empty"])
 def test_the_last_live_figures_match_their_sql(spark, request, name):

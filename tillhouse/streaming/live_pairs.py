@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.pairs import BASKET_LIMIT, PAIR, Baskets, add_counts, bulk_occurrences, count_pairs
@@ -68,6 +69,12 @@ class LivePairs(TableJob):
         self._totals = _PairTotals(self.folder / "small_order_totals")
         self.table = AppendTable(self.folder / "frequent_pairs", _COUNT)
         self._star, self._min_orders, self._limit = star, min_orders, basket_limit
+        self._summing: StreamingQuery | None = None
+
+    def before_start(self) -> None:
+        if self._summing is None:
+            raise RuntimeError("this job has two queries, so it must be run rather than started")
+        super().before_start()
 
     @contextmanager
     def running(self) -> Iterator[None]:

@@ -34,7 +34,7 @@ class StreamingLoad(StreamJob):
     another way, by an import, a compaction or another load, are read once and streamed into the state beside the feed.
 
     Args:
-        progress: names the checkpoint, which is kept inside the warehouse; use one name per source.
+        progress: names the checkpoint's folder, which is kept inside the warehouse; use one name per source.
             It only saves work: without it the load reads everything again and still adds nothing twice.
         board: gets the headline figures after each batch. It follows the fact table's commits, not the
             micro-batches, so it always describes exactly the facts that are stored.
@@ -58,6 +58,8 @@ class StreamingLoad(StreamJob):
         return cls(loader, uuid5(NAMESPACE_URL, str(Folder(loader.warehouse.spark, source))).hex, board)
 
     def before_start(self) -> None:
+        if self._finished.get() and not self.has_checkpoint():
+            raise RuntimeError(f"{self.folder} has progress but no checkpoint; remove all of it to start again")
         self.loader.recover()
         self._known_lines.folder.create()
         self._last_batch, generation, next_commit = self._finished.get() or (-1, 0, 0)
