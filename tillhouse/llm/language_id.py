@@ -105,6 +105,17 @@ class LanguageModel:
     languages: Mapping[str, Contest]
 
 
+def _lowest_draws(known: DataFrame, count: int) -> DataFrame:
+    """Each language's ``count`` lowest distinct draws.
+
+    Draws are uniform, so a language's size tells how low they are. Only about twice as many are ranked in one task.
+    """
+    draws = materialize(known.select("lang", "draw").distinct())
+    sized = lookup(draws, materialize(draws.groupBy("lang").count()), "lang")
+    contenders = sized.where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * count + 100)
+    return materialize(leading_rows(contenders, ["lang"], ["draw"], count).select("draw"))
+
+
 def _examples(docs: DataFrame, max_examples: int, families: Mapping[str, Sequence[str]]) -> DataFrame:
     """``(contest, rival, draw, vector)``: up to ``max_examples`` for each language and for each family."""
 
@@ -114,8 +125,7 @@ def _examples(docs: DataFrame, max_examples: int, families: Mapping[str, Sequenc
         return {"vector": packed, "has_letter": has_letter}
 
     known = docs.where("lang IS NOT NULL AND text <> ''").selectExpr("lang", "text", "xxhash64(lang, text) AS draw")
-    drawn = leading_rows(known.select("lang", "draw").distinct(), ["lang"], ["draw"], max_examples)
-    sample = lookup(known, materialize(drawn.select("draw")), "draw", "left_semi").dropDuplicates(["draw"])
+    sample = lookup(known, _lowest_draws(known, max_examples), "draw", "left_semi").dropDuplicates(["draw"])
     sample = annotate(sample, vectors_of, "vector binary, has_letter boolean", [F.lower("text")]).where("has_letter")
     listed = (F.when(F.col("lang").isin(*members), family) for family, members in families.items())
     sample = sample.withColumn("family", F.coalesce(*listed, F.concat(F.lit("only "), "lang")))
