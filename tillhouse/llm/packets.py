@@ -20,7 +20,7 @@ from tillhouse.operators.joins import shuffle_partitions
 PACKETS = "sender long, receiver long, records binary"
 
 BLOCK_BYTES = 8 << 20
-"""The text that a Python worker holds at a time. It needs about thirty times as much memory."""
+"""The text that a Python worker holds at a time. It needs about twenty times as much memory."""
 
 
 def block_count(docs: DataFrame, block_bytes: int) -> int:
