@@ -159,12 +159,14 @@ def near_duplicate_components(
     return found.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """One row, with all its columns, for each of the :func:`near_duplicate_components`: that of its smallest id.
 
     Rows that agree in ``doc_id`` and ``text`` stay once, even if they have no words.
     """
     key = unused_name(docs, "row_key")
-    found = _components(docs, width, threshold, SLICE_SETS, BLOCK_BYTES)
+    found = _components(docs, width, threshold, SLICE_SETS, block_bytes)
     surplus = found.where("row_key <> first.row_key").select(F.col("row_key").alias(key)).distinct()
     return docs.withColumn(key, _row_key()).dropDuplicates([key]).join(materialize(surplus), key, "left_anti").drop(key)

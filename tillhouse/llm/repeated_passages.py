@@ -144,13 +144,13 @@ def find_repeated_passages(
     return restored.select(*map(column_named, carried), *cuts.names)
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents with repeated passages cut from ``text``, at character boundaries.
 
     A document goes if the cuts leave it without a word. All other columns stay as they are.
     """
     wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
-    found = find_repeated_passages(wrapped, length, whole_characters=True)
+    found = find_repeated_passages(wrapped, length, whole_characters=True, block_bytes=block_bytes)
     left = F.col("kept_bytes").cast("string")
     text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
     survivors = found.where((F.col("n_removed") == 0) | left.rlike(r"[^\x20\x09-\x0D]"))
