@@ -12,6 +12,9 @@ from tillhouse.llm import divergence, jaccard_join, jobs, mixing, repeated_passa
 from tillhouse.llm.frames import dropping_shuffle_files
 from tillhouse.storage.scratch import materialize
 
+BLOCK_BYTES = 4 << 20
+"""Half the operators' default, because one executor's workers serve all stages and keep memory that they once used."""
+
 
 def keep_natural_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, too short, repetitive, or distributed unlike any language of the corpus."""
@@ -20,12 +23,12 @@ def keep_natural_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents connected by a similarity of 0.8 or more on five-word shingles, keep the smallest id, once."""
-    return jaccard_join.drop_near_duplicates(docs, width=5, threshold=0.8)
+    return jaccard_join.drop_near_duplicates(docs, width=5, threshold=0.8, block_bytes=BLOCK_BYTES)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes that an earlier document holds. ``n_chars`` follows, and emptied documents go."""
-    cut = repeated_passages.remove_repeated_passages(docs)
+    cut = repeated_passages.remove_repeated_passages(docs, block_bytes=BLOCK_BYTES)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
