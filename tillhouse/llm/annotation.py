@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import portions
 from tillhouse.llm.frames import with_fields
+from tillhouse.llm.memory import release_memory
 
 PORTION_BYTES = 1 << 20
 PORTION_ROWS = 1024
@@ -48,5 +49,6 @@ def annotate(
                 found = measure(*batch[rows_taken].flatten())
                 columns = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        release_memory()
 
     return with_fields(rows, F.arrow_udf(measured, result)(F.struct(*inputs)), result.names)

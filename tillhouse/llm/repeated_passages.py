@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.arrays import binary_array, distinct, flatten, list_array, offsets_of, row_numbers, row_sums
 from tillhouse.llm.arrays import occurrences as count_occurrences
 from tillhouse.llm.frames import column_named
+from tillhouse.llm.memory import releasing_memory
 from tillhouse.llm.packets import BLOCK_BYTES, PACKETS, block_count, bucket_of, pack, records_of, unpack
 from tillhouse.llm.prefix_free import Parse, Parser
 
@@ -102,6 +103,7 @@ def find_repeated_passages(
     """
     parser, count = Parser(length), block_count(docs, block_bytes)
 
+    @releasing_memory
     def name_triggers(key, rows):
         triggers = _Block(rows, parser).triggers()
         return pack(triggers.astype(_SHORT_HASH), key[0].as_py(), bucket_of(triggers, count))
@@ -110,16 +112,19 @@ def find_repeated_passages(
         triggers, senders = unpack(packets, _SHORT_HASH)
         return pack(count_occurrences(triggers) > 1, key[0].as_py(), senders)
 
+    @releasing_memory
     def send_phrases(key, rows, answers):
         block = _Block(rows, parser)
         phrases = parser.occurrences(block.data, block.shared_phrases(answers), block.doc_ids)[0]
         return pack(phrases, key[0].as_py(), bucket_of(phrases["trigger"], count))
 
+    @releasing_memory
     def sort_suffixes(key, packets):
         phrases, senders = unpack(packets, parser.occurrence)
         before, after = parser.repeats(phrases)
         return pack(records_of(_REACH, before=before, after=after), key[0].as_py(), senders)
 
+    @releasing_memory
     def cut(rows, answers):
         block, final = _Block(rows, parser), answers["final"].to_numpy()
         spans = block.repeated_spans(answers.filter(~final), answers.filter(final))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillhouse.llm.annotation import annotate
+from tillhouse.llm.annotation import PORTION_BYTES, annotate
 from tillhouse.llm.arrays import binary_array, combine, flatten, list_array, offsets_of, row_sums
 from tillhouse.llm.lattice import Lattice, Pieces, Segmentation
 
@@ -54,7 +54,13 @@ def load_pieces(model_file: str | None = None) -> Pieces:
 
 
 def sample_segmentations(
-    docs: DataFrame, pieces: Pieces, samples: int = 2, alpha: float = 0.5, seed: int = 0, key: Column | str = "doc_id"
+    docs: DataFrame,
+    pieces: Pieces,
+    samples: int = 2,
+    alpha: float = 0.5,
+    seed: int = 0,
+    key: Column | str = "doc_id",
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Add ``segmentations`` of each whole text, and ``round_trip``: whether all of them decode to exactly that text.
 
@@ -64,7 +70,8 @@ def sample_segmentations(
     model without byte pieces to one unknown id for each.
 
     The noise depends only on ``seed`` and the row's ``key``, null included, so retries, other partitionings and
-    repeated rows agree. A null or empty text has one segmentation, without ids.
+    repeated rows agree. A null or empty text has one segmentation, without ids. ``portion_bytes`` is the text that
+    shares a lattice, which takes about a hundred times as much memory; it never changes the result.
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")
@@ -83,7 +90,7 @@ def sample_segmentations(
         records = pa.StructArray.from_arrays([list_array(ids, id_offsets), *scores], Segmentation._fields)
         return {"segmentations": list_array(records, own), "round_trip": row_sums(differs, own) == 0}
 
-    return annotate(docs, encode, _ENCODED, ["text", F.xxhash64(F.lit(seed), key)])
+    return annotate(docs, encode, _ENCODED, ["text", F.xxhash64(F.lit(seed), key)], portion_bytes)
 
 
 def decode_ids(ids: Column | str, pieces: Pieces) -> Column:

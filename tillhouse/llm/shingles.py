@@ -33,6 +33,7 @@ from tillhouse.llm.arrays import (
     row_sums,
     run_offsets,
 )
+from tillhouse.llm.memory import release_memory, releasing_memory
 from tillhouse.llm.packets import PACKETS, block_count, bucket_of, pack, records_of, unpack
 from tillhouse.llm.text import Texts
 
@@ -82,6 +83,7 @@ def _distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, n
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+@releasing_memory
 def _name_tokens(key, packets):
     """Tell each circle the tokens of its shared shingles in one bucket. A roster just passes through."""
     bucket = key[0].as_py()
@@ -103,6 +105,7 @@ def _name_tokens(key, packets):
     return pack(answers, bucket, blocks[shared[picked]])
 
 
+@releasing_memory
 def _assemble(packets):
     """Give each document of a block the tokens of all its circles."""
     is_roster = packets["sender"].to_numpy() < 0
@@ -134,6 +137,7 @@ def ordered_sets(docs: DataFrame, width: int, block_bytes: int) -> DataFrame:
         for batch in batches:
             for rows in portions(batch["text"], block_bytes):
                 yield from _post(batch[rows], next(blocks), width, buckets)
+        release_memory()
 
     postings = docs.sortWithinPartitions(*keys.names).mapInArrow(post, PACKETS)
     tokens = postings.groupBy("receiver").applyInArrow(_name_tokens, PACKETS)
