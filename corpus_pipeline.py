@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import divergence, jaccard_join, jobs, mixing, repeated_passages, segmentation
 from tillhouse.llm.frames import dropping_shuffle_files
+from tillhouse.llm.memory import limit_arrow_batches
 from tillhouse.storage.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
-"""Half the operators' default, because one executor's workers serve all stages and keep memory that they once used."""
+"""The text that a Python worker gets at a time. A long run fills the heap beside it, so this is half the default."""
+
+LATTICE_BYTES = 256 << 10
+"""The text that is encoded at a time, so that the last stage needs no more memory than the others."""
 
 
 def keep_natural_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, too short, repetitive, or distributed unlike any language of the corpus."""
+    limit_arrow_batches(spark, BLOCK_BYTES)
     return divergence.drop_divergent(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents connected by a similarity of 0.8 or more on five-word shingles, keep the smallest id, once."""
+    limit_arrow_batches(spark, BLOCK_BYTES)
     return jaccard_join.drop_near_duplicates(docs, width=5, threshold=0.8, block_bytes=BLOCK_BYTES)
 
 
@@ -42,7 +48,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by two sampled segmentations and the proof that they decode to it."""
-    return segmentation.sample_segmentations(docs, segmentation.load_pieces()).drop("text")
+    limit_arrow_batches(spark, BLOCK_BYTES)
+    return segmentation.sample_segmentations(docs, segmentation.load_pieces(), portion_bytes=LATTICE_BYTES).drop("text")
 
 
 STAGES = [
