@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, families, frame, prose
 from tests.support import assert_same_rows, plan_of
-from tillhouse.llm import jobs
+from tillhouse.llm import jobs, repeated_passages
 from tillhouse.llm.prefix_free import Parser
 from tillhouse.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 
@@ -60,6 +60,24 @@ def test_passages_just_around_the_length_at_every_alignment(spark):
     assert_matches_brute_force(spark, rows, 50)
 
 
+@pytest.mark.parametrize("length", [17, 50])
+def test_a_common_passage_between_varying_neighbours_fills_no_single_bucket(spark, monkeypatch, length):
+    class SmallBuckets(Parser):
+        def repeats(self, found):
+            if np.unique(found["trigger"], return_counts=True)[1].max() > 300:
+                raise MemoryError("one trigger's phrases outgrow their bucket")
+            return super().repeats(found)
+
+    def neighbours():
+        return "".join(random.choices("ab", k=random.randint(0, 30)))
+
+    monkeypatch.setattr(repeated_passages, "Parser", SmallBuckets)
+    random = Random(length)
+    passages = [prose(random, 30)[:size] for size in (length - 3, length + 30)]
+    texts = [neighbours() + random.choice(passages) + neighbours() for _ in range(3000)]
+    assert_matches_brute_force(spark, [(random.randrange(2500), text) for text in (*texts, *texts[:500])], length)
+
+
 def test_the_job_matches_brute_force(spark, medium):
     rows = jobs.read_documents(spark, medium).select("doc_id", "text").collect()
     expected = [

@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillhouse.llm.arrays import combine, distinct, row_numbers, run_offsets, windows
+from tillhouse.llm.arrays import combine, distinct, ranges, row_numbers, run_offsets, windows
 
 _HASHED_BYTES = 4
 
@@ -77,12 +77,26 @@ class Parser:
         bodies = np.minimum(np.diff(places, prepend=0), places - offsets[texts])
         sequels = np.minimum(offsets[texts + 1] - places - self.trigger, self.sequel)
         useful = (sequels >= 0) & (bodies + self.trigger + sequels >= self.length)
-        places, eights = places[useful], windows(data, 8)
-        triggers = np.zeros(len(places), np.uint64)
-        for start in (*range(0, self.trigger - 8, 8), self.trigger - 8):
-            triggers = combine(triggers, eights[places + start])
+        places = places[useful]
+        triggers = _hash_strings(data, places, self.trigger)
         return Parse(places, triggers, texts[useful], bodies[useful].astype(np.uint8), sequels[useful].astype(np.uint8))
 
+    def split(self, data: np.ndarray, parse: Parse, chosen: np.ndarray) -> Parse:
+        """Replace each chosen phrase by its suffixes, each with just the sequel that makes it one passage.
+
+        They are filed under a hash of that whole passage instead of their trigger's, so only equal ones still meet.
+        """
+        if not chosen.any():
+            return parse
+        around = self.length - self.trigger
+        passages = np.where(chosen, parse.body_lengths.astype(np.int64) + parse.sequel_lengths - around + 1, 1)
+        owners = np.repeat(np.arange(len(passages)), passages)
+        parse, chosen = parse.take(owners), chosen[owners]
+        depths = (parse.body_lengths - ranges(np.zeros_like(passages), passages))[chosen]
+        parse.body_lengths[chosen], parse.sequel_lengths[chosen] = depths, around - depths
+        parse.triggers[chosen] = _hash_strings(data, parse.places[chosen] - depths, self.length)
+        return parse
+
     def occurrences(self, data: np.ndarray, parse: Parse, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each distinct phrase and sequel with its first document, sorted by trigger, and where each phrase went."""
         padded = np.concatenate([np.zeros(self.gap, np.uint8), data, np.zeros(self.length, np.uint8)])
@@ -140,6 +154,13 @@ class Parser:
         return order, np.minimum(differs.argmax(axis=1), np.minimum(lengths, np.roll(lengths, 1)))
 
 
+def _hash_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    hashes, eights = np.zeros(len(starts), np.uint64), windows(data, 8)
+    for offset in (*range(0, length - 8, 8), length - 8):
+        hashes = combine(hashes, eights[starts + offset])
+    return hashes
+
+
 def _big_endian(hashes: np.ndarray) -> np.ndarray:
     return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)
 

@@ -8,6 +8,9 @@ grow in number with the corpus, not in size. Blocks and buckets exchange packets
 2. Blocks send the phrases at those triggers. Buckets sort their suffixes and answer what is repeated.
 
 A block sends each distinct phrase once, so a passage that a third of all documents share costs one record per block.
+At its two ends, though, nearly every document has a phrase of its own. A trigger with more such variants than would
+fill a block is *crowded*, and its suffixes are dealt over all buckets by the passage that each begins with.
+
 The texts are shuffled once; Spark reuses that shuffle for all three visits of a block.
 """
 
@@ -20,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import binary_array, distinct, flatten, list_array, offsets_of, row_numbers, row_sums
-from tillhouse.llm.arrays import occurrences as count_occurrences
 from tillhouse.llm.frames import column_named
 from tillhouse.llm.memory import releasing_memory
 from tillhouse.llm.packets import BLOCK_BYTES, PACKETS, block_count, bucket_of, pack, records_of, unpack
@@ -30,8 +32,8 @@ PASSAGE_BYTES = 50
 
 _CUTS = "kept_bytes binary, n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
-_SHORT_HASH = np.dtype("<u4")
-_FLAG = np.dtype(bool)
+_TRIGGER = np.dtype([("short_hash", "<u4"), ("variants", "<u4")])
+_FLAGS = np.dtype([("shared", bool), ("crowded", bool)])
 _REACH = np.dtype([("before", "u1"), ("after", "u1")])
 
 
@@ -45,24 +47,44 @@ class _Block:
         self.parse = parser.parse(self.data, self.offsets)
         self._firsts, self._ranks = distinct(self.parse.triggers)
 
-    def triggers(self) -> np.ndarray:
-        return self.parse.triggers[self._firsts]
+    def occurrences(self, phrases: Parse) -> tuple[np.ndarray, np.ndarray]:
+        return self.parser.occurrences(self.data, phrases, self.doc_ids)
+
+    def triggers(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct triggers, ascending, and each one's variants: its distinct phrases beyond the first."""
+        triggers = self.parse.triggers[self._firsts]
+        recurring = self.occurrences(self.parse.take(np.bincount(self._ranks)[self._ranks] > 1))[0]["trigger"]
+        variants = recurring[1:][recurring[1:] == recurring[:-1]]
+        return triggers, np.bincount(np.searchsorted(triggers, variants), minlength=len(triggers))
+
+    def shared_phrases(self, flags: pa.Table) -> tuple[Parse, Parse]:
+        """The phrases whose trigger another block has, as the ``flags`` say, or another text of this one.
 
-    def shared_phrases(self, flags: pa.Table) -> Parse:
-        """The phrases whose trigger another block has, as the ``flags`` say, or another text of this one."""
-        shared = unpack(flags, _FLAG)[0]
+        First come those to send, split if their trigger is crowded. The others belong to crowded triggers too, but
+        an earlier document of this block has them whole, so they are known to be repeated and needn't be split.
+        """
+        flagged = unpack(flags, _FLAGS)[0]
+        shared, crowded = flagged["shared"], flagged["crowded"][self._ranks]
         shared[self._ranks[self.parse.texts != self.parse.texts[self._firsts][self._ranks]]] = True
-        return self.parse.take(shared[self._ranks])
+        originals, ranks = self.occurrences(self.parse.take(crowded))
+        known = np.zeros_like(crowded)
+        known[crowded] = self.doc_ids[self.parse.texts[crowded]] > originals["doc_id"][ranks]
+        sent = shared[self._ranks] & ~known
+        return self.parser.split(self.data, self.parse.take(sent), crowded[sent]), self.parse.take(known)
 
     def repeated_spans(self, flags: pa.Table, reaches: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The starts, ascending, and ends of the repeated passages; they may overlap."""
-        phrases = self.shared_phrases(flags)
-        sent, ranks = self.parser.occurrences(self.data, phrases, self.doc_ids)
+        phrases, known = self.shared_phrases(flags)
+        sent, ranks = self.occurrences(phrases)
         reach = unpack(reaches, _REACH)[0][ranks]
         copied = self.doc_ids[phrases.texts] > sent["doc_id"][ranks]
         before = np.where(copied, phrases.body_lengths, reach["before"])
         after = np.where(copied, self.parser.trigger + phrases.sequel_lengths, reach["after"])
-        return (phrases.places - before)[before > 0], (phrases.places + after)[before > 0]
+        known_ends = known.places + self.parser.trigger + known.sequel_lengths
+        starts = np.concatenate([(phrases.places - before)[before > 0], known.places - known.body_lengths])
+        ends = np.concatenate([(phrases.places + after)[before > 0], known_ends])
+        order = np.argsort(starts, kind="stable")
+        return starts[order], ends[order]
 
     def cut(self, starts: np.ndarray, ends: np.ndarray, whole_characters: bool) -> dict[str, pa.Array | np.ndarray]:
         texts = np.searchsorted(self.offsets, starts, "right") - 1
@@ -105,17 +127,21 @@ def find_repeated_passages(
 
     @releasing_memory
     def name_triggers(key, rows):
-        triggers = _Block(rows, parser).triggers()
-        return pack(triggers.astype(_SHORT_HASH), key[0].as_py(), bucket_of(triggers, count))
+        triggers, variants = _Block(rows, parser).triggers()
+        named = records_of(_TRIGGER, short_hash=triggers.astype(np.uint32), variants=variants)
+        return pack(named, key[0].as_py(), bucket_of(triggers, count))
 
     def flag_shared(key, packets):
-        triggers, senders = unpack(packets, _SHORT_HASH)
-        return pack(count_occurrences(triggers) > 1, key[0].as_py(), senders)
+        named, senders = unpack(packets, _TRIGGER)
+        ranks = distinct(named["short_hash"])[1]
+        shared = np.bincount(ranks) > 1
+        crowded = np.bincount(ranks, named["variants"]) * parser.occurrence.itemsize > block_bytes
+        return pack(records_of(_FLAGS, shared=shared[ranks], crowded=crowded[ranks]), key[0].as_py(), senders)
 
     @releasing_memory
     def send_phrases(key, rows, answers):
         block = _Block(rows, parser)
-        phrases = parser.occurrences(block.data, block.shared_phrases(answers), block.doc_ids)[0]
+        phrases = block.occurrences(block.shared_phrases(answers)[0])[0]
         return pack(phrases, key[0].as_py(), bucket_of(phrases["trigger"], count))
 
     @releasing_memory
