@@ -12,6 +12,7 @@ from tests.support import assert_same_rows
 from tillhouse.llm.spot_signatures import (
     ANCHORS,
     fingerprint,
+    inverted_lists,
     length_partition,
     likeness,
     signature_classes,
@@ -65,3 +66,27 @@ def test_classes_match_brute_force(spark, threshold):
     links = [pair for pair in combinations(range(len(sets)), 2) if jaccard(sets[pair[0]], sets[pair[1]]) >= threshold]
     signed = frame(spark, texts).withColumn("signatures", spot_signatures("text"))
     assert_same_rows(signature_classes(signed, threshold), enumerate(components(len(sets), links)))
+
+
+def templated(spark, pages):
+    """Sets that share 85 signatures and have 11 to 20 of their own, so that no two are 0.8 alike."""
+    own = "sequence(100 * id, 100 * id + 10 + id % 10)"
+    return spark.range(1, pages + 1).selectExpr("id AS node", f"concat(sequence(1L, 85L), {own}) AS signatures")
+
+
+def test_pages_that_share_only_a_template_are_never_paired(spark):
+    assert inverted_lists(templated(spark, 2000), 0.8).isEmpty()
+
+
+def test_the_bare_template_still_connects_its_pages(spark):
+    signed = templated(spark, 300).union(spark.sql("SELECT 999L, sequence(1L, 85L)")).toDF("doc_id", "signatures")
+    assert_same_rows(signature_classes(signed), [(doc_id, 1) for doc_id in (*range(1, 301), 999)])
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.75])
+def test_pruning_loses_no_link_among_sets_of_few_signatures(spark, threshold):
+    random = Random(3)
+    sets = [set(random.sample(range(int(14 / threshold**2)), random.randint(1, 8))) for _ in range(300)]
+    links = [pair for pair in combinations(range(len(sets)), 2) if jaccard(sets[pair[0]], sets[pair[1]]) >= threshold]
+    signed = spark.createDataFrame(list(enumerate(map(sorted, sets))), "doc_id long, signatures array<long>")
+    assert_same_rows(signature_classes(signed, threshold), enumerate(components(len(sets), links)))

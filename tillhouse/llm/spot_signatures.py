@@ -85,21 +85,41 @@ def are_near(first: Column | str, second: Column | str, threshold: float = 0.8)
     return F.when(possible, likeness(first, second) >= threshold).otherwise(False)
 
 
-def _inverted_lists(sets: DataFrame, threshold: float) -> DataFrame:
-    """``(list, node)``: each set under its rarest shared signatures, in its length partition and the next.
+def _list_entries(sets: DataFrame, exact: Fraction) -> DataFrame:
+    """``(list, node, size, remaining)``: each set under its rarest shared signatures, in its partition and the next.
 
     Only as many are listed as a set could lack and still be near, plus one, so any two near sets share a list.
+    ``remaining`` counts its shared signatures from that one on: all it can have in common with a set it first meets.
     """
-    exact = Fraction(threshold).limit_denominator(10**6)
     postings = sets.selectExpr("node", "bigint(size(signatures)) AS size", "explode(signatures) AS signature")
     shared = materialize(postings.groupBy("signature").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"].alias("shared")
     ordered = lookup(postings, shared, "signature").groupBy("node", "size").agg(by_rarity)
     needed = F.expr(f"(size * {exact.numerator} + {exact.denominator - 1}) div {exact.denominator}")
     rarest = F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int"))
-    own = length_partition(F.col("size"), threshold).alias("own")
+    own = length_partition(F.col("size"), float(exact)).alias("own")
     both_lists = "explode(array(xxhash64(signature, own), xxhash64(signature, own + 1))) AS list"
-    return materialize(ordered.select("node", own, F.explode(rarest).alias("signature")).selectExpr(both_lists, "node"))
+    places = F.posexplode(rarest).alias("place", "signature")
+    listed = ordered.select("node", "size", own, F.size("shared").alias("n_shared"), places)
+    return materialize(listed.selectExpr(both_lists, "node", "size", "bigint(n_shared - place) AS remaining"))
+
+
+def inverted_lists(sets: DataFrame, threshold: float) -> DataFrame:
+    """``(list, node, leader)`` for sets given as ``(node, signatures)``, such that any two near sets share a list.
+
+    A list's ``leader`` is its smallest set that has enough signatures remaining to be near one of its own size. A set
+    with too few for the leader's size has too few for any partner there, and is pruned. Pages that share no more
+    than a template thus stay in its lists only if they are near the leader.
+    """
+    exact = Fraction(threshold).limit_denominator(10**6)
+
+    def could_match(size: str) -> Column:
+        return F.expr(f"remaining * {exact.numerator + exact.denominator} >= (size + {size}) * {exact.numerator}")
+
+    entries, smallest = _list_entries(sets, exact), F.min(F.struct("size", "node")).alias("leader")
+    leaders = materialize(entries.where(could_match("size")).groupBy("list").agg(smallest))
+    pruned = lookup(entries, leaders, "list").where(could_match("leader.size"))
+    return materialize(pruned.selectExpr("list", "node", "leader.node AS leader"))
 
 
 def _near_pairs(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -112,19 +132,19 @@ def _near_pairs(candidates: DataFrame, sets: DataFrame, threshold: float) -> Dat
 def signature_classes(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(doc_id, class_id)`` for each row with ``signatures``: the smallest id that near sets connect it to.
 
-    Equal sets are matched once. Each inverted list is first compared with just one of its members, which connects
+    Equal sets are matched once. Each inverted list is first compared with just its leader, which connects
     a group of near copies in linear time. Only the pairs of a list that are still apart are compared after that, so no
     connection is lost. Repeated rows share a class, and a null ``doc_id`` names none.
     """
     with dropping_shuffle_files(signed.sparkSession):
         signed = materialize(signed.select("doc_id", "signatures", F.xxhash64("signatures").alias("node")))
         sets = signed.select("node", "signatures").dropDuplicates(["node"])
-        lists = _inverted_lists(sets, threshold)
+        lists = inverted_lists(sets, threshold)
         sets = materialize(sets.join(lists.select("node").distinct(), "node", "left_semi"))
 
-    leaders = materialize(lists.groupBy("list").agg(F.min("node").alias("other")))
-    links = _near_pairs(lookup(lists, leaders, "list"), sets, threshold)
-    members = materialize(lookup(lists, materialize(connected_components(sets.select("node"), links)), "node"))
+    links = _near_pairs(lists.withColumnRenamed("leader", "other"), sets, threshold)
+    connected = materialize(connected_components(sets.select("node"), links))
+    members = materialize(lookup(lists.drop("leader"), connected, "node"))
     sizes = members.groupBy("list", "component").count()
     largest = sizes.groupBy("list").agg(F.max_by("component", "count").alias("largest"))
     apart = lookup(members, materialize(largest), "list").where("component <> largest")
