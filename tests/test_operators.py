@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, plan_of, settings
-from tillhouse.operators.joins import absent_from, lookup, narrow_to
+from tillhouse.operators.joins import Salt, absent_from, lookup, lookup_each, narrow_to
 from tillhouse.operators.ranking import first_per_key, number_rows, top_ranked
 from tillhouse.session import side_by_side
 
@@ -45,6 +47,17 @@ def test_a_hot_key_is_spread_over_all_partitions(spark, skewed, members, no_broa
     assert max(size for _, size in sizes) < 1.25 * ROWS / 8
 
 
+def test_one_sample_finds_the_hot_keys_of_several_joins(spark, skewed, members, no_broadcasts):
+    rows = skewed.selectExpr("*", "line_no % 900 AS even", "IF(line_no % 3 = 1, 7, line_no % 950) AS other")
+    tables = [(members.toDF(key, f"{key}_value"), key) for key in ("key", "even", "other")]
+    with patch.object(Salt, "for_joins", wraps=Salt.for_joins) as sampling:
+        joined = lookup_each(rows, tables)
+    assert sampling.call_count == 1
+    assert ["_salt" in step for step in plan_of(joined).splitlines() if "Join" in step] == [True, False, True]
+    right = joined.where("key_value = 2 * key AND even_value = 2 * even AND other_value = 2 * other")
+    assert right.count() == rows.where("key < 900 AND other < 900").count()
+
+
 def test_keys_of_different_types_are_refused_rather_than_lost(skewed, members, no_broadcasts):
     narrow_keys = members.selectExpr("int(key) AS key")
     with pytest.raises(TypeError, match="bigint on one side and int on the other"):

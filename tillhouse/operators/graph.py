@@ -58,7 +58,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     node_count, arc_count = nodes.selectExpr("count(*)", "coalesce(sum(degree), 0)").first()
     even_share = 1 / max(node_count, 1)
     partitions = min(arc_count // MIN_ARCS_PER_PARTITION + 1, shuffle_partitions(links.sparkSession))
-    hubs = Salt(arcs, ["node"])
+    (hubs,) = Salt.for_joins(arcs, [["node"]])
     shares = hubs.spread(lookup(arcs, nodes, "node").selectExpr("node", "other", "weight / strength AS share"))
     shares = shares.repartition(partitions, *hubs.join_keys).persist()
     received = F.expr(f"{(1 - damping) * even_share!r}D + {damping!r}D * sum(score * share) AS score")

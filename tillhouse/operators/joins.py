@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,20 +55,30 @@ class Salt:
     its rows, so the copies of members are bounded too.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        partitions = shuffle_partitions(rows.sparkSession)
-        key_hash = F.xxhash64(*on)
-        sample = rows.select(key_hash.alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
-        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
-        per_partition = counts.pop(None, 0) / partitions
-        hot_above = max(per_partition / 2, MIN_HOT_ROWS * HOT_KEY_SAMPLE)
-        salts = {key: ceil(SALTS_PER_PARTITION * n / per_partition) for key, n in counts.items() if n > hot_above}
+    def __init__(self, on: Sequence[str], salts: Mapping[int, int]):
+        """``salts`` holds the number of salts by the hash of each hot key."""
         self.join_keys, self._salts = list(on), None
         if salts:
+            key_hash = F.xxhash64(*on)
             salts_of = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
             self.join_keys.append("_salt")
             self._salts = F.when(key_hash.isin(list(salts)), salts_of[key_hash]).otherwise(1)
 
+    @classmethod
+    def for_joins(cls, rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[Salt]:
+        """A salt for each join's key columns, all from one pass over the rows."""
+        partitions = shuffle_partitions(rows.sparkSession)
+        sample = rows.select(F.array(*(F.xxhash64(*on) for on in joins)).alias("hashes")).sample(HOT_KEY_SAMPLE, seed=0)
+        keys = sample.select(F.posexplode("hashes").alias("place", "hash"))
+        counts = keys.groupingSets([keys.columns, ["place"]], *keys.columns).count()
+        largest = counts.orderBy(F.desc("count")).limit(len(joins) * (2 * partitions + 1)).collect()
+        per_partition = largest[0]["count"] / partitions if largest else 0
+        salts = [{} for _ in joins]
+        for place, key, count in largest:
+            if key is not None and count > max(per_partition / 2, MIN_HOT_ROWS * HOT_KEY_SAMPLE):
+                salts[place][key] = ceil(SALTS_PER_PARTITION * count / per_partition)
+        return list(map(cls, joins, salts))
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt the many side by input partition and first other column, which a task retry doesn't change."""
         if self._salts is None:
@@ -99,15 +109,28 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         keys_like: a frame with about the same keys as ``rows`` that is cheaper to sample.
     """
-    on = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(members):
-        return rows.join(F.broadcast(members), on, how)
+    return lookup_each(rows, [(members, on)], how, keys_like)
+
+
+def lookup_each(
+    rows: DataFrame,
+    tables: Sequence[tuple[DataFrame, str | Sequence[str]]],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`lookup` in each ``(members, on)`` in turn. One sample of the rows finds the hot keys of them all."""
     keys = rows if keys_like is None else keys_like
-    if fits_broadcast(keys):
-        return rows.join(members, on, how)
-    _require_same_types(rows, members, on)
-    salt = Salt(keys, on)
-    return salt.spread(rows).join(salt.copy(members), salt.join_keys, how).drop("_salt")
+    joins = [(members, [on] if isinstance(on, str) else list(on), fits_broadcast(members)) for members, on in tables]
+    shuffled = [on for _, on, small in joins if not small]
+    salts = Salt.for_joins(keys, shuffled) if shuffled and not fits_broadcast(keys) else []
+    for members, on, small in joins:
+        if small or not salts:
+            rows = rows.join(F.broadcast(members) if small else members, on, how)
+        else:
+            _require_same_types(rows, members, on)
+            salt = salts.pop(0)
+            rows = salt.spread(rows).join(salt.copy(members), salt.join_keys, how).drop("_salt")
+    return rows
 
 
 def narrow_to(history: DataFrame, keys: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money, parsing
-from tillhouse.operators.joins import lookup, narrow_to
+from tillhouse.operators.joins import lookup, lookup_each, narrow_to
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.plans import cleansing
 from tillhouse.plans.star import Star
@@ -95,8 +95,7 @@ def audit_feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = first_per_key(lines, [*ORDER_LINE, "readable"], copies="copies")
     products = cleansing.read_products(spark, data_dir).selectExpr("product_id", "true AS known_product")
     customers = cleansing.read_customers(spark, data_dir).selectExpr("customer_id", "true AS known_customer")
-    firsts = lookup(firsts, products, "product_id", "left", keys_like=lines)
-    firsts = lookup(firsts, customers, "customer_id", "left", keys_like=lines)
+    firsts = lookup_each(firsts, [(products, "product_id"), (customers, "customer_id")], "left", keys_like=lines)
     outcome_of_first = """
         CASE WHEN NOT readable THEN 'bad_quantity'
              WHEN known_product IS NULL THEN 'unknown_product'

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, money
-from tillhouse.operators.joins import absent_from, lookup
+from tillhouse.operators.joins import absent_from, lookup_each
 from tillhouse.plans import cleansing
 from tillhouse.plans.quality import with_source_ids
 from tillhouse.schemas import CUSTOMER, DATE, PRODUCT, STORE, SUPPLIER, Dimension
@@ -60,9 +60,8 @@ class DimensionMerge:
 
     def with_keys(self, rows: DataFrame, dimensions: Sequence[Dimension], keys_like: DataFrame) -> DataFrame:
         """Add the stored surrogate keys for the rows' natural keys."""
-        for each in dimensions:
-            rows = lookup(rows, self.warehouse.keys(each), each.natural_key, keys_like=keys_like)
-        return rows
+        tables = [(self.warehouse.keys(each), each.natural_key) for each in dimensions]
+        return lookup_each(rows, tables, keys_like=keys_like)
 
     def _absent(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
         return first_sightings(rows, dimension, self.warehouse.members(dimension), self.keys.keep)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import absent_from, lookup
+from tillhouse.operators.joins import absent_from, lookup_each
 from tillhouse.operators.ranking import first_per_key, number_rows
 from tillhouse.plans import cleansing
 from tillhouse.plans.star import Star
@@ -66,6 +66,5 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str, warehouse: str | N
     keyed, customers, products = side_by_side(
         spark, partial(numbered, sales, "sales_id", star.facts), partial(keys_of, CUSTOMER), partial(keys_of, PRODUCT)
     )
-    for dimension, keys in ((CUSTOMER, customers), (PRODUCT, products)):
-        keyed = lookup(keyed, keys, dimension.natural_key, keys_like=sales)
+    keyed = lookup_each(keyed, [(customers, CUSTOMER.natural_key), (products, PRODUCT.natural_key)], keys_like=sales)
     return keyed.select("line_no", "sales_id", CUSTOMER.key, PRODUCT.key)
