@@ -9,6 +9,7 @@ import pytest
 from tests.support import plan_of, settings
 from tests.test_reports import REPORTS
 from tillhouse.plans import approximate, audits, cleansing, quality, reports
+from tillhouse.plans.star import Star
 from tillhouse.sources import product_files
 
 SINGLE_PLAN_JOBS = [
@@ -64,3 +65,9 @@ def test_columns_and_filters_reach_the_scans(spark, small):
 def test_facts_are_summed_before_they_meet_a_large_dimension(spark, small, no_broadcasts):
     below_the_join = plan_of(reports.revenue_by_demographics(spark, small)).split("SortMergeJoin")[1]
     assert re.search(r"HashAggregate\(keys=\[customer_key#\d+L\], functions=\[partial_sum", below_the_join)
+
+
+def test_a_salted_join_reads_no_column_just_for_its_salt(spark, large, no_broadcasts):
+    star = Star.open(spark, large)
+    for plan in map(plan_of, (star.joined("product_id", "revenue"), star.revenue("order_id", "product_id"))):
+        assert "_salt" in plan and "sales_id" not in scans(plan, "fact_sales")[0]

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from tests.support import answer, assert_matches_sql, day_member, fact, in_order, product_member, write_tables
 from tillhouse.plans import adhoc, adhoc_sql, library, reports
 from tillhouse.plans import reports_sql as sql
+from tillhouse.plans.star import Star
 from tillhouse.sources.relational import read_relational_star
 
 REPORTS = [
@@ -118,6 +119,30 @@ def test_the_library_delivers_all_twenty_reports_in_full(spark, awkward):
             assert delivered[report.__name__] == len(answer(awkward, statement))
 
 
+def reads_facts(rows) -> bool:
+    return any("fact_sales" in file for file in rows.inputFiles())
+
+
+@pytest.mark.parametrize("grain", library.SHARED_TOTALS, ids="-".join)
+def test_shared_totals_give_the_same_reports_without_reading_facts(spark, awkward, grain):
+    star = Star.open(spark, awkward).summarized([grain])
+    for report, statement, order in REPORTS:
+        if report in library.SHARED_TOTALS[grain]:
+            result = report(spark, star)
+            assert not reads_facts(result)
+            assert_matches_sql(result, awkward, statement, order)
+
+
+def test_a_summary_is_passed_over_where_it_would_miscount(spark, tmp_path):
+    facts = [fact(1), fact(2, product=9, revenue="4.00")]
+    data = write_tables(tmp_path, fact_sales=facts, dim_product=[product_member(1)])
+    star = Star.open(spark, data).summarized([("product_category", "date_key")])
+    assert in_order(star.revenue("product_category")) == [("Toys", 1)]
+    assert in_order(star.revenue("date_key")) == [(1, 5)]
+    assert reads_facts(star.revenue("product_id"))
+    assert star.with_facts(star.facts.where("sales_id = 2")).revenue("product_category").isEmpty()
+
+
 def test_a_repeated_delivery_replaces_the_report_and_takes_parameters(spark, awkward, tmp_path):
     names = ["quarterly_revenue_by_gender_age", "top_products_by_day_type_unsorted"]
     library.run_report_library(spark, awkward, names, str(tmp_path))

@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import affinity, reports
+from tillhouse.plans.star import Star
 from tillhouse.session import side_by_side
 from tillhouse.storage.scratch import output_folder
 from tillhouse.storage.tables import SnapshotTable
@@ -46,25 +47,47 @@ REPORTS = {
 ON_REQUEST = {reports.top_products_by_day_type_unsorted.__name__: reports.top_products_by_day_type_unsorted}
 """Variants that are delivered only when they are named."""
 
+SHARED_TOTALS = {
+    ("gender", "age_band", "city_category", "marital_label", "stay_years", "date_key"): {
+        reports.revenue_by_demographics,
+        reports.quarterly_revenue_by_gender_age,
+        reports.city_marital_last_six_months,
+        reports.city_marital_monthly,
+        reports.average_purchase_by_stay,
+        reports.weekend_revenue_by_age,
+    },
+    ("product_category", "occupation", "city_category"): {
+        reports.category_revenue_by_occupation,
+        reports.top_occupations_per_category,
+        reports.top_cities_per_category,
+    },
+    ("product_category", "date_key"): {reports.category_monthly_growth, reports.category_revenue_by_season},
+    ("store_key", "supplier_key", "date_key"): {reports.store_quarterly_growth, reports.store_supplier_volatility},
+}
+"""Grains whose size doesn't depend on the number of facts, customers or products, and the reports that each serves."""
+
 
 def deliver_reports(
     spark: SparkSession, data_dir: str, names: Sequence[str] = (), output: str | None = None, **parameters: object
 ) -> dict[str, DataFrame]:
     """Write the named reports, or all, to ``<output>/<name>`` and return each as stored.
 
-    Each report gets those ``parameters`` that it takes. The reports run side by side. An unknown name,
-    or an error in any report, fails the run.
+    Each report gets those ``parameters`` that it takes. The reports run side by side, and two or more of the same
+    :data:`SHARED_TOTALS` share one pass over the facts. An unknown name, or an error in any report, fails the run.
     """
     offered = REPORTS | ON_REQUEST
     if unknown := [name for name in names if name not in offered]:
         raise ValueError(f"unknown reports: {', '.join(unknown)}; choose from {', '.join(offered)}")
     chosen = list(dict.fromkeys(names or REPORTS))
     folder = output_folder(spark, output, "reports")
+    grains = [grain for grain, served in SHARED_TOTALS.items() if sum(offered[name] in served for name in chosen) > 1]
+    star = Star.open(spark, data_dir).summarized(grains)
+    sources = {report: star for grain in grains for report in SHARED_TOTALS[grain]}
 
     def deliver(name: str) -> DataFrame:
         report = offered[name]
         taken = {key: value for key, value in parameters.items() if key in inspect.signature(report).parameters}
-        rows = report(spark, data_dir, **taken)
+        rows = report(spark, sources.get(report, data_dir), **taken)
         table = SnapshotTable(folder / name, dict(rows.dtypes))
         table.replace(rows)
         log.info("delivered %s to %s", name, table.commit_folder(table.commits()[-1]))

@@ -2,6 +2,7 @@
 
 Each takes the location of a warehouse or a data folder. Repeated facts and negative amounts count,
 text compares exactly, and null is a group of its own. Stores or suppliers that share a name count as one.
+Those that can share their sums with others also take an open :class:`Star`.
 """
 
 from __future__ import annotations
@@ -63,30 +64,30 @@ def top_products_by_day_type_unsorted(
     return top_ranked(totals, group, "total_revenue", top)
 
 
-def revenue_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_demographics(spark: SparkSession, data_dir: str | Star) -> DataFrame:
     """Revenue by the customer's gender, age band and city category."""
     totals = Star.open(spark, data_dir).revenue("gender", "age_band", "city_category")
     return totals.orderBy("city_category", "gender", "age_band")
 
 
-def category_revenue_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_revenue_by_occupation(spark: SparkSession, data_dir: str | Star) -> DataFrame:
     """Revenue of each product category by the customer's occupation."""
     totals = Star.open(spark, data_dir).revenue("product_category", "occupation")
     return totals.orderBy("product_category", F.desc("total_revenue"))
 
 
-def quarterly_revenue_by_gender_age(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def quarterly_revenue_by_gender_age(spark: SparkSession, data_dir: str | Star, year: int = REPORT_YEAR) -> DataFrame:
     """Revenue by gender and age band in each quarter of a year."""
     totals = Star.open(spark, data_dir).in_year(year).revenue("gender", "age_band", "year_no", "quarter_no")
     return totals.orderBy("quarter_no", "gender", "age_band")
 
 
-def top_occupations_per_category(spark: SparkSession, data_dir: str, top: int = TOP) -> DataFrame:
+def top_occupations_per_category(spark: SparkSession, data_dir: str | Star, top: int = TOP) -> DataFrame:
     """The occupations that spend most in each product category; ties all stay."""
     return _leaders(Star.open(spark, data_dir).revenue("product_category", "occupation"), ["product_category"], top)
 
 
-def top_cities_per_category(spark: SparkSession, data_dir: str, top: int = TOP) -> DataFrame:
+def top_cities_per_category(spark: SparkSession, data_dir: str | Star, top: int = TOP) -> DataFrame:
     """The customer city categories that spend most in each product category; ties all stay."""
     return _leaders(Star.open(spark, data_dir).revenue("product_category", "city_category"), ["product_category"], top)
 
@@ -96,38 +97,38 @@ def _city_marital_months(star: Star) -> DataFrame:
     return totals.orderBy("city_category", "year_no", "month_name")
 
 
-def city_marital_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_marital_monthly(spark: SparkSession, data_dir: str | Star) -> DataFrame:
     """Monthly revenue by city category and marital status; anyone not marked married counts as single."""
     return _city_marital_months(Star.open(spark, data_dir))
 
 
 def city_marital_last_six_months(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, months: int = 6
+    spark: SparkSession, data_dir: str | Star, as_of: date = REPORT_DAY, months: int = 6
 ) -> DataFrame:
     """Monthly revenue by city category and marital status from six calendar months before ``as_of`` onwards."""
     return _city_marital_months(Star.open(spark, data_dir).since(months_before(as_of, months)))
 
 
-def average_purchase_by_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_purchase_by_stay(spark: SparkSession, data_dir: str | Star) -> DataFrame:
     """Average revenue per order line by the customer's years in their city and gender."""
     totals = Star.open(spark, data_dir).totals("stay_years", "gender")
     average = "CAST(total_revenue AS double) / fact_count AS average_revenue"
     return totals.selectExpr("stay_years", "gender", average).orderBy("stay_years", "gender")
 
 
-def category_monthly_growth(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def category_monthly_growth(spark: SparkSession, data_dir: str | Star, year: int = REPORT_YEAR) -> DataFrame:
     """Month-over-month revenue growth of each product category within a year."""
     totals = Star.open(spark, data_dir).in_year(year).revenue("product_category", "year_no", "month_no")
     growth = _growth(totals, ["product_category"], ["year_no", "month_no"])
     return growth.withColumnRenamed("total_revenue", "monthly_revenue")
 
 
-def weekend_revenue_by_age(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def weekend_revenue_by_age(spark: SparkSession, data_dir: str | Star, year: int = REPORT_YEAR) -> DataFrame:
     """Weekend against weekday revenue of each age band within a year."""
     return Star.open(spark, data_dir).in_year(year).revenue("age_band", "day_type").orderBy("age_band", "day_type")
 
 
-def store_quarterly_growth(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def store_quarterly_growth(spark: SparkSession, data_dir: str | Star, year: int = REPORT_YEAR) -> DataFrame:
     """Quarter-over-quarter revenue growth of each store within a year."""
     totals = Star.open(spark, data_dir).in_year(year).revenue("store_name", "quarter_no")
     growth = _growth(totals, ["store_name"], ["quarter_no"])
@@ -140,12 +141,12 @@ def store_supplier_product_revenue(spark: SparkSession, data_dir: str) -> DataFr
     return totals.orderBy("store_name", "supplier_name", F.desc("total_revenue"))
 
 
-def category_revenue_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_revenue_by_season(spark: SparkSession, data_dir: str | Star) -> DataFrame:
     """Revenue of each product category by season, all years together."""
     return Star.open(spark, data_dir).revenue("product_category", "season").orderBy("product_category", "season")
 
 
-def store_supplier_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_supplier_volatility(spark: SparkSession, data_dir: str | Star) -> DataFrame:
     """Signed month-to-month revenue change of each pair of store and supplier, across year ends."""
     pair, month = ["store_name", "supplier_name"], ["year_no", "month_no"]
     growth = _growth(Star.open(spark, data_dir).revenue(*pair, *month), pair, month)

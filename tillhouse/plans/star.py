@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, money
-from tillhouse.operators.joins import fits_broadcast, lookup, measured, narrow_to
+from tillhouse.operators.joins import fits_broadcast, lookup_each, measured, narrow_to
 from tillhouse.schemas import CUSTOMER, DATE, DIMENSIONS, FACT, FACT_TABLE, ORDER_LINE, PRODUCT, Dimension
+from tillhouse.session import side_by_side
 from tillhouse.sources.tables import read_table
-from tillhouse.storage.scratch import Keep
+from tillhouse.storage.scratch import Keep, materialize
 from tillhouse.warehouse.store import SALE_YEAR, Warehouse
 
 _DERIVED: dict[str, Callable[[], Column]] = {
@@ -33,6 +34,8 @@ _OWNER = {name: each for each in DIMENSIONS for name in each.schema if name not
     "half_no": DATE,
 }
 
+_FACT_AS_TOTALS = "revenue AS total_revenue", "quantity AS total_quantity", "1L AS fact_count"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -45,10 +48,13 @@ class Star:
     facts: DataFrame
     members: Callable[[Dimension], DataFrame]
     restricted: frozenset[Dimension] = frozenset()
+    summaries: tuple[DataFrame, ...] = ()
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> Star:
-        """The star in a warehouse, or in a data folder of plain Parquet tables."""
+    def open(cls, spark: SparkSession, location: str | Star) -> Star:
+        """The star in a warehouse, or in a data folder of plain Parquet tables. One that is open stays as it is."""
+        if isinstance(location, Star):
+            return location
         if Warehouse.exists(spark, location):
             return cls.of(Warehouse(spark, location))
         return cls(read_table(spark, location, FACT_TABLE), lambda each: read_table(spark, location, each.table))
@@ -58,14 +64,19 @@ class Star:
         return cls(warehouse.facts.read(), warehouse.members)
 
     def with_facts(self, facts: DataFrame) -> Star:
-        return replace(self, facts=facts)
+        return replace(self, facts=facts, summaries=())
+
+    def summarized(self, grains: Sequence[Sequence[str]]) -> Star:
+        """Store the :meth:`totals` at these grains. Whatever can be summed from one of them then reads no facts."""
+        writes = (lambda grain=grain: materialize(self.totals(*grain)) for grain in grains)
+        return replace(self, summaries=tuple(side_by_side(self.facts.sparkSession, *writes)))
 
     def restricted_to(self, dimension: Dimension, members: DataFrame) -> Star:
         """Queries see only the facts of these members, whether or not they use the dimension's attributes."""
-        return Star(
-            self.facts,
-            lambda each: members if each is dimension else self.members(each),
-            self.restricted | {dimension},
+        return replace(
+            self,
+            members=lambda each: members if each is dimension else self.members(each),
+            restricted=self.restricted | {dimension},
         )
 
     def in_year(self, year: int | None) -> Star:
@@ -84,7 +95,7 @@ class Star:
 
     def _on_days(self, days: str, folders: str) -> Star:
         facts = self.facts.where(folders) if SALE_YEAR in self.facts.columns else self.facts
-        return self.with_facts(facts).restricted_to(DATE, self.members(DATE).where(days))
+        return replace(self, facts=facts).restricted_to(DATE, self.members(DATE).where(days))
 
     def lines_of_orders(self, orders: DataFrame, keep: Keep) -> DataFrame:
         """The ``order_id`` and ``product_id`` of at least these orders' facts; the others never reach a join."""
@@ -93,10 +104,8 @@ class Star:
 
     def joined(self, *columns: str) -> DataFrame:
         """One row per fact with the named fact columns and dimension attributes."""
-        rows = self.facts
-        for dimension, members in self._attributes(columns):
-            rows = lookup(rows, members, dimension.key, keys_like=self.facts)
-        return rows.selectExpr(*columns)
+        joins = self._attributes(columns)
+        return _looked_up(self.facts.select(*_own_columns(self.facts, columns, joins)), joins).select(*columns)
 
     def totals(self, *by: str) -> DataFrame:
         """``total_revenue``, ``total_quantity`` and ``fact_count`` for each combination of ``by``.
@@ -105,20 +114,31 @@ class Star:
         meet it. That shrinks the shuffle and leaves a hot key no more rows than any other. Totals per
         order would gain neither, so they get a salted join.
         """
-        rows = self.facts.selectExpr("*", "revenue AS total_revenue", "quantity AS total_quantity", "1L AS fact_count")
-        joins = self._attributes(by)
-        for dimension, members in joins:
-            if dimension is joins[-1][0] and "order_id" not in by and not fits_broadcast(members):
-                others = [name for name in by if name not in members.columns]
-                rows = _summed(rows, [dimension.key, *others]).join(members, dimension.key)
-            else:
-                rows = lookup(rows, members, dimension.key, keys_like=self.facts)
-        return _summed(rows, by)
+        rows = next((summary for summary in self.summaries if self._can_sum(summary, by)), None)
+        if rows is None:
+            joins = self._attributes(by)
+            rows = self.facts.selectExpr(*_FACT_AS_TOTALS, *_own_columns(self.facts, by, joins))
+        else:
+            joins = self._attributes([name for name in by if name not in rows.columns])
+        if not joins or "order_id" in by or fits_broadcast(joins[-1][1]):
+            return _summed(_looked_up(rows, joins), by)
+        *earlier, (dimension, members) = joins
+        others = [name for name in by if name not in members.columns]
+        return _summed(_summed(_looked_up(rows, earlier), [dimension.key, *others]).join(members, dimension.key), by)
 
     def revenue(self, *by: str) -> DataFrame:
         """``total_revenue`` for each combination of ``by``."""
         return self.totals(*by).drop("total_quantity", "fact_count")
 
+    def _can_sum(self, summary: DataFrame, by: Sequence[str]) -> bool:
+        """Whether a summary has these columns or their keys, and lacks no fact that their totals must count.
+
+        It lacks the facts without a member in a dimension whose attributes it holds, so the totals must use those too.
+        """
+        held = set(summary.columns)
+        needed = {_OWNER[name].key if name in _OWNER else name for name in by if name not in held}
+        return needed | {each.key for each in self.restricted} <= held and _owners(summary.columns) <= _owners(by)
+
     def _attributes(self, columns: Sequence[str]) -> list[tuple[Dimension, DataFrame]]:
         """The dimensions that a query needs, each cut to its key and its share of ``columns``."""
         needed = []
@@ -132,6 +152,19 @@ class Star:
         return needed
 
 
+def _owners(columns: Sequence[str]) -> set[Dimension]:
+    return {_OWNER[name] for name in columns if name in _OWNER}
+
+
+def _own_columns(facts: DataFrame, wanted: Sequence[str], joins: Sequence[tuple[Dimension, DataFrame]]) -> list[str]:
+    """The fact columns that a query needs. With only these left, a salted join can't make it read another."""
+    return list(dict.fromkeys([*(name for name in wanted if name in facts.columns), *(each.key for each, _ in joins)]))
+
+
+def _looked_up(rows: DataFrame, joins: Sequence[tuple[Dimension, DataFrame]]) -> DataFrame:
+    return lookup_each(rows, [(members, dimension.key) for dimension, members in joins])
+
+
 def _summed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = (F.expr(f"sum({name}) AS {name}") for name in ("total_quantity", "fact_count"))
     return rows.groupBy(*by).agg(money.total("total_revenue").alias("total_revenue"), *counts)
