@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import divergence, jaccard_join, jobs, mixing, repeated_passages, segmentation
 from tillhouse.llm.frames import dropping_shuffle_files
-from tillhouse.llm.memory import limit_arrow_batches
+from tillhouse.llm.memory import limit_arrow_batches, limit_parquet_buffers
 from tillhouse.storage.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
@@ -19,6 +19,10 @@ BLOCK_BYTES = 4 << 20
 LATTICE_BYTES = 256 << 10
 """The text that is encoded at a time, so that the last stage needs no more memory than the others."""
 
+ROWS_READ = 256
+BYTES_WRITTEN = 16 << 20
+"""What a task holds of the Parquet files of the mixed and the encoded corpus, however large its share of them."""
+
 
 def keep_natural_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, too short, repetitive, or distributed unlike any language of the corpus."""
@@ -42,6 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to twice, or not at all, so that the sources reach their weights. Copies keep their id."""
+    limit_parquet_buffers(spark, ROWS_READ, BYTES_WRITTEN)
     weights = mixing.cycled_weights(docs, jobs.SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, weights, jobs.MIX_BUDGET, jobs.MAX_REPEATS)
 
@@ -49,6 +54,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by two sampled segmentations and the proof that they decode to it."""
     limit_arrow_batches(spark, BLOCK_BYTES)
+    limit_parquet_buffers(spark, ROWS_READ, BYTES_WRITTEN)
     return segmentation.sample_segmentations(docs, segmentation.load_pieces(), portion_bytes=LATTICE_BYTES).drop("text")
 
 

@@ -57,3 +57,11 @@ def test_the_mix_repeats_whole_rows_as_planned(spark, odd_corpus):
     rows = mixed.collect()
     assert mixed.dtypes == docs.dtypes and set(rows) <= set(docs.collect())
     assert Counter(row.doc_id for row in rows) == Counter(dict(planned.collect()))
+
+
+def test_the_mix_does_not_put_the_longest_texts_side_by_side(spark):
+    text = "repeat('word ', IF(id % 20 = 0, 100, 1)) AS text"
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'a' AS source", text)
+    is_long = [len(row.text) > 5 for row in mix_sources(docs, cycled_weights(docs, [1]), 1, 2).collect()]
+    assert (len(is_long), sum(is_long)) == (2000, 100)
+    assert max(sum(is_long[start : start + 100]) for start in range(2000)) < 25

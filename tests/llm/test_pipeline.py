@@ -45,3 +45,10 @@ def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, odd_corpus
 
 def test_an_empty_table_passes_through_all_stages(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+def test_the_last_stage_holds_little_of_the_files_that_it_reads_and_writes(spark):
+    session = spark.newSession()
+    corpus_pipeline.encode(session, session.createDataFrame([(1, "word", "en", "a")], DOCUMENTS), "")
+    assert int(session.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= 256
+    assert int(session.conf.get("parquet.block.size")) <= 16 << 20

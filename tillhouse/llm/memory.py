@@ -1,4 +1,4 @@
-"""Keeping what an executor needs outside its heap small: Arrow batches in transit, and its Python workers."""
+"""Keeping small what an executor can't spill: Arrow batches in transit, Parquet buffers, and its Python workers."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+PARQUET_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
+ROW_GROUP_BYTES = "parquet.block.size"
 
 
 def limit_arrow_batches(spark: SparkSession, max_bytes: int) -> None:
@@ -18,8 +20,21 @@ def limit_arrow_batches(spark: SparkSession, max_bytes: int) -> None:
 
     Spark's default allows tens of megabytes of text, which each task holds several times over on their way.
     """
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, max_bytes)
+    _set_default(spark, ARROW_BATCH_BYTES, max_bytes)
+
+
+def limit_parquet_buffers(spark: SparkSession, rows_read: int, bytes_written: int) -> None:
+    """From now on, have each task of the session hold this much of a Parquet file, unless its owner has set a limit.
+
+    By default a reader decodes 4,096 rows at once, however long, and a writer gathers 128 MB before it lets go of any.
+    """
+    _set_default(spark, PARQUET_BATCH_ROWS, rows_read)
+    _set_default(spark, ROW_GROUP_BYTES, bytes_written)
+
+
+def _set_default(spark: SparkSession, setting: str, value: int) -> None:
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
 
 
 def release_memory() -> None:

@@ -73,7 +73,14 @@ def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, budget: float, max_repeats: float, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each row, unchanged, as often as :func:`plan_mix` takes it, with sizes in words."""
-    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("row")))
-    planned = plan_mix(sized, source_targets(sized, weights, budget, max_repeats), seed)
-    return planned.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+    """The mixed corpus: each row, unchanged, as often as :func:`plan_mix` takes it, with sizes in words.
+
+    Only the sizes are laid out in order. If the texts were, the longest of the corpus would lie side by side, and a
+    reader's batch of them would grow with the corpus.
+    """
+    rows = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("row"))
+    stored = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    sized = stored.drop("row")
+    planned = plan_mix(sized, source_targets(sized, weights, budget, max_repeats), seed).select("row_no", "copies")
+    taken = stored.join(planned.hint("shuffle_hash"), "row_no")
+    return taken.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
