@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
@@ -7,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, fact, in_order, product_member, write_tables
+from tests.support import assert_matches_sql, fact, in_order, plan_of, product_member, write_tables
 from tillhouse.operators import pairs
 from tillhouse.operators.graph import connected_components
 from tillhouse.plans import affinity
@@ -92,3 +93,38 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.range(399).select(F.col("id").alias("node"), (F.col("id") + 1).alias("other"))
     components = connected_components(nodes, links).groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(members for _, members in components.collect()) == [list(range(400)), [400], [401]]
+
+
+@pytest.mark.parametrize("limit", [4, 256])
+def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch, limit):
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 10, raising=False)
+    baskets = [sorted({0, 1, 2 + number % 5, 7 + number % 7}) for number in range(40)] + [list(range(9))]
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    found = pairs.Baskets(spark.createDataFrame(rows, "basket long, item long"), limit).frequent_pairs(2)
+    counts = Counter(pair for items in baskets for pair in combinations(items, 2))
+    assert in_order(found) == sorted((*pair, count) for pair, count in counts.items() if count >= 2)
+    assert found.rdd.getNumPartitions() >= 24
+
+
+@pytest.fixture
+def tasks_of(spark, tmp_path, monkeypatch):
+    """Runs a job on 60 lines with 3 to a task, checks its result, and tells into how many parts it shuffles them."""
+    facts = [fact(number, f"o{number // 3}", number % 3) for number in range(60)]
+    data = write_tables(tmp_path, fact_sales=facts, dim_product=[product_member(key) for key in range(3)])
+    plans, leading_rows = [], pairs.leading_rows
+
+    def noting(*arguments):
+        plans.append(plan_of(rows := leading_rows(*arguments)))
+        return rows
+
+    def run(job) -> int:
+        assert_matches_sql(job(spark, data), data, JOBS[job])
+        return int(re.search(r"hashpartitioning\(basket#\d+, (\d+)\)", plans[0])[1])
+
+    monkeypatch.setattr("tillhouse.session.ROWS_PER_TASK", 3, raising=False)
+    monkeypatch.setattr(pairs, "leading_rows", noting)
+    return run
+
+
+def test_rules_share_their_lines_among_enough_tasks(tasks_of):
+    assert tasks_of(affinity.product_pair_rules) == 20

@@ -16,8 +16,9 @@ The limit decides how a pair is counted, never whether.
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, measured, shuffle_partitions
@@ -32,6 +33,12 @@ MAX_HELD_BACK = 64
 PAIR = ["item1", "item2"]
 """A pair's columns; ``item1`` is the smaller."""
 
+PAIRS_PER_TASK = 750_000
+"""Spark sizes tasks by compressed bytes, which say little about the pairs in them. So pairs are dealt by number."""
+
+_LOTS_PER_TASK = 32
+_PAIR_COUNT = "sum(bigint(size(items)) * (size(items) - 1) DIV 2)"
+
 
 class Baskets:
     """Lines sorted into small baskets, one row each, and the distinct ``bulk_lines`` of all others, if any.
@@ -46,8 +53,9 @@ class Baskets:
             .groupBy("basket")
             .agg(F.expr("sort_array(collect_set(item)) AS items"), F.expr(f"count(*) > {limit} AS is_bulk"))
         )
-        self.count, bulk_count = gathered.selectExpr("count(*)", "count_if(is_bulk)").first()
-        self._keep = keep
+        figures = "count(*)", "count_if(is_bulk)", f"{_PAIR_COUNT} FILTER (WHERE NOT is_bulk)"
+        self.count, bulk_count, pair_count = gathered.selectExpr(*figures).first()
+        self._keep, self._tasks = keep, _tasks_for(lines.sparkSession, pair_count)
         self._small = gathered.where("NOT is_bulk")
         self.bulk_lines = None
         if bulk_count:
@@ -67,22 +75,27 @@ class Baskets:
 
     def occurrences(self, min_count: int) -> DataFrame:
         """``(basket, item1, item2)``, complete for each pair in ``min_count`` baskets and partial for rarer ones."""
-        small = self.small_occurrences()
+        return self.counted_occurrences(min_count)[0]
+
+    def counted_occurrences(self, min_count: int) -> tuple[DataFrame, DataFrame]:
+        """The :meth:`occurrences`, and ``(item1, item2, together)`` with each pair's number of them."""
+        small, counts = self.small_occurrences(), _count_within(self._small, self._tasks)
         if self.bulk_lines is None:
-            return small
-        return small.unionByName(bulk_occurrences(self.bulk_lines, count_pairs(small), min_count, self._keep))
+            return small, counts
+        bulk = bulk_occurrences(self.bulk_lines, counts, min_count, self._keep, tasks=self._tasks)
+        return small.unionByName(bulk), add_counts(counts, count_pairs(bulk), self._tasks)
 
     def frequent_pairs(self, min_count: int) -> DataFrame:
         """``(item1, item2, together)`` for every pair that at least ``min_count`` baskets hold."""
-        return count_pairs(self.occurrences(min_count)).where(f"together >= {min_count:d}")
+        return self.counted_occurrences(min_count)[1].where(f"together >= {min_count:d}")
 
 
 def count_pairs(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy(*PAIR).agg(F.expr("count(*) AS together"))
 
 
-def add_counts(counts: DataFrame, more: DataFrame) -> DataFrame:
-    return counts.unionByName(more).groupBy(*PAIR).agg(F.expr("sum(together) AS together"))
+def add_counts(counts: DataFrame, more: DataFrame, tasks: int | None = None) -> DataFrame:
+    return _summed(counts.unionByName(more), tasks)
 
 
 def pairs_of_few_items(lines: DataFrame) -> DataFrame:
@@ -124,13 +137,19 @@ def frequent_sets(lines: DataFrame, min_count: int, limit: int = BASKET_LIMIT) -
 
 
 def bulk_occurrences(
-    lines: DataFrame, other_counts: DataFrame, min_count: int, keep: Keep = materialize, block: int = BASKET_LIMIT
+    lines: DataFrame,
+    other_counts: DataFrame,
+    min_count: int,
+    keep: Keep = materialize,
+    block: int = BASKET_LIMIT,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``(basket, item1, item2)`` in bulk baskets, complete for each pair that reaches ``min_count`` overall.
 
     Args:
         lines: the distinct lines of the bulk baskets.
         other_counts: ``(item1, item2, together)`` over all other baskets.
+        tasks: how many share those counts; by default Spark decides.
     """
     sizes = keep(lines.groupBy("basket").agg(F.expr("count(*) AS basket_size")))
     sized = lookup(lines, sizes, "basket")
@@ -140,7 +159,7 @@ def bulk_occurrences(
 
     # Both items order their baskets alike, so a pair was missed in no more baskets than either item's list holds.
     held_from = keep(held.groupBy("item").agg(F.collect_list("basket")))
-    candidates = counts = keep(add_counts(other_counts, count_pairs(seen)))
+    candidates = counts = keep(add_counts(other_counts, count_pairs(seen), tasks))
     for item in PAIR:
         candidates = lookup(candidates, held_from.toDF(item, f"{item}_held"), item, keys_like=counts)
     missed = candidates.where(f"together + least(size(item1_held), size(item2_held)) >= {min_count:d}").selectExpr(
@@ -162,6 +181,26 @@ def _pairs_within(baskets: DataFrame) -> DataFrame:
     return firsts.selectExpr("basket", "item1", "explode(slice(items, place + 2, size(items))) AS item2")
 
 
+def _tasks_for(spark: SparkSession, pair_count: int | None) -> int | None:
+    """How many tasks should share so many pairs; ``None`` if even one could hold them all."""
+    needed = ceil((pair_count or 0) / PAIRS_PER_TASK)
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
+
+
+def _count_within(baskets: DataFrame, tasks: int | None) -> DataFrame:
+    """Count the pairs in lots of baskets first, so that a pair in every basket is shuffled only once per lot."""
+    if tasks is None:
+        return count_pairs(_pairs_within(baskets))
+    lots = baskets.selectExpr(f"pmod(xxhash64(basket), {_LOTS_PER_TASK * tasks}) AS basket", "items")
+    per_lot = _pairs_within(lots.where("size(items) > 1").repartition(tasks, "basket")).groupBy("basket", *PAIR)
+    return _summed(per_lot.agg(F.expr("count(*) AS together")).drop("basket"), tasks)
+
+
+def _summed(counts: DataFrame, tasks: int | None) -> DataFrame:
+    dealt = counts if tasks is None else counts.repartition(tasks, *PAIR)
+    return dealt.groupBy(*PAIR).agg(F.expr("sum(together) AS together"))
+
+
 def _pairs_by_blocks(lines: DataFrame, keep: Keep, block: int) -> DataFrame:
     """Hash each basket's items into blocks of about ``block``; each pair of blocks is one small unit of work."""
     blocks = keep(

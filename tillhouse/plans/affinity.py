@@ -7,6 +7,8 @@ pair or a set, ids are in Unicode code point order.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tillhouse.operators.joins import lookup, measured
 from tillhouse.operators.pairs import BASKET_LIMIT, PAIR, Baskets
 from tillhouse.plans.star import Star
 from tillhouse.schemas import PRODUCT
+from tillhouse.session import sized_for
 from tillhouse.storage.scratch import checkpoint, materialize
 
 
@@ -34,6 +37,10 @@ class Assortment:
         self._members = materialize(ids.join(items, "product_id"))
         self.products = self._members.where(f"{PRODUCT.key} = item").select("item", "product_id", "lines")
 
+    def in_bounded_tasks(self) -> AbstractContextManager[None]:
+        """Encloses actions on the lines, so that more lines make more tasks rather than larger ones."""
+        return sized_for(self.products.sparkSession, self.products.agg(F.sum("lines")).first()[0] or 0)
+
     def lines(self, min_lines: int, every_order: bool = False) -> DataFrame:
         """``(basket, item)`` for the products with that many lines; with ``every_order``, null items for the rest."""
         items = self._members.selectExpr(PRODUCT.key, f"IF(lines >= {min_lines:d}, item, NULL) AS item")
@@ -93,9 +100,11 @@ def product_pair_rules(spark: SparkSession, data_dir: str, min_orders: int = 5)
     orders, and ``lift`` how many times more often than by chance the other product comes along.
     """
     assortment = Assortment(Star.open(spark, data_dir))
-    baskets = Baskets(assortment.lines(min_orders, every_order=True))
+    with assortment.in_bounded_tasks():
+        baskets = Baskets(assortment.lines(min_orders, every_order=True))
+        found = _frequent_pairs_with_products(assortment, baskets, min_orders)
     first, second = "item1_id, item1_orders", "item2_id, item2_orders"
-    rules = _frequent_pairs_with_products(assortment, baskets, min_orders).selectExpr(
+    rules = found.selectExpr(
         f"stack(2, {first}, {second}, {second}, {first}) AS (product_id, own_orders, other_product_id, other_orders)",
         "together",
     )

@@ -1,9 +1,11 @@
-"""The Spark session that the command line uses, and running independent jobs side by side."""
+"""The Spark session that the command line uses, settings for single steps, and running independent jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from math import ceil
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,9 @@ SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 6
 
+ROWS_PER_TASK = 750_000
+"""So many narrow rows take about 100 MB in a sort or a hash table."""
+
 
 def build_session(name: str = "tillhouse", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and sizing are left to ``spark-submit``."""
@@ -38,3 +43,33 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session lacks, for a while. A streaming query keeps the ones it started with."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
+def sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Cut the scans and shuffles of the enclosed actions into enough tasks for this many rows.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take about ten times as much in memory.
+    """
+    tasks = ceil(rows / ROWS_PER_TASK)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(partitions, cores := spark.sparkContext.defaultParallelism):
+        return nullcontext()
+    settings = {
+        "spark.sql.files.minPartitionNum": max(tasks, cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": max(tasks, cores),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(tasks, partitions),
+    }
+    return session_defaults(spark, {name: str(count) for name, count in settings.items()})

@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager, closing, contextmanager, nullcont
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import session_defaults
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.replay import FeedReplay
 from tillhouse.storage.folders import Folder
@@ -110,7 +111,7 @@ class StreamJob(ABC):
     def _start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         self.before_start()
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-        with _session_defaults(self.spark, self.settings):
+        with session_defaults(self.spark, self.settings):
             return writer.option("checkpointLocation", str(self.folder / "checkpoint")).trigger(**trigger).start()
 
 
@@ -155,16 +156,3 @@ def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
         yield query
     finally:
         query.stop()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are needed only for that moment."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
