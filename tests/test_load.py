@@ -332,3 +332,21 @@ def test_an_amount_too_large_for_its_column_fails_the_load(spark, tmp_path, loca
     with pytest.raises(StreamingQueryException, match="amount too large .* product p1"):
         load.stream_load_new_warehouse(spark, write_tables(tmp_path / "data", **tables), location)
     assert Warehouse(spark, location).facts.read().isEmpty()
+
+
+def test_a_batch_with_few_repeats_stores_its_lines_once_and_only_the_repeated_keys(spark, tmp_path, monkeypatch):
+    feed = [line(number, f"o{number}") for number in range(6)] + [line(6, "o0"), line(7, "o0", quantity="x")]
+    data = write_tables(tmp_path / "data", transaction_feed=feed, product_master=[listed_product(1, "p1")])
+    stored, keep = [], load.Scratch.keep
+
+    def counting(scratch, rows):
+        kept = keep(scratch, rows)
+        if "order_date" in kept.columns:
+            stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(load.Scratch, "keep", counting)
+    location = str(tmp_path / "star")
+    assert_matches_sql(load.stream_load_new_warehouse(spark, data, location), data, loader_sql.LOADED_SALES)
+    assert sum(stored) == len(feed) + 1
+    assert [row.line_no for row in Quarantine.of(Warehouse(spark, location)).lines().collect()] == [7]

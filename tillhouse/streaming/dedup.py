@@ -41,12 +41,20 @@ def first_arrivals(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     return _newly_first(lines, key).select(*key, "earliest.*").drop("batch")
 
 
-def unseen_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
-    """Each of a stream's keys once, in its first batch, unless the stream ``known`` has brought it by then."""
+def _first_batches(keys: DataFrame, known: DataFrame) -> DataFrame:
     now = F.current_timestamp()
     sightings = keys.withColumn("batch", now).unionByName(known.withColumn("batch", F.timestamp_seconds(F.lit(0))))
-    firsts = sightings.groupBy(*keys.columns).agg(F.min("batch").alias("batch"))
-    return firsts.where(F.col("batch") == now).drop("batch")
+    return sightings.groupBy(*keys.columns).agg(F.min("batch").alias("batch"))
+
+
+def unseen_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """Each of a stream's keys once, in its first batch, unless the stream ``known`` has brought it by then."""
+    return _first_batches(keys, known).where(F.col("batch") == F.current_timestamp()).drop("batch")
+
+
+def seen_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """The keys that a batch brings on either stream, other than its :func:`unseen_keys`. Both keep the same state."""
+    return _first_batches(keys, known).where(F.col("batch") != F.current_timestamp()).drop("batch")
 
 
 def first_arrivals_within(lines: DataFrame, key: Sequence[str], horizon: int) -> DataFrame:

@@ -10,22 +10,26 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, parsing
 from tillhouse.functions.dates import DATE_FORMATS
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.plans.cleansing import blank_nulls, good_lines, read_feed
 from tillhouse.plans.star import Star
 from tillhouse.schemas import CUSTOMER, FACT_TABLE, ORDER_LINE, PRODUCT, STAR_TABLES
+from tillhouse.session import session_defaults
 from tillhouse.sources.csv_arrivals import CsvArrivals
 from tillhouse.sources.tables import ALL_FILES, read_table, stream_parquet
 from tillhouse.storage.folders import Bookmark, Folder
-from tillhouse.storage.scratch import Scratch
+from tillhouse.storage.scratch import Keep, Scratch
 from tillhouse.storage.tables import AppendTable
-from tillhouse.streaming.dedup import unseen_keys
+from tillhouse.streaming.dedup import seen_keys, unseen_keys
 from tillhouse.streaming.job import DISK_BACKED_STATE, StreamJob
 from tillhouse.streaming.monitor import KpiBoard
 from tillhouse.warehouse.loader import Loader, stored_sales
 from tillhouse.warehouse.store import Warehouse
 
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+"""Where each partition of a dimension turns out to be small, the lines are joined to it without being sorted."""
+
 
 class StreamingLoad(StreamJob):
     """Loads each micro-batch of feed lines as one commit.
@@ -51,6 +55,7 @@ class StreamingLoad(StreamJob):
         self._last_batch = -1
         # The first commit of facts that hasn't been sent to the state, and the first that may not have reached it.
         self._first_unsent = self._first_unknown = 0
+        self._lists_unseen = False
 
     @classmethod
     def of_source(cls, loader: Loader, source: str, board: KpiBoard | None = None) -> StreamingLoad:
@@ -64,6 +69,7 @@ class StreamingLoad(StreamJob):
         self._known_lines.folder.create()
         self._last_batch, generation, next_commit = self._finished.get() or (-1, 0, 0)
         self._first_unsent = self._first_unknown = next_commit if generation == self.loader.warehouse.generation else 0
+        self._lists_unseen = self._end_of_facts() > self._first_unsent
         self._send_other_facts()
         if not self.has_checkpoint():
             # Only a batch that an earlier run had begun can come before them.
@@ -71,20 +77,25 @@ class StreamingLoad(StreamJob):
         self._publish()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The feed's lines, and a row marked ``unseen`` for each order line that is new in this batch."""
+        """The feed's lines, and a row marked ``listed`` for each order line of this batch that was seen before.
+
+        Those are usually few. A run that starts by sending other facts to the state would list all of them,
+        so it lists the order lines that are new instead.
+        """
         known = stream_parquet(self.spark, str(self._known_lines.folder), self._known_lines.schema, ALL_FILES)
-        unseen = unseen_keys(good_lines(stream).select(*ORDER_LINE), blank_nulls(known))
-        return stream.unionByName(unseen.select(F.struct(*ORDER_LINE).alias("unseen")), allowMissingColumns=True)
+        keys_of = unseen_keys if self._lists_unseen else seen_keys
+        listed = keys_of(good_lines(stream).select(*ORDER_LINE), blank_nulls(known))
+        return stream.unionByName(listed.select(F.struct(*ORDER_LINE).alias("listed")), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        with Scratch(self.spark) as scratch:
+        with Scratch(self.spark) as scratch, session_defaults(self.spark, _HASH_JOINS):
             rows = scratch.keep(batch)
             if number > self._last_batch:
                 self._send_other_facts()
-                feed = rows.where("unseen IS NULL").drop("unseen")
+                feed = rows.where("listed IS NULL").drop("listed")
                 if not feed.isEmpty():
-                    lines = scratch.keep(_without_seen(feed, rows.select("unseen").dropna()))
-                    self.loader.load(lines, self._first_unknown)
+                    new_lines = _only_unseen if self._lists_unseen else _without_seen
+                    self.loader.load(new_lines(feed, rows.select("listed").dropna(), scratch.keep), self._first_unknown)
                 self._first_unsent = self._first_unknown = self._end_of_facts()
                 self._finished.set(number, self.loader.warehouse.generation, self._first_unsent)
         self._publish()
@@ -104,12 +115,25 @@ class StreamingLoad(StreamJob):
             self._board.catch_up(self.loader.warehouse.facts)
 
 
-def _without_seen(feed: DataFrame, unseen: DataFrame) -> DataFrame:
+def _keyed(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("listed", F.struct(*(parsing.or_blank(name).alias(name) for name in ORDER_LINE)))
+
+
+def _only_unseen(feed: DataFrame, unseen: DataFrame, keep: Keep) -> DataFrame:
     """The lines, unchanged, that have an ``unseen`` key or are bound for quarantine by their quantity."""
     readable = parsing.is_quantity("quantity")
-    key = F.struct(*(parsing.or_blank(name).alias(name) for name in ORDER_LINE))
-    new = lookup(feed.where(readable).withColumn("unseen", key), unseen, "unseen", "left_semi").drop("unseen")
-    return new.unionByName(feed.where(~readable))
+    new = lookup(_keyed(feed.where(readable)), unseen, "listed", "left_semi").drop("listed")
+    return keep(new.unionByName(feed.where(~readable)))
+
+
+def _without_seen(feed: DataFrame, seen: DataFrame, keep: Keep) -> DataFrame:
+    """The same lines, found by the other keys. While those fit a broadcast, no line is shuffled or stored again."""
+    seen = keep(seen.withColumn("repeated", F.lit(True)))
+    if seen.isEmpty():
+        return feed
+    marked = lookup(_keyed(feed), seen, "listed", "left")
+    lines = marked.where(F.isnull("repeated") | ~parsing.is_quantity("quantity")).select(*feed.columns)
+    return lines if fits_broadcast(seen) else keep(lines)
 
 
 def _replay(
