@@ -13,12 +13,13 @@ from threading import Timer
 
 import pytest
 
-from tests.support import answer, assert_same_rows, in_order, settings, write_tables
+from tests.support import answer, assert_same_rows, in_order, plan_of, settings, write_tables
 from tillhouse.functions.parsing import MISSING_MARKS
 from tillhouse.plans.audits import audit_csv
 from tillhouse.schemas import FEED, ddl
-from tillhouse.sources import product_files
+from tillhouse.sources import csv_files, product_files
 from tillhouse.sources.csv_files import FEED_HEADERS, PRODUCT_HEADERS, read_csv, stream_feed_csv, write_csv
+from tillhouse.storage.scratch import materialize
 from tillhouse.streaming.feed import FeedLanding, land_csv_folder
 from tillhouse.streaming.load import stream_load_csv
 from tillhouse.warehouse.loader import load_csv
@@ -173,3 +174,19 @@ def test_a_file_with_another_column_order_fails_instead_of_filling_the_wrong_col
     put(tmp_path / "b.csv", ",Customer_ID,orderID,Product_ID,quantity,date\n0,c1,o1,p1,1,\n")
     with pytest.raises(Exception, match="does not conform|FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path), FEED_HEADERS).collect()
+
+
+def test_lines_are_numbered_without_being_shuffled(spark, tmp_path):
+    for name, first in (("c.csv", 1), ("a.csv", 4), ("b.csv", 7)):
+        path = put(tmp_path / name, FEED_HEADER + "".join(f"0,{n},c,p,1,\n" for n in range(first, first + 3)))
+        os.utime(path, (min(first, 4),) * 2)
+    plans = []
+
+    def keep(rows):
+        if "order_id" in rows.columns:
+            plans.append(plan_of(rows))
+        return materialize(rows)
+
+    lines = csv_files.read_feed_csv(spark, str(tmp_path), after=100, keep=keep)
+    assert in_order(lines.select("line_no", "order_id")) == [(100 + n, str(n)) for n in range(1, 10)]
+    assert not any("partitioning(" in plan for plan in (*plans, plan_of(lines)))

@@ -10,12 +10,11 @@ import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import number_rows
 from tillhouse.schemas import FEED
 from tillhouse.sources.inbox import SOURCE_FILE
 from tillhouse.sources.tables import file_stream, stream_path
@@ -135,13 +134,19 @@ def stream_feed_csv(
 
 
 def with_line_numbers(rows: DataFrame, after: int = 0, keep: Keep = materialize) -> DataFrame:
-    """Number the rows of files that have no ``line_no``: by file age, file name and place in the file."""
+    """Number the rows of files that have no ``line_no``: by file age, file name and place in the file.
+
+    A task reads each ``origin``, a file or a split of one, in order and without a break. So only the list of
+    origins is sorted, and the rows stay where they were read.
+    """
     if "line_no" in rows.columns:
         return rows
-    order = ["origin", "place"]
-    fields = [name for name in rows.columns if name not in order]
-    placed = rows.withColumn("place", F.monotonically_increasing_id())
-    return number_rows(placed, order, "line_no", after, keep).select("line_no", *fields)
+    fields = [name for name in rows.columns if name not in ("origin", "place")]
+    placed = keep(rows.withColumn("place", F.monotonically_increasing_id()))
+    origins = placed.groupBy("origin").agg(F.expr("count(*) AS lines"), F.expr("max(place) AS last_place"))
+    last_line = F.sum("lines").over(Window.orderBy("origin")) + after
+    shifts = keep(origins.select("origin", (last_line - F.col("last_place")).alias("_shift")))
+    return lookup(placed, shifts, "origin").select(F.expr("place + _shift AS line_no"), *fields)
 
 
 def _records(spark: SparkSession, location: Location) -> DataFrame:
