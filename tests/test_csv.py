@@ -15,6 +15,7 @@ import pytest
 
 from tests.support import answer, assert_same_rows, in_order, plan_of, settings, write_tables
 from tillhouse.functions.parsing import MISSING_MARKS
+from tillhouse.plans import audits
 from tillhouse.plans.audits import audit_csv
 from tillhouse.schemas import FEED, ddl
 from tillhouse.sources import csv_files, product_files
@@ -190,3 +191,19 @@ def test_lines_are_numbered_without_being_shuffled(spark, tmp_path):
     lines = csv_files.read_feed_csv(spark, str(tmp_path), after=100, keep=keep)
     assert in_order(lines.select("line_no", "order_id")) == [(100 + n, str(n)) for n in range(1, 10)]
     assert not any("partitioning(" in plan for plan in (*plans, plan_of(lines)))
+
+
+def test_an_audit_shares_its_lines_among_enough_tasks(spark, sources, tmp_path, monkeypatch):
+    feed = put(tmp_path / "sixty.csv", FEED_HEADER + "".join(f"0,o{n},c1,p1,1,\n" for n in range(60)))
+    plans, first_per_key = [], audits.first_per_key
+
+    def noting(*arguments, **options):
+        plans.append(plan_of(rows := first_per_key(*arguments, **options)))
+        return rows
+
+    monkeypatch.setattr("tillhouse.session.ROWS_PER_TASK", 3, raising=False)
+    monkeypatch.setattr(audits, "first_per_key", noting)
+    metrics = audit_csv(spark, feed, sources[1], write_tables(tmp_path / "no facts"))
+    assert metrics.where("metric = 'rows'").first().expected == 60
+    assert ", 20), ENSURE_REQUIREMENTS" in plans[0]
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None

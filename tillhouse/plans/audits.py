@@ -15,7 +15,7 @@ from tillhouse.operators.ranking import first_per_key
 from tillhouse.plans import cleansing
 from tillhouse.plans.star import Star
 from tillhouse.schemas import ORDER_LINE, TOTAL
-from tillhouse.session import side_by_side
+from tillhouse.session import side_by_side, sized_for
 from tillhouse.sources.csv_files import FEED_HEADERS, PRODUCT_HEADERS, read_csv
 from tillhouse.storage.scratch import checkpoint, materialize
 
@@ -82,7 +82,8 @@ def audit_csv(spark: SparkSession, feed: str, products: str, warehouse: str, lin
     """Compare what the feed and the product master, as CSV files, should yield with all facts of a warehouse."""
     prices = cleansing.clean_products(read_csv(spark, products, PRODUCT_HEADERS, line_breaks))
     lines = read_csv(spark, feed, FEED_HEADERS, line_breaks)
-    return audit_totals(lines, prices, Star.open(spark, warehouse).facts).metrics
+    with sized_for(spark, lines.count()):
+        return audit_totals(lines, prices, Star.open(spark, warehouse).facts).metrics
 
 
 def audit_feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
