@@ -293,3 +293,23 @@ def test_a_late_file_with_lower_line_numbers_is_delivered_once(spark, tmp_path):
     add_file(data, "transaction_feed", [line(20, "b"), line(40, "d")])
     assert delivered() == [20, 40]
     assert delivered() == []
+
+
+def test_only_the_edges_of_a_slice_enter_the_state(spark, tmp_path, monkeypatch):
+    random, horizon, updated, stop = Random(8), 10, [], StreamingQuery.stop
+    orders = [f"o{random.randrange(40)}" for _ in range(3000)]
+    data = write_tables(tmp_path, transaction_feed=[line(3 * number, order) for number, order in enumerate(orders, 1)])
+    expected, last_period = [], {}
+    for number, order in enumerate(orders, 1):
+        if last_period.get(order, -2) < number // horizon - 1:
+            expected.append((3 * number,))
+        last_period[order] = number // horizon
+
+    def noting(query):
+        updated.extend(each.numRowsUpdated for progress in query.recentProgress for each in progress.stateOperators)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", noting)
+    kept = dedup.stream_dedup_bounded_state(spark, data, batch_lines=1100, horizon=horizon)
+    assert in_order(kept.select("line_no")) == expected
+    assert 0 < max(updated) <= 8 * horizon

@@ -25,6 +25,7 @@ _FIRST_WAVE = 4
 
 _MIN_LINES_PER_FILE = 25_000
 _ACCURACY_PER_SLICE = 200
+_ARRIVALS = dict.fromkeys(("arrival_no", "first_arrival", "last_arrival"), "bigint")
 
 
 class FeedReplay(Inbox):
@@ -34,6 +35,7 @@ class FeedReplay(Inbox):
         batch_lines: the most lines per slice; by default it grows with the cluster.
         min_batches: a backlog is cut into at least this many slices, so results appear before its end.
         count_arrivals: adds ``arrival_no``, which counts the lines of all runs from 1 without gaps. It costs a sort.
+            ``first_arrival`` and ``last_arrival`` are the lowest and highest of the line's slice.
     """
 
     def __init__(
@@ -46,7 +48,7 @@ class FeedReplay(Inbox):
     ):
         if batch_lines is not None and batch_lines < 1:
             raise ValueError("batch_lines must be at least 1")
-        super().__init__(folder, {"arrival_no": "bigint"} if count_arrivals else {})
+        super().__init__(folder, _ARRIVALS if count_arrivals else {})
         self._feed = feed.selectExpr("*", SOURCE_FILE)
         self._cores = folder.spark.sparkContext.defaultParallelism
         self._batch_lines = batch_lines or LINES_PER_CORE * self._cores
@@ -74,6 +76,8 @@ class FeedReplay(Inbox):
             with Scratch(lines.sparkSession) as scratch:
                 if "arrival_no" in self._columns:
                     sliced = number_rows(sliced, ["line_no"], "arrival_no", self._lines_taken(), scratch.keep)
+                    ends = F.expr("min(arrival_no) AS first_arrival"), F.expr("max(arrival_no) AS last_arrival")
+                    sliced = lookup(sliced, scratch.keep(sliced.groupBy("slice_no").agg(*ends)), "slice_no")
                 elif len(upper_bounds) > _FIRST_WAVE:
                     # Otherwise every task could leave a small file in every slice.
                     sliced = sliced.hint("rebalance", "slice_no")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.plans.cleansing import blank_nulls, read_feed
@@ -24,6 +24,11 @@ HORIZON_LINES = 10_000
 
 KEPT_LINES = {**dict.fromkeys(ORDER_LINE, "string"), **FEED}
 
+_SLICE_ENDS = ("first_arrival", "last_arrival")
+
+_PERIODS_PER_STRETCH = 32
+"""A key's copies are compared in stretches of the stream, so that a hot key is shared by many tasks."""
+
 
 def _newly_first(lines: DataFrame, key: Sequence[str], *scope: Column) -> DataFrame:
     """Per key and scope, the ``earliest`` line if it came in this batch, which its timestamp identifies."""
@@ -73,6 +78,31 @@ def first_arrivals_within(lines: DataFrame, key: Sequence[str], horizon: int) ->
     return firsts.where(in_later_period).select(*key, "earliest.*").drop("batch")
 
 
+def _with_edge_verdicts(lines: DataFrame, key: Sequence[str], horizon: int) -> DataFrame:
+    """Lines that come in whole slices, and a ``confirmed`` row for each that :func:`first_arrivals_within` keeps.
+
+    Only a slice's first two periods, its ``opening``, depend on earlier slices, and only its last two matter to
+    later ones. No other line enters the state, which thus doesn't grow with the size of a batch either.
+    """
+    period = f"arrival_no DIV {horizon:d}"
+    opening = F.expr(f"({period} > first_arrival DIV {horizon:d} + 1) IS NOT TRUE")
+    closing = F.expr(f"{period} >= last_arrival DIV {horizon:d} - 1")
+    firsts = first_arrivals_within(lines.where(opening | closing).drop(*_SLICE_ENDS), key, horizon)
+    arrived = lines.withColumns({"opening": opening, "confirmed": F.lit(False)}).drop(*_SLICE_ENDS)
+    return arrived.unionByName(firsts.selectExpr(*key, "arrival_no", "true AS confirmed"), allowMissingColumns=True)
+
+
+def _not_seen_lately(batch: DataFrame, key: Sequence[str], horizon: int) -> DataFrame:
+    """Finish a batch :func:`_with_edge_verdicts`: past the opening, the key's previous line in the batch decides."""
+    own, ahead = f"period DIV {_PERIODS_PER_STRETCH}", f"(period + 1) DIV {_PERIODS_PER_STRETCH}"
+    timed = batch.withColumn("period", F.expr(f"arrival_no DIV {horizon:d}"))
+    placed = timed.withColumn("stretch", F.expr(f"explode(sequence({own}, {ahead}))"))
+    copies = Window.partitionBy(*key, "stretch").orderBy("arrival_no", "confirmed")
+    repeats = F.coalesce(F.lag("period").over(copies) >= F.col("period") - 1, F.lit(False))
+    kept = F.when(F.col("opening"), F.lead("confirmed").over(copies)).otherwise(~repeats)
+    return placed.withColumn("kept", kept).where(f"kept AND NOT confirmed AND stretch = {own}")
+
+
 class FeedDedup(TableJob):
     """Writes the feed without its repeats; with a ``horizon`` it forgets order lines older than that many lines."""
 
@@ -82,15 +112,18 @@ class FeedDedup(TableJob):
     def __init__(self, spark: SparkSession, folder: str | Folder | None = None, horizon: int | None = None):
         super().__init__(spark, folder)
         self.table = AppendTable(self.folder / "kept_lines", KEPT_LINES)
-        self._horizon = horizon
+        self._horizon, self._in_slices = horizon, False
 
     def transform(self, stream: DataFrame) -> DataFrame:
         if self._horizon is None:
             return first_arrivals(blank_nulls(stream), ORDER_LINE)
+        self._in_slices = set(_SLICE_ENDS) <= set(stream.columns)
+        if self._in_slices:
+            return _with_edge_verdicts(blank_nulls(stream), ORDER_LINE, self._horizon)
         return first_arrivals_within(blank_nulls(stream), ORDER_LINE, self._horizon)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.table.append(batch, number)
+        self.table.append(_not_seen_lately(batch, ORDER_LINE, self._horizon) if self._in_slices else batch, number)
 
 
 def stream_dedup(
