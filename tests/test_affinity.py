@@ -126,5 +126,9 @@ def tasks_of(spark, tmp_path, monkeypatch):
     return run
 
 
+def test_groups_share_their_lines_among_enough_tasks(tasks_of):
+    assert tasks_of(affinity.product_affinity_groups) == 20
+
+
 def test_rules_share_their_lines_among_enough_tasks(tasks_of):
     assert tasks_of(affinity.product_pair_rules) == 20

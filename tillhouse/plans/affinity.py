@@ -137,11 +137,10 @@ def product_affinity_groups(spark: SparkSession, data_dir: str, min_orders: int
     ``min_percent`` of each one's own. A group is named after its smallest id; an unlinked product is its own group.
     """
     assortment = Assortment(Star.open(spark, data_dir))
-    links = (
-        _frequent_pairs_with_products(assortment, Baskets(assortment.lines(min_orders)), min_orders)
-        .where(f"100 * together >= {min_percent:d} * greatest(item1_orders, item2_orders)")
-        .selectExpr("item1 AS node", "item2 AS other")
-    )
+    with assortment.in_bounded_tasks():
+        found = _frequent_pairs_with_products(assortment, Baskets(assortment.lines(min_orders)), min_orders)
+    strong = found.where(f"100 * together >= {min_percent:d} * greatest(item1_orders, item2_orders)")
+    links = strong.selectExpr("item1 AS node", "item2 AS other")
     nodes = assortment.products.selectExpr("item AS node", "product_id")
     members = materialize(connected_components(nodes, links))
     groups = members.groupBy("component").agg(F.expr("min(product_id) AS group_id"), F.expr("count(*) AS group_size"))
