@@ -132,3 +132,8 @@ def test_groups_share_their_lines_among_enough_tasks(tasks_of):
 
 def test_rules_share_their_lines_among_enough_tasks(tasks_of):
     assert tasks_of(affinity.product_pair_rules) == 20
+
+
+def test_sets_share_their_lines_among_enough_tasks(tasks_of, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 10, raising=False)
+    assert tasks_of(affinity.frequent_product_sets) == 20

@@ -122,10 +122,12 @@ def frequent_sets(lines: DataFrame, min_count: int, limit: int = BASKET_LIMIT) -
     while True:
         if any_bulk:
             baskets = Baskets(lines, limit)
-            occurrences, any_bulk = baskets.occurrences(min_count), baskets.bulk_lines is not None
+            (occurrences, counts), any_bulk = baskets.counted_occurrences(min_count), baskets.bulk_lines is not None
         else:
-            occurrences = _pairs_within(materialize(_gather_small(lines)))
-        frequent = materialize(count_pairs(occurrences).where(f"together >= {min_count:d}"))
+            small = materialize(_gather_small(lines))
+            tasks = _tasks_for(lines.sparkSession, small.selectExpr(_PAIR_COUNT).first()[0])
+            occurrences, counts = _pairs_within(small), _count_within(small, tasks)
+        frequent = materialize(counts.where(f"together >= {min_count:d}"))
         found.append(frequent.select(merged.alias("items"), "together"))
         size += 1
         if frequent.count() < size:
