@@ -295,6 +295,16 @@ def test_a_late_file_with_lower_line_numbers_is_delivered_once(spark, tmp_path):
     assert delivered() == []
 
 
+def test_totals_of_rare_pairs_stay_in_the_state_until_they_are_frequent(spark, tmp_path):
+    sold = [(f"o{order}", product) for order in range(5) for product in (1, 2 if order < 3 else 3)]
+    facts, members = [fact(number, *each) for number, each in enumerate(sold)], list(map(product_member, (1, 2, 3)))
+    data, job = write_tables(tmp_path / "data", fact_sales=facts, dim_product=members), str(tmp_path / "job")
+    assert in_order(live_pairs.stream_product_pairs(spark, data, job)) == [("p1", "p2", 3)]
+    assert in_order(spark.read.parquet(f"{job}/small_order_totals/last_changed/version-0")) == [("p1", "p2", 3)]
+    add_file(data, "fact_sales", [fact(10, "o0", 3)])
+    assert in_order(live_pairs.stream_product_pairs(spark, data, job)) == [("p1", "p2", 3), ("p1", "p3", 3)]
+
+
 def test_only_the_edges_of_a_slice_enter_the_state(spark, tmp_path, monkeypatch):
     random, horizon, updated, stop = Random(8), 10, [], StreamingQuery.stop
     orders = [f"o{random.randrange(40)}" for _ in range(3000)]

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, settings for single steps, and running independent jobs side by side."""
+"""The command line's Spark session, settings for single steps, and running independent jobs side by side."""
 
 from __future__ import annotations
 

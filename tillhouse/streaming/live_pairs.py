@@ -6,7 +6,7 @@ one query turns each batch of facts into changes of pair counts, and a second, k
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -31,20 +31,24 @@ _COUNT = {**dict.fromkeys(PAIR, "string"), "together": "bigint"}
 
 
 class _PairTotals(TableJob):
-    """Sums changes of pair counts in the state store. Its table holds the new totals of the pairs changed last."""
+    """Sums changes of pair counts in the state store. Its table holds the new totals of the pairs changed last.
+
+    Totals below ``least_wanted`` stay in the state alone.
+    """
 
     output_mode = "update"
     settings = DISK_BACKED_STATE
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, least_wanted: Callable[[], int]):
         super().__init__(folder.spark, folder)
         self.table = SnapshotTable(self.folder / "last_changed", _COUNT)
+        self._least_wanted = least_wanted
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy(*PAIR).agg(F.expr("sum(together) AS together"))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.table.replace(batch, number)
+        self.table.replace(batch.where(f"together >= {self._least_wanted():d}"), number)
 
 
 class LivePairs(TableJob):
@@ -66,7 +70,7 @@ class LivePairs(TableJob):
         self._lines = AppendTable(self.folder / "order_lines", _LINE)
         self._bulk_lines = LogTable(self.folder / "bulk_order_lines", _LINE)
         self._changes = AppendTable(self.folder / "small_order_changes", _COUNT)
-        self._totals = _PairTotals(self.folder / "small_order_totals")
+        self._totals = _PairTotals(self.folder / "small_order_totals", self._least_wanted_total)
         self.table = AppendTable(self.folder / "frequent_pairs", _COUNT)
         self._star, self._min_orders, self._limit = star, min_orders, basket_limit
         self._summing: StreamingQuery | None = None
@@ -109,18 +113,23 @@ class LivePairs(TableJob):
             counts = self._counts_that_may_have_risen(touched, number, scratch.keep)
             self.table.append(counts.where(f"together >= {self._min_orders:d}"), number)
 
+    def _least_wanted_total(self) -> int:
+        """A pair that too few small orders hold matters only once there are bulk orders to add to it."""
+        return 0 if self._bulk_lines.commits() else self._min_orders
+
     def _recount(self, earlier: DataFrame, touched: DataFrame, number: int, keep: Keep) -> None:
         now = Baskets(touched, self._limit, keep)
-        changes, bulk_lines = count_pairs(now.small_occurrences()), now.bulk_lines
+        changes, bulk_lines = now.small_occurrences().selectExpr(*PAIR, "1L AS together"), now.bulk_lines
         if not earlier.isEmpty():
             before = Baskets(earlier, self._limit, keep)
-            taken_back = count_pairs(before.small_occurrences()).withColumn("together", F.expr("-together"))
+            taken_back = before.small_occurrences().selectExpr(*PAIR, "-1L AS together")
             changes = add_counts(changes, taken_back).where("together <> 0")
             if before.bulk_lines is not None:
                 bulk_lines = bulk_lines.join(before.bulk_lines, list(_LINE), "left_anti")
-        self._changes.append(changes, number)
+        # The summing query starts on the changes at once, and must know of the bulk orders by then.
         if bulk_lines is not None:
             self._bulk_lines.append(bulk_lines, number)
+        self._changes.append(changes, number)
         self._summing.processAllAvailable()
         if not self._summing.isActive:
             raise RuntimeError("the query that sums the pairs was stopped in mid-batch; run the job again")
