@@ -350,3 +350,14 @@ def test_a_batch_with_few_repeats_stores_its_lines_once_and_only_the_repeated_ke
     assert_matches_sql(load.stream_load_new_warehouse(spark, data, location), data, loader_sql.LOADED_SALES)
     assert sum(stored) == len(feed) + 1
     assert [row.line_no for row in Quarantine.of(Warehouse(spark, location)).lines().collect()] == [7]
+
+
+def test_a_repeat_of_a_sale_is_not_quarantined_after_its_product_has_left_the_master(spark, tmp_path, location):
+    data = write_tables(tmp_path / "data", transaction_feed=[line(1)], product_master=[listed_product(1, "p1")])
+    warehouse = Warehouse.setup(spark, location)
+    load.StreamingLoad(Loader.from_tables(warehouse, data)).replay(read_feed(spark, data))
+    add_file(data, "transaction_feed", [line(2), line(3, quantity="x"), line(4, "o4")])
+    without_products = Loader.from_tables(warehouse, write_tables(tmp_path / "later"))
+    load.StreamingLoad(without_products).replay(read_feed(spark, data), min_batches=1)
+    rejected = Quarantine.of(warehouse).lines().select("line_no", "reason")
+    assert in_order(rejected) == [(3, "bad_quantity"), (4, "unknown_product")]

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, plan_of, settings
-from tillhouse.operators.joins import Salt, absent_from, lookup, lookup_each, narrow_to
-from tillhouse.operators.ranking import first_per_key, number_rows, top_ranked
+from tillhouse.operators.joins import Salt, absent_from, lookup, lookup_each, lookup_firsts, narrow_to
+from tillhouse.operators.ranking import Ranges, first_per_key, number_rows, number_sorted, top_ranked
 from tillhouse.session import side_by_side
 
 ROWS = 300_000
@@ -96,3 +96,31 @@ def test_side_by_side_keeps_the_order_and_raises_errors(spark):
     assert side_by_side(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+@pytest.mark.parametrize("basket, shuffles", [("line_no DIV 7", 2), ("line_no % 2", 4)], ids=["spread", "hot"])
+def test_copies_are_dropped_in_the_shuffle_of_the_join_unless_one_key_has_too_many(
+    spark, skewed, members, no_broadcasts, basket, shuffles
+):
+    rows, key = skewed.selectExpr("*", f"{basket} AS basket", "string(line_no) AS text"), ["basket", "key"]
+    known = spark.createDataFrame([(0, 0), (0, 0), (0, 2), (-1, 5)], "basket bigint, key bigint")
+    found = lookup_firsts(rows, key, members, "key", known)
+    assert plan_of(found).count("Exchange") == shuffles
+    expected = first_per_key(rows, key).join(known, key, "left_anti").join(members, "key")
+    assert in_order(found.select(*expected.columns)) == in_order(expected)
+
+
+def test_given_ranges_rows_are_computed_once_and_sorted_in_even_tasks(spark, skewed):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(line_no):
+        computed.add(1)
+        return line_no
+
+    ranges = Ranges.of(skewed, "line_no")
+    rows = ranges.sort(skewed.where("line_no % 100 = 0").select(counted("line_no").alias("line_no")))
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert computed.value == ROWS // 100
+    assert len(sizes) == len(ranges.cuts) + 1 and max(sizes) < 1.5 * min(sizes)
+    assert number_sorted(rows, "place").where("place = line_no DIV 100 + 1").count() == ROWS // 100

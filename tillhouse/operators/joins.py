@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranking import first_per_key
 from tillhouse.storage.scratch import Keep, materialize
 
 HOT_KEY_SAMPLE = 0.01
@@ -86,6 +87,15 @@ class Salt:
         others = [name for name in rows.columns if name not in self.join_keys]
         return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *others[:1]), self._salts))
 
+    def spread_by(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Salt the many side so that rows which agree in ``group`` stay together."""
+        if self._salts is None:
+            return rows
+        return rows.withColumn("_salt", F.pmod(F.xxhash64(*group), self._salts))
+
+    def has_hot_keys(self) -> bool:
+        return self._salts is not None
+
     def copy(self, members: DataFrame) -> DataFrame:
         """Repeat each hot key's member once per salt."""
         if self._salts is None:
@@ -133,6 +143,41 @@ def lookup_each(
     return rows
 
 
+def lookup_firsts(
+    rows: DataFrame,
+    key: Sequence[str],
+    members: DataFrame,
+    on: str,
+    known: DataFrame | None = None,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner :func:`lookup` for each key's row with the lowest ``line_no``, unless ``known`` lists the key.
+
+    ``on`` is one of the key's columns. So if both sides are large, the shuffle that brings a row to its member also
+    brings it to its copies. Only where one key has too many copies for a task are they dropped in a shuffle before it.
+    """
+    keys = (rows if keys_like is None else keys_like).select(*key)
+    if not fits_broadcast(members) and not fits_broadcast(keys):
+        salt, copies = Salt.for_joins(keys if known is None else keys.unionByName(known), [[on], key])
+        if not copies.has_hot_keys():
+            _require_same_types(rows, members, [on])
+            marked = rows if known is None else rows.unionByName(known, allowMissingColumns=True)
+            placed = salt.spread_by(marked, key).repartition(*salt.join_keys)
+            new = _unmarked_firsts(placed, list(dict.fromkeys([*key, *salt.join_keys])))
+            return new.join(salt.copy(members), salt.join_keys).drop("_salt")
+    firsts = first_per_key(rows, key)
+    if known is not None:
+        firsts = firsts.join(known.distinct(), list(key), "left_anti")
+    return lookup(firsts, members, on, keys_like=keys)
+
+
+def _unmarked_firsts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's first row, unless a row without a ``line_no`` marks the key as known."""
+    first = F.min_by(F.struct(*(name for name in rows.columns if name not in key)), "line_no")
+    firsts = rows.groupBy(*key).agg(first.alias("_first"), F.bool_or(F.isnull("line_no")).alias("_known"))
+    return firsts.where("NOT _known").select(*key, "_first.*")
+
+
 def narrow_to(history: DataFrame, keys: DataFrame) -> DataFrame:
     """Cut a large table down to the rows that share ``keys``' values, if possible without shuffling it.
 

@@ -3,16 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import ROWS_PER_TASK
 from tillhouse.storage.scratch import Keep, checkpoint
 
 _ROW_BITS = 33
 """``monotonically_increasing_id`` keeps the row's index in these low bits and its partition above them."""
 
+_MIN_ROWS_PER_RANGE = 25_000
+_SAMPLED_PER_RANGE = 1_000
+
+
+@dataclass(frozen=True)
+class Ranges:
+    """Consecutive ranges of a whole-number column. Each ends at one of the ascending ``cuts``; the last is open."""
+
+    column: str
+    cuts: Sequence[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> Ranges:
+        """Ranges that each hold about one task's share of the rows, judged by a sample."""
+        count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        ranges = max(ceil(count / ROWS_PER_TASK), min(cores, count // _MIN_ROWS_PER_RANGE))
+        if ranges < 2:
+            return cls(column, [])
+        sample = rows.select(column).sample(min(ranges * _SAMPLED_PER_RANGE / count, 1.0), seed=0)
+        shares = ", ".join(f"{each / ranges}D" for each in range(1, ranges))
+        (cuts,) = sample.selectExpr(f"approx_percentile({column}, array({shares}), {100 * ranges})").first()
+        return cls(column, sorted(set(cuts or ())))
+
+    def number(self) -> Column:
+        """A row's range, counted from 0 and found by bisection."""
+
+        def among(low: int, high: int) -> str:
+            if low == high:
+                return str(low)
+            middle = (low + high) // 2
+            return f"IF({self.column} <= {self.cuts[middle]}, {among(low, middle)}, {among(middle + 1, high)})"
+
+        return F.expr(among(0, len(self.cuts)))
+
+    def sort(self, rows: DataFrame) -> DataFrame:
+        """Like ``orderBy``, which has no ranges yet and computes all rows a second time to find some."""
+        placed = rows.repartitionById(len(self.cuts) + 1, self.number()) if self.cuts else rows.repartition(1)
+        return placed.sortWithinPartitions(self.column)
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], copies: str | None = None) -> DataFrame:
     """Each key's row with the lowest ``line_no``, whole; ``copies`` names a column for the key's row count.
@@ -54,7 +96,12 @@ def number_rows(
     end. Only one count per range is collected. ``keep`` stores the sorted rows, so that a retried
     task can't come to other numbers.
     """
-    ranges = keep(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    return number_sorted(rows.orderBy(*order), name, after, keep)
+
+
+def number_sorted(rows: DataFrame, name: str, after: int = 0, keep: Keep = checkpoint) -> DataFrame:
+    """:func:`number_rows` for rows that are sorted into ranges already."""
+    ranges = keep(rows.withColumn("_id", F.monotonically_increasing_id()))
     range_no = f"CAST(shiftright(_id, {_ROW_BITS}) AS int)"
     sizes = dict(ranges.groupBy(F.expr(range_no)).count().collect())
     starts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=after + 1)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, money, parsing
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, lookup_firsts
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.schemas import DEMOGRAPHICS, FEED, ORDER_LINE, TOTAL
 from tillhouse.sources.tables import read_table
@@ -67,8 +67,11 @@ def with_products(
     lines: DataFrame, products: DataFrame, how: str = "inner", keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Join lines to the cleaned product master; ``known_product`` is null where a left join found nothing."""
-    members = products.drop("line_no").withColumn("known_product", F.lit(True))
-    return lookup(lines, members, "product_id", how, keys_like)
+    return lookup(lines, _listed(products), "product_id", how, keys_like)
+
+
+def _listed(products: DataFrame) -> DataFrame:
+    return products.drop("line_no").withColumn("known_product", F.lit(True))
 
 
 def with_customers(lines: DataFrame, customers: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
@@ -99,12 +102,10 @@ def sales(
 ) -> DataFrame:
     """The feed's sales: of each order line the first copy with a readable quantity, if its product is listed.
 
-    The order lines in ``known`` are left out, while the lines are still partitioned by order and product.
+    The order lines in ``known`` are left out in the same step as the later copies.
     """
-    firsts = first_per_key(good_lines(feed), ORDER_LINE)
-    if known is not None:
-        firsts = firsts.join(known.distinct(), ORDER_LINE, "left_anti")
-    return priced(with_products(firsts, products, keys_like=blank_nulls(feed)), revenue_type, date_formats)
+    found = lookup_firsts(good_lines(feed), ORDER_LINE, _listed(products), "product_id", known, blank_nulls(feed))
+    return priced(found, revenue_type, date_formats)
 
 
 def sold_products(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -23,6 +23,9 @@ SETTINGS = {
 }
 """Recommended settings. The jobs give the same results in a session without them."""
 
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "6"}
+"""A task that writes to a few folders keeps a file open in each, instead of first sorting its rows by folder."""
+
 MAX_CONCURRENT_JOBS = 6
 
 ROWS_PER_TASK = 750_000

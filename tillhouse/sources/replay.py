@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import number_rows
+from tillhouse.operators.ranking import Ranges, number_rows
+from tillhouse.session import UNSORTED_WRITES, session_defaults
 from tillhouse.sources.inbox import SOURCE_FILE, Inbox
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import SHORT_LIVED, Scratch, materialize
@@ -70,10 +71,10 @@ class FeedReplay(Inbox):
             first_line, size = wave[-1] + 1, 2 * size
 
     def _deliver_wave(self, lines: DataFrame, upper_bounds: Sequence[int], file_lines: int) -> Generator[None]:
-        sliced = lines.withColumn("slice_no", F.expr(_slice_no(upper_bounds, 0, len(upper_bounds) - 1)))
+        sliced = lines.withColumn("slice_no", Ranges("line_no", upper_bounds[:-1]).number())
         staged = self._stage()
         try:
-            with Scratch(lines.sparkSession) as scratch:
+            with Scratch(lines.sparkSession) as scratch, session_defaults(lines.sparkSession, UNSORTED_WRITES):
                 if "arrival_no" in self._columns:
                     sliced = number_rows(sliced, ["line_no"], "arrival_no", self._lines_taken(), scratch.keep)
                     ends = F.expr("min(arrival_no) AS first_arrival"), F.expr("max(arrival_no) AS last_arrival")
@@ -102,12 +103,3 @@ def _upper_bounds(lines: DataFrame, slices: int) -> list[int]:
     shares = ", ".join(f"{(each + 1) / slices}D" for each in range(slices))
     quantiles = f"approx_percentile(line_no, array({shares}), {_ACCURACY_PER_SLICE * slices})"
     return sorted(set(lines.selectExpr(quantiles).first()[0]))
-
-
-def _slice_no(upper_bounds: Sequence[int], low: int, high: int) -> str:
-    """SQL that finds a line's slice among ``low`` to ``high`` by bisection."""
-    if low == high:
-        return str(low)
-    middle = (low + high) // 2
-    below, above = _slice_no(upper_bounds, low, middle), _slice_no(upper_bounds, middle + 1, high)
-    return f"IF(line_no <= {upper_bounds[middle]}, {below}, {above})"

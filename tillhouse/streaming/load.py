@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, parsing
 from tillhouse.functions.dates import DATE_FORMATS
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.plans.cleansing import blank_nulls, good_lines, read_feed
 from tillhouse.plans.star import Star
 from tillhouse.schemas import CUSTOMER, FACT_TABLE, ORDER_LINE, PRODUCT, STAR_TABLES
-from tillhouse.session import session_defaults
+from tillhouse.session import UNSORTED_WRITES, session_defaults
 from tillhouse.sources.csv_arrivals import CsvArrivals
 from tillhouse.sources.tables import ALL_FILES, read_table, stream_parquet
 from tillhouse.storage.folders import Bookmark, Folder
@@ -88,18 +88,25 @@ class StreamingLoad(StreamJob):
         return stream.unionByName(listed.select(F.struct(*ORDER_LINE).alias("listed")), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        with Scratch(self.spark) as scratch, session_defaults(self.spark, _HASH_JOINS):
+        with Scratch(self.spark) as scratch, session_defaults(self.spark, _HASH_JOINS | UNSORTED_WRITES):
             rows = scratch.keep(batch)
             if number > self._last_batch:
                 self._send_other_facts()
                 feed = rows.where("listed IS NULL").drop("listed")
                 if not feed.isEmpty():
-                    new_lines = _only_unseen if self._lists_unseen else _without_seen
-                    self.loader.load(new_lines(feed, rows.select("listed").dropna(), scratch.keep), self._first_unknown)
+                    self._load(feed, rows.select("listed").dropna(), scratch.keep)
                 self._first_unsent = self._first_unknown = self._end_of_facts()
                 self._finished.set(number, self.loader.warehouse.generation, self._first_unsent)
         self._publish()
 
+    def _load(self, feed: DataFrame, listed: DataFrame, keep: Keep) -> None:
+        # Stored apart from the lines, the keys have a size by which Spark can plan their join.
+        keys = keep(listed)
+        if self._lists_unseen:
+            self.loader.load(_only_unseen(feed, keys, keep), self._first_unknown)
+        else:
+            self.loader.load(feed, self._first_unknown, keys.select("listed.*"))
+
     def _end_of_facts(self) -> int:
         return max(self.loader.warehouse.facts.commits(), default=-1) + 1
 
@@ -126,16 +133,6 @@ def _only_unseen(feed: DataFrame, unseen: DataFrame, keep: Keep) -> DataFrame:
     return keep(new.unionByName(feed.where(~readable)))
 
 
-def _without_seen(feed: DataFrame, seen: DataFrame, keep: Keep) -> DataFrame:
-    """The same lines, found by the other keys. While those fit a broadcast, no line is shuffled or stored again."""
-    seen = keep(seen.withColumn("repeated", F.lit(True)))
-    if seen.isEmpty():
-        return feed
-    marked = lookup(_keyed(feed), seen, "listed", "left")
-    lines = marked.where(F.isnull("repeated") | ~parsing.is_quantity("quantity")).select(*feed.columns)
-    return lines if fits_broadcast(seen) else keep(lines)
-
-
 def _replay(
     warehouse: Warehouse, data_dir: str, batch_lines: int | None, formats: Sequence[str], board: KpiBoard | None = None
 ) -> None:

@@ -81,8 +81,8 @@ class _CrashingLoader(Loader):
 
     batches_to_survive = 0
 
-    def load(self, feed: DataFrame, first_commit: int = 0) -> None:
-        super().load(feed, first_commit)
+    def load(self, feed: DataFrame, first_commit: int = 0, seen: DataFrame | None = None) -> None:
+        super().load(feed, first_commit, seen)
         self._crash_if_due()
         self.batches_to_survive -= 1
 

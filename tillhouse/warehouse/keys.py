@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import absent_from, lookup_each
-from tillhouse.operators.ranking import first_per_key, number_rows
+from tillhouse.operators.ranking import Ranges, first_per_key, number_rows, number_sorted
 from tillhouse.plans import cleansing
 from tillhouse.plans.star import Star
 from tillhouse.schemas import CUSTOMER, PRODUCT, Dimension
@@ -19,9 +19,12 @@ from tillhouse.storage.scratch import Keep, materialize
 from tillhouse.warehouse.store import key_map
 
 
-def in_arrival_order(lines: DataFrame, keep: Keep = materialize) -> DataFrame:
-    """A batch's lines, stored by ``keep``, with ``line_no`` replaced by their places 1, 2, ... in its order."""
-    return number_rows(lines, ["line_no"], "line_no", keep=keep)
+def in_arrival_order(lines: DataFrame, keep: Keep = materialize, ranges: Ranges | None = None) -> DataFrame:
+    """A batch's lines, stored by ``keep``, with ``line_no`` replaced by their places 1, 2, ... in its order.
+
+    Given the ``ranges`` of line numbers in the feed that they come from, the lines are computed only once.
+    """
+    return number_sorted(lines.orderBy("line_no") if ranges is None else ranges.sort(lines), "line_no", keep=keep)
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DATE_FORMATS, FALLBACK_DATE
 from tillhouse.operators.joins import fits_broadcast
+from tillhouse.operators.ranking import Ranges
 from tillhouse.plans import cleansing
 from tillhouse.plans.audits import audit_totals
 from tillhouse.plans.star import Star
@@ -84,24 +85,27 @@ class Loader:
         """
         self.quarantine.recover(self.products, self.date_formats, self._load_sales)
 
-    def load(self, feed: DataFrame, first_commit: int = 0) -> None:
+    def load(self, feed: DataFrame, first_commit: int = 0, seen: DataFrame | None = None) -> None:
         """Store the feed's new sales as one commit of facts, and quarantine the lines that can't be loaded.
 
         A caller who knows that no line repeats a fact from before ``first_commit`` spares reading those.
+        The order lines in ``seen`` came before; of their copies, only those with a bad quantity are set aside.
         """
         side_by_side(
             self.warehouse.spark,
-            partial(self._load_sales, feed, first_commit),
-            partial(self.quarantine.add, feed, self.products),
+            partial(self._load_sales, feed, first_commit, seen),
+            partial(self.quarantine.add, feed, self.products, seen),
         )
         if not self.warehouse.is_current():
             raise RuntimeError(f"{self.warehouse.location} was reset or compacted; start the load again")
 
-    def _load_sales(self, feed: DataFrame, first_commit: int = 0) -> None:
+    def _load_sales(self, feed: DataFrame, first_commit: int = 0, seen: DataFrame | None = None) -> None:
         spark, commits = self.warehouse.spark, self.warehouse.next_commits()
         with Scratch(spark) as scratch:
-            new_sales = partial(self._new_sales, feed.select(*FEED), first_commit, scratch.keep)
-            sales, highest = side_by_side(spark, new_sales, self.warehouse.highest_keys)
+            new_sales = partial(self._new_sales, feed.select(*FEED), first_commit, seen, scratch.keep)
+            line_ranges = partial(Ranges.of, feed, "line_no")
+            found, ranges, highest = side_by_side(spark, new_sales, line_ranges, self.warehouse.highest_keys)
+            sales = in_arrival_order(found, scratch.keep, ranges)
             count, defaulted = sales.selectExpr("count(*)", "count_if(date_defaulted)").first()
             if count == 0:
                 return
@@ -120,18 +124,18 @@ class Loader:
         if defaulted:
             log.warning("%d of %d sales have no readable date and were booked on %s", defaulted, count, FALLBACK_DATE)
 
-    def _new_sales(self, feed: DataFrame, first_commit: int, keep: Keep) -> DataFrame:
+    def _new_sales(self, feed: DataFrame, first_commit: int, known: DataFrame | None, keep: Keep) -> DataFrame:
         """The fact table is the memory of what was loaded; it outlasts checkpoints and covers imported history."""
-        stored = None
         if any(number >= first_commit for number in self.warehouse.facts.commits()):
             history = Star(self.warehouse.facts.read(first_commit), self.warehouse.members)
             stored = history.lines_of_orders(cleansing.blank_nulls(feed).select("order_id"), keep)
+            known = stored if known is None else known.unionByName(stored)
         products, columns, product_keys = self.products, _SALE, self.warehouse.keys(PRODUCT)
         if not fits_broadcast(product_keys):
             # One shuffle by product then brings a line its price and, unless the product is new, its key.
             products, columns = products.join(product_keys, "product_id", "left"), (*_SALE, PRODUCT.key)
-        sales = cleansing.sales(feed, products, FACT["revenue"], stored, self.date_formats)
-        return in_arrival_order(sales.selectExpr(*columns), keep)
+        sales = cleansing.sales(feed, products, FACT["revenue"], known, self.date_formats)
+        return sales.selectExpr(*columns)
 
     def commit_facts(self, sales: DataFrame, merge: DimensionMerge) -> None:
         """The last write of a batch, and the one that makes its sales visible."""

@@ -12,7 +12,7 @@ from tillhouse.functions.dates import DATE_FORMATS
 from tillhouse.operators.joins import absent_from, unmatched
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.plans import cleansing
-from tillhouse.schemas import FACT, FEED, STAR_TABLES
+from tillhouse.schemas import FACT, FEED, ORDER_LINE, STAR_TABLES
 from tillhouse.sources.csv_files import FOUND_AT
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import Scratch, output_folder
@@ -41,6 +41,13 @@ _CASE = f"""named_struct(
 ) AS case_id"""
 
 
+def _product_cases(order_lines: DataFrame) -> DataFrame:
+    """The cases that these order lines would be if their products were unknown."""
+    return order_lines.selectExpr(
+        *ORDER_LINE, f"'{UNKNOWN_PRODUCT}' AS reason", "'' AS found_at", "0L AS line_no"
+    ).selectExpr(_CASE)
+
+
 class Quarantine:
     """Growing tables of the lines ``rejected``, each with its reason, and of those ``recovered`` from them since.
 
@@ -60,8 +67,11 @@ class Quarantine:
     def of(cls, warehouse: Warehouse) -> Quarantine:
         return cls(warehouse.folder / "quarantine")
 
-    def add(self, feed: DataFrame, products: DataFrame) -> None:
-        """Set aside the feed's unloadable lines, unless they were set aside before."""
+    def add(self, feed: DataFrame, products: DataFrame, seen: DataFrame | None = None) -> None:
+        """Set aside the feed's unloadable lines, unless they were set aside before.
+
+        A line with a readable quantity whose order line is in ``seen`` is a mere repeat, whatever its product.
+        """
         if "found_at" not in feed.columns:
             feed = feed.withColumn("found_at", F.lit(None).cast("string"))
         readable = parsing.is_quantity("quantity")
@@ -76,7 +86,10 @@ class Quarantine:
                 .selectExpr(*REJECTED, _CASE)
             )
             firsts = first_per_key(cases, ["case_id"])
-            self.rejected.append(absent_from(firsts, self.rejected.read().selectExpr(_CASE), scratch.keep))
+            settled = self.rejected.read().selectExpr(_CASE)
+            if seen is not None:
+                settled = settled.union(_product_cases(seen))
+            self.rejected.append(absent_from(firsts, settled, scratch.keep))
 
     def lines(self) -> DataFrame:
         """Every rejected line with its reason, as it came."""
@@ -84,8 +97,7 @@ class Quarantine:
 
     def waiting(self) -> DataFrame:
         """The rejected lines that have not been recovered."""
-        recovered = self.recovered.read().selectExpr("*", f"'{UNKNOWN_PRODUCT}' AS reason", "'' AS found_at")
-        solved = recovered.selectExpr(_CASE)
+        solved = _product_cases(self.recovered.read())
         return self.rejected.read().selectExpr("*", _CASE).join(solved, "case_id", "left_anti").drop("case_id")
 
     def recover(
