@@ -361,3 +361,21 @@ def test_a_repeat_of_a_sale_is_not_quarantined_after_its_product_has_left_the_ma
     load.StreamingLoad(without_products).replay(read_feed(spark, data), min_batches=1)
     rejected = Quarantine.of(warehouse).lines().select("line_no", "reason")
     assert in_order(rejected) == [(3, "bad_quantity"), (4, "unknown_product")]
+
+
+def test_a_load_without_progress_sends_each_order_line_through_the_state_once(spark, tmp_path, location, monkeypatch):
+    feed = [line(1), line(2, "o2")]
+    data = write_tables(tmp_path / "data", transaction_feed=feed, product_master=[listed_product(1, "p1")])
+    filler = Loader.from_tables(Warehouse.setup(spark, location), data)
+    filler.load(read_feed(spark, data))
+    add_file(data, "transaction_feed", [line(3, "o3")])
+    job, queries = load.StreamingLoad(filler), []
+
+    def noting(*arguments, start=job.start):
+        queries.append(start(*arguments))
+        return queries[-1]
+
+    monkeypatch.setattr(job, "start", noting)
+    job.replay(read_feed(spark, data), min_batches=1)
+    assert sum(state.numRowsUpdated for batch in queries[0].recentProgress for state in batch.stateOperators) == 3
+    assert in_order(filler.warehouse.facts.read().select("sales_id", "order_id")) == [(1, "o1"), (2, "o2"), (3, "o3")]

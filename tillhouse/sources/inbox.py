@@ -39,6 +39,10 @@ class Inbox(ABC):
     def deliveries(self) -> Generator[None]:
         """Deliver one more batch of the waiting lines at each step."""
 
+    def is_unused(self) -> bool:
+        """Whether no run has delivered anything yet."""
+        return not self._lines.commits()
+
     def clear_consumed(self) -> None:
         """Once the stream is through, remove the batches delivered here; the last stays to carry on their numbers."""
         if len(self._delivered) > 1:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +63,10 @@ class StreamJob(ABC):
     def before_start(self) -> None:
         """Called at the start of every run."""
 
+    def brings_own_rows(self) -> bool:
+        """Whether the first batch has rows from elsewhere, which the first delivery should join instead of follow."""
+        return False
+
     def running(self) -> AbstractContextManager[None]:
         """Encloses :meth:`run`, for a job that keeps a second query going beside its own."""
         return nullcontext()
@@ -100,10 +104,13 @@ class StreamJob(ABC):
 
     def consume(self, inbox: Inbox, follow: bool = False) -> None:
         """Take one delivery per batch until none is waiting, or ``follow`` the source until stopped."""
-        with stopping(self.start(inbox.stream(), INBOX_POLL_SECONDS)) as query:
-            query.processAllAvailable()
-            while _drained(inbox, query) and follow and not query.awaitTermination(REFRESH_SECONDS):
-                continue
+        with closing(inbox.deliveries()) as deliveries:
+            if self.brings_own_rows() and inbox.is_unused():
+                next(deliveries, None)
+            with stopping(self.start(inbox.stream(), INBOX_POLL_SECONDS)) as query:
+                query.processAllAvailable()
+                while _drained(inbox, deliveries, query) and follow and not query.awaitTermination(REFRESH_SECONDS):
+                    deliveries = inbox.deliveries()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         self.write_batch(batch, number)
@@ -136,9 +143,9 @@ class TableJob(StreamJob):
             batch.write.format("noop").mode("append").save()
 
 
-def _drained(inbox: Inbox, query: StreamingQuery) -> bool:
+def _drained(inbox: Inbox, deliveries: Generator[None], query: StreamingQuery) -> bool:
     """Whether the query took all that was waiting. If it is stopped from outside, deliveries stay for the next run."""
-    with closing(inbox.deliveries()) as deliveries:
+    with closing(deliveries):
         for count, _ in enumerate(deliveries, 1):
             query.processAllAvailable()
             if not query.isActive:

@@ -62,6 +62,10 @@ class StreamingLoad(StreamJob):
         """The load whose progress belongs to the source at this location."""
         return cls(loader, uuid5(NAMESPACE_URL, str(Folder(loader.warehouse.spark, source))).hex, board)
 
+    def brings_own_rows(self) -> bool:
+        """In one batch with the stored facts, a line that repeats one of them costs no second visit to the state."""
+        return not self.has_checkpoint() and self._end_of_facts() > 0
+
     def before_start(self) -> None:
         if self._finished.get() and not self.has_checkpoint():
             raise RuntimeError(f"{self.folder} has progress but no checkpoint; remove all of it to start again")
