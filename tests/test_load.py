@@ -379,3 +379,20 @@ def test_a_load_without_progress_sends_each_order_line_through_the_state_once(sp
     job.replay(read_feed(spark, data), min_batches=1)
     assert sum(state.numRowsUpdated for batch in queries[0].recentProgress for state in batch.stateOperators) == 3
     assert in_order(filler.warehouse.facts.read().select("sales_id", "order_id")) == [(1, "o1"), (2, "o2"), (3, "o3")]
+
+
+@pytest.mark.parametrize("other_orders, facts_read", [([], 0), (["o2"], 2)], ids=["own facts", "other facts"])
+def test_compacted_facts_are_read_again_only_if_the_state_lacks_some(
+    spark, tmp_path, location, other_orders, facts_read
+):
+    data = write_tables(tmp_path / "data", transaction_feed=[line(1)], product_master=[listed_product(1, "p1")])
+    first = Loader.from_tables(Warehouse.setup(spark, location), data)
+    load.StreamingLoad(first).replay(read_feed(spark, data))
+    for order in other_orders:
+        first.load(read_feed(spark, write_tables(tmp_path / order, transaction_feed=[line(1, order)])))
+    compacted = admin.compact(admin.compact(first.warehouse))
+    add_file(data, "transaction_feed", [line(2, quantity="7"), line(3, "o2")])
+    resumed = load.StreamingLoad(Loader.from_tables(compacted, data))
+    resumed.replay(read_feed(spark, data), min_batches=1)
+    assert in_order(compacted.facts.read().select("order_id", "quantity")) == [("o1", 1), ("o2", 1)]
+    assert resumed._known_lines.read().count() == facts_read

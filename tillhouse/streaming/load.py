@@ -35,7 +35,8 @@ class StreamingLoad(StreamJob):
     """Loads each micro-batch of feed lines as one commit.
 
     Spark's state store knows every order line, so a batch looks up its own and reads no old facts. Facts that came
-    another way, by an import, a compaction or another load, are read once and streamed into the state beside the feed.
+    another way, by an import or another load, are read once and streamed into the state beside the feed. Compacted
+    facts are read again only if the state lacks some of them.
 
     Args:
         progress: names the checkpoint's folder, which is kept inside the warehouse; use one name per source.
@@ -72,7 +73,7 @@ class StreamingLoad(StreamJob):
         self.loader.recover()
         self._known_lines.folder.create()
         self._last_batch, generation, next_commit = self._finished.get() or (-1, 0, 0)
-        self._first_unsent = self._first_unknown = next_commit if generation == self.loader.warehouse.generation else 0
+        self._first_unsent = self._first_unknown = self.loader.warehouse.first_unread(generation, next_commit)
         self._lists_unseen = self._end_of_facts() > self._first_unsent
         self._send_other_facts()
         if not self.has_checkpoint():

@@ -62,6 +62,7 @@ def compact(old: Warehouse) -> Warehouse:
                 target.append(_in_large_files(source))
         if commits != [table.commits() for table in tables]:
             raise RuntimeError(f"a load wrote to {old.location} during the compaction; stop it and try again")
+        new.note_compacted(old.generation, commits[tables.index(old.facts)])
         (generation,) = staged.names()
         (staged / generation).move_to(old.next_generation())
     finally:

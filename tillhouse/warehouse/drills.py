@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.ranking import number_rows
 from tillhouse.plans.cleansing import read_feed
 from tillhouse.plans.star import Star
-from tillhouse.schemas import ORDER_LINE, STAR_TABLES
+from tillhouse.schemas import ORDER_LINE, PRODUCT, STAR_TABLES
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.scratch import Scratch, checkpoint, materialize, output_folder
 from tillhouse.streaming.load import StreamingLoad
@@ -158,11 +158,13 @@ def load_across_compaction(
     location, feed = _new_location(spark, warehouse), read_feed(spark, data_dir)
     target = Warehouse.setup(spark, location)
     _load(location, data_dir, _first_half(feed), batches)
-    before = materialize(stored_sales(Star.of(target), *ORDER_LINE, "sales_id").toDF(*ORDER_LINE, "sales_id_before"))
+    stored_line = ["order_id", PRODUCT.key]
+    before = materialize(target.facts.read().selectExpr(*stored_line, "sales_id AS sales_id_before"))
     target = compact(target)
     _load(location, data_dir, feed, 1)
     columns = (*ORDER_LINE, "customer_id", "sale_date", "quantity", "revenue", "sales_id")
-    return stored_sales(Star.of(target), *columns).join(before, ORDER_LINE, "left")
+    sales = stored_sales(Star.of(target), *columns, PRODUCT.key)
+    return sales.join(before, stored_line, "left").select(*columns, "sales_id_before")
 
 
 def keep_views_current(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

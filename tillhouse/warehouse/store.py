@@ -4,7 +4,7 @@
 
     <location>/generation-<n>/fact_sales/commit_no=<c>/sale_year=<y>/*.parquet
                               dim_*/commit_no=<c>/*.parquet
-                              quarantine/  monitor/
+                              quarantine/  monitor/  compacted/
     <location>/progress-<r>/<source>/checkpoint/
     <location>/databases/<name>/
 
@@ -15,7 +15,7 @@ loads' progress outlasts a compaction, while a reset starts a new folder for it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import DATE, DIMENSIONS, FACT, FACT_TABLE, STAR_TABLES, Dimension, ddl
 from tillhouse.session import side_by_side
-from tillhouse.storage.folders import Folder
+from tillhouse.storage.folders import Bookmark, Folder
 from tillhouse.storage.scratch import output_folder
 from tillhouse.storage.tables import LogTable
 
@@ -45,6 +45,7 @@ IMPORT_COMMIT = 0
 
 _GENERATION = "generation-"
 _PROGRESS = "progress-"
+_COMPACTED = "compacted"
 _KEY_OWNERS = {"sales_id": FACT_TABLE, **{each.key: each.table for each in DIMENSIONS}}
 
 
@@ -95,6 +96,22 @@ class Warehouse:
         new.publish(*new.tables)
         return new
 
+    def note_compacted(self, generation: int, fact_commits: Sequence[int]) -> None:
+        """Record that the imported facts are those of these commits, all that an earlier generation had."""
+        if fact_commits:
+            Bookmark(self.folder / _COMPACTED).set(generation, fact_commits[-1] + 1)
+
+    def first_unread(self, generation: int, next_commit: int) -> int:
+        """Where a reader of the facts goes on who had all commits before ``next_commit`` in that generation.
+
+        If the reader had all that a compaction rewrote, that is nothing new. Otherwise it must start again.
+        """
+        for later in range(generation + 1, self.generation + 1):
+            if Bookmark(self.location / f"{_GENERATION}{later}/{_COMPACTED}").get() != (later - 1, next_commit):
+                return 0
+            next_commit = IMPORT_COMMIT + 1
+        return next_commit if generation <= self.generation else 0
+
     def is_current(self) -> bool:
         """Whether no reset or compaction has replaced the generation that was opened."""
         return self.location.numbered(_GENERATION)[-1] == self.generation
