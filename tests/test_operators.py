@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support import in_order, plan_of, settings
 from tillhouse.operators.joins import Salt, absent_from, lookup, lookup_each, lookup_firsts, narrow_to
-from tillhouse.operators.ranking import Ranges, first_per_key, number_rows, number_sorted, top_ranked
+from tillhouse.operators.ranking import Ranges, first_per_key, lower_half_end, number_rows, number_sorted, top_ranked
 from tillhouse.session import side_by_side
+from tillhouse.storage.scratch import materialize
 
 ROWS = 300_000
 
@@ -124,3 +125,16 @@ def test_given_ranges_rows_are_computed_once_and_sorted_in_even_tasks(spark, ske
     assert computed.value == ROWS // 100
     assert len(sizes) == len(ranges.cuts) + 1 and max(sizes) < 1.5 * min(sizes)
     assert number_sorted(rows, "place").where("place = line_no DIV 100 + 1").count() == ROWS // 100
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 7, 3_000_001])
+def test_the_end_of_the_lower_half_is_exact_and_only_one_range_is_stored_for_it(spark, count):
+    stored = []
+
+    def keep(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    squares = spark.range(count).selectExpr(f"({count} - id) * ({count} - id) AS line_no")
+    assert lower_half_end(squares, "line_no", keep) == ((count // 2) ** 2 or None)
+    assert sum(rows.count() for rows in stored) < 1_000_000

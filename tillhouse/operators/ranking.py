@@ -107,3 +107,17 @@ def number_sorted(rows: DataFrame, name: str, after: int = 0, keep: Keep = check
     starts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=after + 1)
     start = f"array({', '.join(f'{each}L' for each in starts)})[{range_no}]"
     return ranges.withColumn(name, F.expr(f"{start} + (_id & {2**_ROW_BITS - 1})")).drop("_id")
+
+
+def lower_half_end(rows: DataFrame, column: str, keep: Keep = checkpoint) -> int | None:
+    """The highest value among the lower half of the rows, rounded down. Only the range that holds it is sorted."""
+    placed = rows.select(column, Ranges.of(rows, column).number().alias("_range"))
+    sizes = sorted(placed.groupBy("_range").count().collect())
+    place = sum(size for _, size in sizes) // 2
+    for number, size in sizes:
+        if 0 < place <= size:
+            middle = placed.where(F.col("_range") == number).select(column)
+            numbered = number_rows(middle, [column], "_place", keep=keep)
+            return numbered.where(F.col("_place") == place).first()[column]
+        place -= size
+    return None

@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ranking import number_rows
+from tillhouse.operators.ranking import lower_half_end
 from tillhouse.plans.cleansing import read_feed
 from tillhouse.plans.star import Star
 from tillhouse.schemas import ORDER_LINE, PRODUCT, STAR_TABLES
@@ -136,9 +136,8 @@ def stream_load_restart(
 def _first_half(feed: DataFrame) -> DataFrame:
     """The feed as it was when half of its lines, rounded down, had arrived."""
     with Scratch(feed.sparkSession) as scratch:
-        places = number_rows(feed.select("line_no"), ["line_no"], "place", keep=scratch.keep)
-        last = places.where(F.col("place") == places.count() // 2).first()
-    return feed.where(F.lit(False) if last is None else F.col("line_no") <= last.line_no)
+        last = lower_half_end(feed, "line_no", scratch.keep)
+    return feed.where(F.lit(False) if last is None else F.col("line_no") <= last)
 
 
 def _load(location: str, data_dir: str, feed: DataFrame, batches: int) -> None:
