@@ -17,6 +17,7 @@ from tests.support import (
     listed_customer,
     listed_product,
     lose_last_checkpoint_commit,
+    plan_of,
     write_tables,
 )
 from tillhouse.plans import adhoc, quality, reports
@@ -396,3 +397,11 @@ def test_compacted_facts_are_read_again_only_if_the_state_lacks_some(
     resumed.replay(read_feed(spark, data), min_batches=1)
     assert in_order(compacted.facts.read().select("order_id", "quantity")) == [("o1", 1), ("o2", 1)]
     assert resumed._known_lines.read().count() == facts_read
+
+
+def test_a_sale_counts_under_the_format_of_its_first_copy_which_is_found_without_a_sort(spark, tmp_path):
+    feed = [line(1, quantity="x"), line(2, day="3/4/2018"), line(3, day="2019-01-01")]
+    data = write_tables(tmp_path, transaction_feed=feed, product_master=[listed_product(1, "p1")])
+    counted = load.load_and_count_date_formats(Loader.from_tables(Warehouse.setup(spark), data), read_feed(spark, data))
+    assert "SortAggregate" not in plan_of(counted)
+    assert in_order(counted) == [(3, date(2018, 3, 4), 1, 1)]

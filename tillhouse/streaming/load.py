@@ -232,8 +232,9 @@ def load_and_count_date_formats(loader: Loader, feed: DataFrame, batch_lines: in
     could read, so they stay apart from those that were really made on the fallback date.
     """
     StreamingLoad(loader).replay(feed, batch_lines)
-    firsts = first_per_key(good_lines(feed).select("line_no", *ORDER_LINE, "order_date"), ORDER_LINE)
-    formats = firsts.select(*ORDER_LINE, dates.format_number("order_date", loader.date_formats).alias("format_no"))
+    format_no = dates.format_number("order_date", loader.date_formats).alias("format_no")
+    # With a number in place of the date's text, the first copies are found without sorting the lines twice.
+    formats = first_per_key(good_lines(feed).select("line_no", *ORDER_LINE, format_no), ORDER_LINE)
     stored = stored_sales(Star.of(loader.warehouse), *ORDER_LINE, "sale_date", "quantity")
     figures = F.expr("count(*) AS fact_count"), F.expr("sum(quantity) AS total_quantity")
     return stored.join(formats, ORDER_LINE).groupBy("format_no", "sale_date").agg(*figures)
